@@ -2,31 +2,23 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import queries as analytics_queries
-from ledgerloom.audits import queries as audit_queries
-from ledgerloom.estimates import queries as estimate_queries
-from ledgerloom.incremental import queries as incremental_queries
 from ledgerloom.incremental.monthly_totals import MonthlyTotals
 from ledgerloom.incremental.scam_history import ScamHistory
 from ledgerloom.incremental.scam_totals import ScamTotals
 from ledgerloom.incremental.transactions import TransactionTable
-from ledgerloom.loads import queries as load_queries
 from ledgerloom.loads import screening, tables
 from ledgerloom.models import gas_models, scam_classifier, segments
-from ledgerloom.models import queries as model_queries
 from ledgerloom.plans import catalog, charts
-from ledgerloom.plans import queries as report_queries
 from ledgerloom.plans.jobs import Exports, run_jobs
+from ledgerloom.registry import QUERIES
 from ledgerloom.session import session_builder
 from ledgerloom.sources.archive import Archive, read_landed_lines
 from ledgerloom.storage.scratch import release
-from ledgerloom.streaming import queries as streaming_queries
 from ledgerloom.streaming.alerts import LargeReceiverAlerts, ScamAlerts
 from ledgerloom.streaming.backfill import backfill
 from ledgerloom.streaming.bursts import SenderBursts
@@ -34,18 +26,6 @@ from ledgerloom.streaming.dedup import DeduplicatedLoad
 from ledgerloom.streaming.miners import TransactionsWithMiner
 from ledgerloom.streaming.totals import GasPriceWindows, MonthlyActivity, TopContracts
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-QUERY_MODULES = (
-    report_queries,
-    load_queries,
-    incremental_queries,
-    audit_queries,
-    analytics_queries,
-    streaming_queries,
-    estimate_queries,
-    model_queries,
-)
 LOADS = {
     "transactions": tables.load_transactions,
     "blocks": tables.load_blocks,
@@ -71,18 +51,6 @@ STREAMS = {
 }
 
 
-def queries_in(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
-    """By name, the public functions of ``modules`` that take a session and an archive folder."""
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "archive_dir"]
-    }
-
-
 def _required(options: argparse.Namespace, name: str) -> str:
     value = getattr(options, name)
     if value is None:
@@ -144,7 +112,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = queries_in()[options.name](spark, options.archive)
+    rows = QUERIES[options.name](spark, options.archive)
     if options.output:
         rows.write.format(options.format).save(options.output)
     else:
@@ -200,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--archive", required=True, help="folder of the landing archive")
 
     query = command("query", _query, "run a named query over a landing archive")
-    query.add_argument("name", choices=queries_in(), metavar="name", help="see the list command")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--archive", required=True, help="folder of the landing archive")
     query.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
 
@@ -212,7 +180,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand in a session of its own."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in queries_in().items():
+        for name, query in QUERIES.items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
     with session_builder(f"ledgerloom {options.command}").getOrCreate() as spark:

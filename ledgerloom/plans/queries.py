@@ -37,7 +37,7 @@ def _lines_for(archive: Archive, results: Iterable[catalog.Result]) -> dict[str,
     return {export: archive.lines(_TABLE_OF_EXPORT[export]) for export in exports}
 
 
-def restore_exports(archive: Archive, jobs: Sequence[str], scratch: Scratch) -> Exports:
+def _restore_exports(archive: Archive, jobs: Sequence[str], scratch: Scratch) -> Exports:
     """Write the archived lines that ``jobs`` need back out as text, each export on its own."""
     lines = _lines_for(archive, (r for r in catalog.RESULTS.values() if r.job in jobs))
     paths = {export: scratch.folder(export) for export in lines}
@@ -47,7 +47,7 @@ def restore_exports(archive: Archive, jobs: Sequence[str], scratch: Scratch) ->
 
 def _run_job(spark: SparkSession, archive_dir: str, job: str) -> Run:
     with Scratch(spark) as scratch:
-        exports = restore_exports(Archive(spark, archive_dir), [job], scratch)
+        exports = _restore_exports(Archive(spark, archive_dir), [job], scratch)
         return run_jobs(spark, exports, work_folder(spark, "results"), datetime.now(UTC), [job])
 
 
@@ -91,7 +91,7 @@ def all_reports_run(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store all nine results in a run that is stopped and resumed, and return its manifest."""
     output, run_time = work_folder(spark, "results"), datetime.now(UTC)
     with Scratch(spark) as scratch:
-        exports = restore_exports(Archive(spark, archive_dir), catalog.JOBS, scratch)
+        exports = _restore_exports(Archive(spark, archive_dir), catalog.JOBS, scratch)
         run_jobs(spark, exports, output, run_time, stop_after=1)
         return run_jobs(spark, exports, output, run_time).manifest()
 
