@@ -60,13 +60,14 @@ def gas_price_spikes(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def gas_overpayments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The transactions that paid far more for gas than the rest of their block."""
-    return gas.overpayments(Archive(spark, archive_dir).current_transactions())
+    return gas.overpayments(Archive(spark, archive_dir).current_transactions(through="gas_price"))
 
 
 def gas_price_by_block_fullness(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How gas prices rise as blocks fill up, month by month."""
     archive = Archive(spark, archive_dir)
-    return gas.price_by_block_fullness(archive.current_blocks(), archive.current_transactions())
+    transactions = archive.current_transactions(through="gas_price")
+    return gas.price_by_block_fullness(archive.current_blocks(), transactions)
 
 
 def transaction_mix_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def miner_concentration(spark: SparkSession, archive_dir: str) -> DataFrame:
 def miner_fee_income(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The transaction fees in each miner's blocks, month by month."""
     archive = Archive(spark, archive_dir)
-    return mining.fee_income(archive.current_blocks(), archive.current_transactions())
+    transactions = archive.current_transactions(through="gas_price")
+    return mining.fee_income(archive.current_blocks(), transactions)
 
 
 def miner_streaks(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -142,7 +144,7 @@ def scam_value_by_status(spark: SparkSession, archive_dir: str) -> DataFrame:
 def scam_cashout_destinations(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The addresses to which scams forward their takings."""
     archive = Archive(spark, archive_dir)
-    return scams.cashout_destinations(archive.payments(), archive.listings())
+    return scams.cashout_destinations(archive.payments(through="value"), archive.listings())
 
 
 def scam_repeat_victims(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -154,7 +156,7 @@ def scam_repeat_victims(spark: SparkSession, archive_dir: str) -> DataFrame:
 def scam_rings(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Scam reports grouped into rings by shared addresses, with each ring's takings."""
     archive = Archive(spark, archive_dir)
-    return scams.rings(archive.payments(), archive.listings())
+    return scams.rings(archive.payments(through="value"), archive.listings())
 
 
 def scam_fund_tracing(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -166,25 +168,25 @@ def scam_fund_tracing(spark: SparkSession, archive_dir: str) -> DataFrame:
 def scam_taint_scores(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The share of each address's income that stems from scams, directly or through others."""
     archive = Archive(spark, archive_dir)
-    return network.taint_scores(archive.payments(), archive.listings())
+    return network.taint_scores(archive.payments(through="value"), archive.listings())
 
 
 def address_pagerank(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each address's standing in the payment network."""
     archive = Archive(spark, archive_dir)
-    return network.standing(archive.payments(), archive.contracts())
+    return network.standing(archive.payments(through="value"), archive.contracts())
 
 
 def address_components(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The groups of addresses that never exchange money with each other."""
-    return network.components(Archive(spark, archive_dir).payments())
+    return network.components(Archive(spark, archive_dir).payments(through="value"))
 
 
 def address_communities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The communities of addresses that deal mostly among themselves."""
-    return network.communities(Archive(spark, archive_dir).payments())
+    return network.communities(Archive(spark, archive_dir).payments(through="value"))
 
 
 def wash_trading_cycles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The groups of addresses that pass one amount around in a circle."""
-    return network.wash_cycles(Archive(spark, archive_dir).payments())
+    return network.wash_cycles(Archive(spark, archive_dir).payments(through="value"))

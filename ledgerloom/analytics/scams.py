@@ -13,6 +13,7 @@ from ledgerloom.functions.fields import clean_address
 from ledgerloom.graph.components import connected_components
 from ledgerloom.operators.ranking import landed_last
 from ledgerloom.operators.skew import among, lookup, not_among, with_membership
+from ledgerloom.operators.unions import union_sizes
 from ledgerloom.sources.scams import careful_listings, plain_listings
 from ledgerloom.storage.scratch import materialize
 
@@ -49,28 +50,47 @@ def value_missed(transactions: DataFrame, scam_lines: DataFrame) -> DataFrame:
 
 
 def profiles(payments: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per scam: its addresses, and what outsiders paid them, how many of these, and when."""
-    named = listings.select("scam_id", "address").distinct()
-    income = flows(among(payments, "to_address", listed_addresses(listings)))
-    of_scams = lookup(income, named.toDF("scam_id", "to_address"), "to_address")
-    insiders = named.toDF("scam_id", "from_address")
+    """Per scam: its addresses, and what outsiders paid them, how many of these, and when.
+
+    An unlisted sender is an outsider to every scam. Those senders are therefore added up per
+    address before they meet the scams, of which any number may name the same busy address.
+    """
+    named = materialize(listings.select("scam_id", "address").distinct())
+    listed = listed_addresses(named)
+    paid = flows(among(payments, "to_address", listed))
+    income = materialize(with_membership(paid, "from_address", listed, "from_listed"))
+
+    totals = (
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("value").alias("value"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )
+    source = F.when(F.col("from_listed"), F.col("from_address")).alias("source")
+    by_source = income.groupBy(F.col("to_address").alias("address"), source).agg(*totals)
+    insiders = named.toDF("scam_id", "source")
     takings = (
-        lookup(of_scams, insiders, insiders.columns, "left_anti")
+        lookup(lookup(named, by_source, "address"), insiders, insiders.columns, "left_anti")
         .groupBy("scam_id")
-        .agg(
-            F.sum("payment_count").alias("payment_count"),
-            F.count_distinct("from_address").alias("victim_count"),
-            F.sum("value").alias("total_value"),
-            utc_day(F.min("earliest")).alias("first_paid_on"),
-            utc_day(F.max("latest")).alias("last_paid_on"),
-        )
+        .agg(*totals, F.count_distinct("source").alias("listed_victims"))
     )
+    unlisted = income.where(~F.col("from_listed")).select("to_address", "from_address")
     scams = listings.groupBy("scam_id").agg(
         landed_last("category")["category"].alias("category"),
         F.count_distinct("address").alias("address_count"),
     )
-    figures = ("payment_count", "victim_count", "total_value")
-    return scams.join(takings, "scam_id", "left").withColumns({n: or_zero(n) for n in figures})
+    return (
+        scams.join(takings, "scam_id", "left")
+        .join(union_sizes(named, unlisted).toDF("scam_id", "unlisted_victims"), "scam_id", "left")
+        .select(
+            *scams.columns,
+            or_zero("payment_count").alias("payment_count"),
+            (or_zero("listed_victims") + or_zero("unlisted_victims")).alias("victim_count"),
+            or_zero("value").alias("total_value"),
+            utc_day("earliest").alias("first_paid_on"),
+            utc_day("latest").alias("last_paid_on"),
+        )
+    )
 
 
 def value_by_status(payments: DataFrame, listings: DataFrame) -> DataFrame:
@@ -100,7 +120,8 @@ def value_by_status(payments: DataFrame, listings: DataFrame) -> DataFrame:
 
 def cashout_destinations(payments: DataFrame, listings: DataFrame) -> DataFrame:
     """The unlisted addresses that listed ones pay, and how much of their income that is."""
-    listed = listed_addresses(listings)
+    named = materialize(listings.select("address", "scam_id").distinct())
+    listed = listed_addresses(named)
     source = F.when(F.col("from_listed"), F.col("from_address"))
     # All of a recipient's income from unlisted senders collapses into one row without a source.
     income = materialize(
@@ -115,12 +136,8 @@ def cashout_destinations(payments: DataFrame, listings: DataFrame) -> DataFrame:
         F.count("source").alias("source_addresses"),
         F.sum("value").alias("income"),
     )
-    named = listings.select("scam_id", F.col("address").alias("source")).distinct()
-    scam_counts = (
-        lookup(income.where(is_cashout), named, "source")
-        .groupBy("address")
-        .agg(F.count_distinct("scam_id").alias("scam_count"))
-    )
+    sources = income.where(is_cashout).select("address", "source")
+    scam_counts = union_sizes(sources, named).toDF("address", "scam_count")
     return (
         recipients.join(scam_counts, "address")
         .join(listed, "address", "left_anti")

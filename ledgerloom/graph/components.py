@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
 Each node joins the member of its neighbourhood that has the smallest hash, and the graph shrinks
-to the edges between the chosen nodes. A constant share of the nodes is expected to go in every
-iteration, so even a long chain takes a logarithmic number of them. See Bögeholz, Brand and
-Todor, "In-database Connected Component Analysis" (2020).
+to the edges between the chosen nodes. A constant share of the nodes is expected to go whenever
+the hashes are drawn anew, so even a long chain takes a logarithmic number of iterations. See
+Bögeholz, Brand and Todor, "In-database Connected Component Analysis" (2020).
 """
 
 from itertools import count
@@ -15,6 +15,10 @@ from ledgerloom.graph.edges import rename_ends
 from ledgerloom.operators.skew import lookup
 from ledgerloom.storage.scratch import Scratch
 
+# A hub passes its edges to the lowest of very many lots. While the lots stand, that node goes on
+# winning, and takes in all its neighbours at once instead of a share of them at a time.
+ITERATIONS_PER_DRAW = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by the smallest node, and ``component_size``.
@@ -24,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         contractions = []
         for iteration in count():
-            chosen = scratch.store(_choose_neighbours(edges, iteration))
+            chosen = scratch.store(_choose_neighbours(edges, iteration // ITERATIONS_PER_DRAW))
             contractions.append(chosen)
             contracted = rename_ends(edges, chosen).where(F.col("src") != F.col("dst"))
             edges, remaining = scratch.store_observing(

@@ -1,29 +1,19 @@
 """A typed table with the latest version of every transaction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.sources.transactions import TRANSACTION
-from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.table import Table
 
+# Ties between versions are decided by their text. It is rebuilt from the typed fields, and kept
+# in ``irregular_line`` only where that would change it, as with a padded number.
 SCHEMA = (
-    f"{TRANSACTION.schema()}, first_landed_on date, last_landed_on date, line string, "
+    f"{TRANSACTION.schema()}, first_landed_on date, last_landed_on date, irregular_line string, "
     "fingerprint bigint, month_start date"
 )
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    """Reduce versions to one per hash. Order, grouping and repetition make no difference."""
-    return (
-        versions.groupBy("hash")
-        .agg(
-            F.min("first_landed_on").alias("first_landed_on"),
-            F.max(F.struct("last_landed_on", "line", "month_start")).alias("latest"),
-        )
-        .select("hash", "first_landed_on", "latest.*", F.xxhash64("hash").alias("fingerprint"))
-    )
+VERSION = ("hash", "first_landed_on", "last_landed_on", "line")
 
 
 class TransactionTable:
@@ -35,25 +25,46 @@ class TransactionTable:
     def merge(self, lines: DataFrame, batch_id: str | None = None) -> None:
         """Insert the new hashes among ``lines``, and update the known ones if these are newer.
 
-        Only the months that gain or lose a row are rewritten. The others are searched for moved
-        transactions by their 8-byte fingerprints alone. Merging lines again changes nothing, so
-        ``batch_id`` only serves to save the work.
+        Only the months that hold a known hash are rewritten; the others are just added to.
+        Merging lines again changes nothing, so ``batch_id`` only serves to save the work.
         """
         if batch_id is not None and self.table.has_batch(batch_id):
             return
-        landed_on = F.col("landed_on")
-        versions = TRANSACTION.parse(lines).withColumns(
-            {"first_landed_on": landed_on, "last_landed_on": landed_on, "month_start": utc_month()}
+        months = self._months_holding(lines)
+        stored = self.table.read(months).withColumn(
+            "line", F.coalesce("irregular_line", TRANSACTION.regular_line)
         )
-        with Scratch(self.table.spark) as scratch:
-            incoming = scratch.store(_latest_versions(versions))
-            known = self.table.read().join(incoming, "fingerprint", "left_semi")
-            touched = known.select("month_start").union(incoming.select("month_start")).distinct()
-            months = [row.month_start for row in touched.collect()]
-            stored = self.table.read(months).select(incoming.columns)
-            merged = _latest_versions(incoming.union(stored))
-            self.table.replace_partitions(TRANSACTION.parse_validated(merged), months, batch_id)
+        delivered = TRANSACTION.parse(lines).select("hash", "landed_on", "landed_on", "line")
+        merged = _latest_versions(stored.select(*VERSION).union(delivered))
+        self.table.replace_partitions(merged, months, batch_id)
 
     def read(self) -> DataFrame:
         """All typed fields, the first and last day of landing, and ``month_start``."""
-        return self.table.read().drop("line", "fingerprint")
+        return self.table.read().drop("irregular_line", "fingerprint")
+
+    def _months_holding(self, lines: DataFrame) -> list[str]:
+        """The stored months in which a hash of ``lines`` occurs.
+
+        History is searched by 8-byte fingerprints alone. A false match only costs a rewrite.
+        """
+        delivered = lines.select(_fingerprint(F.substring_index("line", ",", 1))).distinct()
+        known = self.table.read().join(delivered, "fingerprint", "left_semi")
+        return self.table.partitions_of(known)
+
+
+def _fingerprint(transaction_hash: Column) -> Column:
+    return F.xxhash64(transaction_hash).alias("fingerprint")
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """Reduce versions to a table row per hash. Order and repetition make no difference."""
+    latest = versions.groupBy("hash").agg(
+        F.min("first_landed_on").alias("first_landed_on"),
+        F.max(F.struct("last_landed_on", "line")).alias("latest"),
+    )
+    return TRANSACTION.parse_validated(latest.select("first_landed_on", "latest.*")).select(
+        "*",
+        F.nullif(F.col("line"), TRANSACTION.regular_line).alias("irregular_line"),
+        _fingerprint(F.col("hash")),
+        utc_month().alias("month_start"),
+    )

@@ -26,7 +26,7 @@ GATE_SCHEMA = (
 
 def _checked(lines: DataFrame, *filters: LineFilter) -> DataFrame:
     outcomes = (
-        F.struct(F.lit(check.name).alias("check_name"), check.reason().alias("reason"))
+        F.struct(F.lit(check.name).alias("check_name"), check.reason.alias("reason"))
         for check in filters
     )
     return with_fields(lines).select(
@@ -67,7 +67,7 @@ def quality_gate(transaction_lines: DataFrame, output: str, strict: bool = False
     raises ``FatalLineError`` and publishes nothing.
     """
     spark = transaction_lines.sparkSession
-    dropped = ~(VALUE_FILTER.passes() | GAS_FILTER.passes())
+    dropped = ~(VALUE_FILTER.passes | GAS_FILTER.passes)
     # The harmless lines of a file collapse into one row, so a single scan serves both outputs.
     tally = (
         with_fields(transaction_lines)

@@ -18,7 +18,7 @@ def scam_address_classifier(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def address_segments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Eight kinds of address, by how often and how much they pay and are paid."""
-    payments = Archive(spark, archive_dir).payments()
+    payments = Archive(spark, archive_dir).payments(through="value")
     return segments.segment_addresses(payments, work_folder(spark, "model"))
 
 

@@ -7,7 +7,7 @@ default, and ends a strict run.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -39,20 +39,24 @@ class LineFilter:
     layout: Layout
     numeric: tuple[str, ...]
 
+    @cached_property
     def _has_numbers(self) -> Column:
         return reduce(and_, (is_number(self.layout.text(n), _digits(n)) for n in self.numeric))
 
+    @cached_property
     def has_integers(self) -> Column:
         """Whether the numeric fields are all whole numbers."""
         return reduce(and_, (is_integer(self.layout.text(n), _digits(n)) for n in self.numeric))
 
+    @cached_property
     def passes(self) -> Column:
         """Whether a line passes; never null."""
-        return self.layout.has_all_fields & self._has_numbers()
+        return self.layout.has_all_fields & self._has_numbers
 
+    @cached_property
     def reason(self) -> Column:
         """``null_line``, ``field_count`` or ``bad_number``; null for a line that passes."""
-        return self.layout.first_failure({"bad_number": self._has_numbers()})
+        return self.layout.first_failure({"bad_number": self._has_numbers})
 
 
 VALUE_FILTER = LineFilter("value", TRANSACTION, ("value",))
@@ -68,7 +72,7 @@ def is_fatal(filters: tuple[LineFilter, ...] = TRANSACTION_FILTERS) -> Column:
     )
     fatal = F.lit(False)
     for line_filter in filters:
-        fatal |= line_filter.passes() & ~(line_filter.has_integers() & has_value_and_time)
+        fatal |= line_filter.passes & ~(line_filter.has_integers & has_value_and_time)
     return fatal
 
 

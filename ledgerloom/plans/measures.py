@@ -6,6 +6,7 @@ single lines as on a roll-up of them. That lets any number of reports share one
 """
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,31 +40,41 @@ MEASURES = (*INTEGER_VALUE, *ANY_VALUE, *GAS, EARLIEST)
 
 def line_measures(transaction_lines: DataFrame) -> DataFrame:
     """Keys and measures of each 15-field line. ``month_start`` is null without a valid time."""
+    parsed, measures = _expressions()
+    return TRANSACTION.complete(transaction_lines).withColumns(parsed).select(measures)
+
+
+@cache
+def _expressions() -> tuple[dict[str, Column], list[Column]]:
+    """The fields that several measures share, and the keys and measures made from them."""
     text = TRANSACTION.text
     whole_value, fractional_value = to_number_parts(text("value"), VALUE_DIGITS)
-    parsed = TRANSACTION.complete(transaction_lines).withColumns(
-        {
-            "seconds": to_time(text("block_timestamp")),
-            "value": to_value(text("value")),
-            "whole_value": whole_value,
-            "has_gas": GAS_FILTER.has_integers(),
-        }
-    )
+    parsed = {
+        "seconds": to_time(text("block_timestamp")),
+        "value": to_value(text("value")),
+        "whole_value": whole_value,
+        "has_gas": GAS_FILTER.has_integers,
+    }
     has_gas = F.col("has_gas")
     is_complete = has_gas & F.col("seconds").isNotNull() & F.col("whole_value").isNotNull()
-    in_order = F.struct("seconds", text("hash").alias("hash"), text("nonce").alias("nonce"), "line")
-    return parsed.select(
+    in_order = F.struct(
+        "seconds",
+        text("hash").alias("hash"),
+        text("nonce").alias("nonce"),
+        TRANSACTION.text_through("gas").alias("line"),
+    )
+    return parsed, [
         text("to_address").alias("to_address"),
         utc_month("seconds").alias("month_start"),
         F.when(F.col("value").isNotNull(), 1).alias("value_lines"),
-        "value",
-        "whole_value",
+        F.col("value"),
+        F.col("whole_value"),
         fractional_value.alias("fractional_value"),
         F.when(has_gas, 1).alias("gas_lines"),
         F.when(has_gas, text("gas").try_cast("bigint")).cast(AMOUNT).alias("gas"),
         F.when(has_gas, text("gas_price").try_cast("bigint")).cast(AMOUNT).alias("gas_price"),
         F.when(is_complete, in_order).alias(EARLIEST),
-    )
+    ]
 
 
 def _combine(measure: str) -> Column:

@@ -77,7 +77,7 @@ def top_miners(block_lines: DataFrame) -> DataFrame:
     whole, fraction = to_number_parts(BLOCK.text("weight"))
     weights = (
         with_fields(block_lines)
-        .where(WEIGHT_FILTER.passes())
+        .where(WEIGHT_FILTER.passes)
         .groupBy(BLOCK.text("miner").alias("miner"))
         .agg(F.sum(whole).alias("whole"), F.sum(fraction).alias("fraction"))
     )

@@ -19,7 +19,7 @@ SCAM_LINES = "scam_lines"
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed lines from Parquet. ``line`` is null where the text was unreadable."""
-    return spark.read.schema(LANDED_LINES).parquet(path)
+    return spark.read.schema(LANDED_LINES).parquet(path).select("file_id", "landed_on", "line")
 
 
 @dataclass(frozen=True)
@@ -41,13 +41,16 @@ class Archive:
         """Every well-formed transaction line, repeated and superseded ones included."""
         return TRANSACTION.parse(self.lines(TRANSACTION_LINES))
 
-    def current_transactions(self) -> DataFrame:
-        """The latest version of each transaction."""
-        return TRANSACTION.current(self.lines(TRANSACTION_LINES))
+    def current_transactions(self, through: str | None = None) -> DataFrame:
+        """The latest version of each transaction, with all fields or those ``through`` one.
 
-    def payments(self) -> DataFrame:
+        Stopping before ``input`` keeps the call data, the one long field, out of the shuffle.
+        """
+        return TRANSACTION.current(self.lines(TRANSACTION_LINES), through)
+
+    def payments(self, through: str | None = None) -> DataFrame:
         """The current transactions that move value between two different addresses."""
-        return only_payments(self.current_transactions())
+        return only_payments(self.current_transactions(through))
 
     def blocks(self) -> DataFrame:
         """Every well-formed block line, repeated and corrected ones included."""

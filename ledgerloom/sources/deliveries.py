@@ -1,53 +1,76 @@
-"""Dividing archived lines into consecutive deliveries, to fill a table from history."""
+"""Deliveries: adding new lines to an archive or an inbox, and dividing history into batches."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.storage import files
+
 DEFAULT_DELIVERIES = 3
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Delivery:
-    """The lines that landed from ``start`` up to, but not including, ``end``."""
+    """The lines that landed from ``first_day`` to ``last_day``, both included."""
 
-    number: int
-    start: date
-    end: date
+    first_day: date
+    last_day: date
 
     @property
     def name(self) -> str:
         """A batch id that stays the same when the delivery is offered again."""
-        return f"{self.number}_{self.start}_{self.end}"
-
-    def holds_line(self) -> Column:
-        """Whether a landed line belongs to this delivery."""
-        return (F.col("landed_on") >= str(self.start)) & (F.col("landed_on") < str(self.end))
+        return f"{self.first_day}_{self.last_day}"
 
     def of(self, lines: DataFrame) -> DataFrame:
         """This delivery's part of ``lines``."""
-        return lines.where(self.holds_line())
+        return lines.where(F.col("landed_on").between(str(self.first_day), str(self.last_day)))
 
 
 def plan_deliveries(
     tables: Sequence[DataFrame], count: int = DEFAULT_DELIVERIES, whole_months: bool = False
 ) -> list[Delivery]:
-    """Cover the landing days of ``tables`` with ``count`` spans of about equal length.
+    """Deal the days on which lines of ``tables`` landed into ``count`` deliveries, in order.
+
+    A day is never divided, nor a month with ``whole_months``. A history that is too short for
+    that gives fewer deliveries.
+    """
+    day = F.col("landed_on")
+    first, last = (F.trunc(day, "month"), F.last_day(day)) if whole_months else (day, day)
+    periods = (table.select(first.alias("first"), last.alias("last")) for table in tables)
+    deliveries = (
+        reduce(DataFrame.union, periods)
+        .distinct()
+        .withColumn("number", F.ntile(count).over(Window.orderBy("first")))
+        .groupBy("number")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    return sorted(Delivery(row.first, row.last) for row in deliveries.collect())
+
+
+def add_lines(lines: DataFrame, table: str, name: str) -> None:
+    """Add landed lines to the folder ``table``, under ``name``, unless that is there already.
+
+    They are written under a hidden name first, so readers see all of them or none.
+    """
+    spark, target = lines.sparkSession, f"{table}/{name}"
+    if not files.exists(spark, target):
+        draft = files.OwnFolder(spark, table, "_incoming")
+        lines.write.parquet(draft.path)
+        files.move(spark, draft.path, target)
+
+
+def land_text(spark: SparkSession, export: str, table: str, landed_on: date, name: str) -> None:
+    """Add the text files at ``export`` to a table of an archive or an inbox, as one delivery.
 
-    A day is never divided, nor a month with ``whole_months``. Where the history is too short
-    for that, some deliveries are empty.
+    Lines that are not valid UTF-8 become null. The same day and ``name`` are added only once.
     """
-    days = reduce(DataFrame.union, (table.select("landed_on") for table in tables))
-    first, last = days.agg(F.min("landed_on"), F.max("landed_on")).first()
-    if first is None:
-        first = last = date(1970, 1, 1)
-    end = last + timedelta(days=1)
-    starts = [first + (end - first) * number // count for number in range(count)]
-    if whole_months:
-        starts = [start.replace(day=1) for start in starts]
-    return [Delivery(number, *span) for number, span in enumerate(pairwise([*starts, end]))]
+    lines = spark.read.text(export).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(str(landed_on)).cast("date").alias("landed_on"),
+        F.try_validate_utf8("value").alias("line"),
+    )
+    add_lines(lines, table, f"landed_on={landed_on}/delivery={name}")

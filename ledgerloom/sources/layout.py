@@ -49,6 +49,17 @@ class Layout:
         """The raw text of a field, on lines that went through ``with_fields``."""
         return fields.field(list(self.kinds).index(name))
 
+    def text_through(self, name: str) -> Column:
+        """``line`` through the comma after a field, to decide ties where no later field is read.
+
+        The outcome is that of comparing whole lines: where two lines differ in this part, it
+        orders them as their whole texts do, and where they agree, either gives the same values.
+        """
+        count = list(self.kinds).index(name) + 1
+        if count == len(self.kinds):
+            return F.col("line")
+        return F.concat(F.substring_index("line", ",", count), F.lit(","))
+
     def schema(self, *names: str) -> str:
         """The DDL schema of the named fields, or of all."""
         return ", ".join(f"{name} {self.kinds[name].data_type}" for name in names or self.kinds)
@@ -81,6 +92,12 @@ class Layout:
         """Every field of a well-formed line as a typed column, by name."""
         return {name: kind.read(self.text(name)) for name, kind in self.kinds.items()}
 
+    @cached_property
+    def regular_line(self) -> Column:
+        """The line that typed columns stand for, with every number written in the plainest way."""
+        texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.kinds)
+        return F.concat_ws(",", *texts)
+
     def first_failure(self, checks: dict[str, Column]) -> Column:
         """``null_line``, ``field_count`` or the name of the first failed check; else null."""
         reason = F.when(F.col("line").isNull(), "null_line")
@@ -102,16 +119,24 @@ class Layout:
         """Like ``parse``, for lines that are already known to be well-formed."""
         return fields.with_fields(lines).withColumns(self.typed).drop("fields")
 
-    def current(self, lines: DataFrame) -> DataFrame:
+    def current(self, lines: DataFrame, through: str | None = None) -> DataFrame:
         """One typed row per key, from the well-formed line that landed last.
 
-        Ties go to the greatest line, so the text has to cross the shuffle. The typed columns do
-        not: they are read from the winner afterwards. ``line_count`` counts the key's lines.
+        Ties go to the greatest line, so text crosses the shuffle, and the typed columns are read
+        from the winner afterwards. A caller that needs no field after ``through`` keeps those
+        out of the shuffle and the result. ``line_count`` counts the key's lines.
         """
-        latest = self.parse(lines).groupBy(self.key).agg(
-            F.max(F.struct("landed_on", "line")).alias("latest"), F.count("*").alias("line_count")
+        names = list(self.kinds)
+        through = through or names[-1]
+        version = F.struct("landed_on", self.text_through(through).alias("line"))
+        latest = (
+            self.parse(lines)
+            .groupBy(self.key)
+            .agg(F.max(version).alias("latest"), F.count("*").alias("line_count"))
+            .select("latest.*", "line_count")
         )
-        return self.parse_validated(latest.select("latest.*", "line_count"))
+        kept = names[: names.index(through) + 1]
+        return self.parse_validated(latest).select(*kept, "landed_on", "line_count")
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The rows that ``parse`` leaves out, with the ``reason``."""

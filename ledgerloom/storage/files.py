@@ -29,11 +29,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in the order of names, that a glob matches; None if there is none."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     file_system, location = _locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
     if not file_system.rename(_hadoop_path(spark, source), location):
         raise OSError(f"could not move {source} to {target}")
 

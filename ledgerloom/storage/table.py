@@ -29,10 +29,8 @@ class Version:
 
 
 def _latest_version(spark: SparkSession, path: str) -> Version | None:
-    names = [name for name in files.list_names(spark, f"{path}/versions") if name[0].isdigit()]
-    if not names:
-        return None
-    return Version(**json.loads(files.read_text(spark, f"{path}/versions/{names[-1]}")))
+    latest = files.last_match(spark, f"{path}/versions/*.json")
+    return None if latest is None else Version(**json.loads(files.read_text(spark, latest)))
 
 
 def _read_folders(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
@@ -81,6 +79,11 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return _read_folders(self.spark, self.path, self.schema, folders)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some of the table's ``rows`` lie in."""
+        values = rows.select(self.partition_by[0]).distinct()
+        return [str(value) for (value,) in values.collect()]
+
     def append(self, rows: DataFrame, batch_id: str | None = None, **notes: str) -> None:
         """Add ``rows`` to the table."""
         self._publish(rows, lambda folder: True, batch_id, notes)
@@ -92,7 +95,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[object], batch_id: str | None = None
     ) -> None:
-        """Put ``rows`` in place of the given partitions, even if that leaves some of them empty."""
+        """Empty the given partitions and add ``rows``, which may also belong to other ones."""
         replaced = set(map(str, partitions))
         self._publish(rows, lambda folder: _partition_of(folder) not in replaced, batch_id, {})
 

@@ -4,7 +4,7 @@ from functools import partial
 
 from ledgerloom.session import run_together
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.deliveries import DEFAULT_DELIVERIES, Delivery, plan_deliveries
+from ledgerloom.sources.deliveries import DEFAULT_DELIVERIES, add_lines, plan_deliveries
 from ledgerloom.streaming.job import StreamingJob
 
 
@@ -12,13 +12,14 @@ def backfill(job: StreamingJob, archive: Archive, deliveries: int = DEFAULT_DELI
     """Feed an archive to a job in landing order, through its inbox.
 
     The job is started and stopped for each delivery, so more deliveries mean smaller batches.
-    Afterwards it can go on with live files.
+    Afterwards it can go on with live files. An interrupted backfill is completed by running it
+    again, as long as the archive and the number of deliveries have not changed.
     """
-    tables = {name: archive.lines(name) for name in job.inputs}
-
-    def land(delivery: Delivery, name: str) -> None:
-        delivery.of(tables[name]).write.parquet(f"{job.inbox}/{name}/{delivery.name}")
-
+    tables = {f"{job.inbox}/{name}": archive.lines(name) for name in job.inputs}
     for delivery in plan_deliveries(list(tables.values()), deliveries):
-        run_together(job.spark, [partial(land, delivery, name) for name in tables])
+        arrivals = (
+            partial(add_lines, delivery.of(lines), folder, delivery.name)
+            for folder, lines in tables.items()
+        )
+        run_together(job.spark, arrivals)
         job.catch_up()

@@ -1,5 +1,7 @@
 """Sessions of activity per sender, which a late line can extend or unite."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -66,27 +68,24 @@ class SenderBursts(StreamingJob):
         # Lines within one gap-sized slot always share a session. Combining them first leaves even
         # the busiest sender with one row per day.
         slot = F.floor(F.col("first_timestamp") / MAX_GAP_SECONDS).alias("slot")
-        first_month = utc_month("first_timestamp").alias("first_month")
         with Scratch(self.spark) as scratch:
-            spans = scratch.store(
-                single_lines.groupBy("from_address", slot).agg(*_combined()).drop("slot")
+            spans, reach = scratch.store_observing(
+                single_lines.groupBy("from_address", slot).agg(*_combined()).drop("slot"),
+                back=F.collect_set(utc_month(F.col("first_timestamp") - MAX_GAP_SECONDS)),
+                ahead=F.collect_set(utc_month(F.col("last_timestamp") + MAX_GAP_SECONDS)),
             )
-            joined = self._sessions_near(spans).select("first_month")
-            touched = joined.union(spans.select(first_month)).distinct()
-            months = [row.first_month for row in touched.collect()]
+            months = self._partitions_active_in({*reach["back"], *reach["ahead"]})
             stored = self._sessions.read(months).drop("first_month")
-            merged = merge_spans(spans.unionByName(stored)).select("*", first_month)
-            self._sessions.replace_partitions(merged, months, str(batch_id))
-
-    def _sessions_near(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions that one of ``spans`` joins."""
-        stored = self._sessions.read()
-        close = [
-            stored.from_address == spans.from_address,
-            spans.first_timestamp - stored.last_timestamp <= MAX_GAP_SECONDS,
-            stored.first_timestamp - spans.last_timestamp <= MAX_GAP_SECONDS,
-        ]
-        return stored.join(spans, close, "left_semi")
+            merged = merge_spans(spans.unionByName(stored))
+            dated = merged.withColumn("first_month", utc_month("first_timestamp"))
+            self._sessions.replace_partitions(dated, months, str(batch_id))
+
+    def _partitions_active_in(self, months: set[date]) -> list[str]:
+        """The partitions with a session that was running in one of ``months``."""
+        first, last = F.col("first_month"), utc_month("last_timestamp")
+        candidates = F.lit(sorted(map(str, months))).cast("array<date>")
+        was_running = F.exists(candidates, lambda month: month.between(first, last))
+        return self._sessions.partitions_of(self._sessions.read().where(was_running))
 
     def result(self) -> DataFrame:
         return self._sessions.read().where(F.col("txn_count") >= MIN_BURST).drop("first_month")
