@@ -152,7 +152,8 @@ def victim_overlap(payments: DataFrame, listings: DataFrame) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch", LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch"))
-    return first_of_pair.join(numbered, "position").select(
+    # Size estimates overlook the copying of sketches, so the hint rules out a broadcast.
+    return first_of_pair.join(numbered.hint("merge"), "position").select(
         "category_a",
         F.col("category").alias("category_b"),
         either.alias("either_victims"),

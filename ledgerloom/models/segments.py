@@ -39,9 +39,9 @@ def segment_addresses(payments: DataFrame, model_dir: str, segments: int = SEGME
     segmented = points.withColumn("segment", F.lit(0))
     if found["addresses"]:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-        model = KMeans(
-            k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, predictionCol="segment"
-        ).fit(vectors)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        trainer = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, solver="row")
+        model = trainer.fit(vectors).setPredictionCol("segment")
         report["centres"] = [centre.tolist() for centre in model.clusterCenters()]
         report["squared_distances"] = model.summary.trainingCost
         segmented = model.transform(vectors).drop("features")

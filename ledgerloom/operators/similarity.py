@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.running import with_position
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, tiled_join
 from ledgerloom.storage.scratch import Scratch
 
 # The sets that meet at one member are matched in tiles of about this many, in separate tasks.
@@ -60,15 +60,15 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 def _shared_members(memberships: DataFrame) -> DataFrame:
     """The memberships of members that occur in several sets.
 
-    Each has its set's ``size``, its member's ``popularity`` and ``remaining``: the number of
-    the set's members from this one to the most common.
+    Each has its set's ``size``, and ``remaining``: the number of the set's members from this one
+    to the most common.
     """
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
     popularity = memberships.groupBy("member").agg(F.count("*").alias("popularity"))
     shared = lookup(memberships, popularity.where(F.col("popularity") > 1), "member")
     placed = with_position(shared, ["set_id"], [F.desc("popularity"), "member"])
     return lookup(placed, sizes, "set_id").select(
-        "set_id", "member", "size", "popularity", F.col("position").alias("remaining")
+        "set_id", "member", "size", F.col("position").alias("remaining")
     )
 
 
@@ -84,29 +84,21 @@ def _candidates(
     size, remaining = F.col("size"), F.col("remaining")
     # Similar sets share at least this much of the sum of their sizes.
     overlap = threshold / (1 + threshold)
-    tiles = F.ceil(F.col("popularity") / sets_per_tile)
     entry = F.struct("size", "set_id", "remaining")
     fronts = members.where(remaining >= min_shared)
-
     as_smaller = fronts.where(_at_least(remaining, 2 * overlap, size)).select(
-        "member",
-        _size_class(size).alias("size_class"),
-        F.pmod(F.xxhash64("set_id"), tiles).alias("tile"),
-        entry.alias("smaller"),
+        "member", _size_class(size).alias("size_class"), entry.alias("smaller")
     )
     least_partner_size = F.ceil(size * threshold.numerator / threshold.denominator)
     partner_classes = F.sequence(_size_class(least_partner_size), _size_class(size))
-    as_larger = (
-        fronts.where(_at_least(remaining, threshold, size))
-        .withColumn("size_class", F.explode(partner_classes))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select("member", "size_class", "tile", entry.alias("larger"))
+    as_larger = fronts.where(_at_least(remaining, threshold, size)).select(
+        "member", F.explode(partner_classes).alias("size_class"), entry.alias("larger")
     )
 
     smaller, larger = F.col("smaller"), F.col("larger")
     summed_size = smaller["size"] + larger["size"]
     return (
-        as_larger.join(as_smaller, ["member", "size_class", "tile"])
+        tiled_join(as_larger, as_smaller, ["member", "size_class"], sets_per_tile)
         .where((smaller < larger) & _at_least(smaller["size"], threshold, larger["size"]))
         .where(_at_least(F.least(smaller["remaining"], larger["remaining"]), overlap, summed_size))
         .select(

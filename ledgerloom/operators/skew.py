@@ -47,6 +47,22 @@ def with_membership(rows: DataFrame, column: str, keys: DataFrame, flag: str) ->
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def tiled_join(rows: DataFrame, table: DataFrame, keys: list[str], tile_size: int) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a join is much work on little input, which adaptive execution does not notice. So each
+    key's rows of ``table`` are dealt into tiles of about ``tile_size``, and ``rows`` meet every
+    tile in a partition of its own. ``table`` is read twice, so store it first.
+    """
+    tiles = table.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
+    own_tile = F.pmod(F.xxhash64(*table.columns), F.col("_tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    dealt = lookup(table, tiles, keys).withColumn("_tile", own_tile)
+    copies = lookup(rows, tiles, keys).withColumn("_tile", every_tile)
+    # Size estimates overlook the copying, so the hint rules out a broadcast.
+    return copies.hint("merge").join(dealt, [*keys, "_tile"]).drop("_tiles", "_tile")
+
+
 def busy_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The keys with more than ``rows_per_task`` rows, and their ``row_count``, to broadcast.
 

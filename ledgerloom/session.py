@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these. The first two let Spark split the partitions of busy keys,
-# and the last saves a look at the Python stack for every column expression.
+# Results do not depend on these.
 RECOMMENDED_SETTINGS = {
+    # Let Spark split the partitions of busy keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.ui.enabled": "false",
+    # Reuse compiled code from one iteration or micro-batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Save a look at the Python stack for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 

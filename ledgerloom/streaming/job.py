@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.sources.archive import LANDED_LINES, TRANSACTION_LINES
+from ledgerloom.storage import files
 from ledgerloom.storage.table import Table
 
 
@@ -35,7 +36,8 @@ class StreamingJob(ABC):
         """Declare that no more lines will come. Only jobs that hold rows back act on this."""
 
     def arriving(self, table: str = TRANSACTION_LINES) -> DataFrame:
-        """The stream of one table's landed lines."""
+        """The stream of one table's landed lines. None need to have arrived yet."""
+        files.make_folder(self.spark, f"{self.inbox}/{table}")
         reader = self.spark.readStream.schema(LANDED_LINES).option("recursiveFileLookup", "true")
         return reader.parquet(f"{self.inbox}/{table}")
 

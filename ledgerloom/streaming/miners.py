@@ -106,8 +106,9 @@ def _due(recent: DataFrame, has_waited_enough: Column) -> DataFrame:
             F.col("known").alias("block_known"),
         )
     )
+    # Size estimates overlook the copying of blocks, so the hint rules out a broadcast.
     return (
-        lookup(transactions, offers, ["block_hash", "landed_on"], "left")
+        lookup(transactions.hint("merge"), offers, ["block_hash", "landed_on"], "left")
         .groupBy(*COLUMNS)
         .agg(F.bool_or(F.col("known") & F.col("block_known")).alias("reported"))
         .where(F.when(F.col("miner").isNull(), has_waited_enough).otherwise(~F.col("reported")))
