@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact_sum, fee, or_zero, ratio
 from ledgerloom.functions.dates import enclosing_periods, utc_day, utc_month
+from ledgerloom.operators.running import with_position
 from ledgerloom.operators.skew import with_membership
 
 ALL_KINDS = "all"
 MOVING_AVERAGE_DAYS = 7
+DORMANT_DAYS = 180
 
 
 def transaction_mix(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -95,3 +97,41 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("active_senders").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", ratio("active_senders", "cohort_size"))
     )
+
+
+def reactivations(current_transactions: DataFrame, min_days: int = DORMANT_DAYS) -> DataFrame:
+    """The days on which a sender is back after ``min_days`` or more, and what it sends on them.
+
+    A long-silent address that suddenly moves money often has a new holder.
+    """
+    days = current_transactions.groupBy("from_address", utc_day().alias("day")).agg(
+        F.count("*").alias("txn_count"), exact_sum("value").alias("total_value")
+    )
+    previous_day = F.lag("day").over(Window.partitionBy("from_address").orderBy("day"))
+    gaps = days.withColumn("days_since_last", F.datediff("day", previous_day))
+    return gaps.where(F.col("days_since_last") >= min_days)
+
+
+def income_inequality(payments: DataFrame) -> DataFrame:
+    """How unevenly each month's value goes to its recipients.
+
+    ``gini`` is 0 if all receive the same, and nears 1 as a single one takes everything.
+    ``top_share`` is the part that goes to the best-paid hundredth of them, rounded up.
+    """
+    income = payments.groupBy(utc_month().alias("month_start"), "to_address").agg(
+        exact_sum("value").alias("value")
+    )
+    value, position, recipients = F.col("value"), F.col("position"), F.col("group_size")
+    # The recipients that one is richer than, less those that it is poorer than, as a share.
+    advantage = (recipients + 1 - 2 * position) / recipients
+    at_the_top = (position - 1) * 100 < recipients
+    return (
+        with_position(income, ["month_start"], [F.desc("value"), "to_address"])
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("recipients"),
+            F.sum(value).alias("total_value"),
+            ratio(F.sum(value * advantage), F.sum(value)).alias("gini"),
+            ratio(F.sum(F.when(at_the_top, value)), F.sum(value)).alias("top_share"),
+        )
+    )

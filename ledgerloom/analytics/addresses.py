@@ -1,4 +1,4 @@
-"""What single addresses do: their totals, their balances, and payments that come straight back."""
+"""What single addresses do: their totals and balances, and payments they return or pass on."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,12 @@ from ledgerloom.operators.running import with_running
 from ledgerloom.operators.skew import among
 from ledgerloom.storage.scratch import Scratch
 
+# The order in which transactions took place.
+LEDGER_ORDER = ("block_timestamp", "transaction_index", "hash")
+
 RETURN_WITHIN_SECONDS = 7 * SECONDS_PER_DAY
+PASS_ON_WITHIN_SECONDS = SECONDS_PER_DAY
+PASS_ON_MIN_PERCENT = 90
 
 
 def both_sides(transactions: DataFrame) -> DataFrame:
@@ -93,18 +98,17 @@ def returned_payments(
     ends = ("from_address", "to_address")
     channel = {"low": F.least(*ends), "high": F.greatest(*ends)}
     upward = F.col("from_address") < F.col("to_address")
-    order = ("block_timestamp", "transaction_index", "hash")
     with Scratch(payments.sparkSession) as scratch:
-        stored = scratch.store(payments.select(*ends, "value", *order))
+        stored = scratch.store(payments.select(*ends, "value", *LEDGER_ORDER))
         keyed = stored.withColumns(channel).withColumn("key", F.xxhash64(*channel, "value"))
         # Few channels carry payments both ways, and a narrow aggregate is enough to find them.
         directions = keyed.groupBy("key").agg((F.min(upward) < F.max(upward)).alias("two_way"))
         walked = with_running(
             among(keyed, "key", directions.where("two_way").select("key")),
             [*channel, "value"],
-            [F.desc(column) for column in order],
-            up=(F.min, F.when(upward, F.struct(*order))),
-            down=(F.min, F.when(~upward, F.struct(*order))),
+            [F.desc(column) for column in LEDGER_ORDER],
+            up=(F.min, F.when(upward, F.struct(*LEDGER_ORDER))),
+            down=(F.min, F.when(~upward, F.struct(*LEDGER_ORDER))),
         )
     answer = F.when(upward, F.col("down_before")).otherwise(F.col("up_before"))
     return walked.select(
@@ -114,3 +118,31 @@ def returned_payments(
         answer["hash"].alias("return_hash"),
         (answer["block_timestamp"] - F.col("block_timestamp")).alias("seconds_between"),
     ).where(F.col("seconds_between") <= within_seconds)
+
+
+def passed_on_payments(payments: DataFrame) -> DataFrame:
+    """The payments of which the recipient's next payment sends 90 to 100% to someone else.
+
+    That has to happen within a day. It is how money is relayed through throwaway addresses.
+    Each address's payments in and out form one timeline, which is walked backwards in slices.
+    """
+    onward = F.col("onward_before")
+    walked = with_running(
+        both_sides(payments).select("address", "other", "outgoing", "value", *LEDGER_ORDER),
+        ["address"],
+        [F.desc(column) for column in LEDGER_ORDER],
+        onward=(F.min, when_sent(F.struct(*LEDGER_ORDER, "other", "value"))),
+    )
+    pairs = walked.where(~F.col("outgoing") & (onward["other"] != F.col("other"))).select(
+        "hash",
+        F.col("other").alias("from_address"),
+        F.col("address").alias("via_address"),
+        "value",
+        onward["hash"].alias("onward_hash"),
+        onward["other"].alias("onward_address"),
+        onward["value"].alias("onward_value"),
+        (onward["block_timestamp"] - F.col("block_timestamp")).alias("seconds_held"),
+    )
+    value, onward_value = F.col("value"), F.col("onward_value")
+    nearly_all = (onward_value <= value) & (onward_value * 100 >= value * PASS_ON_MIN_PERCENT)
+    return pairs.where(nearly_all & (F.col("seconds_held") <= PASS_ON_WITHIN_SECONDS))

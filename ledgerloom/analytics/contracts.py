@@ -159,6 +159,34 @@ def method_gas(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def activity_by_kind(transactions: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Each month's calls to tokens, collectibles and other contracts, and their value and gas.
+
+    ``deployments`` is the contract registry. A contract whose lines were all cut is ``unknown``.
+    """
+    kind = (
+        F.when(F.col("is_token").isNull(), "unknown")
+        .when(F.col("is_token"), "token")
+        .when(F.col("is_collectible"), "collectible")
+        .otherwise("other")
+    )
+    monthly = transactions.groupBy(
+        F.col("to_address").alias("address"), utc_month().alias("month_start")
+    ).agg(
+        F.count("*").alias("txn_count"),
+        exact_sum("value").alias("total_value"),
+        exact_sum("gas").alias("total_gas"),
+    )
+    return (
+        lookup(monthly, deployments.select("address", kind.alias("kind")), "address")
+        .groupBy("month_start", "kind")
+        .agg(
+            F.count("*").alias("active_contracts"),
+            *(F.sum(name).alias(name) for name in ("txn_count", "total_value", "total_gas")),
+        )
+    )
+
+
 def code_families(transactions: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """What each group of two or more contracts with the same latest code has received."""
     latest = (

@@ -11,6 +11,7 @@ from ledgerloom.operators.quantiles import (
     with_group_median,
 )
 from ledgerloom.operators.ranking import with_most
+from ledgerloom.operators.skew import lookup
 from ledgerloom.storage.scratch import materialize
 
 PERCENTILES = (10, 50, 90, 99)
@@ -117,3 +118,25 @@ def price_by_block_fullness(
             ratio(F.sum("prices"), F.sum("txn_count")).alias("avg_gas_price"),
         )
     )
+
+
+def fee_split(current_blocks: DataFrame, current_transactions: DataFrame) -> DataFrame:
+    """Each month's fees, split into what the blocks' base fee demanded and the tips on top.
+
+    All of a fee is tip in a block without a base fee. Transactions without a block are left out.
+    """
+    work = current_transactions.groupBy("block_hash", "gas_price").agg(
+        F.count("*").alias("txn_count"), exact_sum("gas").alias("gas")
+    )
+    blocks = current_blocks.select("block_hash", utc_month().alias("month_start"), "base_fee")
+    base_price = F.least("gas_price", F.greatest("base_fee", F.lit(0)))
+    return (
+        lookup(work, blocks, "block_hash")
+        .groupBy("month_start")
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            exact_sum(fee("gas", base_price)).alias("base_fees"),
+            exact_sum(fee("gas", F.col("gas_price") - base_price)).alias("tips"),
+        )
+        .withColumn("tip_share", ratio("tips", F.col("base_fees") + F.col("tips")))
+    )

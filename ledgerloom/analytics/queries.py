@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import activity, addresses, contracts, gas, mining, network, scams
 from ledgerloom.sources.archive import CONTRACT_LINES, SCAM_LINES, Archive
+from ledgerloom.sources.contracts import latest_deployments
 
 
 def top_contracts_gas_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def contract_method_gas(spark: SparkSession, archive_dir: str) -> DataFrame:
     return contracts.method_gas(archive.transactions(), archive.contracts())
 
 
+def contract_kind_activity(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How each month's calls divide among tokens, collectibles and other contracts."""
+    archive = Archive(spark, archive_dir)
+    deployments = latest_deployments(archive.lines(CONTRACT_LINES))
+    return contracts.activity_by_kind(archive.transactions(), deployments)
+
+
 def contract_code_families(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What contracts with identical code received, taken together."""
     archive = Archive(spark, archive_dir)
@@ -70,6 +78,13 @@ def gas_price_by_block_fullness(spark: SparkSession, archive_dir: str) -> DataFr
     return gas.price_by_block_fullness(archive.current_blocks(), transactions)
 
 
+def fee_split_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How much of each month's fees was base fee, and how much was offered on top."""
+    archive = Archive(spark, archive_dir)
+    transactions = archive.current_transactions(through="gas_price")
+    return gas.fee_split(archive.current_blocks(), transactions)
+
+
 def transaction_mix_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Creations, contract calls and plain transfers by month and year, with all subtotals."""
     archive = Archive(spark, archive_dir)
@@ -86,6 +101,16 @@ def sender_cohort_retention(spark: SparkSession, archive_dir: str) -> DataFrame:
     return activity.cohort_retention(Archive(spark, archive_dir).transactions())
 
 
+def sender_reactivations(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The senders that come back after half a year of silence, and what they then move."""
+    return activity.reactivations(Archive(spark, archive_dir).current_transactions())
+
+
+def income_inequality_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How unevenly each month's value is spread over its recipients."""
+    return activity.income_inequality(Archive(spark, archive_dir).payments())
+
+
 def address_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
     """A profile of what each address sent and received, and with whom."""
     return addresses.summary(Archive(spark, archive_dir).payments())
@@ -101,6 +126,11 @@ def round_trip_payments(spark: SparkSession, archive_dir: str) -> DataFrame:
     return addresses.returned_payments(Archive(spark, archive_dir).payments())
 
 
+def pass_through_payments(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The payments that are passed on almost whole within a day, a sign of laundering."""
+    return addresses.passed_on_payments(Archive(spark, archive_dir).payments())
+
+
 def miner_concentration(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How far each month's mining lies in a few hands."""
     return mining.concentration(Archive(spark, archive_dir).current_blocks())

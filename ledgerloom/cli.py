@@ -3,9 +3,9 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgerloom.incremental.monthly_totals import MonthlyTotals
 from ledgerloom.incremental.scam_history import ScamHistory
@@ -18,7 +18,9 @@ from ledgerloom.plans.jobs import Exports, run_jobs
 from ledgerloom.registry import QUERIES
 from ledgerloom.session import session_builder
 from ledgerloom.sources.archive import Archive, read_landed_lines
+from ledgerloom.sources.deliveries import land_text
 from ledgerloom.storage.scratch import release
+from ledgerloom.storage.table import Table
 from ledgerloom.streaming.alerts import LargeReceiverAlerts, ScamAlerts
 from ledgerloom.streaming.backfill import backfill
 from ledgerloom.streaming.bursts import SenderBursts
@@ -69,6 +71,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     run.manifest().show(truncate=False)
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    land_text(spark, options.text, options.output, options.day, options.delivery)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     LOADS[options.name](read_landed_lines(spark, options.lines), options.output)
 
@@ -100,6 +106,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.finish()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Table.open(spark, options.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     archive, model_dir = Archive(spark, options.archive), f"{options.output}/model"
     if options.name == "scam_classifier":
@@ -124,9 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Ledger analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable, summary: str, needs_output: bool = True
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.add_argument("--output", required=name != "query", help="folder to write to")
+        if needs_output:
+            subparser.add_argument("--output", required=True, help="folder to write to")
         subparser.set_defaults(action=action)
         return subparser
 
@@ -140,6 +155,11 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--strict", action="store_true", help="fail on a fatal line")
     report.add_argument("--charts", help="new folder for the results as JSON arrays")
 
+    land = command("land", _land, "add text files to a table of an archive or an inbox")
+    land.add_argument("--text", required=True, help="text file, folder or glob of one export")
+    land.add_argument("--day", required=True, type=date.fromisoformat, help="day of arrival")
+    land.add_argument("--delivery", default="1", help="tells several deliveries of a day apart")
+
     load = command("load", _load, "load landed lines into a typed table")
     load.add_argument("name", choices=LOADS)
     load.add_argument("--lines", required=True, help="landed lines, in Parquet")
@@ -163,13 +183,19 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--finish", action="store_true", help="no more lines will come")
 
+    compact = command(
+        "compact", _compact, "compact a table, and list its unused folders", needs_output=False
+    )
+    compact.add_argument("table", help="folder of a stored table whose job is not running")
+
     train = command("train", _train, "fit a model, and store it with its predictions")
     train.add_argument("name", choices=("scam_classifier", "segments", "gas_forecast"))
     train.add_argument("--archive", required=True, help="folder of the landing archive")
 
-    query = command("query", _query, "run a named query over a landing archive")
+    query = command("query", _query, "run a named query over an archive", needs_output=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--archive", required=True, help="folder of the landing archive")
+    query.add_argument("--output", help="new folder to write to; without it, rows are shown")
     query.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
 
     commands.add_parser("list", help="describe the named queries")

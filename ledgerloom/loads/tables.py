@@ -3,16 +3,16 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
-from ledgerloom.functions.fields import field, field_count, null_if_empty, to_integer, with_fields
+from ledgerloom.functions.fields import null_if_empty, with_fields
 from ledgerloom.operators.ranking import landed_last
 from ledgerloom.session import run_together
 from ledgerloom.sources.archive import LANDED_LINES
 from ledgerloom.sources.blocks import BLOCK
-from ledgerloom.sources.contracts import MIN_FIELDS, well_formed_contracts
+from ledgerloom.sources.contracts import latest_deployments
 from ledgerloom.sources.scams import careful_listings
 from ledgerloom.sources.transactions import TRANSACTION
 from ledgerloom.storage.table import Table
@@ -96,39 +96,8 @@ def load_scam_list(lines: DataFrame, output: str) -> Load:
     return _publish(rows, listings.where(~accepted), f"{output}/scam_list", SCAM_LIST_SCHEMA)
 
 
-def _from_end(position: int) -> Column:
-    return field(field_count() - position)
-
-
 def load_contract_registry(lines: DataFrame, output: str) -> DataFrame:
-    """Store one row per contract address with its latest deployment, and return the table.
-
-    A line that was cut still counts for its address, but describes no deployment.
-    """
-    is_token, is_collectible = _from_end(3), _from_end(2)
-    has_flags = is_token.isin("True", "False") & is_collectible.isin("True", "False")
-    block_number = F.when((field_count() >= MIN_FIELDS) & has_flags, to_integer(_from_end(1)))
-    methods = F.slice("fields", 3, field_count() - 5)
-    details = F.struct(
-        (is_token == "True").alias("is_token"),
-        (is_collectible == "True").alias("is_collectible"),
-        F.array_size(F.array_remove(methods, "")).alias("method_count"),
-    ).alias("details")
-    described = F.when(F.col("block_number").isNotNull(), F.struct("line", details))
-    rows = (
-        with_fields(well_formed_contracts(lines))
-        .withColumn("block_number", block_number)
-        .groupBy("address", "block_number")
-        .agg(F.count("*").alias("line_count"), F.max(described)["details"].alias("details"))
-        .groupBy("address")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count("block_number").alias("deployments"),
-            F.max("block_number").alias("block_number"),
-            F.max_by("details", "block_number").alias("details"),
-        )
-        .select("*", "details.*")
-    )
+    """Store one row per contract address with its latest deployment, and return the table."""
     registry = Table(lines.sparkSession, f"{output}/contract_registry", REGISTRY_SCHEMA)
-    registry.replace(rows)
+    registry.replace(latest_deployments(lines))
     return registry.read()

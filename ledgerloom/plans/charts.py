@@ -7,11 +7,11 @@ into dates. Drawing is left to the tool.
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact_sum
-from ledgerloom.functions.dates import parse_month_label
+from ledgerloom.functions.dates import month_label, parse_month_label
 from ledgerloom.session import run_together
 from ledgerloom.storage.json_arrays import read_json_array, write_json_array
 
@@ -28,6 +28,7 @@ ENTRY_SCHEMAS = {
     "scamsovertime": "month_and_category string, total_value decimal(38,0)",
 }
 MONTHLY_RESULTS = ("numtransactions", "averagetransactions", "gasprice", "gasused")
+LEADERBOARDS = ("top10contracts", "activeminers", "scamvalues")
 KEY_SEPARATOR = ":"
 
 # The scam categories that get a column of their own, and the names of these columns.
@@ -89,6 +90,24 @@ def top_gas_table(spark: SparkSession, folder: str) -> DataFrame:
     return dated.withColumn("row_no", F.row_number().over(Window.orderBy("month_start", "address")))
 
 
+def leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """The top contracts, miners and scams as ``result``, ``item``, ``category`` and ``total``."""
+
+    def board(name: str, item: str, category: Column, total: str) -> DataFrame:
+        return read_entries(spark, folder, name).select(
+            F.lit(name).alias("result"),
+            F.col(item).alias("item"),
+            category.alias("category"),
+            F.col(total).cast("double").alias("total"),
+        )
+
+    return (
+        board("top10contracts", "address", F.lit(None), "total_value")
+        .union(board("activeminers", "miner", F.lit(None), "total_weight"))
+        .union(board("scamvalues", "scam.scam_id", F.col("scam.category"), "total_value"))
+    )
+
+
 def scam_series(spark: SparkSession, folder: str) -> DataFrame:
     """``scamsovertime`` as ``month_start``, ``category`` and ``total_value``.
 
@@ -103,12 +122,13 @@ def scam_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_by_category(
-    series: DataFrame, columns: Mapping[str, str] = CATEGORY_COLUMNS
+    series: DataFrame, columns: Mapping[str, str] = CATEGORY_COLUMNS, strict: bool = False
 ) -> DataFrame:
     """A row per month of a ``scam_series``, with a column per category and ``other`` for the rest.
 
     Cells without entries are null. Entries that share a month and a category are added up, and
     ``collisions`` says how many of a month's entries were merged into another in this way.
+    With ``strict``, such entries are an error instead.
     """
     category = F.col("category")
     cells = {name: category == text for text, name in columns.items()}
@@ -116,6 +136,9 @@ def spread_by_category(
     merged = series.groupBy("month_start", "category").agg(
         exact_sum("total_value").alias("value"), (F.count("*") - 1).alias("collisions")
     )
+    if strict:
+        message = F.concat_ws(" ", F.lit("several entries for"), month_label(), category)
+        merged = merged.where(F.assert_true(F.col("collisions") == 0, message).isNull())
     return merged.groupBy("month_start").agg(
         *(
             F.sum(F.when(belongs, F.col("value"))).cast("double").alias(name)

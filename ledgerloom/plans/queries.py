@@ -126,6 +126,17 @@ def top_gas_table(spark: SparkSession, archive_dir: str) -> DataFrame:
     return charts.top_gas_table(spark, _export_for_charts(spark, archive_dir, "top10gasused"))
 
 
+def result_roundtrip(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The top ten contracts, miners and scams, stored as arrays and read back as one table."""
+    return charts.leaderboards(spark, _export_for_charts(spark, archive_dir, *charts.LEADERBOARDS))
+
+
+def distinct_contracts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each address that the reports take for a contract, and its weight in the gas average."""
+    listings = reports.contract_listings(Archive(spark, archive_dir).lines(CONTRACT_LINES))
+    return listings.toDF("address", "listings")
+
+
 def _measures(archive: Archive) -> DataFrame:
     return line_measures(archive.lines(TRANSACTION_LINES))
 

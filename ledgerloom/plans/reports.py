@@ -36,7 +36,7 @@ def _counted(measures: DataFrame, columns: tuple[str, ...], measure: str) -> Dat
     return totals.where(F.col("month_start").isNotNull()) if "month_start" in columns else totals
 
 
-def _contract_listings(contract_lines: DataFrame) -> DataFrame:
+def contract_listings(contract_lines: DataFrame) -> DataFrame:
     """How many ``listings`` each ``to_address`` has in the contract export."""
     addresses = with_contract_address(contract_lines).groupBy(F.col("address").alias("to_address"))
     return addresses.agg(F.count("*").alias("listings"))
@@ -64,7 +64,7 @@ def avg_value_by_month(measures: DataFrame) -> DataFrame:
 def top_contracts_by_value(measures: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """``rank``, ``address`` and ``total_value`` of the ten contracts that received the most."""
     received = _counted(measures, VALUE_BY_ADDRESS, "whole_value")
-    contracts = received.join(_contract_listings(contract_lines), "to_address", "left_semi")
+    contracts = received.join(contract_listings(contract_lines), "to_address", "left_semi")
     return top(contracts, *parts_descending(*ANY_VALUE), "to_address").select(
         "rank",
         F.col("to_address").alias("address"),
@@ -99,7 +99,7 @@ def avg_gas_by_month_for_contracts(measures: DataFrame, contract_lines: DataFram
     listings = F.col("listings")
     average = ratio(exact_sum(F.col("gas") * listings), exact_sum(F.col("gas_lines") * listings))
     return (
-        used.join(_contract_listings(contract_lines), "to_address")
+        used.join(contract_listings(contract_lines), "to_address")
         .groupBy("month_start")
         .agg(average.alias("avg_gas"))
         .select(month_label().alias("month"), "avg_gas")
@@ -112,7 +112,7 @@ def top_contracts_single_txn(measures: DataFrame, contract_lines: DataFrame) ->
     These are single transactions. ``analytics.contracts.top_gas_totals`` has the sums.
     """
     earliest = _counted(measures, EARLIEST_BY_ADDRESS, EARLIEST)
-    of_contracts = earliest.join(_contract_listings(contract_lines), "to_address", "left_semi")
+    of_contracts = earliest.join(contract_listings(contract_lines), "to_address", "left_semi")
     whole, fraction = to_number_parts(TRANSACTION.text("value"), VALUE_DIGITS)
     firsts = with_fields(of_contracts.select("to_address", f"{EARLIEST}.*")).select(
         F.col("to_address").alias("address"),

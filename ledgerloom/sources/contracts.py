@@ -1,9 +1,9 @@
 """The contract export: address, bytecode, any number of method ids, two flags and a block."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.fields import is_address
+from ledgerloom.functions.fields import field, field_count, is_address, to_integer, with_fields
 
 # A line that was not cut has at least this many fields; the method list takes one or more.
 MIN_FIELDS = 6
@@ -26,3 +26,38 @@ def well_formed_contracts(lines: DataFrame) -> DataFrame:
 def contract_addresses(lines: DataFrame) -> DataFrame:
     """One row per contract: ``address``."""
     return well_formed_contracts(lines).select("address").distinct()
+
+
+def _from_end(position: int) -> Column:
+    return field(field_count() - position)
+
+
+def latest_deployments(lines: DataFrame) -> DataFrame:
+    """Per contract ``address``: its lines and deployments, and what the latest of these says.
+
+    A line that was cut still counts for its address, but describes no deployment.
+    """
+    is_token, is_collectible = _from_end(3), _from_end(2)
+    has_flags = is_token.isin("True", "False") & is_collectible.isin("True", "False")
+    block_number = F.when((field_count() >= MIN_FIELDS) & has_flags, to_integer(_from_end(1)))
+    methods = F.slice("fields", 3, field_count() - 5)
+    details = F.struct(
+        (is_token == "True").alias("is_token"),
+        (is_collectible == "True").alias("is_collectible"),
+        F.array_size(F.array_remove(methods, "")).alias("method_count"),
+    ).alias("details")
+    described = F.when(F.col("block_number").isNotNull(), F.struct("line", details))
+    return (
+        with_fields(well_formed_contracts(lines))
+        .withColumn("block_number", block_number)
+        .groupBy("address", "block_number")
+        .agg(F.count("*").alias("line_count"), F.max(described)["details"].alias("details"))
+        .groupBy("address")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("block_number").alias("deployments"),
+            F.max("block_number").alias("block_number"),
+            F.max_by("details", "block_number").alias("details"),
+        )
+        .select("address", "line_count", "deployments", "block_number", "details.*")
+    )

@@ -22,6 +22,7 @@ class Version:
     """One published state of a table. ``notes`` holds what its writer wants to remember."""
 
     schema: str
+    partition_by: Sequence[str] = ()
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
@@ -33,36 +34,27 @@ def _latest_version(spark: SparkSession, path: str) -> Version | None:
     return None if latest is None else Version(**json.loads(files.read_text(spark, latest)))
 
 
-def _read_folders(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
-    columns = StructType.fromDDL(schema)
-    if not folders:
-        # The limit lets the optimizer see that there are no rows.
-        return spark.createDataFrame([], columns).limit(0)
-    reader = spark.read.schema(columns).option("basePath", f"{path}/data")
-    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).drop("write_id")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest published version of the table at ``path``."""
-    version = _latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no table has been published at {path}")
-    return _read_folders(spark, path, version.schema, version.folders)
-
-
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table as its writer sees it. A write with a ``batch_id`` that it knows does nothing."""
+    """A table at ``path``. A write with a ``batch_id`` that it already knows does nothing."""
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table that has been published at ``path``."""
+        version = _latest_version(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"no table has been published at {path}")
+        return cls(spark, path, version.schema, version.partition_by)
+
     def version(self) -> Version:
         """The latest published state, which is empty before the first write."""
         return _latest_version(self.spark, self.path) or Version(self.schema)
@@ -77,7 +69,12 @@ class Table:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return _read_folders(self.spark, self.path, self.schema, folders)
+        if not folders:
+            # The limit lets the optimizer see that there are no rows.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some of the table's ``rows`` lie in."""
@@ -135,6 +132,7 @@ class Table:
             return
         version = Version(
             schema=self.schema,
+            partition_by=self.partition_by,
             number=previous.number + 1,
             folders=[*filter(stays, previous.folders), *self._write(rows)],
             batches=previous.batches if batch_id is None else [*previous.batches, batch_id],
