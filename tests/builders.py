@@ -44,7 +44,7 @@ def _line(names, values: dict) -> str:
 def transaction(**fields) -> str:
     """A well-formed transaction line with a new hash, unless ``fields`` say otherwise."""
     usual = {
-        "hash": f"0xt{next(_serial)}",
+        "hash": f"0xt{next(_serial):08}",
         "nonce": 0,
         "block_hash": "0xb",
         "block_number": 1,
@@ -111,6 +111,12 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, columns))
 
 
+def write_text(path: Path, lines) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
 def write_landed(path: Path, lines) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(landed_table(lines), path)

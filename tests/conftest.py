@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from ledgerloom.session import session_builder
 from ledgerloom.storage.scratch import SCRATCH_SETTING
 from tests.awkward_ledger import awkward_ledger
 from tests.builders import write_archive
+from tests.crashes import move_and_maybe_crash
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -31,7 +34,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """A function that changes session settings until the end of the test."""
     previous = {}
 
@@ -48,6 +51,24 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def many_tasks(configure):
+    """Treats small data as large data would be: divided over tasks, and too large to broadcast."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture(scope="module")
+def crash_prone():
+    """Lets ``despite_crashes`` interrupt the jobs of a test module."""
+    with patch("ledgerloom.storage.files.move", move_and_maybe_crash):
+        yield
+
+
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory) -> dict[str, str]:
     """Landing archives by name: the sample ledger in three sizes, an awkward and an empty one."""

@@ -1,30 +1,20 @@
 """Every query that SQL can state returns the rows of its SQL definition."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ledgerloom.duckdb_sql import defined_queries
 from ledgerloom.registry import QUERIES
 from tests.comparing import assert_equals_definition
+from tests.parallel import started_cases
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, archives):
-    """Runs the selected comparisons several at a time: on small input each keeps one core busy."""
-
     def compare(query: str, archive: str) -> int:
         rows = QUERIES[query](spark, archives[archive])
         return assert_equals_definition(rows, archives[archive], query)
 
-    selected = [
-        (item.callspec.params["query"], item.callspec.params["archive"])
-        for item in request.session.items
-        if request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started_cases(request, compare)
 
 
 def test_every_definition_belongs_to_a_query():
@@ -34,6 +24,6 @@ def test_every_definition_belongs_to_a_query():
 @pytest.mark.parametrize("archive", ["medium", "awkward", "empty"])
 @pytest.mark.parametrize("query", defined_queries())
 def test_query_equals_its_definition(comparisons, query, archive):
-    row_count = comparisons[query, archive].result()
+    row_count = comparisons(query=query, archive=archive)
     if archive == "medium":
         assert row_count > 0, "the comparison proves nothing"
