@@ -103,8 +103,9 @@ def returned_payments(
         keyed = stored.withColumns(channel).withColumn("key", F.xxhash64(*channel, "value"))
         # Few channels carry payments both ways, and a narrow aggregate is enough to find them.
         directions = keyed.groupBy("key").agg((F.min(upward) < F.max(upward)).alias("two_way"))
+        two_way = scratch.store(directions.where("two_way").select("key"))
         walked = with_running(
-            among(keyed, "key", directions.where("two_way").select("key")),
+            among(keyed, "key", two_way),
             [*channel, "value"],
             [F.desc(column) for column in LEDGER_ORDER],
             up=(F.min, F.when(upward, F.struct(*LEDGER_ORDER))),

@@ -162,13 +162,13 @@ def scam_value_missed(spark: SparkSession, archive_dir: str) -> DataFrame:
 def scam_profiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each reported scam's addresses, victims, takings and active period."""
     archive = Archive(spark, archive_dir)
-    return scams.profiles(archive.payments(), archive.listings())
+    return scams.profiles(archive.payments_to_scams(), archive.listings())
 
 
 def scam_value_by_status(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Monthly scam income by what the list said on the day of payment."""
     archive = Archive(spark, archive_dir)
-    return scams.value_by_status(archive.payments(), archive.listings())
+    return scams.value_by_status(archive.payments_to_scams(), archive.listings())
 
 
 def scam_cashout_destinations(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -180,13 +180,13 @@ def scam_cashout_destinations(spark: SparkSession, archive_dir: str) -> DataFram
 def scam_repeat_victims(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The senders that paid several scam addresses, and what they lost."""
     archive = Archive(spark, archive_dir)
-    return scams.repeat_victims(archive.payments(), archive.listings())
+    return scams.repeat_victims(archive.payments_to_scams(), archive.listings())
 
 
 def scam_rings(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Scam reports grouped into rings by shared addresses, with each ring's takings."""
     archive = Archive(spark, archive_dir)
-    return scams.rings(archive.payments(through="value"), archive.listings())
+    return scams.rings(archive.payments_to_scams(), archive.listings())
 
 
 def scam_fund_tracing(spark: SparkSession, archive_dir: str) -> DataFrame:

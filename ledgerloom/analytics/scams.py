@@ -1,7 +1,7 @@
 """What reported scams take in, from whom, and where they send it.
 
 ``listings`` are the well-formed lines of the scam list. An address is *listed* if any of them
-names it, whatever the status.
+names it, whatever the status, and ``scam_payments`` are the payments to listed addresses.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,7 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.fields import clean_address
 from ledgerloom.graph.components import connected_components
 from ledgerloom.operators.ranking import landed_last
-from ledgerloom.operators.skew import among, lookup, not_among, with_membership
+from ledgerloom.operators.skew import lookup, not_among, with_membership
 from ledgerloom.operators.unions import union_sizes
 from ledgerloom.sources.scams import careful_listings, plain_listings
 from ledgerloom.storage.scratch import materialize
@@ -25,16 +25,6 @@ def listed_addresses(listings: DataFrame) -> DataFrame:
     return listings.select("address").distinct()
 
 
-def flows(payments: DataFrame) -> DataFrame:
-    """One row per sender and recipient: ``payment_count``, ``value``, ``earliest``, ``latest``."""
-    return payments.groupBy("from_address", "to_address").agg(
-        F.count("*").alias("payment_count"),
-        exact_sum("value").alias("value"),
-        F.min("block_timestamp").alias("earliest"),
-        F.max("block_timestamp").alias("latest"),
-    )
-
-
 def value_missed(transactions: DataFrame, scam_lines: DataFrame) -> DataFrame:
     """Per scam address, the income that exact matching overlooks but careful reading finds."""
     careful = careful_listings(scam_lines).where(F.col("reason").isNull())
@@ -49,65 +39,84 @@ def value_missed(transactions: DataFrame, scam_lines: DataFrame) -> DataFrame:
     )
 
 
-def profiles(payments: DataFrame, listings: DataFrame) -> DataFrame:
+def profiles(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     """Per scam: its addresses, and what outsiders paid them, how many of these, and when.
 
-    An unlisted sender is an outsider to every scam. Those senders are therefore added up per
-    address before they meet the scams, of which any number may name the same busy address.
+    Any number of scams may name the same busy address, so payments are not paired with scams.
+    A scam gets the daily totals of its addresses, less what these paid each other.
     """
     named = materialize(listings.select("scam_id", "address").distinct())
-    listed = listed_addresses(named)
-    paid = flows(among(payments, "to_address", listed))
-    income = materialize(with_membership(paid, "from_address", listed, "from_listed"))
+    income = materialize(
+        scam_payments.groupBy("from_address", "to_address", utc_day().alias("day")).agg(
+            F.count("*").alias("payments"), exact_sum("value").alias("value")
+        )
+    )
+    internal = materialize(_within_scams(income, named))
 
-    totals = (
-        F.sum("payment_count").alias("payment_count"),
-        F.sum("value").alias("value"),
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-    )
-    source = F.when(F.col("from_listed"), F.col("from_address")).alias("source")
-    by_source = income.groupBy(F.col("to_address").alias("address"), source).agg(*totals)
-    insiders = named.toDF("scam_id", "source")
+    totals = (F.sum("payments").alias("payments"), F.sum("value").alias("value"))
+    daily = income.groupBy(F.col("to_address").alias("address"), "day").agg(*totals)
     takings = (
-        lookup(lookup(named, by_source, "address"), insiders, insiders.columns, "left_anti")
+        lookup(named, daily, "address")
+        .select("scam_id", "day", "payments", "value")
+        .union(internal.select("scam_id", "day", F.negative("payments"), F.negative("value")))
+        .groupBy("scam_id", "day")
+        .agg(*totals)
+        .where(F.col("payments") > 0)
         .groupBy("scam_id")
-        .agg(*totals, F.count_distinct("source").alias("listed_victims"))
+        .agg(*totals, F.min("day").alias("first_paid_on"), F.max("day").alias("last_paid_on"))
     )
-    unlisted = income.where(~F.col("from_listed")).select("to_address", "from_address")
+    senders = union_sizes(named, income.select("to_address", "from_address").distinct())
+    insiders = internal.groupBy("scam_id").agg(F.count_distinct("from_address").alias("insiders"))
     scams = listings.groupBy("scam_id").agg(
         landed_last("category")["category"].alias("category"),
         F.count_distinct("address").alias("address_count"),
     )
     return (
         scams.join(takings, "scam_id", "left")
-        .join(union_sizes(named, unlisted).toDF("scam_id", "unlisted_victims"), "scam_id", "left")
+        .join(senders.toDF("scam_id", "senders"), "scam_id", "left")
+        .join(insiders, "scam_id", "left")
         .select(
             *scams.columns,
-            or_zero("payment_count").alias("payment_count"),
-            (or_zero("listed_victims") + or_zero("unlisted_victims")).alias("victim_count"),
+            or_zero("payments").alias("payment_count"),
+            (or_zero("senders") - or_zero("insiders")).alias("victim_count"),
             or_zero("value").alias("total_value"),
-            utc_day("earliest").alias("first_paid_on"),
-            utc_day("latest").alias("last_paid_on"),
+            "first_paid_on",
+            "last_paid_on",
         )
     )
 
 
-def value_by_status(payments: DataFrame, listings: DataFrame) -> DataFrame:
+def _within_scams(transfers: DataFrame, named: DataFrame) -> DataFrame:
+    """Each transfer once for every ``scam_id`` that names both of its ends.
+
+    The scams of the end that has fewer are tried on the other end.
+    """
+    reports = named.groupBy("address").count()
+    for end in ("from_address", "to_address"):
+        transfers = lookup(transfers, reports.toDF(end, f"{end}_reports"), end)
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    sender_has_fewer = F.col("from_address_reports") <= F.col("to_address_reports")
+    ends = {
+        "address": F.when(sender_has_fewer, sender).otherwise(recipient),
+        "other_end": F.when(sender_has_fewer, recipient).otherwise(sender),
+    }
+    tried = lookup(transfers.withColumns(ends), named, "address")
+    return lookup(tried, named.toDF("scam_id", "other_end"), ["scam_id", "other_end"], "left_semi")
+
+
+def value_by_status(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     """Monthly scam income, split by the status that the list gave the address on that day.
 
     This is an as-of join. Both sides are reduced to a row per address and day and merged into
     one timeline, along which the last status is carried forward.
     """
-    paid = payments.groupBy(F.col("to_address").alias("address"), utc_day().alias("day")).agg(
+    paid = scam_payments.groupBy(F.col("to_address").alias("address"), utc_day().alias("day")).agg(
         F.count("*").alias("payment_count"), exact_sum("value").alias("value")
     )
     statuses = listings.groupBy("address", F.col("landed_on").alias("day")).agg(
         landed_last("status")["status"].alias("status")
     )
-    timeline = among(paid, "address", listed_addresses(listings)).unionByName(
-        statuses, allowMissingColumns=True
-    )
+    timeline = paid.unionByName(statuses, allowMissingColumns=True)
     through_that_day = Window.partitionBy("address").orderBy("day")
     status = F.last("status", ignorenulls=True).over(through_that_day)
     return (
@@ -146,25 +155,23 @@ def cashout_destinations(payments: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def repeat_victims(payments: DataFrame, listings: DataFrame) -> DataFrame:
+def repeat_victims(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     """The unlisted senders that paid two or more listed addresses, and what they lost."""
-    listed = listed_addresses(listings)
     return (
-        flows(among(payments, "to_address", listed))
-        .groupBy("from_address")
+        scam_payments.groupBy("from_address")
         .agg(
-            F.count("*").alias("scam_addresses"),
-            F.sum("payment_count").alias("loss_count"),
-            F.sum("value").alias("lost_value"),
-            utc_day(F.min("earliest")).alias("first_loss_on"),
-            utc_day(F.max("latest")).alias("last_loss_on"),
+            F.count_distinct("to_address").alias("scam_addresses"),
+            F.count("*").alias("loss_count"),
+            exact_sum("value").alias("lost_value"),
+            F.min(utc_day()).alias("first_loss_on"),
+            F.max(utc_day()).alias("last_loss_on"),
         )
         .where(F.col("scam_addresses") > 1)
-        .transform(not_among, "from_address", listed)
+        .transform(not_among, "from_address", listed_addresses(listings))
     )
 
 
-def rings(payments: DataFrame, listings: DataFrame) -> DataFrame:
+def rings(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     """Each scam with its ring, the scams linked to it by shared addresses, and the ring's income.
 
     Scams that share an address are each linked to the smallest of them, not to one another.
@@ -177,7 +184,7 @@ def rings(payments: DataFrame, listings: DataFrame) -> DataFrame:
         lookup(anchors.toDF("address", "scam_id"), members, "scam_id").select("address", "ring")
     )
 
-    paid = lookup(payments, addresses.toDF("to_address", "ring"), "to_address")
+    paid = lookup(scam_payments, addresses.toDF("to_address", "ring"), "to_address")
     income = (
         lookup(paid, addresses.toDF("from_address", "ring"), ["from_address", "ring"], "left_anti")
         .select("ring", F.lit(0).alias("addresses"), "value")

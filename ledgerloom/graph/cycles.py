@@ -22,10 +22,11 @@ WORTHWHILE_TRIM = 0.25
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with its ``component`` (the smallest node) and ``component_size``.
 
-    Only components of two or more nodes are returned. Cycles may have any length.
+    Only components of two or more nodes are returned. Cycles may have any length. ``edges`` is
+    read more than once, so store it first.
     """
     with Scratch(edges.sparkSession) as scratch:
-        core, _ = _trim(edges.select("src", "dst"), scratch)
+        core, _ = _trim(edges, scratch)
         # Numbers in random order keep the number of iterations small on long cycles.
         graph = number_nodes(core, [F.xxhash64("node"), "node"])
         edges, settled = graph.edges, []
@@ -33,7 +34,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             extremes = _smallest_connections(edges, scratch)
             closes_cycle = F.col("upstream") == F.col("downstream")
             settled.append(extremes.where(closes_cycle).select("node", "upstream"))
-            edges, remaining = _trim(_within_classes(edges, extremes.where(~closes_cycle)), scratch)
+            undecided = scratch.store(_within_classes(edges, extremes.where(~closes_cycle)))
+            edges, remaining = _trim(undecided, scratch)
             if not remaining:
                 break
         labels = graph.named(reduce(DataFrame.union, settled).toDF("node", "label"), "node")
@@ -47,10 +49,10 @@ def _trim(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     Nodes are compared by hash, which is narrower. A collision only leaves an edge in place.
     """
     hashes = {"src_hash": F.xxhash64("src"), "dst_hash": F.xxhash64("dst")}
-    edges, before = scratch.store_observing(edges, edges=F.count("*"))
-    while before["edges"]:
+    remaining = edges.count()
+    while remaining:
         hashed = edges.withColumns(hashes)
-        passed_through = (
+        passed_through = scratch.store(
             hashed.select(F.posexplode(F.array(*hashes)).alias("role", "node"))
             .groupBy("node")
             .agg((F.min("role") < F.max("role")).alias("both_roles"))
@@ -59,10 +61,10 @@ def _trim(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
         )
         inner = among(among(hashed, "src_hash", passed_through), "dst_hash", passed_through)
         edges, after = scratch.store_observing(inner.select("src", "dst"), edges=F.count("*"))
-        if after["edges"] > (1 - WORTHWHILE_TRIM) * before["edges"]:
-            return edges, after["edges"]
-        before = after
-    return edges, 0
+        before, remaining = remaining, after["edges"]
+        if remaining > (1 - WORTHWHILE_TRIM) * before:
+            break
+    return edges, remaining
 
 
 def _smallest_connections(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,10 +1,10 @@
 """A typed table with the latest version of every transaction."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
-from ledgerloom.sources.transactions import TRANSACTION
+from ledgerloom.sources.transactions import TRANSACTION, hash_fingerprint
 from ledgerloom.storage.table import Table
 
 # Ties between versions are decided by their text. It is rebuilt from the typed fields, and kept
@@ -47,15 +47,11 @@ class TransactionTable:
 
         History is searched by 8-byte fingerprints alone. A false match only costs a rewrite.
         """
-        delivered = lines.select(_fingerprint(F.substring_index("line", ",", 1))).distinct()
+        delivered = lines.select(hash_fingerprint()).distinct()
         known = self.table.read().join(delivered, "fingerprint", "left_semi")
         return self.table.partitions_of(known)
 
 
-def _fingerprint(transaction_hash: Column) -> Column:
-    return F.xxhash64(transaction_hash).alias("fingerprint")
-
-
 def _latest_versions(versions: DataFrame) -> DataFrame:
     """Reduce versions to a table row per hash. Order and repetition make no difference."""
     latest = versions.groupBy("hash").agg(
@@ -65,6 +61,6 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return TRANSACTION.parse_validated(latest.select("first_landed_on", "latest.*")).select(
         "*",
         F.nullif(F.col("line"), TRANSACTION.regular_line).alias("irregular_line"),
-        _fingerprint(F.col("hash")),
+        hash_fingerprint(),
         utc_month().alias("month_start"),
     )

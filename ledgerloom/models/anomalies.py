@@ -1,13 +1,14 @@
 """Scoring each transaction by how far it departs from its sender's habits.
 
 A habit is the mean and spread of a signal over the sender's *other* transactions, so an outlier
-cannot hide by shifting its own baseline. Most senders have only a few of those. Every habit is
+cannot hide by shifting its own baseline. Most senders have only a few of those. Every spread is
 therefore blended with that of the whole ledger, which counts as a fixed number of transactions.
 """
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero
@@ -18,67 +19,38 @@ from ledgerloom.storage.scratch import materialize
 LEDGER_WEIGHT = 3.0
 # Keeps a signal that never varies from making the slightest change look infinite.
 MIN_VARIANCE = 1e-4
+# Lower gas prices, and 0 among them, count as this share of the day's level.
+LOWEST_PRICE_SHARE = 0.05
 
 # What can be unusual about a transaction, and the signals that show it.
 ASPECTS = {
     "amount": ("log_value",),
     "price": ("price_premium",),
-    "timing": ("clock_x", "clock_y"),
+    "hour": ("clock_x", "clock_y"),
+    "pace": ("log_spacing",),
 }
-SIGNALS = [signal for signals in ASPECTS.values() for signal in signals]
-
-
-def _signals(transactions: DataFrame) -> DataFrame:
-    """Add the signals. Prices count against the day's level, and the time of day is a circle."""
-    dated = transactions.withColumns({"day": utc_day(), "log_price": F.log1p("gas_price")})
-    one_row_per_day = materialize(dated.groupBy("day").agg(F.avg("log_price").alias("market")))
-    angle = F.col("block_timestamp") % SECONDS_PER_DAY * (2 * math.pi / SECONDS_PER_DAY)
-    return dated.join(F.broadcast(one_row_per_day), "day").withColumns(
-        {
-            "log_value": F.when(F.col("value") > 0, F.log(F.col("value").cast("double"))),
-            "price_premium": F.col("log_price") - F.col("market"),
-            "clock_x": F.cos(angle),
-            "clock_y": F.sin(angle),
-        }
-    )
-
-
-def _departure(signal: str, ledger_variance: float) -> tuple[Column, Column]:
-    """A centred signal's squared distance from the sender's habit, and what that usually is."""
-    own = F.col(signal)
-    others = F.col(f"{signal}_count") - 1
-    total, squares = F.col(f"{signal}_sum") - own, F.col(f"{signal}_squares") - own * own
-    mean = or_zero(F.try_divide(total, others))
-    scatter = F.greatest(squares - total * mean, F.lit(0.0))
-    variance = (scatter + LEDGER_WEIGHT * ledger_variance) / (others + LEDGER_WEIGHT)
-    # A mean of few transactions is itself uncertain.
-    expected = variance * (1 + or_zero(F.try_divide(F.lit(1.0), others)))
-    return (own - mean) ** 2, F.greatest(expected, F.lit(MIN_VARIANCE))
+TRANSACTION_SIGNALS = ("log_value", "price_premium", "clock_x", "clock_y")
+# This one is measured once for each day on which a sender is active.
+DAY_SIGNAL = "log_spacing"
 
 
 def anomaly_scores(current_transactions: DataFrame) -> DataFrame:
-    """Each transaction with its deviation in amount, price and timing, in standard deviations.
+    """Each transaction with its deviation in amount, price, hour and pace, in standard deviations.
 
-    ``score`` is the length of the three taken together, ``reason`` names the largest, and
-    ``history`` counts the sender's other transactions. A value of 0 is no unusual amount.
+    ``score`` is the length of the four taken together, ``reason`` names the largest, and
+    ``history`` counts the sender's other transactions. A value of 0 is no unusual amount. The
+    pace is unusual in a sudden burst, and after a long silence.
     """
     described = ("hash", "from_address", "block_timestamp", "value", "gas_price")
-    signals = _signals(materialize(current_transactions.select(*described)))
-    ledger = signals.agg(
-        *(or_zero(F.avg(name)).alias(f"{name}_mean") for name in SIGNALS),
-        *(or_zero(F.var_pop(name)).alias(f"{name}_variance") for name in SIGNALS),
-    ).first()
-    centred = signals.withColumns({name: F.col(name) - ledger[f"{name}_mean"] for name in SIGNALS})
-    senders = centred.groupBy("from_address").agg(
-        (F.count("*") - 1).alias("history"),
-        *(F.count(name).alias(f"{name}_count") for name in SIGNALS),
-        *(F.sum(name).alias(f"{name}_sum") for name in SIGNALS),
-        *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in SIGNALS),
-    )
+    signals = _with_signals(materialize(current_transactions.select(*described)))
+    habits = materialize(_habits(signals))
+    moments = _moment_names([*TRANSACTION_SIGNALS, DAY_SIGNAL])
+    first_days = habits.where(F.col(DAY_SIGNAL).isNull())
+    ledger = first_days.agg(*(or_zero(F.sum(name)).alias(name) for name in moments)).first()
 
     deviations = {}
     for aspect, names in ASPECTS.items():
-        distances, expected = zip(*(_departure(n, ledger[f"{n}_variance"]) for n in names))
+        distances, expected = zip(*(_departure(name, ledger) for name in names))
         deviations[f"{aspect}_deviation"] = or_zero(F.sqrt(sum(distances) / sum(expected)))
     largest = F.greatest(
         *(
@@ -87,7 +59,7 @@ def anomaly_scores(current_transactions: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(centred, senders, "from_address")
+        lookup(signals, habits, ["from_address", "day"])
         .withColumns(deviations)
         .select(
             *described,
@@ -97,3 +69,65 @@ def anomaly_scores(current_transactions: DataFrame) -> DataFrame:
             largest["aspect"].alias("reason"),
         )
     )
+
+
+def _with_signals(transactions: DataFrame) -> DataFrame:
+    """Add the signals. Prices count against the day's level, and the time of day is a circle."""
+    dated = transactions.withColumns({"day": utc_day(), "log_price": F.log("gas_price")})
+    one_row_per_day = materialize(dated.groupBy("day").agg(F.avg("log_price").alias("market")))
+    premium = F.col("log_price") - F.col("market")
+    angle = F.col("block_timestamp") % SECONDS_PER_DAY * (2 * math.pi / SECONDS_PER_DAY)
+    return dated.join(F.broadcast(one_row_per_day), "day").withColumns(
+        {
+            "log_value": F.log("value"),
+            "price_premium": F.greatest(premium, F.lit(math.log(LOWEST_PRICE_SHARE))),
+            "clock_x": F.cos(angle),
+            "clock_y": F.sin(angle),
+        }
+    )
+
+
+def _moment_names(signals: Iterable[str]) -> list[str]:
+    return [f"{signal}_{moment}" for signal in signals for moment in ("count", "sum", "squares")]
+
+
+def _moments(*signals: str) -> dict[str, Column]:
+    """Aggregates by name: the count, sum and summed squares of each signal where it is not null."""
+    aggregates = (a for s in signals for a in (F.count(s), F.sum(s), F.sum(F.col(s) * F.col(s))))
+    return dict(zip(_moment_names(signals), aggregates))
+
+
+def _habits(signals: DataFrame) -> DataFrame:
+    """Per sender and active day: that day's spacing, and the moments over all the sender's days.
+
+    The spacing is the time since the previous active day, shared among the day's transactions.
+    """
+    days = signals.groupBy("from_address", "day").agg(
+        F.count("*").alias("transactions"),
+        *(moment.alias(name) for name, moment in _moments(*TRANSACTION_SIGNALS).items()),
+    )
+    sender = Window.partitionBy("from_address")
+    days_since_last = F.datediff("day", F.lag("day").over(sender.orderBy("day")))
+    totals = {name: F.sum(name) for name in _moment_names(TRANSACTION_SIGNALS)}
+    totals |= _moments(DAY_SIGNAL)
+    return (
+        days.withColumn(DAY_SIGNAL, F.log(days_since_last / F.col("transactions")))
+        .withColumns({name: total.over(sender) for name, total in totals.items()})
+        .withColumn("history", F.sum("transactions").over(sender) - 1)
+    )
+
+
+def _departure(signal: str, ledger: Row) -> tuple[Column, Column]:
+    """A signal's squared distance from the sender's habit, and what that usually is."""
+    count, total, squares = _moment_names([signal])
+    ledger_mean = ledger[total] / max(ledger[count], 1)
+    ledger_variance = ledger[squares] / max(ledger[count], 1) - ledger_mean**2
+
+    own, others = F.col(signal), F.col(count) - 1
+    total_of_others = F.col(total) - own
+    mean = F.coalesce(F.try_divide(total_of_others, others), F.lit(ledger_mean))
+    scatter = F.greatest(F.col(squares) - own * own - total_of_others * mean, F.lit(0.0))
+    variance = (scatter + LEDGER_WEIGHT * ledger_variance) / (others + LEDGER_WEIGHT)
+    # A mean of few transactions is itself uncertain.
+    expected = variance * (1 + or_zero(F.try_divide(F.lit(1.0), others)))
+    return (own - mean) ** 2, F.greatest(expected, F.lit(MIN_VARIANCE))

@@ -1,6 +1,6 @@
 """Inferring which addresses have the same owner.
 
-Four kinds of evidence link two addresses:
+Five kinds of evidence link two addresses:
 
 ``sweep``
     One passes nearly all that it ever received to the other, and pays nobody else.
@@ -12,9 +12,12 @@ Four kinds of evidence link two addresses:
     They were first funded by the same address, and pay mostly the same address.
 ``habit``
     They were first funded by the same address, and each always offers the same gas price.
+``deployment``
+    One is the only contract deployed in a block, and the other the only address that created a
+    contract there.
 
-Services, meaning contracts and addresses that pay many others, deal with everybody. They are
-never linked, and sharing one is no evidence. Nor are the payers of a listed address linked to
+Services, meaning contracts and addresses that pay many others, deal with everybody. Payments
+never link them, and sharing one is no evidence. Nor are the payers of a listed address linked to
 it: they are its victims. Owners are the connected components of the links.
 """
 
@@ -29,6 +32,7 @@ from ledgerloom.functions.amounts import exact_sum, or_zero, ratio
 from ledgerloom.graph.components import connected_components
 from ledgerloom.operators.running import with_position
 from ledgerloom.operators.skew import among, lookup, not_among, with_membership
+from ledgerloom.sources.transactions import is_payment
 from ledgerloom.storage.scratch import Scratch
 
 SERVICE_MIN_RECIPIENTS = 25
@@ -37,17 +41,21 @@ DEPOSIT_MAX_PAYERS = 3
 HABIT_MIN_PAYMENTS = 2
 
 
-def owner_clusters(payments: DataFrame, contracts: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each address that pays or is paid, with its ``owner`` and the ``evidence`` for that.
+def owner_clusters(
+    current_transactions: DataFrame, deployments: DataFrame, listings: DataFrame
+) -> DataFrame:
+    """Each address that pays, is paid or is linked, with its ``owner`` and the ``evidence``.
 
     An owner is named by its smallest address. It is of ``owner_kind`` ``scam`` if one of its
     addresses is listed, else ``service`` or ``user``. ``owner_income`` is what other owners paid
     it, and ``owner_rank`` its place by that income among the owners of its kind.
     """
-    with Scratch(payments.sparkSession) as scratch:
-        flows = scratch.store(_flows(payments))
-        profiles = scratch.store(_profiles(flows, contracts, listings))
-        links = scratch.store(_links(flows, profiles))
+    with Scratch(listings.sparkSession) as scratch:
+        dealings = scratch.store(_dealings(current_transactions))
+        flows = dealings.where(F.col("creation_block").isNull())
+        contracts = scratch.store(deployments.select("address", "block_number"))
+        profiles = scratch.store(_profiles(flows, contracts.select("address"), listings))
+        links = scratch.store(_links(flows, profiles, _deployers(dealings, contracts)))
         addresses = scratch.keep(scratch.store(_with_owner(profiles, links)))
         owners = with_position(
             _owners(addresses, flows), ["owner_kind"], [F.desc("owner_income"), "owner"]
@@ -63,8 +71,12 @@ def owner_clusters(payments: DataFrame, contracts: DataFrame, listings: DataFram
     )
 
 
-def _flows(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("from_address", "to_address").agg(
+def _dealings(transactions: DataFrame) -> DataFrame:
+    """Payments by sender and recipient, and creations by sender and ``creation_block``."""
+    is_creation = F.col("to_address") == ""
+    creation_block = F.when(is_creation, F.col("block_number")).alias("creation_block")
+    relevant = transactions.where(is_payment() | is_creation)
+    return relevant.groupBy("from_address", "to_address", creation_block).agg(
         F.count("*").alias("payments"),
         exact_sum("value").alias("value"),
         F.min("block_timestamp").alias("earliest"),
@@ -98,12 +110,28 @@ def _profiles(flows: DataFrame, contracts: DataFrame, listings: DataFrame) -> Da
     )
 
 
-def _links(flows: DataFrame, profiles: DataFrame) -> DataFrame:
+def _deployers(dealings: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Pairs of a creator and a contract that are the only ones of their block."""
+
+    def only_one(rows: DataFrame, block: str, address: str) -> DataFrame:
+        blocks = rows.where(F.col(block).isNotNull()).groupBy(F.col(block).alias("block"))
+        found = blocks.agg(F.min(address).alias(address), F.count("*").alias("candidates"))
+        return found.where(F.col("candidates") == 1).drop("candidates")
+
+    creators = only_one(dealings, "creation_block", "from_address")
+    return creators.join(only_one(contracts, "block_number", "address"), "block").drop("block")
+
+
+def _links(flows: DataFrame, profiles: DataFrame, deployers: DataFrame) -> DataFrame:
     """Rows of (``src``, ``dst``, ``evidence``)."""
     services = profiles.where("is_service").select("address")
     private = with_membership(
         profiles.where(~F.col("is_service")), "main_recipient", services, "pays_service"
     )
+    listed = profiles.where("is_listed").select("address")
+    private = with_membership(private, "main_recipient", listed, "pays_scam")
+    is_victim = F.col("pays_scam") & ~F.col("is_listed")
+    pays_a_peer = ~F.col("pays_service") & ~is_victim
     sweepers = private.where("sweeps")
     deposits = sweepers.where(
         F.col("pays_service") & ~F.col("is_listed") & (F.col("payers") <= DEPOSIT_MAX_PAYERS)
@@ -112,10 +140,11 @@ def _links(flows: DataFrame, profiles: DataFrame) -> DataFrame:
     deposited = among(routes, "to_address", deposits.select("address"))
     funded = not_among(private.where(F.col("funder").isNotNull()), "funder", services)
     links = {
-        "sweep": sweepers.where(~F.col("pays_service")).select("address", "main_recipient"),
+        "sweep": sweepers.where(pays_a_peer).select("address", "main_recipient"),
         "deposit": not_among(deposited, "from_address", services),
-        "funding": _siblings(funded.where(~F.col("pays_service")), "main_recipient"),
+        "funding": _siblings(funded.where(pays_a_peer), "main_recipient"),
         "habit": _siblings(funded, "fixed_price"),
+        "deployment": deployers,
     }
     labelled = (
         pairs.toDF("src", "dst").withColumn("evidence", F.lit(evidence))
@@ -141,9 +170,8 @@ def _with_owner(profiles: DataFrame, links: DataFrame) -> DataFrame:
     )
     return (
         profiles.select("address", "income", "is_service", "is_listed")
-        .join(components.toDF("address", "owner"), "address", "left")
-        .join(evidence, "address", "left")
-        .withColumn("owner", F.coalesce("owner", "address"))
+        .join(components.toDF("address", "owner").join(evidence, "address"), "address", "full")
+        .withColumns({"owner": F.coalesce("owner", "address"), "income": or_zero("income")})
     )
 
 
@@ -158,7 +186,7 @@ def _owners(addresses: DataFrame, flows: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(F.bool_or("is_listed"), "scam")
-        .when(F.bool_or("is_service"), "service")
+        .when(F.bool_or(F.col("is_service") | F.col("evidence").contains("deployment")), "service")
         .otherwise("user")
     )
     return (

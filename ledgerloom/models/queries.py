@@ -6,7 +6,8 @@ Fitted models go to scratch space. Use the modules beside this one to choose whe
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models import anomalies, gas_models, owners, scam_classifier, segments
-from ledgerloom.sources.archive import Archive
+from ledgerloom.sources.archive import CONTRACT_LINES, Archive
+from ledgerloom.sources.contracts import latest_deployments
 from ledgerloom.storage.scratch import work_folder
 
 
@@ -42,4 +43,5 @@ def transaction_anomaly_scores(spark: SparkSession, archive_dir: str) -> DataFra
 def address_owner_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each address's likely owner, with services, scams and users ranked by owner."""
     archive = Archive(spark, archive_dir)
-    return owners.owner_clusters(archive.payments(), archive.contracts(), archive.listings())
+    deployments = latest_deployments(archive.lines(CONTRACT_LINES))
+    return owners.owner_clusters(archive.current_transactions(), deployments, archive.listings())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import catalog
 from ledgerloom.plans.filters import GAS_FILTER, VALUE_FILTER, require_no_fatal_line
+from ledgerloom.plans.shared_scan import compute_results
 from ledgerloom.session import run_together
 from ledgerloom.sources.text import read_lines
 from ledgerloom.storage.results import RunFolder
@@ -110,7 +111,7 @@ def run_jobs(
         require_no_fatal_line(lines["transactions"], tuple(filters))
 
     with Scratch(spark) as scratch:
-        rows = catalog.compute(results, lines, scratch)
+        rows = compute_results(results, lines, scratch)
         run_together(
             spark, [partial(run.folder(r.job).write, r.name, rows[r.name]) for r in results]
         )

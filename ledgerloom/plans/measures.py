@@ -1,8 +1,8 @@
-"""What each transaction line contributes to the reports.
+"""What the lines of the exports contribute to the reports.
 
-The reports disagree on which lines count, so a measure is null on a line that does not count
-for it. All measures can be rolled up, and a report gives the same result on the measures of
-single lines as on a roll-up of them. That lets any number of reports share one scan.
+The reports disagree on which transaction lines count, so a measure is null on a line that does
+not count for it. All measures can be rolled up, and a report gives the same result on the
+measures of single lines as on a roll-up of them. That lets any number of reports share one scan.
 """
 
 from collections.abc import Collection
@@ -21,7 +21,10 @@ from ledgerloom.functions.fields import (
     to_time,
     to_value,
 )
+from ledgerloom.operators.skew import with_membership
 from ledgerloom.plans.filters import GAS_FILTER
+from ledgerloom.sources.contracts import with_contract_address
+from ledgerloom.sources.scams import plain_listings
 from ledgerloom.sources.transactions import TRANSACTION
 
 KEYS = ("to_address", "month_start")
@@ -87,6 +90,25 @@ def roll_up(measures: DataFrame, columns: Collection[str]) -> DataFrame:
     return measures.groupBy(*keys).agg(*(_combine(name) for name in MEASURES if name in columns))
 
 
+def pool_others(measures: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Blank every recipient that is not among ``addresses``, so that they all roll up as one."""
+    marked = with_membership(measures, "to_address", addresses, "is_named")
+    specific = {"to_address", EARLIEST}.intersection(measures.columns)
+    return marked.withColumns({name: F.when(F.col("is_named"), F.col(name)) for name in specific})
+
+
+def contract_listings(contract_lines: DataFrame) -> DataFrame:
+    """How many ``listings`` each ``to_address`` has in the contract export."""
+    addresses = with_contract_address(contract_lines).groupBy(F.col("address").alias("to_address"))
+    return addresses.agg(F.count("*").alias("listings"))
+
+
+def scam_listings(scam_lines: DataFrame) -> DataFrame:
+    """How many ``listings`` each ``to_address`` has under each ``scam_id`` and ``category``."""
+    keys = (F.col("address").alias("to_address"), "scam_id", "category")
+    return plain_listings(scam_lines).groupBy(*keys).agg(F.count("*").alias("listings"))
+
+
 def dated_values(transaction_lines: DataFrame) -> DataFrame:
     """The lines that count for monthly activity, with ``month_start`` and ``value`` added."""
     value, seconds = TRANSACTION.text("value"), TRANSACTION.text("block_timestamp")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import catalog, charts, reports
 from ledgerloom.plans.jobs import Exports, Run, run_jobs
-from ledgerloom.plans.measures import line_measures
+from ledgerloom.plans.measures import contract_listings, line_measures, scam_listings
+from ledgerloom.plans.shared_scan import compute_results
 from ledgerloom.session import run_together
 from ledgerloom.sources.archive import (
     BLOCK_LINES,
@@ -101,7 +102,7 @@ def _export_for_charts(spark: SparkSession, archive_dir: str, *names: str) -> st
     lines = _lines_for(Archive(spark, archive_dir), results)
     folder = work_folder(spark, "charts")
     with Scratch(spark) as scratch:
-        charts.export_results(spark, catalog.compute(results, lines, scratch), folder)
+        charts.export_results(spark, compute_results(results, lines, scratch), folder)
     return folder
 
 
@@ -131,16 +132,23 @@ def result_roundtrip(spark: SparkSession, archive_dir: str) -> DataFrame:
     return charts.leaderboards(spark, _export_for_charts(spark, archive_dir, *charts.LEADERBOARDS))
 
 
-def distinct_contracts(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Each address that the reports take for a contract, and its weight in the gas average."""
-    listings = reports.contract_listings(Archive(spark, archive_dir).lines(CONTRACT_LINES))
-    return listings.toDF("address", "listings")
-
-
 def _measures(archive: Archive) -> DataFrame:
     return line_measures(archive.lines(TRANSACTION_LINES))
 
 
+def _contracts(archive: Archive) -> DataFrame:
+    return contract_listings(archive.lines(CONTRACT_LINES))
+
+
+def _scams(archive: Archive) -> DataFrame:
+    return scam_listings(archive.lines(SCAM_LINES))
+
+
+def distinct_contracts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each address that the reports take for a contract, and its weight in the gas average."""
+    return _contracts(Archive(spark, archive_dir)).toDF("address", "listings")
+
+
 def txn_count_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The number of transactions in each month."""
     return reports.txn_count_by_month(_measures(Archive(spark, archive_dir)))
@@ -154,7 +162,7 @@ def avg_value_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
 def top_contracts_by_value(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten contracts that received the most value."""
     archive = Archive(spark, archive_dir)
-    return reports.top_contracts_by_value(_measures(archive), archive.lines(CONTRACT_LINES))
+    return reports.top_contracts_by_value(_measures(archive), _contracts(archive))
 
 
 def top_miners(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -170,22 +178,22 @@ def avg_gas_price_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
 def avg_gas_by_month_for_contracts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The average gas of each month's contract calls."""
     archive = Archive(spark, archive_dir)
-    return reports.avg_gas_by_month_for_contracts(_measures(archive), archive.lines(CONTRACT_LINES))
+    return reports.avg_gas_by_month_for_contracts(_measures(archive), _contracts(archive))
 
 
 def top_contracts_single_txn(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten contracts whose earliest transaction carried the most value."""
     archive = Archive(spark, archive_dir)
-    return reports.top_contracts_single_txn(_measures(archive), archive.lines(CONTRACT_LINES))
+    return reports.top_contracts_single_txn(_measures(archive), _contracts(archive))
 
 
 def top_scams_by_value(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten scams that took in the most value."""
     archive = Archive(spark, archive_dir)
-    return reports.top_scams_by_value(_measures(archive), archive.lines(SCAM_LINES))
+    return reports.top_scams_by_value(_measures(archive), _scams(archive))
 
 
 def scam_value_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Scam income by month and category."""
     archive = Archive(spark, archive_dir)
-    return reports.scam_value_by_month(_measures(archive), archive.lines(SCAM_LINES))
+    return reports.scam_value_by_month(_measures(archive), _scams(archive))

@@ -1,6 +1,6 @@
 """The nine reports, as functions from DataFrames to a DataFrame.
 
-``measures`` comes from ``plans.measures``, rolled up or not; the other inputs are raw lines.
+``measures``, rolled up or not, and the ``contracts`` and ``scams`` come from ``plans.measures``.
 Repeated lines count each time, and addresses match as exact text. Transactions are reduced to a
 row per address, or address and month, before any join, so a busy address weighs no more in a
 join than any other.
@@ -17,8 +17,6 @@ from ledgerloom.operators.skew import lookup
 from ledgerloom.plans.filters import WEIGHT_FILTER
 from ledgerloom.plans.measures import ANY_VALUE, EARLIEST, GAS, INTEGER_VALUE, roll_up
 from ledgerloom.sources.blocks import BLOCK
-from ledgerloom.sources.contracts import with_contract_address
-from ledgerloom.sources.scams import plain_listings
 from ledgerloom.sources.transactions import TRANSACTION
 
 # The roll-ups that the reports start from.
@@ -36,18 +34,6 @@ def _counted(measures: DataFrame, columns: tuple[str, ...], measure: str) -> Dat
     return totals.where(F.col("month_start").isNotNull()) if "month_start" in columns else totals
 
 
-def contract_listings(contract_lines: DataFrame) -> DataFrame:
-    """How many ``listings`` each ``to_address`` has in the contract export."""
-    addresses = with_contract_address(contract_lines).groupBy(F.col("address").alias("to_address"))
-    return addresses.agg(F.count("*").alias("listings"))
-
-
-def _scam_listings(scam_lines: DataFrame, *columns: str) -> DataFrame:
-    """How many ``listings`` each ``to_address`` has in the scam list, by ``columns``."""
-    addresses = plain_listings(scam_lines).groupBy(F.col("address").alias("to_address"), *columns)
-    return addresses.agg(F.count("*").alias("listings"))
-
-
 def txn_count_by_month(measures: DataFrame) -> DataFrame:
     """``month`` and ``txn_count``, over lines with an integer value and a time."""
     months = _counted(measures, VALUE_BY_MONTH, "value_lines")
@@ -61,11 +47,11 @@ def avg_value_by_month(measures: DataFrame) -> DataFrame:
     )
 
 
-def top_contracts_by_value(measures: DataFrame, contract_lines: DataFrame) -> DataFrame:
+def top_contracts_by_value(measures: DataFrame, contracts: DataFrame) -> DataFrame:
     """``rank``, ``address`` and ``total_value`` of the ten contracts that received the most."""
     received = _counted(measures, VALUE_BY_ADDRESS, "whole_value")
-    contracts = received.join(contract_listings(contract_lines), "to_address", "left_semi")
-    return top(contracts, *parts_descending(*ANY_VALUE), "to_address").select(
+    of_contracts = received.join(contracts, "to_address", "left_semi")
+    return top(of_contracts, *parts_descending(*ANY_VALUE), "to_address").select(
         "rank",
         F.col("to_address").alias("address"),
         parts_as_double(*ANY_VALUE).alias("total_value"),
@@ -93,26 +79,26 @@ def avg_gas_price_by_month(measures: DataFrame) -> DataFrame:
     )
 
 
-def avg_gas_by_month_for_contracts(measures: DataFrame, contract_lines: DataFrame) -> DataFrame:
+def avg_gas_by_month_for_contracts(measures: DataFrame, contracts: DataFrame) -> DataFrame:
     """``month`` and ``avg_gas`` of calls to contracts. A contract listed twice weighs double."""
     used = _counted(measures, GAS_BY_ADDRESS_AND_MONTH, "gas_lines")
     listings = F.col("listings")
     average = ratio(exact_sum(F.col("gas") * listings), exact_sum(F.col("gas_lines") * listings))
     return (
-        used.join(contract_listings(contract_lines), "to_address")
+        used.join(contracts, "to_address")
         .groupBy("month_start")
         .agg(average.alias("avg_gas"))
         .select(month_label().alias("month"), "avg_gas")
     )
 
 
-def top_contracts_single_txn(measures: DataFrame, contract_lines: DataFrame) -> DataFrame:
+def top_contracts_single_txn(measures: DataFrame, contracts: DataFrame) -> DataFrame:
     """Of each contract's earliest transaction, the ten largest: address, value, gas and month.
 
     These are single transactions. ``analytics.contracts.top_gas_totals`` has the sums.
     """
     earliest = _counted(measures, EARLIEST_BY_ADDRESS, EARLIEST)
-    of_contracts = earliest.join(contract_listings(contract_lines), "to_address", "left_semi")
+    of_contracts = earliest.join(contracts, "to_address", "left_semi")
     whole, fraction = to_number_parts(TRANSACTION.text("value"), VALUE_DIGITS)
     firsts = with_fields(of_contracts.select("to_address", f"{EARLIEST}.*")).select(
         F.col("to_address").alias("address"),
@@ -126,7 +112,7 @@ def top_contracts_single_txn(measures: DataFrame, contract_lines: DataFrame) ->
     return largest.select("address", "value", "gas", "month")
 
 
-def top_scams_by_value(measures: DataFrame, scam_lines: DataFrame) -> DataFrame:
+def top_scams_by_value(measures: DataFrame, scams: DataFrame) -> DataFrame:
     """``scam_id``, ``category`` and ``total_value`` of the ten scams that took in the most.
 
     A transaction counts once for every line of the scam list that names its recipient.
@@ -134,18 +120,19 @@ def top_scams_by_value(measures: DataFrame, scam_lines: DataFrame) -> DataFrame:
     dated = measures.where(F.col("month_start").isNotNull())
     received = _counted(dated, ("to_address", "value"), "value")
     totals = (
-        lookup(_scam_listings(scam_lines, "scam_id", "category"), received, "to_address")
+        lookup(scams, received, "to_address")
         .groupBy("scam_id", "category")
         .agg(exact_sum(F.col("value") * F.col("listings")).alias("total_value"))
     )
     return top(totals, F.desc("total_value"), "scam_id", "category").drop("rank")
 
 
-def scam_value_by_month(measures: DataFrame, scam_lines: DataFrame) -> DataFrame:
+def scam_value_by_month(measures: DataFrame, scams: DataFrame) -> DataFrame:
     """``month``, ``category`` and ``total_value`` of scam income, counted once per listing."""
     received = _counted(measures, VALUE_BY_ADDRESS_AND_MONTH, "value")
+    categories = scams.groupBy("to_address", "category").agg(F.sum("listings").alias("listings"))
     return (
-        lookup(received, _scam_listings(scam_lines, "category"), "to_address")
+        lookup(received, categories, "to_address")
         .groupBy("month_start", "category")
         .agg(exact_sum(F.col("value") * F.col("listings")).alias("total_value"))
         .select(month_label().alias("month"), "category", "total_value")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.contracts import contract_addresses
 from ledgerloom.sources.scams import well_formed_listings
-from ledgerloom.sources.transactions import TRANSACTION, only_payments
+from ledgerloom.sources.transactions import TRANSACTION, only_payments, payments_to
 
 LANDED_LINES = "file_id bigint, landed_on date, line string"
 
@@ -52,6 +52,11 @@ class Archive:
         """The current transactions that move value between two different addresses."""
         return only_payments(self.current_transactions(through))
 
+    def payments_to_scams(self) -> DataFrame:
+        """The payments to listed addresses. It is much cheaper than filtering all payments."""
+        listed = self.listings().select("address").distinct()
+        return payments_to(self.lines(TRANSACTION_LINES), listed)
+
     def blocks(self) -> DataFrame:
         """Every well-formed block line, repeated and corrected ones included."""
         return BLOCK.parse(self.lines(BLOCK_LINES))

@@ -1,8 +1,10 @@
 """The transaction export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.broadcast import checked_broadcast
+from ledgerloom.operators.skew import among
 from ledgerloom.sources.layout import COUNT, IDENTIFIER, OPTIONAL_INTEGER, TEXT, TIME, VALUE, Layout
 
 # The 15 fields of a transaction line, in order.
@@ -28,9 +30,33 @@ TRANSACTION = Layout(
 )
 
 
-def only_payments(transactions: DataFrame) -> DataFrame:
-    """The transactions that move a positive value to an address other than the sender's."""
+def is_payment() -> Column:
+    """Whether a transaction moves a positive value to an address other than the sender's."""
     recipient = F.col("to_address")
-    return transactions.where(
-        (F.col("value") > 0) & (recipient != "") & (recipient != F.col("from_address"))
-    )
+    return (F.col("value") > 0) & (recipient != "") & (recipient != F.col("from_address"))
+
+
+def only_payments(transactions: DataFrame) -> DataFrame:
+    """The transactions that are payments."""
+    return transactions.where(is_payment())
+
+
+def hash_fingerprint() -> Column:
+    """Eight bytes that all lines with one hash have in common, and few others."""
+    return F.xxhash64(F.substring_index("line", ",", 1)).alias("fingerprint")
+
+
+def payments_to(lines: DataFrame, recipients: DataFrame) -> DataFrame:
+    """The current payments to the addresses in the one-column table ``recipients``.
+
+    Finding the current lines means shuffling them. Where the recipients are few, and so are the
+    hashes that ever name one, only the lines of these hashes take part. All their versions do,
+    because a later one can have another recipient.
+    """
+    if (few_recipients := checked_broadcast(recipients)) is not None:
+        recipients = few_recipients
+        addressed = TRANSACTION.complete(lines).withColumn("to", TRANSACTION.text("to_address"))
+        hashes = among(addressed, "to", recipients).select(hash_fingerprint()).distinct()
+        if (few_hashes := checked_broadcast(hashes)) is not None:
+            lines = among(lines.select("*", hash_fingerprint()), "fingerprint", few_hashes)
+    return among(only_payments(TRANSACTION.current(lines)), "to_address", recipients)

@@ -5,6 +5,7 @@ than ``checkpoint()`` because it can be read by column, and because it tells the
 true size, which is what decides whether a later join may broadcast.
 """
 
+import atexit
 import tempfile
 from collections import defaultdict
 from typing import Any
@@ -26,7 +27,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    temporary = tempfile.TemporaryDirectory(prefix="ledgerloom-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

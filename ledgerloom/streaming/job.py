@@ -1,10 +1,12 @@
 """What all streaming jobs share: the inbox, checkpoints, and starting and stopping."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.session import changed_settings
 from ledgerloom.sources.archive import LANDED_LINES, TRANSACTION_LINES
 from ledgerloom.storage import files
 from ledgerloom.storage.table import Table
@@ -18,6 +20,8 @@ class StreamingJob(ABC):
     """
 
     inputs: tuple[str, ...] = (TRANSACTION_LINES,)
+    # Session settings that apply to this job's queries only.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
@@ -47,12 +51,15 @@ class StreamingJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger, such as ``processingTime="5 minutes"``."""
-        return [
-            writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers().items()
-        ]
+        writers = self.writers()
+        # A streaming query keeps the settings that it starts with.
+        with changed_settings(self.spark, self.settings):
+            return [
+                writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
+                .trigger(**trigger)
+                .start()
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""

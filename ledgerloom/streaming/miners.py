@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import fee
-from ledgerloom.operators.skew import lookup
 from ledgerloom.sources.archive import BLOCK_LINES, TRANSACTION_LINES
 from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.transactions import TRANSACTION
@@ -93,23 +92,23 @@ def _horizon(transaction: date | None, block: date | None) -> date:
 
 def _due(recent: DataFrame, has_waited_enough: Column) -> DataFrame:
     """The matches that earlier batches did not have, and the transactions that stop waiting."""
+    landed_on = F.col("landed_on")
     transactions = recent.where(~_is_block()).drop("miner")
-    # A block is offered on each day that it can match, which turns the range into an equality.
-    offsets = F.sequence(F.lit(-MATCH_WITHIN_DAYS), F.lit(MATCH_WITHIN_DAYS))
-    offers = (
+    # With one row per block and miner, a transaction cannot get the same match twice.
+    blocks = (
         recent.where(_is_block())
-        .withColumn("offset", F.explode(offsets))
-        .select(
-            "block_hash",
-            F.date_add("landed_on", "offset").alias("landed_on"),
-            "miner",
-            F.col("known").alias("block_known"),
+        .groupBy(F.col("block_hash").alias("mined_hash"), "miner")
+        .agg(
+            F.collect_set(landed_on).alias("days"),
+            F.collect_set(F.when(F.col("known"), landed_on)).alias("known_days"),
         )
     )
-    # Size estimates overlook the copying of blocks, so the hint rules out a broadcast.
-    return (
-        lookup(transactions.hint("merge"), offers, ["block_hash", "landed_on"], "left")
-        .groupBy(*COLUMNS)
-        .agg(F.bool_or(F.col("known") & F.col("block_known")).alias("reported"))
-        .where(F.when(F.col("miner").isNull(), has_waited_enough).otherwise(~F.col("reported")))
+
+    def landed_near(days: str) -> Column:
+        return F.exists(days, lambda day: F.abs(F.datediff(day, landed_on)) <= MATCH_WITHIN_DAYS)
+
+    matches = (F.col("block_hash") == F.col("mined_hash")) & landed_near("days")
+    was_reported = F.col("known") & landed_near("known_days")
+    return transactions.join(blocks, matches, "left").where(
+        F.when(F.col("miner").isNull(), has_waited_enough).otherwise(~was_reported)
     )

@@ -17,10 +17,15 @@ from ledgerloom.streaming.job import StreamingJob
 GAS_WINDOW_DAYS = 7
 GAS_ALLOWED_DELAY_DAYS = 3
 
+# Every partition of a state is written in every batch, and a row per day or month needs few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class MonthlyActivity(StreamingJob):
     """The number and average value of each month's transactions."""
 
+    settings = SMALL_STATE
+
     @property
     def _months(self) -> Table:
         return self.table("months", "month string, txn_count bigint, avg_value double")
@@ -95,6 +100,8 @@ class GasPriceWindows(StreamingJob):
     The state is one row per day, and the overlapping windows are put together from those.
     """
 
+    settings = SMALL_STATE
+
     @property
     def _windows(self) -> Table:
         return self.table(

@@ -1,12 +1,13 @@
 """The session and the sample ledgers that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from ledgerloom.session import session_builder
+from ledgerloom.session import changed_settings, session_builder
 from ledgerloom.storage.scratch import SCRATCH_SETTING
 from tests.awkward_ledger import awkward_ledger
 from tests.builders import write_archive
@@ -36,19 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    previous = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

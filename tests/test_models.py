@@ -1,6 +1,7 @@
 """Accuracy on held-out data, freedom from leaks, and planted cases, which are made up."""
 
 import math
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -8,12 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.models import queries
+from ledgerloom.models.anomalies import ASPECTS
 from ledgerloom.models.gas_models import forecast_block_prices, price_history
 from ledgerloom.models.scam_classifier import fold_of, score_addresses
 from ledgerloom.models.segments import segment_addresses
 from ledgerloom.models.store import read_report
 from ledgerloom.sources.archive import Archive
-from tests.builders import COIN, address, contract, payment, rows_of, scam, seconds, write_archive
+from tests.builders import (
+    COIN,
+    address,
+    contract,
+    payment,
+    rows_of,
+    scam,
+    seconds,
+    transaction,
+    write_archive,
+)
 from tests.comparing import select
 from tests.parallel import started_cases
 
@@ -131,16 +143,17 @@ def test_anomalies_are_judged_by_the_habits_of_their_own_sender(spark, tmp_path)
         }
         return payment(sender, 99, **fields | changes)
 
-    lines = [usual(sender, number) for sender in range(8) for number in range(60)]
-    planted = [
-        usual(0, 5, hash="amount", value=10**17),
-        usual(1, 0, hash="price", gas_price=30_000),
-        usual(7, 7, hash="timing", block_timestamp=seconds(7, 7200)),
-    ]
-    archive = write_archive(tmp_path, transaction_lines=lines + planted)
+    planted = {
+        (0, 5): {"hash": "amount", "value": 10**17},
+        (1, 0): {"hash": "price", "gas_price": 30_000},
+        (7, 7): {"hash": "hour", "block_timestamp": seconds(7, 7200)},
+        (3, 59): {"hash": "pace", "block_timestamp": seconds(400, 7200 * 3)},
+    }
+    lines = [usual(*slot, **planted.get(slot, {})) for slot in product(range(8), range(60))]
+    archive = write_archive(tmp_path, transaction_lines=lines)
     scores = rows_of(queries.transaction_anomaly_scores(spark, archive), "score", "hash", "reason")
-    assert sorted(row[1:] for row in scores[-3:]) == [(n, n) for n in ("amount", "price", "timing")]
-    assert scores[-3][0] > 4 > 1 > scores[len(scores) // 2][0]
+    assert {row[1:] for row in scores[-4:]} == {(aspect, aspect) for aspect in ASPECTS}
+    assert scores[-4][0] > 4 > 1 > scores[len(scores) // 2][0]
 
 
 def test_owners_are_found_by_each_kind_of_evidence_and_victims_stay_apart(spark, tmp_path):
@@ -150,15 +163,19 @@ def test_owners_are_found_by_each_kind_of_evidence_and_victims_stay_apart(spark,
         *((1, 2, 50), (2, exchange, 49)),
         *((10, 11, 50), (10, 12, 50), (11, 13, 5), (12, 13, 5)),
         *((20, 21, 50), (20, 22, 50)),
-        *((30, 32, 70), (31, 32, 30), (32, 33, 99)),
+        *((30, 32, 970), (31, 32, 30), (32, 33, 990)),
         *((40, token, 990), (41, token, 990)),
     ]
     lines = [payment(a, b, coins * COIN, gas_price=n) for n, (a, b, coins) in enumerate(transfers)]
     lines += [payment(sender, token, gas_price=777) for sender in (21, 21, 22, 22)]
+    lines += [
+        transaction(from_address=address(creator), to_address="", block_number=number)
+        for creator, number in [(50, 7), (50, 8), (51, 9), (52, 9)]
+    ]
     archive = write_archive(
         tmp_path,
         transaction_lines=lines,
-        contract_lines=[contract(address(token))],
+        contract_lines=[contract(address(token + n), deployed_in=7 + n) for n in range(3)],
         scam_lines=[scam(address(32))],
     )
     clusters = queries.address_owner_clusters(spark, archive).collect()
@@ -168,10 +185,11 @@ def test_owners_are_found_by_each_kind_of_evidence_and_victims_stay_apart(spark,
         **dict.fromkeys([11, 12], (11, "funding")),
         **dict.fromkeys([21, 22], (21, "habit")),
         **dict.fromkeys([32, 33], (32, "sweep")),
+        **dict.fromkeys([50, token, token + 1], (50, "deployment")),
     }
     leaders = {(r.owner_kind, r.owner, r.owner_income) for r in clusters if r.owner_rank == 1}
     assert leaders == {
-        ("scam", address(32), 100 * COIN),
-        ("service", address(token), 1984 * COIN),
+        ("scam", address(32), 1000 * COIN),
+        ("service", address(50), 1984 * COIN),
         ("user", address(1), 1000 * COIN),
     }

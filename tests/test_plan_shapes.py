@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import catalog
+from ledgerloom.plans.shared_scan import compute_results
 from ledgerloom.registry import QUERIES
 from ledgerloom.sources.archive import TRANSACTION_LINES, Archive
 from ledgerloom.sources.deliveries import Delivery
@@ -50,7 +51,7 @@ def test_all_nine_results_share_one_scan_of_the_transactions(spark, archives):
     archive = Archive(spark, archives["small"])
     lines = dict(zip(("transactions", "blocks", "contracts", "scams"), map(archive.lines, TABLES)))
     with Scratch(spark) as scratch:
-        results = catalog.compute(list(catalog.RESULTS.values()), lines, scratch)
+        results = compute_results(list(catalog.RESULTS.values()), lines, scratch)
         still_read = {file for rows in results.values() for file in rows.inputFiles()}
     assert not any(TRANSACTION_LINES in file for file in still_read)
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from ledgerloom.plans import catalog, reports
-from ledgerloom.plans.measures import line_measures
+from ledgerloom.plans import catalog, reports, shared_scan
+from ledgerloom.plans.measures import contract_listings, line_measures, scam_listings
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.transactions import TRANSACTION
@@ -17,7 +17,8 @@ def report(spark):
 
     def run(function, transactions, *others) -> list[tuple]:
         measures = line_measures(landed(spark, transactions))
-        return rows_of(function(measures, *(landed(spark, lines) for lines in others)))
+        listings = scam_listings if "scam" in function.__name__ else contract_listings
+        return rows_of(function(measures, *(listings(landed(spark, lines)) for lines in others)))
 
     return run
 
@@ -106,18 +107,27 @@ def test_a_transaction_counts_once_for_each_line_of_the_scam_list(report):
     assert found == [("01-23", "Phishing", 3 * (2**63 - 1))]
 
 
-def test_results_do_not_depend_on_partitioning_or_on_sharing_a_scan(spark, configure, archives):
-    archive = Archive(spark, archives["awkward"])
+def computed(archive: Archive, results: list[catalog.Result]) -> dict[str, list[tuple]]:
     lines = dict(zip(("transactions", "blocks", "contracts", "scams"), map(archive.lines, TABLES)))
-    results = list(catalog.RESULTS.values())
-    with Scratch(spark) as scratch:
-        configure({"spark.sql.shuffle.partitions": "1"})
-        alone = {r.name: rows_of(catalog.compute([r], lines, scratch)[r.name]) for r in results}
-        configure(
-            {
-                "spark.sql.shuffle.partitions": "23",
-                "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            }
-        )
-        together = catalog.compute(results, lines, scratch)
-        assert {name: rows_of(rows) for name, rows in together.items()} == alone
+    with Scratch(archive.spark) as scratch:
+        found = shared_scan.compute_results(results, lines, scratch)
+        return {name: rows_of(rows) for name, rows in found.items()}
+
+
+def test_results_depend_neither_on_partitions_nor_on_how_a_scan_is_shared(
+    spark, archives, configure, monkeypatch
+):
+    archive, results = Archive(spark, archives["awkward"]), list(catalog.RESULTS.values())
+    configure({"spark.sql.shuffle.partitions": "1"})
+    alone = {result.name: computed(archive, [result])[result.name] for result in results}
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "23",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    assert computed(archive, results) == alone
+
+    monkeypatch.setattr("ledgerloom.operators.broadcast.MAX_BROADCAST_BYTES", 100)
+    monkeypatch.delattr("pyspark.sql.functions.broadcast")
+    assert computed(archive, results) == alone

@@ -12,8 +12,18 @@ from ledgerloom.sources.contracts import latest_deployments
 from ledgerloom.sources.deliveries import Delivery, land_text, plan_deliveries
 from ledgerloom.sources.scams import careful_listings, plain_listings, well_formed_listings
 from ledgerloom.sources.text import read_lines, write_lines
-from ledgerloom.sources.transactions import TRANSACTION, only_payments
-from tests.builders import address, contract, day, landed, payment, rows_of, scam, transaction
+from ledgerloom.sources.transactions import TRANSACTION, only_payments, payments_to
+from tests.builders import (
+    address,
+    contract,
+    day,
+    frame,
+    landed,
+    payment,
+    rows_of,
+    scam,
+    transaction,
+)
 
 
 def test_every_line_is_either_parsed_or_refused_with_a_reason(spark):
@@ -72,6 +82,22 @@ def test_payments_move_value_to_someone_else(spark):
     assert rows_of(only_payments(TRANSACTION.parse(landed(spark, lines))), "value") == [(5,)]
 
 
+@pytest.mark.parametrize("limit", [0, 200, 10_000], ids=["nothing", "recipients", "hashes too"])
+def test_payments_to_some_recipients_whatever_can_be_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr("ledgerloom.operators.broadcast.MAX_BROADCAST_BYTES", limit)
+    lines = [
+        *((1, payment(1, 2, hash=name)) for name in ("stays", "redirected", "emptied")),
+        (2, payment(1, 3, "damaged", hash="stays")),
+        (2, payment(1, 3, hash="redirected")),
+        (2, payment(1, 2, 0, hash="emptied")),
+        (1, payment(1, 3, hash="corrected")),
+        (2, payment(1, 2, hash="corrected")),
+        (1, None),
+    ]
+    found = payments_to(landed(spark, lines), frame(spark, "address string", [(address(2),)]))
+    assert rows_of(found, "hash") == [("corrected",), ("stays",)]
+
+
 def test_the_latest_deployment_is_the_complete_line_of_the_highest_block(spark):
     lines = [
         contract(address(1), deployed_in=9),

@@ -91,6 +91,12 @@ def test_a_job_can_start_before_anything_has_arrived(deliver):
     assert rows_of(job.result()) == [("01-23", 1, 4.0)]
 
 
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, deliver, tmp_path):
+    deliver(MonthlyActivity, [transaction()])
+    assert len(list(tmp_path.glob("output/checkpoints/months/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_repeat_is_recognised_years_later_but_a_variant_is_loaded(deliver):
     line = transaction(hash="a", input="0x" + "0" * 5000)
     deliver(DeduplicatedLoad, [line, line, None])
