@@ -51,7 +51,7 @@ def _as_entries(name: str, rows: DataFrame) -> DataFrame:
 
 
 def export_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each result as one JSON array of arrays, under ``<folder>/<name>.txt``."""
+    """Write each result as one JSON array of arrays, to the new file ``<folder>/<name>.txt``."""
     writes = [
         partial(write_json_array, _as_entries(name, rows), f"{folder}/{name}.txt")
         for name, rows in results.items()
@@ -60,7 +60,7 @@ def export_results(spark: SparkSession, results: Mapping[str, DataFrame], folder
 
 
 def read_entries(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A result in array form, from ``export_results`` or from a plain file ``<name>.txt``."""
+    """A result in array form, from the file ``<folder>/<name>.txt``, whoever wrote it."""
     return read_json_array(spark, f"{folder}/{name}.txt", ENTRY_SCHEMAS[name])
 
 

@@ -64,8 +64,9 @@ class Run:
         return RunFolder(self.spark, self.output, job, self.run_time)
 
     def pending(self) -> list[catalog.Result]:
-        """The results that are not finished yet."""
-        return [r for r in self.results if not self.folder(r.job).is_finished(r.name)]
+        """The results that are not finished yet, those that need no transactions first."""
+        unfinished = (r for r in self.results if not self.folder(r.job).is_finished(r.name))
+        return sorted(unfinished, key=lambda result: "transactions" in result.exports)
 
     def read(self, name: str) -> DataFrame:
         """A finished result, with its schema."""

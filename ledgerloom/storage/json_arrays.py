@@ -4,10 +4,14 @@ Plotting tools load this form whole, so it suits finished results only: a row pe
 top ten. Anything larger belongs in JSON lines or a table.
 """
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from ledgerloom.storage import files
+
 
 def _encode(column: Column, data_type: DataType) -> Column:
     """A value as JSON text, with structs as arrays of their fields."""
@@ -35,22 +39,27 @@ def _decode(text: Column, data_type: DataType) -> Column:
     )
 
 
-def write_json_array(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as one file in a new folder. Entries are streamed, one per line."""
+def write_json_array(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as a new file, which appears in one step. Entries are streamed, one a line."""
+    spark = rows.sparkSession
     opening, entry, closing = range(3)
     entries = rows.select(
         F.lit(entry).alias("part"), _encode(F.struct(*rows.columns), rows.schema).alias("text")
     )
-    brackets = rows.sparkSession.range(1, numPartitions=1).select(
+    brackets = spark.range(1, numPartitions=1).select(
         F.stack(F.lit(2), F.lit(opening), F.lit("["), F.lit(closing), F.lit("]"))
     )
     lines = entries.union(brackets).repartition(1).sortWithinPartitions("part", "text")
     follows_an_entry = (F.col("part") == entry) & (F.col("line_no") > 1)
-    (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .select(F.concat(F.when(follows_an_entry, ",").otherwise(""), "text"))
-        .write.text(folder)
+    text = lines.withColumn("line_no", F.monotonically_increasing_id()).select(
+        F.concat(F.when(follows_an_entry, ",").otherwise(""), "text")
     )
+    draft = files.OwnFolder(spark, posixpath.dirname(path) or ".", "_draft")
+    try:
+        text.write.text(draft.path)
+        files.move(spark, files.last_match(spark, f"{draft.path}/part-*"), path)
+    finally:
+        draft.remove()
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:

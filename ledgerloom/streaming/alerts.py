@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import AMOUNT, UNITS_PER_COIN, exact_sum
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, not_among
 from ledgerloom.sources.archive import read_landed_lines
 from ledgerloom.sources.scams import well_formed_listings
 from ledgerloom.sources.transactions import TRANSACTION, only_payments
@@ -64,7 +64,8 @@ class ScamAlerts(StreamingJob):
 class LargeReceiverAlerts(StreamingJob):
     """An alert for each address on the landing day at whose end it has received 100 coins.
 
-    A repeated line counts once. Batches must consist of whole landing days.
+    A repeated line counts once, so an address's lines are remembered until its alert is raised.
+    Batches must consist of whole landing days.
     """
 
     @property
@@ -90,13 +91,14 @@ class LargeReceiverAlerts(StreamingJob):
         return {"alerts": payments.writeStream.foreachBatch(self._take_batch)}
 
     def _take_batch(self, payments: DataFrame, batch_id: int) -> None:
-        """Each table is written before those that it is computed from, so a retry is safe."""
+        """The alerts are written before the batch joins the history, so a retry is safe."""
         first_copies = payments.groupBy(*IDENTITY, "address", "value").agg(
             F.min("landed_on").alias("landed_on")
         )
+        still_open = not_among(first_copies, "address", self._alerts.read().select("address"))
         totals = (exact_sum("value").alias("value"), F.count("*").alias("payments"))
         with Scratch(self.spark) as scratch:
-            fresh = scratch.store(not_yet_in(self._counted, first_copies, scratch))
+            fresh = scratch.store(not_yet_in(self._counted, still_open, scratch))
             days = fresh.groupBy("address", "landed_on").agg(*totals)
             self._alerts.append(self._crossings(days), str(batch_id))
             self._income.append(fresh.groupBy("address").agg(*totals), str(batch_id))

@@ -41,9 +41,11 @@ def not_yet_in(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``rows`` whose line is not in ``table``, which is divided by month.
 
     A repeat has the time of its original, so only the digests of the batch's months are read.
+    They are matched to the batch first, so a small batch does not make Spark shuffle them all.
     """
     rows, batch = scratch.store_observing(rows, months=F.collect_set("month_start"))
-    return rows.join(table.read(batch["months"]), "line_digest", "left_anti")
+    repeated = table.read(batch["months"]).join(rows, "line_digest", "left_semi")
+    return rows.join(repeated, "line_digest", "left_anti")
 
 
 class DeduplicatedLoad(StreamingJob):

@@ -40,8 +40,7 @@ def test_report_stores_results_and_chart_data(run, tmp_path, capsys):
     )
     assert "activeminers" in capsys.readouterr().out
     assert (tmp_path / "results/top_miners_job_20240701_060000/activeminers/_SUCCESS").exists()
-    (chart,) = tmp_path.glob("charts/activeminers.txt/part-*")
-    assert json.loads(chart.read_text()) == [["m", 7.0]]
+    assert json.loads((tmp_path / "charts/activeminers.txt").read_text()) == [["m", 7.0]]
 
 
 def test_landed_text_can_be_screened_loaded_merged_and_queried(spark, run, export, tmp_path):

@@ -119,7 +119,7 @@ def test_a_quoted_comma_shifts_the_plain_reading(spark):
 
 
 def test_the_careful_reading_undoes_csv_quoting(spark):
-    names = ["", "plain", "a,b", 'say "hi"', '"', '","', "钱包 🎁", "x," * 4_000]
+    names = ["", "plain", "a,b", 'say "hi"', '"', '","', "钱包 🎁", 'x",' * 3_000]
     lines = []
     for name in names:
         line = io.StringIO()

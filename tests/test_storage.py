@@ -82,9 +82,8 @@ def test_json_arrays_come_back_exactly_and_are_plain_json(spark, tmp_path, count
     rows = frame(spark, ENTRY_SCHEMA, ENTRIES[:count])
     write_json_array(rows, f"{tmp_path}/result")
     assert rows_of(read_json_array(spark, f"{tmp_path}/result", ENTRY_SCHEMA)) == rows_of(rows)
-    (file,) = tmp_path.glob("result/part-*")
     expected = [[list(name), *rest] for name, *rest in ENTRIES[:count]]
-    assert json.loads(file.read_text()) == expected
+    assert json.loads((tmp_path / "result").read_text()) == expected
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
