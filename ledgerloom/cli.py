@@ -206,8 +206,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand in a session of its own."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+        print("\n".join(f"{name:32}{summary}" for name, summary in summaries.items()))
         return
     with session_builder(f"ledgerloom {options.command}").getOrCreate() as spark:
         try:

@@ -40,14 +40,19 @@ def field_count() -> Column:
     return F.coalesce(F.array_size("fields"), F.lit(0))
 
 
+def _is_digits_or(text: Column, digits: int, pattern: str) -> Column:
+    """Whether ``text`` is plain digits, as is usual and quick to see, or a padded ``pattern``."""
+    return text.rlike(rf"\A(?:[0-9]{{1,{digits}}}+|\s*(?:{pattern})\s*)\z")
+
+
 def is_integer(text: Column, digits: int = FIELD_DIGITS) -> Column:
     """Whether ``text`` is an optional sign and ASCII digits, below 10^digits in size."""
-    return text.rlike(rf"\A\s*[+-]?0*\d{{1,{digits}}}\s*\z")
+    return _is_digits_or(text, digits, rf"[+-]?0*\d{{1,{digits}}}")
 
 
 def is_non_negative(text: Column, digits: int = FIELD_DIGITS) -> Column:
     """Whether ``text`` is an integer of 0 or more, decided without the cost of a cast."""
-    return text.rlike(rf"\A\s*(?:\+?0*\d{{1,{digits}}}|-0+)\s*\z")
+    return _is_digits_or(text, digits, rf"\+?0*\d{{1,{digits}}}|-0+")
 
 
 def is_number(text: Column, digits: int = FIELD_DIGITS) -> Column:

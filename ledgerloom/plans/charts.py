@@ -41,19 +41,25 @@ CATEGORY_COLUMNS = {
 }
 
 
-def _as_entries(name: str, rows: DataFrame) -> DataFrame:
+def _entry_layout(name: str, rows: DataFrame) -> tuple[list, list]:
+    """The items of a result's entries, and their order: best first, or by the calendar."""
+    if name == "scamvalues":
+        scam = F.struct("scam_id", "category")
+        return [scam, "total_value"], [F.negative("total_value"), scam]
     if name == "scamsovertime":
         key = F.concat_ws(KEY_SEPARATOR, "month", "category")
-        return rows.select(key.alias("month_and_category"), "total_value")
-    if name == "scamvalues":
-        return rows.select(F.struct("scam_id", "category").alias("scam"), "total_value")
-    return rows.drop("rank")
+        return [key, "total_value"], [parse_month_label("month"), "category"]
+    if name == "top10gasused":
+        return rows.columns, [F.negative("value"), "address"]
+    if name in MONTHLY_RESULTS:
+        return rows.columns, [parse_month_label("month")]
+    return rows.drop("rank").columns, ["rank"]
 
 
 def export_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
     """Write each result as one JSON array of arrays, to the new file ``<folder>/<name>.txt``."""
     writes = [
-        partial(write_json_array, _as_entries(name, rows), f"{folder}/{name}.txt")
+        partial(write_json_array, rows, f"{folder}/{name}.txt", *_entry_layout(name, rows))
         for name, rows in results.items()
     ]
     run_together(spark, writes)

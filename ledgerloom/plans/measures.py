@@ -104,9 +104,9 @@ def contract_listings(contract_lines: DataFrame) -> DataFrame:
 
 
 def scam_listings(scam_lines: DataFrame) -> DataFrame:
-    """How many ``listings`` each ``to_address`` has under each ``scam_id`` and ``category``."""
-    keys = (F.col("address").alias("to_address"), "scam_id", "category")
-    return plain_listings(scam_lines).groupBy(*keys).agg(F.count("*").alias("listings"))
+    """The ``to_address``, ``scam_id`` and ``category`` of each line of the scam list."""
+    listings = plain_listings(scam_lines)
+    return listings.select(F.col("address").alias("to_address"), "scam_id", "category")
 
 
 def dated_values(transaction_lines: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def _counted(measures: DataFrame, columns: tuple[str, ...], measure: str) -> Dat
     return totals.where(F.col("month_start").isNotNull()) if "month_start" in columns else totals
 
 
+def _listings(scams: DataFrame, *columns: str) -> DataFrame:
+    """How many ``listings`` each ``to_address`` has in the scam list, by ``columns``."""
+    return scams.groupBy("to_address", *columns).agg(F.count("*").alias("listings"))
+
+
 def txn_count_by_month(measures: DataFrame) -> DataFrame:
     """``month`` and ``txn_count``, over lines with an integer value and a time."""
     months = _counted(measures, VALUE_BY_MONTH, "value_lines")
@@ -120,7 +125,7 @@ def top_scams_by_value(measures: DataFrame, scams: DataFrame) -> DataFrame:
     dated = measures.where(F.col("month_start").isNotNull())
     received = _counted(dated, ("to_address", "value"), "value")
     totals = (
-        lookup(scams, received, "to_address")
+        lookup(_listings(scams, "scam_id", "category"), received, "to_address")
         .groupBy("scam_id", "category")
         .agg(exact_sum(F.col("value") * F.col("listings")).alias("total_value"))
     )
@@ -130,9 +135,8 @@ def top_scams_by_value(measures: DataFrame, scams: DataFrame) -> DataFrame:
 def scam_value_by_month(measures: DataFrame, scams: DataFrame) -> DataFrame:
     """``month``, ``category`` and ``total_value`` of scam income, counted once per listing."""
     received = _counted(measures, VALUE_BY_ADDRESS_AND_MONTH, "value")
-    categories = scams.groupBy("to_address", "category").agg(F.sum("listings").alias("listings"))
     return (
-        lookup(received, categories, "to_address")
+        lookup(received, _listings(scams, "category"), "to_address")
         .groupBy("month_start", "category")
         .agg(exact_sum(F.col("value") * F.col("listings")).alias("total_value"))
         .select(month_label().alias("month"), "category", "total_value")

@@ -5,6 +5,7 @@ top ten. Anything larger belongs in JSON lines or a table.
 """
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +40,27 @@ def _decode(text: Column, data_type: DataType) -> Column:
     )
 
 
-def write_json_array(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a new file, which appears in one step. Entries are streamed, one a line."""
+def write_json_array(
+    rows: DataFrame, path: str, items: Sequence[Column | str], order: Sequence[Column | str]
+) -> None:
+    """Write the ``items`` of each row, by ascending ``order``, as a file that must be new.
+
+    Entries are streamed, one to a line, and the file appears in one step.
+    """
     spark = rows.sparkSession
     opening, entry, closing = range(3)
-    entries = rows.select(
-        F.lit(entry).alias("part"), _encode(F.struct(*rows.columns), rows.schema).alias("text")
-    )
-    brackets = spark.range(1, numPartitions=1).select(
-        F.stack(F.lit(2), F.lit(opening), F.lit("["), F.lit(closing), F.lit("]"))
+    keyed = rows.select(F.struct(*items).alias("entry"), F.struct(*order).alias("order"))
+    encoded = _encode(F.col("entry"), keyed.schema["entry"].dataType)
+    brackets = F.stack(F.lit(2), F.lit(opening), F.lit("["), F.lit(closing), F.lit("]"))
+    lines = (
+        keyed.select(F.lit(entry).alias("part"), encoded.alias("text"), "order")
+        .unionByName(
+            spark.range(1, numPartitions=1).select(brackets.alias("part", "text")),
+            allowMissingColumns=True,
+        )
+        .repartition(1)
+        .sortWithinPartitions("part", "order")
     )
-    lines = entries.union(brackets).repartition(1).sortWithinPartitions("part", "text")
     follows_an_entry = (F.col("part") == entry) & (F.col("line_no") > 1)
     text = lines.withColumn("line_no", F.monotonically_increasing_id()).select(
         F.concat(F.when(follows_an_entry, ",").otherwise(""), "text")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerloom.plans import charts
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 
 
 @pytest.fixture
@@ -22,6 +22,21 @@ def store(tmp_path):
     return write
 
 
+def test_exported_entries_come_best_first_or_in_calendar_order(spark, tmp_path):
+    scams = [("1", "Ponzi", 9), ("2", "Ponzi", 10)]
+    results = {
+        "activeminers": frame(spark, "rank int, miner string, w int", [(2, "a", 1), (1, "b", 2)]),
+        "scamvalues": frame(spark, "scam_id string, category string, total_value int", scams),
+        "gasprice": frame(spark, "month string, average double", [("01-23", 1), ("12-22", 2)]),
+    }
+    charts.export_results(spark, results, str(tmp_path))
+    assert {path.name: json.loads(path.read_text()) for path in tmp_path.glob("[!.]*")} == {
+        "activeminers.txt": [["b", 2], ["a", 1]],
+        "scamvalues.txt": [[["2", "Ponzi"], 10], [["1", "Ponzi"], 9]],
+        "gasprice.txt": [["12-22", 2], ["01-23", 1]],
+    }
+
+
 def test_series_are_numbered_by_the_calendar_and_gas_is_cut_to_whole_units(spark, store):
     folder = store(
         numtransactions=[["01-23", 5], ["12-22", 4], ["12-69", 1]],

@@ -1,6 +1,8 @@
 """Each subcommand from its arguments to its output, on exports that are made up for the tests."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +34,11 @@ def test_list_describes_every_query(capsys):
     assert list(described) == list(QUERIES)
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)
+
+
 def test_report_stores_results_and_chart_data(run, tmp_path, capsys):
     blocks = write_text(tmp_path / "blocks.csv", [block(miner="m", weight=7)])
     run(

@@ -80,7 +80,7 @@ ENTRIES = [
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_json_arrays_come_back_exactly_and_are_plain_json(spark, tmp_path, count):
     rows = frame(spark, ENTRY_SCHEMA, ENTRIES[:count])
-    write_json_array(rows, f"{tmp_path}/result")
+    write_json_array(rows, f"{tmp_path}/result", rows.columns, order=["name"])
     assert rows_of(read_json_array(spark, f"{tmp_path}/result", ENTRY_SCHEMA)) == rows_of(rows)
     expected = [[list(name), *rest] for name, *rest in ENTRIES[:count]]
     assert json.loads((tmp_path / "result").read_text()) == expected
