@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact_sum, fee, or_zero, ratio
 from ledgerloom.functions.dates import enclosing_periods, utc_day, utc_month
+from ledgerloom.operators.broadcast import checked_broadcast
 from ledgerloom.operators.running import with_position
 from ledgerloom.operators.skew import with_membership
 
@@ -20,14 +21,18 @@ def transaction_mix(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
         .when(F.col("to_contract"), "contract_call")
         .otherwise("plain")
     )
+    rows = transactions.withColumns(
+        {"month_start": utc_month(), "txn_count": F.lit(1), "fee": fee()}
+    )
+    totals = [F.sum(name).alias(name) for name in ("txn_count", "value", "fee")]
+    if (few_contracts := checked_broadcast(contracts)) is not None:
+        contracts = few_contracts
+    else:
+        rows = rows.groupBy("from_address", "to_address", "month_start").agg(*totals)
     by_sender = (
-        with_membership(transactions, "to_address", contracts, "to_contract")
-        .groupBy("from_address", utc_month().alias("month_start"), kind.alias("kind"))
-        .agg(
-            F.count("*").alias("txn_count"),
-            exact_sum("value").alias("value"),
-            exact_sum(fee()).alias("fee"),
-        )
+        with_membership(rows, "to_address", contracts, "to_contract")
+        .groupBy("from_address", "month_start", kind.alias("kind"))
+        .agg(*totals)
     )
     # With each sender's few rows together, their six copies are made distinct without a shuffle.
     return (

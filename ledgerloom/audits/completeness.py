@@ -17,7 +17,8 @@ def block_gaps(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     number = F.col("block_number")
     present = materialize(blocks.select(number).distinct())
-    orphans = materialize(not_among(transactions.select(number, "hash"), "block_number", present))
+    placements = transactions.select(number, "hash").distinct()
+    orphans = materialize(not_among(placements, "block_number", present))
     numbers = present.withColumn("is_present", F.lit(True)).union(
         orphans.select(number, F.lit(False)).distinct()
     )

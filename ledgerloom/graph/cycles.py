@@ -70,33 +70,47 @@ def _trim(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 def _smallest_connections(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``node``, the smallest node ``upstream`` and ``downstream`` of it, itself included.
 
-    A node takes over the labels of its neighbours, and also the label of the node that its own
-    label names. That shortcut lets labels cross long paths in few iterations.
+    In each direction, a node takes over the labels of its neighbours. Two shortcuts carry labels
+    along long paths in few iterations: to the node that its own label names, and to its
+    ``anchor``. The anchor follows the node's only way in, twice as far each time, up to a node
+    with several. If that way ends nowhere, the node is on no cycle and is left out.
     """
-    listens = edges.select(
-        F.stack(F.lit(2), "dst", F.lit(True), "src", "src", F.lit(False), "dst").alias(
-            "node", "forward", "source"
+    both_ways = F.stack(F.lit(2), "dst", F.lit(True), "src", "src", F.lit(False), "dst")
+    neighbours = edges.select(both_ways.alias("node", "forward", "source"))
+    state = scratch.store(
+        neighbours.groupBy("node", "forward").agg(
+            F.min(F.least("node", "source")).alias("label"),
+            F.when(F.count("*") == 1, F.min("source")).otherwise(F.col("node")).alias("anchor"),
         )
     )
-    labels = scratch.store(
-        listens.groupBy("node", "forward").agg(F.min(F.least("node", "source")).alias("label"))
-    )
-    while True:
-        sources = listens.union(labels)
-        offers = lookup(sources, labels.toDF("source", "forward", "label"), ["source", "forward"])
-        held = labels.withColumn("previous", F.col("label"))
-        updated, progress = scratch.store_observing(
-            held.unionByName(offers.drop("source"), allowMissingColumns=True)
-            .groupBy("node", "forward")
-            .agg(F.min("label").alias("label"), F.min("previous").alias("previous")),
-            changed=F.count_if(F.col("label") < F.col("previous")),
+    shortcuts = F.posexplode(F.array("node", "label", "anchor")).alias("way", "source")
+    from_itself, from_anchor = F.col("way") == 0, F.col("way") == 2
+    label = F.col("label")
+    changed = True
+    while changed:
+        sources = state.select("node", "forward", shortcuts).unionByName(
+            neighbours, allowMissingColumns=True
         )
-        labels = updated.drop("previous")
-        if not progress["changed"]:
-            break
-    return labels.groupBy("node").agg(
-        F.min(F.when(F.col("forward"), F.col("label"))).alias("upstream"),
-        F.min(F.when(~F.col("forward"), F.col("label"))).alias("downstream"),
+        offers = lookup(sources, state.withColumnRenamed("node", "source"), ["source", "forward"])
+        state, progress = scratch.advance(
+            state,
+            offers.groupBy("node", "forward").agg(
+                F.min(label).alias("label"),
+                F.min(F.when(from_anchor, F.col("anchor"))).alias("anchor"),
+                (F.min(label) < F.min(F.when(from_itself, label))).alias("changed"),
+            ),
+            changed=F.bool_or("changed"),
+        )
+        changed = progress["changed"]
+    return (
+        state.groupBy("node")
+        .agg(
+            F.min(F.when(F.col("forward"), label)).alias("upstream"),
+            F.min(F.when(~F.col("forward"), label)).alias("downstream"),
+            F.count("anchor").alias("anchors"),
+        )
+        .where(F.col("anchors") == 2)
+        .drop("anchors")
     )
 
 

@@ -35,7 +35,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             senders = state.where(~is_dead_end).select("node", sent.alias("sent"))
             received = links.leaving(senders).select("dst", F.lit(0), "sent")
             stranded = nodes["dead_ends"] * base + damping * dead_end_inflow
-            state, observed = scratch.store_observing(
+            state, observed = scratch.advance(
+                state,
                 state.withColumn("inflow", F.lit(0.0))
                 .union(received)
                 .groupBy("node")
@@ -107,7 +108,8 @@ def earliest_arrivals(edges: DataFrame, max_hops: int) -> DataFrame:
             onward = links.leaving(reached.where("improved").select("node", "arrival"))
             in_time = onward.where(F.col("time") >= F.col("arrival"))
             known_arrival = F.min(F.when(F.col("hops") < hops, F.col("arrival")))
-            reached, progress = scratch.store_observing(
+            reached, progress = scratch.advance(
+                reached,
                 reached.drop("improved")
                 .union(in_time.select("dst", F.lit(hops), "time"))
                 .groupBy("node")

@@ -14,16 +14,16 @@ def subtree_maxima(forest: DataFrame) -> DataFrame:
     node knows the maximum within 2^k levels and points 2^k levels up, so a depth of a million
     takes twenty iterations.
     """
-    state = forest.select("node", "parent", "value").toDF("node", "ancestor", "maximum")
+    pointers, nothing = F.count("ancestor"), F.lit(None)
     with Scratch(forest.sparkSession) as scratch:
-        while True:
-            state, pending = scratch.store_observing(state, pointers=F.count("ancestor"))
-            if not pending["pointers"]:
-                return scratch.keep(state).select("node", "maximum")
+        state, pending = scratch.store_observing(
+            forest.select("node", "parent", "value").toDF("node", "ancestor", "maximum"),
+            pointers=pointers,
+        )
+        while pending["pointers"]:
             climbing = state.where(F.col("ancestor").isNotNull())
             above = climbing.select("node", "ancestor").toDF("ancestor", "further")
-            nothing = F.lit(None)
-            state = (
+            doubled = (
                 lookup(climbing, above, "ancestor")
                 .select("node", "further", "maximum")
                 .union(state.select("node", nothing, "maximum"))
@@ -31,3 +31,5 @@ def subtree_maxima(forest: DataFrame) -> DataFrame:
                 .groupBy("node")
                 .agg(F.max("further").alias("ancestor"), F.max("maximum").alias("maximum"))
             )
+            state, pending = scratch.advance(state, doubled, pointers=pointers)
+        return scratch.keep(state).select("node", "maximum")

@@ -26,6 +26,9 @@ def lookup(
     oversized partition over many tasks, but only if both sides come straight from a shuffle and
     no later step counts on the join's partitioning. An aggregate on the same key, just before or
     after the join, silently turns that off. This join keeps both conditions true.
+
+    Partitions are measured in compressed bytes, so many copies of one row go unnoticed. Combine
+    those before the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)

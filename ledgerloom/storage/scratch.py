@@ -70,6 +70,14 @@ class Scratch:
         named = (metric.alias(name) for name, metric in metrics.items())
         return self.store(rows.observe(observation, *named)), observation.get
 
+    def advance(
+        self, previous: DataFrame, rows: DataFrame, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next state of an iteration, and then remove the stored ``previous`` one."""
+        state = self.store_observing(rows, **metrics)
+        self._folders.pop(self._paths.pop(previous)).remove()
+        return state
+
     def keep_folder(self, path: str) -> str:
         """Let one of this block's folders last until ``release`` is called."""
         application = self._spark.sparkContext.applicationId

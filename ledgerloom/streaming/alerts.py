@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import AMOUNT, UNITS_PER_COIN, exact_sum
-from ledgerloom.operators.skew import lookup, not_among
+from ledgerloom.operators.skew import among, lookup, not_among
 from ledgerloom.sources.archive import read_landed_lines
 from ledgerloom.sources.scams import well_formed_listings
 from ledgerloom.sources.transactions import TRANSACTION, only_payments
@@ -49,8 +49,9 @@ class ScamAlerts(StreamingJob):
             .agg(F.min("landed_on").alias("listed_on"))
         )
         key = [*PAYMENT, "scam_id"]
+        to_scams = among(payments.distinct(), "to_address", reports.select("to_address").distinct())
         raised = (
-            lookup(payments, reports, "to_address")
+            lookup(to_scams, reports, "to_address")
             .where(F.col("listed_on") <= F.col("landed_on"))
             .groupBy(*key)
             .agg(F.min("landed_on").alias("alerted_on"))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from ledgerloom.sources.archive import LANDED_LINES, TRANSACTION_LINES
 from ledgerloom.storage import files
 from ledgerloom.storage.table import Table
 
+# Jobs start one at a time, so that none picks up the settings of another.
+_starting = Lock()
+
 
 class StreamingJob(ABC):
     """Reads Parquet files of landed lines as they appear under ``<inbox>/<table>/``.
@@ -53,7 +57,7 @@ class StreamingJob(ABC):
         """Start the job's queries with a trigger, such as ``processingTime="5 minutes"``."""
         writers = self.writers()
         # A streaming query keeps the settings that it starts with.
-        with changed_settings(self.spark, self.settings):
+        with _starting, changed_settings(self.spark, self.settings):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**trigger)

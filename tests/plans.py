@@ -1,9 +1,11 @@
-"""Looking at the plans that Spark makes."""
+"""Looking at the plans that Spark makes, and at what they shuffle."""
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -17,3 +19,18 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan that adaptive execution ends up with."""
     rows.collect()
     return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one stage writes to a shuffle while ``action`` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return max(jvm_context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)

@@ -20,6 +20,7 @@ from tests.builders import (
     write_archive,
 )
 from tests.comparing import assert_equals_definition
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -129,3 +130,11 @@ def test_forks_are_resolved_across_the_ends_of_spans(spark, archives):
     blocks = Archive(spark, archives["awkward"]).current_blocks()
     resolved = mining.resolve_forks(blocks, numbers_per_span=3)
     assert assert_equals_definition(resolved, archives["awkward"], "fork_resolution") > 0
+
+
+@pytest.mark.parametrize("query", ["transaction_mix_rollup", "scam_value_by_status"])
+def test_lists_that_are_too_long_to_broadcast(spark, archives, many_tasks, monkeypatch, query):
+    monkeypatch.setattr("ledgerloom.operators.broadcast.MAX_BROADCAST_BYTES", 0)
+    rows = getattr(queries, query)(spark, archives["awkward"])
+    assert "Broadcast" not in plan_of(rows)
+    assert assert_equals_definition(rows, archives["awkward"], query) > 0

@@ -96,7 +96,8 @@ def test_scratch_space_removes_only_what_it_made(spark, monkeypatch, tmp_path):
     (tmp_path / "of_another_job").mkdir()
     with scratch.Scratch(spark) as space:
         space.store(spark.range(3))
-        kept, seen = space.store_observing(spark.range(5), total=F.sum("id"))
+        first = space.store(spark.range(9))
+        kept, seen = space.advance(first, first.where("id < 5"), total=F.sum("id"))
         space.keep(kept)
         assert len(list(tmp_path.iterdir())) == 3
     assert (kept.count(), seen, len(list(tmp_path.iterdir()))) == (5, {"total": 10}, 2)
