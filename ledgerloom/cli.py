@@ -94,7 +94,9 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_class = STREAMS[options.name]
     scam_list = [_required(options, "scams")] if job_class is ScamAlerts else []
-    job = job_class(spark, options.inbox, options.output, *scam_list)
+    job = job_class(
+        spark, options.inbox, options.output, *scam_list, files_per_batch=options.files_per_batch
+    )
     if options.backfill:
         backfill(job, Archive(spark, options.backfill), options.deliveries)
     if options.every:
@@ -180,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--scams", help="landed scam lines, for scam_alerts")
     stream.add_argument("--backfill", metavar="ARCHIVE", help="first replay this archive")
     stream.add_argument("--deliveries", type=int, default=30, help="batches of the backfill")
+    stream.add_argument("--files-per-batch", type=int, help="divide a backlog into batches")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--finish", action="store_true", help="no more lines will come")
 

@@ -69,11 +69,14 @@ class Links:
     def __init__(self, edges: DataFrame, rows_per_task: int = ROWS_PER_TASK):
         parts = F.ceil(F.col("row_count") / rows_per_task).alias("parts")
         self._busy = F.broadcast(busy_keys(edges, "src", rows_per_task).select("src", parts))
+        # Adaptive execution does not merge cached partitions, so a small graph is given fewer.
+        most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(most, edges.count() // rows_per_task + 1)
         self._edges = (
             self._with_parts(edges)
             .withColumn("part", F.pmod(F.xxhash64(*edges.columns), F.col("parts")))
             .drop("parts")
-            .repartition("src", "part")
+            .repartition(partitions, "src", "part")
             .sortWithinPartitions("src", "part")
         )
 

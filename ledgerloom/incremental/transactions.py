@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
+from ledgerloom.operators.broadcast import checked_broadcast
 from ledgerloom.sources.transactions import TRANSACTION, hash_fingerprint
 from ledgerloom.storage.table import Table
 
@@ -47,7 +48,11 @@ class TransactionTable:
 
         History is searched by 8-byte fingerprints alone. A false match only costs a rewrite.
         """
+        if not self.table.version().folders:
+            return []
         delivered = lines.select(hash_fingerprint()).distinct()
+        if (few_delivered := checked_broadcast(delivered)) is not None:
+            delivered = few_delivered
         known = self.table.read().join(delivered, "fingerprint", "left_semi")
         return self.table.partitions_of(known)
 

@@ -5,6 +5,10 @@ one that has at least ``k - 1`` more after it in both, so only the front of each
 matched. The most common members, which would pair up nearly everything, stand at the back and
 take part only when candidates are verified. These are the prefix, length and position filters
 of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+
+Large sets meet once by mere chance. Their fronts are therefore made a little longer, and for each
+added member they have to meet once more (Wang, Li and Feng, "Can We Beat the Prefix Filtering?",
+2012).
 """
 
 from fractions import Fraction
@@ -18,6 +22,8 @@ from ledgerloom.storage.scratch import Scratch
 
 # The sets that meet at one member are matched in tiles of about this many, in separate tasks.
 SETS_PER_TILE = 500
+# A front gets one more member for every so many that two sets have to share.
+SHARED_PER_EXTRA_MEETING = 10
 
 
 def similar_pairs(
@@ -77,34 +83,46 @@ def _size_class(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
+def _share_rounded_up(share: Fraction, whole: Column) -> Column:
+    padded = whole * share.numerator + (share.denominator - 1)
+    return F.call_function("div", padded, F.lit(share.denominator))
+
+
 def _candidates(
     members: DataFrame, threshold: Fraction, min_shared: int, sets_per_tile: int
 ) -> DataFrame:
     """Pairs (``smaller``, ``larger``, ``summed_size``) that include every similar one."""
+
+    def needed(share: Fraction, whole: Column) -> Column:
+        return F.greatest(_share_rounded_up(share, whole), F.lit(min_shared))
+
+    def extra_meetings(shared: Column) -> Column:
+        return F.floor(shared / SHARED_PER_EXTRA_MEETING)
+
+    def in_front(remaining: Column, shared: Column) -> Column:
+        return remaining >= shared - extra_meetings(shared)
+
     size, remaining = F.col("size"), F.col("remaining")
     # Similar sets share at least this much of the sum of their sizes.
     overlap = threshold / (1 + threshold)
     entry = F.struct("size", "set_id", "remaining")
-    fronts = members.where(remaining >= min_shared)
-    as_smaller = fronts.where(_at_least(remaining, 2 * overlap, size)).select(
+    as_smaller = members.where(in_front(remaining, needed(2 * overlap, size))).select(
         "member", _size_class(size).alias("size_class"), entry.alias("smaller")
     )
-    least_partner_size = F.ceil(size * threshold.numerator / threshold.denominator)
-    partner_classes = F.sequence(_size_class(least_partner_size), _size_class(size))
-    as_larger = fronts.where(_at_least(remaining, threshold, size)).select(
+    partner_classes = F.sequence(_size_class(_share_rounded_up(threshold, size)), _size_class(size))
+    as_larger = members.where(in_front(remaining, needed(threshold, size))).select(
         "member", F.explode(partner_classes).alias("size_class"), entry.alias("larger")
     )
 
-    smaller, larger = F.col("smaller"), F.col("larger")
-    summed_size = smaller["size"] + larger["size"]
+    smaller, larger, summed_size = F.col("smaller"), F.col("larger"), F.col("summed_size")
+    shared = needed(overlap, summed_size)
     return (
         tiled_join(as_larger, as_smaller, ["member", "size_class"], sets_per_tile)
+        .withColumn("summed_size", smaller["size"] + larger["size"])
         .where((smaller < larger) & _at_least(smaller["size"], threshold, larger["size"]))
-        .where(_at_least(F.least(smaller["remaining"], larger["remaining"]), overlap, summed_size))
-        .select(
-            smaller["set_id"].alias("smaller"),
-            larger["set_id"].alias("larger"),
-            summed_size.alias("summed_size"),
-        )
-        .distinct()
+        .where(in_front(F.least(smaller["remaining"], larger["remaining"]), shared))
+        .groupBy(smaller["set_id"].alias("smaller"), larger["set_id"].alias("larger"), summed_size)
+        .agg(F.count("*").alias("meetings"))
+        .where(F.col("meetings") > extra_meetings(shared))
+        .drop("meetings")
     )

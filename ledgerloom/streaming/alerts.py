@@ -1,6 +1,8 @@
 """Alerts that are raised once. Both jobs expect their lines in the order of landing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,15 +25,16 @@ PAYMENT = ("hash", "from_address", "to_address", "value")
 LARGE_INCOME = 100 * UNITS_PER_COIN
 
 
+@dataclass
 class ScamAlerts(StreamingJob):
     """An alert for each payment and each scam that had named its recipient when it landed.
 
     ``scam_list`` is the path of the landed scam lines. It is read afresh for every batch.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, scam_list: str):
-        super().__init__(spark, inbox, output)
-        self.scam_list = scam_list
+    needs_landing_order = True
+
+    scam_list: str
 
     @property
     def _alerts(self) -> Table:
@@ -69,6 +72,8 @@ class LargeReceiverAlerts(StreamingJob):
     Batches must consist of whole landing days.
     """
 
+    needs_landing_order = True
+
     @property
     def _alerts(self) -> Table:
         return self.table(

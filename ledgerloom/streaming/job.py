@@ -2,7 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import KW_ONLY, dataclass
 from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,21 +18,30 @@ from ledgerloom.storage.table import Table
 _starting = Lock()
 
 
+@dataclass
 class StreamingJob(ABC):
     """Reads Parquet files of landed lines as they appear under ``<inbox>/<table>/``.
 
     Tables and checkpoints go under ``output``. A job that is created again on the same folders
-    continues where the last one stopped, without losing or repeating a line.
+    continues where the last one stopped, without losing or repeating a line. ``files_per_batch``
+    divides a backlog into several batches, oldest files first.
     """
 
-    inputs: tuple[str, ...] = (TRANSACTION_LINES,)
+    inputs: ClassVar[tuple[str, ...]] = (TRANSACTION_LINES,)
     # Session settings that apply to this job's queries only.
-    settings: Mapping[str, str] = {}
+    settings: ClassVar[Mapping[str, str]] = {}
+    # Whether no batch may hold lines that landed before those of an earlier batch.
+    needs_landing_order: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
-        self.spark = spark
-        self.inbox = inbox
-        self.output = output
+    spark: SparkSession
+    inbox: str
+    output: str
+    _: KW_ONLY
+    files_per_batch: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.files_per_batch and self.needs_landing_order:
+            raise ValueError(f"{type(self).__name__} must get all files of a delivery at once")
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -47,6 +58,8 @@ class StreamingJob(ABC):
         """The stream of one table's landed lines. None need to have arrived yet."""
         files.make_folder(self.spark, f"{self.inbox}/{table}")
         reader = self.spark.readStream.schema(LANDED_LINES).option("recursiveFileLookup", "true")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.inbox}/{table}")
 
     def table(self, name: str, schema: str, *partition_by: str) -> Table:

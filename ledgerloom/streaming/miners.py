@@ -33,6 +33,7 @@ class TransactionsWithMiner(StreamingJob):
     """
 
     inputs = (TRANSACTION_LINES, BLOCK_LINES)
+    needs_landing_order = True
 
     @property
     def _matches(self) -> Table:

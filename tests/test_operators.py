@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from statistics import median_low
 
@@ -23,6 +23,7 @@ from tests.builders import frame, rows_of
 from tests.plans import executed_plan
 
 SCHEMA = "key string, serial int, amount bigint"
+LIMITS = [(Fraction(1, 5), 2), (Fraction(1, 2), 1), (Fraction(1, 5), 20)]
 
 
 def skewed_rows() -> list[tuple]:
@@ -99,7 +100,7 @@ def test_ties_go_to_the_smaller_name(spark):
     assert rows_of(rows.agg(with_most("name", "amount"))) == [("b",)]
 
 
-@pytest.mark.parametrize(("threshold", "min_shared"), [(Fraction(1, 5), 2), (Fraction(1, 2), 1)])
+@pytest.mark.parametrize(("threshold", "min_shared"), LIMITS)
 @pytest.mark.usefixtures("many_tasks")
 def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, min_shared):
     random = Random(3)
@@ -107,6 +108,9 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, m
         number: {0, *(int(random.paretovariate(0.4)) % 90 for _ in range(random.randint(0, 25)))}
         for number in range(70)
     }
+    # Large sets of consecutive members, many of which overlap by exactly the threshold.
+    spans = product(range(100, 200, 10), (20, 40, 59, 60, 61, 120, 200))
+    sets |= {100 + n: set(range(start, start + size)) for n, (start, size) in enumerate(spans)}
     memberships = [(number, member) for number, members in sets.items() for member in members]
     found = similar_pairs(
         frame(spark, "set_id int, member int", memberships), threshold, min_shared, sets_per_tile=6

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom.sources.archive import SCAM_LINES, Archive
 from ledgerloom.sources.deliveries import add_lines, plan_deliveries
+from ledgerloom.storage.table import Table
 from ledgerloom.streaming.alerts import LargeReceiverAlerts, ScamAlerts
 from ledgerloom.streaming.backfill import backfill
 from ledgerloom.streaming.bursts import SenderBursts
@@ -97,6 +98,15 @@ def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_backlog_can_be_divided_unless_the_order_matters(spark, deliver, tmp_path):
+    write_landed(tmp_path / "inbox/transaction_lines/backlog.parquet", [transaction()])
+    job = deliver(partial(MonthlyActivity, files_per_batch=1), [transaction()])
+    assert rows_of(job.result(), "txn_count") == [(2,)]
+    assert Table.open(spark, f"{job.output}/months").version().number == 2
+    with pytest.raises(ValueError, match="at once"):
+        deliver(partial(LargeReceiverAlerts, files_per_batch=1))
+
+
 def test_a_repeat_is_recognised_years_later_but_a_variant_is_loaded(deliver):
     line = transaction(hash="a", input="0x" + "0" * 5000)
     deliver(DeduplicatedLoad, [line, line, None])
