@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -212,6 +213,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
         print("\n".join(f"{name:32}{summary}" for name, summary in summaries.items()))
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ledgerloom").setLevel(logging.INFO)
     with session_builder(f"ledgerloom {options.command}").getOrCreate() as spark:
         try:
             options.action(spark, options)

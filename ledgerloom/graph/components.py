@@ -6,6 +6,7 @@ the hashes are drawn anew, so even a long chain takes a logarithmic number of it
 Bögeholz, Brand and Todor, "In-database Connected Component Analysis" (2020).
 """
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from ledgerloom.graph.edges import rename_ends
 from ledgerloom.operators.skew import lookup
 from ledgerloom.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # A hub passes its edges to the lowest of very many lots. While the lots stand, that node goes on
 # winning, and takes in all its neighbours at once instead of a share of them at a time.
 ITERATIONS_PER_DRAW = 4
@@ -37,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 ).distinct(),
                 edges=F.count("*"),
             )
+            log.info("%d edges remain after contraction %d", remaining["edges"], iteration + 1)
             if not remaining["edges"]:
                 break
         labels = scratch.keep(scratch.store(_compose(contractions)))

@@ -5,6 +5,7 @@ two are the same, that node names its component. An edge whose ends disagree in
 cycle and is dropped, and what is left is treated in the same way until nothing is.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from ledgerloom.graph.edges import number_nodes
 from ledgerloom.operators.skew import among, lookup
 from ledgerloom.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # Trimming is repeated while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.25
 
@@ -62,6 +65,7 @@ def _trim(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
         inner = among(among(hashed, "src_hash", passed_through), "dst_hash", passed_through)
         edges, after = scratch.store_observing(inner.select("src", "dst"), edges=F.count("*"))
         before, remaining = remaining, after["edges"]
+        log.info("%d of %d edges may still lie on a cycle", remaining, before)
         if remaining > (1 - WORTHWHILE_TRIM) * before:
             break
     return edges, remaining

@@ -1,5 +1,6 @@
 """Algorithms that pass scores, labels or times along the edges a fixed number of times."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from ledgerloom.graph.edges import Links, neighbourhoods
 from ledgerloom.operators.ranking import with_most
 from ledgerloom.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # Where no iteration needs the outcome of the one before in Python, this many share a Spark job.
 ITERATIONS_PER_STORE = 5
 
@@ -30,7 +33,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         # A score is the base, which is the same for all, plus the node's damped inflow.
         share = 1 / max(nodes["all"], 1)
         base, dead_end_inflow = share, 0.0
-        for _ in range(iterations):
+        for iteration in range(1, iterations + 1):
+            log.info("PageRank iteration %d of %d", iteration, iterations)
             sent = (base + damping * F.col("inflow")) / F.col("degree")
             senders = state.where(~is_dead_end).select("node", sent.alias("sent"))
             received = links.leaving(senders).select("dst", F.lit(0), "sent")
@@ -120,6 +124,7 @@ def earliest_arrivals(edges: DataFrame, max_hops: int) -> DataFrame:
                 ),
                 improved=F.count_if("improved"),
             )
+            log.info("hop %d reaches %d nodes anew or sooner", hops, progress["improved"])
             if not progress["improved"]:
                 break
         return scratch.keep(reached).drop("improved")

@@ -6,8 +6,7 @@ Five kinds of evidence link two addresses:
     One passes nearly all that it ever received to the other, and pays nobody else.
 ``deposit``
     One sweeps to a service, and the other is one of the few addresses that pay it. Services
-    give each customer such a deposit address (Victor, "Address Clustering Heuristics for
-    Ethereum", 2020).
+    give each customer such a deposit address (Victor, Financial Cryptography 2020).
 ``funding``
     They were first funded by the same address, and pay mostly the same address.
 ``habit``

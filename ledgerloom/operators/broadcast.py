@@ -1,10 +1,14 @@
 """Broadcasting a list of keys that grows with the ledger, but only while it is short."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 128 * 2**20
 # What a key takes in a broadcast hash table, beside its own text.
 BYTES_PER_ENTRY = 64
@@ -20,6 +24,8 @@ def checked_broadcast(keys: DataFrame) -> DataFrame | None:
     entry_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
     with Scratch(keys.sparkSession) as scratch:
         stored, measured = scratch.store_observing(keys, size=F.sum(entry_bytes))
-        if (measured["size"] or 0) > MAX_BROADCAST_BYTES:
+        size = measured["size"] or 0
+        if size > MAX_BROADCAST_BYTES:
+            log.info("not broadcasting %d bytes of %s", size, key)
             return None
         return F.broadcast(scratch.keep(stored))

@@ -1,5 +1,6 @@
 """Entry points of the report jobs: text exports in, JSON results out."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,8 @@ from ledgerloom.sources.text import read_lines
 from ledgerloom.storage.results import RunFolder
 from ledgerloom.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 _TRANSACTION_FILTER_OF_JOB = {
     catalog.MONTHLY_ACTIVITY_JOB: VALUE_FILTER,
     catalog.GAS_JOB: GAS_FILTER,
@@ -104,6 +107,7 @@ def run_jobs(
     """
     run = Run(spark, output, run_time, jobs)
     results = run.pending()[:stop_after]
+    log.info("making %d of the run's %d results", len(results), len(run.results))
     needed = {export for result in results for export in result.exports}
     lines = {export: exports.read(spark, export) for export in needed}
 

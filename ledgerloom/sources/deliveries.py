@@ -1,5 +1,6 @@
 """Deliveries: adding new lines to an archive or an inbox, and dividing history into batches."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.storage import files
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DELIVERIES = 3
 
 
@@ -57,10 +60,12 @@ def add_lines(lines: DataFrame, table: str, name: str) -> None:
     They are written under a hidden name first, so readers see all of them or none.
     """
     spark, target = lines.sparkSession, f"{table}/{name}"
-    if not files.exists(spark, target):
-        draft = files.OwnFolder(spark, table, "_incoming")
-        lines.write.parquet(draft.path)
-        files.move(spark, draft.path, target)
+    if files.exists(spark, target):
+        log.info("%s has already been delivered", target)
+        return
+    draft = files.OwnFolder(spark, table, "_incoming")
+    lines.write.parquet(draft.path)
+    files.move(spark, draft.path, target)
 
 
 def land_text(spark: SparkSession, export: str, table: str, landed_on: date, name: str) -> None:

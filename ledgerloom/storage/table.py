@@ -7,6 +7,7 @@ are never disturbed. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.storage import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -129,6 +132,7 @@ class Table:
     ) -> None:
         previous = self.version()
         if batch_id in previous.batches:
+            log.info("%s already has batch %s", self.path, batch_id)
             return
         version = Version(
             schema=self.schema,
@@ -141,3 +145,4 @@ class Table:
         draft = f"{self.path}/versions/draft-{uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(asdict(version)))
         files.move(self.spark, draft, f"{self.path}/versions/{version.number:010d}.json")
+        log.info("published version %d of %s", version.number, self.path)

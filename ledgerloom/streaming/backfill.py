@@ -1,5 +1,6 @@
 """Building a streaming job's tables and state from history."""
 
+import logging
 from functools import partial
 
 from ledgerloom.session import run_together
@@ -7,6 +8,8 @@ from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.deliveries import DEFAULT_DELIVERIES, add_lines, plan_deliveries
 from ledgerloom.streaming.job import StreamingJob
 
+log = logging.getLogger(__name__)
+
 
 def backfill(job: StreamingJob, archive: Archive, deliveries: int = DEFAULT_DELIVERIES) -> None:
     """Feed an archive to a job in landing order, through its inbox.
@@ -17,6 +20,7 @@ def backfill(job: StreamingJob, archive: Archive, deliveries: int = DEFAULT_DELI
     """
     tables = {f"{job.inbox}/{name}": archive.lines(name) for name in job.inputs}
     for delivery in plan_deliveries(list(tables.values()), deliveries):
+        log.info("replaying the lines of %s to %s", delivery.first_day, delivery.last_day)
         arrivals = (
             partial(add_lines, delivery.of(lines), folder, delivery.name)
             for folder, lines in tables.items()
