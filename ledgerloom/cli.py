@@ -137,6 +137,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``action`` to a function of session and options."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Ledger analytics on Spark.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
@@ -215,7 +218,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    with session_builder(f"ledgerloom {options.command}").getOrCreate() as spark:
+    overrides = dict(setting.split("=", 1) for setting in options.conf)
+    builder = session_builder(f"ledgerloom {options.command}").config(map=overrides)
+    with builder.getOrCreate() as spark:
         try:
             options.action(spark, options)
         finally:

@@ -9,7 +9,7 @@ from ledgerloom.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 # What a key takes in a broadcast hash table, beside its own text.
 BYTES_PER_ENTRY = 64
 

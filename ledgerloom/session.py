@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Let Spark split the partitions of busy keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Most of what is shuffled is hex text, which this codec halves and the default one does not.
+    "spark.io.compression.codec": "zstd",
     # Reuse compiled code from one iteration or micro-batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -73,6 +73,8 @@ def land_text(spark: SparkSession, export: str, table: str, landed_on: date, nam
 
     Lines that are not valid UTF-8 become null. The same day and ``name`` are added only once.
     """
+    if any(entry.endswith(".parquet") for entry in files.list_names(spark, table)):
+        raise ValueError(f"{table} has loose files, which Spark would overlook beside a delivery")
     lines = spark.read.text(export).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(str(landed_on)).cast("date").alias("landed_on"),

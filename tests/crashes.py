@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moments: between the tables that it publishes."""
+"""Failures at the worst moments: between the tables that a job publishes, or in an iteration."""
 
 from collections.abc import Callable
 
@@ -33,3 +33,12 @@ def despite_crashes(action: Callable[[], None], folder: str) -> int:
         except Exception as error:
             if CRASH not in str(error):
                 raise
+
+
+def lose_executor(spark) -> None:
+    """Make a local session forget all shuffle output and cached blocks of its one executor."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -23,6 +23,8 @@ from tests.builders import (
     rows_of,
     scam,
     transaction,
+    write_landed,
+    write_text,
 )
 
 
@@ -163,6 +165,14 @@ def test_landing_text_adds_each_delivery_once(spark, tmp_path):
     assert rows_of(archive.payments(), "value", "landed_on") == [(5, day(2))]
 
 
+def test_landing_never_hides_the_loose_files_of_a_table(spark, tmp_path):
+    write_landed(tmp_path / "table/old.parquet", ["old"])
+    export = write_text(tmp_path / "new.csv", ["new"])
+    with pytest.raises(ValueError, match="loose files"):
+        land_text(spark, export, f"{tmp_path}/table", day(1), "1")
+    assert rows_of(read_landed_lines(spark, f"{tmp_path}/table"), "line") == [("old",)]
+
+
 def test_deliveries_are_not_thrown_off_by_one_distant_day(spark):
     lines = landed(spark, [(number, "") for number in (-9_000, 1, 2, 2, 3, 4, 5)])
     assert [delivery.of(lines).count() for delivery in plan_deliveries([lines])] == [2, 3, 2]
