@@ -12,13 +12,16 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.fields import clean_address
 from ledgerloom.graph.components import connected_components
 from ledgerloom.operators.ranking import landed_last
-from ledgerloom.operators.skew import lookup, not_among, with_membership
+from ledgerloom.operators.skew import lookup, not_among, tiled_join, with_membership
 from ledgerloom.operators.unions import union_sizes
 from ledgerloom.sources.scams import careful_listings, plain_listings
 from ledgerloom.storage.scratch import materialize
 
 NOT_YET_LISTED = "not_yet_listed"
 
+# The scams that name one address get its daily totals in groups of this many, in separate tasks.
+SCAMS_PER_TILE = 100
+
 
 def listed_addresses(listings: DataFrame) -> DataFrame:
     """One row per listed ``address``."""
@@ -56,7 +59,7 @@ def profiles(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     totals = (F.sum("payments").alias("payments"), F.sum("value").alias("value"))
     daily = income.groupBy(F.col("to_address").alias("address"), "day").agg(*totals)
     takings = (
-        lookup(named, daily, "address")
+        tiled_join(daily, named, ["address"], SCAMS_PER_TILE)
         .select("scam_id", "day", "payments", "value")
         .union(internal.select("scam_id", "day", F.negative("payments"), F.negative("value")))
         .groupBy("scam_id", "day")

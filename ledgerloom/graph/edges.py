@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.skew import ROWS_PER_TASK, busy_keys, lookup
 from ledgerloom.storage.scratch import materialize
 
+# Parts land in partitions by chance, so they must be much smaller than those to even out.
+PARTS_PER_PARTITION = 16
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """One row per ``node`` that an edge touches."""
@@ -67,11 +70,12 @@ class Links:
     """
 
     def __init__(self, edges: DataFrame, rows_per_task: int = ROWS_PER_TASK):
-        parts = F.ceil(F.col("row_count") / rows_per_task).alias("parts")
-        self._busy = F.broadcast(busy_keys(edges, "src", rows_per_task).select("src", parts))
         # Adaptive execution does not merge cached partitions, so a small graph is given fewer.
-        most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(most, edges.count() // rows_per_task + 1)
+        size, most = edges.count(), int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(most, size // rows_per_task + 1)
+        part_size = size // (partitions * PARTS_PER_PARTITION) + 1
+        parts = F.ceil(F.col("row_count") / part_size).alias("parts")
+        self._busy = F.broadcast(busy_keys(edges, "src", rows_per_task).select("src", parts))
         self._edges = (
             self._with_parts(edges)
             .withColumn("part", F.pmod(F.xxhash64(*edges.columns), F.col("parts")))

@@ -18,6 +18,7 @@ from ledgerloom.streaming.dedup import (
     IDENTITY_SCHEMA,
     identified_transactions,
     not_yet_in,
+    without_known,
 )
 from ledgerloom.streaming.job import StreamingJob
 
@@ -59,7 +60,9 @@ class ScamAlerts(StreamingJob):
             .groupBy(*key)
             .agg(F.min("landed_on").alias("alerted_on"))
         )
-        self._alerts.append(raised.join(self._alerts.read(), key, "left_anti"), str(batch_id))
+        with Scratch(self.spark) as scratch:
+            new = without_known(scratch.store(raised), self._alerts.read(), key)
+            self._alerts.append(new, str(batch_id))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

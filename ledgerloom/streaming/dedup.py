@@ -37,15 +37,21 @@ def identified_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_known(batch: DataFrame, history: DataFrame, key: str | list[str]) -> DataFrame:
+    """The rows of a stored ``batch`` whose ``key`` is not in ``history``.
+
+    History is matched to the batch first, so a small batch does not make Spark shuffle all of it.
+    """
+    return batch.join(history.join(batch, key, "left_semi"), key, "left_anti")
+
+
 def not_yet_in(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``rows`` whose line is not in ``table``, which is divided by month.
 
     A repeat has the time of its original, so only the digests of the batch's months are read.
-    They are matched to the batch first, so a small batch does not make Spark shuffle them all.
     """
     rows, batch = scratch.store_observing(rows, months=F.collect_set("month_start"))
-    repeated = table.read(batch["months"]).join(rows, "line_digest", "left_semi")
-    return rows.join(repeated, "line_digest", "left_anti")
+    return without_known(rows, table.read(batch["months"]), "line_digest")
 
 
 class DeduplicatedLoad(StreamingJob):

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # These keep the figures of stages for largest_shuffle. The web page stays off.
+        # These keep the figures of stages for tests/plans.py. The web page stays off.
         .config("spark.ui.retainedJobs", "5000")
         .config("spark.ui.retainedStages", "100000")
         .config("spark.ui.showConsoleProgress", "false")

@@ -21,8 +21,7 @@ def executed_plan(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
-def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The most rows that any one stage writes to a shuffle while ``action`` runs."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> set[int]:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -32,5 +31,22 @@ def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
     jvm_context = context._jsc.sc()
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return max(jvm_context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    return {stage for job in jobs for stage in job.stageIds}
+
+
+def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one stage writes to a shuffle while ``action`` runs."""
+    figures = spark.sparkContext._jsc.sc().statusStore()
+    stages = map(figures.lastStageAttempt, _stages_of(spark, action))
+    return max(stage.shuffleWriteRecords() for stage in stages)
+
+
+def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task reads from shuffles while ``action`` runs."""
+    context = spark.sparkContext
+    figures = context._jsc.sc().statusStore()
+    quantiles = context._gateway.new_array(context._jvm.double, 1)
+    quantiles[0] = 1.0
+    summaries = (figures.taskSummary(stage, 0, quantiles) for stage in _stages_of(spark, action))
+    reads = (summary.get().shuffleReadMetrics() for summary in summaries if summary.isDefined())
+    return int(max(read.readRecords().head() for read in reads))
