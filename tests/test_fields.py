@@ -65,6 +65,12 @@ def test_number_parts_add_up_to_the_number(spark):
     assert tuple(parts[-1]) == (None, None)
 
 
+def test_absurd_exponents_and_lengths_are_read_without_stalling(spark):
+    texts = ["1e-999999999", "0e999999999", "1e999999999", "0" * 50_000 + "5", f"{10**400}e-398"]
+    wholes = evaluate(spark, lambda x: fields.to_number_parts(x)[0], texts)
+    assert wholes == [0, 0, None, 5, 100]
+
+
 def test_times_span_1969_to_2068(spark):
     texts = ["-31536001", "-31536000", "3124223999", "3124224000", "1672531200000", "1.0", ""]
     assert evaluate(spark, fields.is_time, texts) == [False, True, True] + [False] * 4
