@@ -7,9 +7,12 @@ toxic) and ``embeddings`` (vec_id, embedding). Texts and ids are reported by the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, sharding
+from ledgerloom.llm import language_id, packing, perplexity, quality_rules, sharding, toxicity
 from ledgerloom.llm.bpe import ID_TYPE, BytePairCodec
 from ledgerloom.llm.corpus import Corpus
+from ledgerloom.llm.embedding_dedup import find_near_duplicates
+from ledgerloom.llm.jaccard_join import JaccardJoin
+from ledgerloom.llm.kneser_ney import train_kneser_ney
 
 SHARDS = 16
 
@@ -55,3 +58,45 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's text statistics, its chance of being good, and whether it is kept."""
+    corpus = Corpus(spark, corpus_dir)
+    model = quality_rules.train_quality_model(corpus.documents(), corpus.labels())
+    return quality_rules.judge_quality(corpus.documents(), model)
+
+
+def perplexity_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+    corpus = Corpus(spark, corpus_dir)
+    model = train_kneser_ney(perplexity.trusted_documents(corpus.documents(), corpus.labels()))
+    return perplexity.judge_perplexity(corpus.documents(), model)
+
+
+def toxicity_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's expected severity, its likeliest grade, and whether it is kept."""
+    corpus = Corpus(spark, corpus_dir)
+    model = toxicity.train_toxicity_model(corpus.documents(), corpus.labels())
+    return toxicity.grade_toxicity(corpus.documents(), model).drop("probabilities")
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's languages. A quarter is ``held_out`` of training, to measure accuracy on."""
+    documents = Corpus(spark, corpus_dir).documents()
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language_id.train_language_model(documents.where(~held_out))
+    mixture = F.to_json(F.map_from_entries("mixture"))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture.alias("mixture")
+    )
+
+
+def embedding_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each vector's links, its group of near duplicates, and whether it is the one kept."""
+    return find_near_duplicates(Corpus(spark, corpus_dir).embeddings())
+
+
+def shingle_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's number of shingles, and its group of near duplicates."""
+    return JaccardJoin(Corpus(spark, corpus_dir).documents()).components()

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from threading import Lock
 
@@ -53,6 +53,15 @@ def _slices(array: pa.Array, batch_bytes: int) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(array).to_numpy() + BYTES_PER_ROW, batch_bytes)
 
 
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], batch_bytes: int = SMALL_BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut by the size of the first column: a string or binary one without nulls."""
+    for batch in batches:
+        for rows in _slices(batch.column(0), batch_bytes):
+            yield batch[rows]
+
+
 def batched(
     function: Callable[[pa.Array], pa.Array],
     column: Column | str,
@@ -75,15 +84,11 @@ def map_batches(
     schema: str,
     batch_bytes: int = LARGE_BATCH_BYTES,
 ) -> DataFrame:
-    """The rows that ``function`` makes of each batch, given one argument for each column.
-
-    The first column is a string or binary one without nulls, and sets the size of the batches.
-    """
+    """The rows that ``function`` makes of each of the ``bounded_batches``, given its columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch.column(0), batch_bytes):
-                yield function(*batch[part].columns)
+        for batch in bounded_batches(batches, batch_bytes):
+            yield function(*batch.columns)
 
     return rows.mapInArrow(apply, schema)
 
