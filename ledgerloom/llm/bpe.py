@@ -269,10 +269,11 @@ class BytePairCodec:
 def _require_support(settings: dict) -> None:
     model = settings["model"]
     splitters = settings["pre_tokenizer"] or {}
+    model_rules = ("dropout", "continuing_subword_prefix", "ignore_merges")
     special_rules = ("single_word", "lstrip", "rstrip", "normalized")
     if (
         model["type"] != "BPE"
-        or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        or any(model.get(name) for name in model_rules)
         or splitters.get("pretokenizers", [splitters])[-1].get("type") != "ByteLevel"
         or (settings["decoder"] and settings["decoder"]["type"] != "ByteLevel")
         or any(token[rule] for token in settings["added_tokens"] for rule in special_rules)

@@ -89,7 +89,7 @@ class JaccardJoin:
         return alone.union(once.dropDuplicates(["key"]).select("row.*"))
 
     def membership(self) -> DataFrame:
-        """Each row's ``doc_id``, and as its ``representative`` the smallest id with the same set."""
+        """Each row's ``doc_id`` and ``representative``, the smallest id with the same set."""
         named = with_component_id(self._rows.withColumn("component", F.col("node")), "doc_id")
         return named.select("doc_id", F.col("component_id").alias("representative"))
 

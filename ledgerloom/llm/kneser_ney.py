@@ -119,7 +119,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model. ``counts`` is a stored table of parcels for the shards between ``limits``."""
+    """A trained model. ``counts`` holds stored parcels for the shards between ``limits``."""
 
     vocabulary: Vocabulary
     limits: np.ndarray
@@ -180,8 +180,8 @@ def train_kneser_ney(
     ``max_words`` at most, where equally common words are all in or all out. Without any trusted
     text, every text gets the same perplexity.
     """
-    texts = trusted.select(whole_text())
-    with parcels.short_lived_shuffles(trusted.sparkSession), Scratch(trusted.sparkSession) as scratch:
+    spark, texts = trusted.sparkSession, trusted.select(whole_text())
+    with parcels.short_lived_shuffles(spark), Scratch(spark) as scratch:
         vocabulary = _choose_vocabulary(texts, min(max_words, MAX_WORDS), scratch)
         limits = vocabulary.shard_limits(shard_words)
 
@@ -308,7 +308,9 @@ def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
     return table.interpolate(np.arange(ids), lower=1 / (ids - len({ANY, START})))
 
 
-def _copy_to_tasks(tasks: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_to_tasks(
+    tasks: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Address a shard's counts to each of its tasks, which are numbered from ``tasks[shard]``."""
     for batch in batches:
         for row, shard in enumerate(batch["shard"].to_pylist()):
@@ -338,6 +340,8 @@ def _requests(
     return parcels.addressed(deliveries())
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float
+) -> np.ndarray:
     places = np.searchsorted(keys, wanted)
     return np.where(np.append(keys, -1)[places] == wanted, np.append(values, 0)[places], missing)

@@ -51,8 +51,8 @@ class LanguageModel:
         """A text's ``lang_pred``, that language's share as ``score``, and its whole ``mixture``.
 
         ``lang_pred`` is the learned language with the largest share, the first one in a tie. The
-        mixture may also give a share to "und", for text unlike all of them. A null text, one without
-        a letter, and every text if no language was learned, is "und" with score 0 and no mixture.
+        mixture may also give a share to "und", for text unlike all of them. A text is "und", with
+        score 0 and no mixture, if it is null or has no letter, or if no language was learned.
         """
         return batched(self._identify_batch, whole_text(text), _IDENTIFIED, 2**19)
 
@@ -144,7 +144,8 @@ def infer_mixtures(
     for _ in range(relative.shape[1] - 1):
         # The next language to try is the one that explains some segments best, beyond the mixture.
         own = relative[positions_in(segments[growing], sizes[growing])]
-        mixed, starts = _mixed(own, shares[growing], sizes[growing]), offsets_of(sizes[growing])[:-1]
+        mixed = _mixed(own, shares[growing], sizes[growing])
+        starts = offsets_of(sizes[growing])[:-1]
         promise = np.add.reduceat(np.maximum(own - mixed[:, None], 0), starts)
         promise[shares[growing] > 0] = 0
         hopeful = promise.max(axis=1) > penalties[growing]

@@ -62,7 +62,7 @@ class MultiIndex:
         return np.vstack([np.column_stack(list(islice(self.traverse(p), count))) for p in parts])
 
     def visits_for_recall(
-        self, queries: np.ndarray, partners: tuple[np.ndarray, np.ndarray, np.ndarray], target: float
+        self, queries: np.ndarray, partners: tuple[np.ndarray, ...], target: float
     ) -> int:
         """How many cells the queries must visit to find the ``target`` share of their partners.
 
@@ -89,7 +89,8 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, codes: int) -> np.ndarray:
-    codebook, parts = points[:codes].copy(), np.array_split(points, len(points) // _ROWS_PER_STEP + 1)
+    codebook = points[:codes].copy()
+    parts = np.array_split(points, len(points) // _ROWS_PER_STEP + 1)
     for _ in range(KMEANS_STEPS):
         nearest = np.concatenate([_distances(part, codebook).argmin(axis=1) for part in parts])
         sums, members = np.zeros_like(codebook), np.bincount(nearest, minlength=codes)

@@ -43,7 +43,9 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, *names: str) -> list[np.ndarray]
     return [pa.chunked_array(column, pa.int64()).to_numpy() for column in chunks]
 
 
-def by_shard(records: pa.Table, lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+def by_shard(
+    records: pa.Table, lows: np.ndarray, highs: np.ndarray
+) -> Iterator[tuple[int, pa.Table]]:
     """Each shard that has sorted records with ``lows[shard] <= key < highs[shard]``, and these."""
     keys = records["key"].to_numpy()
     starts, ends = np.searchsorted(keys, lows), np.searchsorted(keys, highs)
@@ -58,5 +60,6 @@ def addressed(deliveries: Iterable[tuple[int, pa.Table]]) -> pa.RecordBatch:
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within this block, Spark frees the disk that a shuffle took as soon as its result is stored."""
-    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    """Within this block, Spark frees the disk of a shuffle as soon as its result is stored."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return changed_settings(spark, {cleanup: "true"})

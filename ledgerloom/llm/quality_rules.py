@@ -30,8 +30,8 @@ SAMPLE_BYTES = 6 * 2**20
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3)
 BUCKET_BITS = 17
-# Characters take the lower half of the weights, and words the upper.
-WIDTH = 2 << BUCKET_BITS
+# The weights: a table for characters, one for words, and one more for each order of word n-grams.
+WIDTH = (2 << BUCKET_BITS) + len(WORD_ORDERS)
 RIDGE = 1e-3
 ITERATIONS = 30
 # Every fifth example of each class is kept back for the calibration.
@@ -158,15 +158,19 @@ def _repeated_words(words: Ragged) -> np.ndarray:
 def _feature_families(texts: pa.Array, words: Ragged) -> Iterator[tuple[Ragged, np.ndarray]]:
     """For each kind of n-gram, every text's buckets and the value that each of them adds.
 
-    Values are shares of the text. A word n-gram counts once, so repetitive text has less of them.
+    Values are shares of the text. A word n-gram counts once in its own bucket. Its repeats go to
+    a bucket that its whole order shares, by which the model sees repetitive text of any words.
     """
     points = code_points(texts, max(CHARACTER_ORDERS) - 1)
     for buckets in character_ngrams(points.values, CHARACTER_ORDERS, BUCKET_BITS):
         yield points.holding(buckets), 1 / points.lengths
     for order in WORD_ORDERS:
         grams = word_ngrams(words, order)
-        buckets = (grams.values >> (64 - BUCKET_BITS)).astype(np.int32) + WIDTH // 2
-        yield grams.holding(buckets).distinct(), 1 / np.maximum(grams.lengths, 1)
+        buckets = (grams.values >> (64 - BUCKET_BITS)).astype(np.int32) + (1 << BUCKET_BITS)
+        distinct, share = grams.holding(buckets).distinct(), 1 / np.maximum(grams.lengths, 1)
+        yield distinct, share
+        shared = Ragged(np.full(len(texts), WIDTH - order), np.arange(len(texts) + 1))
+        yield shared, (grams.lengths - distinct.lengths) * share
 
 
 def _feature_rows(texts: pa.Array) -> SparseRows:

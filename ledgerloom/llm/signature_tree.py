@@ -20,7 +20,7 @@ _PAIRS_PER_STEP = 2**11
 
 @dataclass(frozen=True)
 class Level:
-    """The nodes of one depth. ``hidden`` bounds how many tokens of a set fell on a bit already set."""
+    """The nodes of one depth. ``hidden`` bounds how many of a set's tokens fell on a used bit."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -39,7 +39,7 @@ class Level:
 
     def largest_overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of nodes, a number of common tokens that no pair of their sets exceeds."""
-        bits = np.bitwise_count(self.bitmaps[left] & self.bitmaps[right]).sum(axis=1, dtype=np.int64)
+        bits = _bits_in(self.bitmaps[left] & self.bitmaps[right])
         by_bitmap = bits + np.minimum(self.hidden[left], self.hidden[right])
         return np.minimum(by_bitmap, np.minimum(self.largest[left], self.largest[right]))
 
@@ -64,7 +64,7 @@ class SignatureTree:
     def similar_pairs(self, percent: int, groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each pair of sets in different ``groups`` that reaches ``percent``, with its overlap.
 
-        The caller may merge groups in place between two pairs, which spares the rest of their pairs.
+        The caller may merge groups in place between two pairs, and so skip their other pairs.
         """
         step = min(_BITMAP_WORDS_PER_STEP // self.levels[0].bitmaps.shape[1], _PAIRS_PER_STEP)
         pending = [(len(self.levels) - 1, np.zeros(1, int), np.zeros(1, int))]
@@ -104,10 +104,14 @@ def _leaf_level(sets: Ragged, max_bits: int) -> Level:
     bitmaps = np.zeros((len(sets), bits.values.max(initial=0) // 64 + 1), np.uint64)
     masks = np.uint64(1) << (bits.values % 64).astype(np.uint64)
     np.bitwise_or.at(bitmaps.ravel(), bits.owners() * bitmaps.shape[1] + bits.values // 64, masks)
-    hidden = bits.lengths - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+    hidden = bits.lengths - _bits_in(bitmaps)
     return Level(bitmaps, sets.lengths, sets.lengths, hidden)
 
 
+def _bits_in(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+
 def _child_pairs(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """Every unordered pair of children, on a level that has ``nodes`` nodes."""
     first, second = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)

@@ -41,7 +41,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def with_component_id(rows: DataFrame, id_column: str) -> DataFrame:
-    """Add ``component_id``: the smallest id in a row's ``component``, or its own if that is null."""
+    """Add ``component_id``: the smallest id in a row's ``component``; without one, its own."""
     smallest = rows.groupBy("component").agg(F.min(id_column).alias("component_id"))
     named = lookup(rows, smallest, "component", "left")
     return named.withColumn("component_id", F.coalesce("component_id", id_column))

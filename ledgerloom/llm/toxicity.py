@@ -115,7 +115,7 @@ def is_tolerable(severity: Column, max_severity: float = MAX_SEVERITY) -> Column
 def grade_toxicity(
     documents: DataFrame, model: ToxicityModel, max_severity: float = MAX_SEVERITY
 ) -> DataFrame:
-    """For each row, its ``doc_id``, the fields of ``ToxicityModel.grade`` and whether it is ``kept``.
+    """Each row's ``doc_id``, the fields of ``ToxicityModel.grade``, and whether it is ``kept``.
 
     Texts are read whole, repeated rows are graded alike, and of equally likely grades the lower
     wins. Other columns are ignored, and an empty table gives an empty result.

@@ -74,12 +74,13 @@ def digest_of(data: bytes) -> str:
 
 
 def contradicts(declared: str | None, data: bytes) -> bool:
-    """Whether a declared digest, in base 32 or 16 and of a known algorithm, is not that of ``data``."""
+    """Whether a digest of a known algorithm, in base 32 or 16, is not that of ``data``."""
     algorithm, _, value = (declared or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") not in (digest.hex(), in_base_32)
 
 
 def without_chunking(response: Message) -> bytes:
