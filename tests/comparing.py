@@ -1,6 +1,8 @@
 """Comparing what Spark returns with what DuckDB computes from the same archive."""
 
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame
 from ledgerloom.duckdb_sql import over_views, statement
 from tests.builders import TABLES
 
+_QUERY_LIST = Path(__file__).parents[1] / "docs/queries.md"
+
 
 def _execute(archive: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
@@ -42,6 +46,11 @@ def assert_equals_sql(rows: DataFrame, archive: str, sql: str) -> int:
     """Check names, values and repeats, in any row order. Returns the number of rows."""
     columns, expected = _execute(archive, sql)
     assert rows.columns == columns
+    return assert_same_rows(rows, expected)
+
+
+def assert_same_rows(rows: DataFrame, expected: list[tuple]) -> int:
+    """Check values and repeats, in any row order. Returns the number of rows."""
     found = _in_order(rows.collect())
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for row, expected_row in zip(found, _in_order(expected)):
@@ -49,6 +58,13 @@ def assert_equals_sql(rows: DataFrame, archive: str, sql: str) -> int:
     return len(found)
 
 
+def assert_documented_types(rows: DataFrame, query: str) -> None:
+    """Check the names and types of the columns against the list of queries."""
+    documented = re.search(rf"^\| `{query}` \|.*\| (.*) \|$", _QUERY_LIST.read_text(), re.MULTILINE)
+    assert ", ".join(map(" ".join, rows.dtypes)) == documented[1]
+
+
 def assert_equals_definition(rows: DataFrame, archive: str, query: str) -> int:
-    """Check ``rows`` against the SQL definition of a named query."""
+    """Check ``rows`` against the documented types and the SQL definition of a named query."""
+    assert_documented_types(rows, query)
     return assert_equals_sql(rows, archive, statement(query))

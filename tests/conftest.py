@@ -65,6 +65,8 @@ def crash_prone():
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory) -> dict[str, str]:
     """Landing archives by name: the sample ledger in three sizes, an awkward and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(samples / "sf0.001"),

@@ -34,19 +34,55 @@ def _stages_of(spark: SparkSession, action: Callable[[], object]) -> set[int]:
     return {stage for job in jobs for stage in job.stageIds}
 
 
-def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The most rows that any one stage writes to a shuffle while ``action`` runs."""
+def _stage_figures(spark: SparkSession, action: Callable[[], object]) -> list:
     figures = spark.sparkContext._jsc.sc().statusStore()
-    stages = map(figures.lastStageAttempt, _stages_of(spark, action))
-    return max(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(figures.lastStageAttempt, _stages_of(spark, action)))
 
 
-def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The most rows that any one task reads from shuffles while ``action`` runs."""
+def _task_maxima(spark: SparkSession, action: Callable[[], object]) -> list:
+    """For each stage, the largest value of each figure among its tasks."""
     context = spark.sparkContext
     figures = context._jsc.sc().statusStore()
     quantiles = context._gateway.new_array(context._jvm.double, 1)
     quantiles[0] = 1.0
     summaries = (figures.taskSummary(stage, 0, quantiles) for stage in _stages_of(spark, action))
-    reads = (summary.get().shuffleReadMetrics() for summary in summaries if summary.isDefined())
-    return int(max(read.readRecords().head() for read in reads))
+    return [summary.get() for summary in summaries if summary.isDefined()]
+
+
+def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one stage writes to a shuffle while ``action`` runs."""
+    return max(stage.shuffleWriteRecords() for stage in _stage_figures(spark, action))
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """For each stage, the rows that it reads from files while ``action`` runs."""
+    return [stage.inputRecords() for stage in _stage_figures(spark, action)]
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """All rows that are written to shuffles and to files while ``action`` runs."""
+    stages = _stage_figures(spark, action)
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """All bytes that are written to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in _stage_figures(spark, action))
+
+
+def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task reads from shuffles while ``action`` runs."""
+    maxima = _task_maxima(spark, action)
+    return int(max(most.shuffleReadMetrics().readRecords().head() for most in maxima))
+
+
+def most_written_by_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task writes to a shuffle or to files while ``action`` runs."""
+    written = (
+        records.head()
+        for most in _task_maxima(spark, action)
+        for records in (
+            most.shuffleWriteMetrics().writeRecords(), most.outputMetrics().recordsWritten()
+        )
+    )
+    return int(max(written))
