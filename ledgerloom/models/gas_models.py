@@ -16,8 +16,6 @@ LOOKBACKS = (1, 2, 4, 8, 16, 32)
 FEATURES = [f"level_over_{blocks}" for blocks in LOOKBACKS]
 BLOCKS_PER_TASK = 50_000
 RIDGE_PENALTY = 0.001
-# With fewer training blocks than this, the forecast simply repeats the previous price.
-MIN_TRAINING_BLOCKS = 20
 # No forecast lies further than this factor, as a logarithm, from the previous price.
 MAX_LOG_CHANGE = 35.0
 
@@ -73,7 +71,7 @@ def forecast_block_prices(transactions: DataFrame, model_dir: str) -> DataFrame:
         scratch.keep(history)
 
     intercept, weights = 0.0, {}
-    if found["training_blocks"] >= MIN_TRAINING_BLOCKS:
+    if found["training_blocks"]:
         label = _log_ratio("actual", "previous")
         training = history.where("is_training").withColumn("label", label)
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)

@@ -5,24 +5,27 @@ Five kinds of evidence link two addresses:
 ``sweep``
     One passes nearly all that it ever received to the other, and pays nobody else.
 ``deposit``
-    One sweeps to a service, and the other is one of the few addresses that pay it. Services
-    give each customer such a deposit address (Victor, Financial Cryptography 2020).
+    One sweeps to a service, and the other pays mostly to it. Services give each customer such a
+    deposit address (Victor, Financial Cryptography 2020).
 ``funding``
-    They were first funded by the same address, and pay mostly the same address.
+    They were first funded by the same address and, like most of its payees, pay mostly to one
+    and the same address.
 ``habit``
-    They were first funded by the same address, and each always offers the same gas price.
+    They were first funded by the same address and, like most of its payees, always offer one and
+    the same gas price.
 ``deployment``
     One is the only contract deployed in a block, and the other the only address that created a
     contract there.
 
-Services, meaning contracts and addresses that pay many others, deal with everybody. Payments
-never link them, and sharing one is no evidence. Nor are the payers of a listed address linked to
-it: they are its victims. Owners are the connected components of the links.
+Services deal with everybody, so payments never link them. A service is a contract, or an address
+that pays more others than those it deals with have contacts, and whose payees go their own ways.
+No rule counts up to a limit, so a farm of any number of wallets is found. The payers of a listed
+address are its victims, and are not linked to it. Owners are the components of the links.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.addresses import both_sides, when_received, when_sent
@@ -30,13 +33,11 @@ from ledgerloom.analytics.scams import listed_addresses
 from ledgerloom.functions.amounts import exact_sum, or_zero, ratio
 from ledgerloom.graph.components import connected_components
 from ledgerloom.operators.running import with_position
-from ledgerloom.operators.skew import among, lookup, not_among, with_membership
+from ledgerloom.operators.skew import among, lookup, with_membership
 from ledgerloom.sources.transactions import is_payment
 from ledgerloom.storage.scratch import Scratch
 
-SERVICE_MIN_RECIPIENTS = 25
 SWEEP_MIN_SHARE = 0.9
-DEPOSIT_MAX_PAYERS = 3
 HABIT_MIN_PAYMENTS = 2
 
 
@@ -54,7 +55,9 @@ def owner_clusters(
         flows = dealings.where(F.col("creation_block").isNull())
         contracts = scratch.store(deployments.select("address", "block_number"))
         profiles = scratch.store(_profiles(flows, contracts.select("address"), listings))
-        links = scratch.store(_links(flows, profiles, _deployers(dealings, contracts)))
+        siblings = scratch.store(_siblings(profiles))
+        profiles = scratch.store(_with_service(profiles, flows, siblings))
+        links = scratch.store(_links(profiles, siblings, _deployers(dealings, contracts)))
         addresses = scratch.keep(scratch.store(_with_owner(profiles, links)))
         owners = with_position(
             _owners(addresses, flows), ["owner_kind"], [F.desc("owner_income"), "owner"]
@@ -85,7 +88,7 @@ def _dealings(transactions: DataFrame) -> DataFrame:
 
 
 def _profiles(flows: DataFrame, contracts: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per address: its role, its first funder, its main recipient and its fixed price, if any."""
+    """Per address: its roles, its first funder, its main recipient and any fixed price."""
     value = F.col("value")
     recipients = F.count_if("outgoing")
     forwarded = ratio(F.sum(when_sent(value)), F.sum(when_received(value)))
@@ -94,19 +97,16 @@ def _profiles(flows: DataFrame, contracts: DataFrame, listings: DataFrame) -> Da
         F.sum(when_sent(F.col("payments"))) >= HABIT_MIN_PAYMENTS
     )
     profiles = both_sides(flows).groupBy("address").agg(
-        F.count_if(~F.col("outgoing")).alias("payers"),
+        F.count("*").alias("contacts"),
+        recipients.alias("payees"),
         or_zero(F.sum(when_received(value))).alias("income"),
-        (recipients >= SERVICE_MIN_RECIPIENTS).alias("pays_many"),
         ((recipients == 1) & forwarded.between(SWEEP_MIN_SHARE, 1)).alias("sweeps"),
         F.min(when_received(F.struct("earliest", "other")))["other"].alias("funder"),
         F.max(when_sent(F.struct(value, "other")))["other"].alias("main_recipient"),
         F.when(keeps_price, price).alias("fixed_price"),
     )
-    return (
-        profiles.transform(with_membership, "address", contracts, "is_contract")
-        .transform(with_membership, "address", listed_addresses(listings), "is_listed")
-        .withColumn("is_service", F.col("is_contract") | F.col("pays_many"))
-    )
+    profiles = with_membership(profiles, "address", contracts, "is_contract")
+    return with_membership(profiles, "address", listed_addresses(listings), "is_listed")
 
 
 def _deployers(dealings: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -121,43 +121,73 @@ def _deployers(dealings: DataFrame, contracts: DataFrame) -> DataFrame:
     return creators.join(only_one(contracts, "block_number", "address"), "block").drop("block")
 
 
-def _links(flows: DataFrame, profiles: DataFrame, deployers: DataFrame) -> DataFrame:
-    """Rows of (``src``, ``dst``, ``evidence``)."""
-    services = profiles.where("is_service").select("address")
-    private = with_membership(
-        profiles.where(~F.col("is_service")), "main_recipient", services, "pays_service"
+def _siblings(profiles: DataFrame) -> DataFrame:
+    """The wallets that act in concert, with their ``funder``, ``evidence`` and ``eldest`` sibling.
+
+    A trait tells only if at least half of the funder's payees have it. Among the customers of an
+    exchange some always agree by chance, but not most.
+    """
+    wallets = profiles.where(~F.col("is_contract") & F.col("funder").isNotNull())
+    wallets = wallets.transform(_with_payee_role, profiles, "is_contract", "pays_contract")
+    wallets = wallets.transform(_with_payee_role, profiles, "is_listed", "pays_scam")
+    pays_onward = ~F.col("pays_contract") & (F.col("main_recipient") != F.col("funder"))
+    traits = F.stack(
+        F.lit(2),
+        *(F.lit("funding"), F.when(pays_onward & ~_is_victim(), F.col("main_recipient"))),
+        *(F.lit("habit"), F.col("fixed_price").cast("string")),
     )
-    listed = profiles.where("is_listed").select("address")
-    private = with_membership(private, "main_recipient", listed, "pays_scam")
-    is_victim = F.col("pays_scam") & ~F.col("is_listed")
-    pays_a_peer = ~F.col("pays_service") & ~is_victim
-    sweepers = private.where("sweeps")
-    deposits = sweepers.where(
-        F.col("pays_service") & ~F.col("is_listed") & (F.col("payers") <= DEPOSIT_MAX_PAYERS)
+    key = ["funder", "evidence", "trait"]
+    members = wallets.select("address", "funder", traits.alias("evidence", "trait")).dropna()
+    groups = members.groupBy(key).agg(F.min("address").alias("eldest"), F.count("*").alias("size"))
+    funders = profiles.select(F.col("address").alias("funder"), "payees")
+    in_concert = (F.col("size") > 1) & (2 * F.col("size") >= F.col("payees"))
+    return lookup(members, lookup(groups, funders, "funder").where(in_concert), key)
+
+
+def _with_service(profiles: DataFrame, flows: DataFrame, siblings: DataFrame) -> DataFrame:
+    """Add ``is_service``: a contract, or a hub whose payees do not act in concert."""
+    contacts = profiles.select(F.col("address").alias("other"), "contacts")
+    around = (
+        lookup(both_sides(flows).select("address", "other"), contacts, "other")
+        .groupBy("address")
+        .agg(F.avg("contacts").alias("contacts_around"))
     )
-    routes = flows.select("from_address", "to_address")
-    deposited = among(routes, "to_address", deposits.select("address"))
-    funded = not_among(private.where(F.col("funder").isNotNull()), "funder", services)
+    is_hub = F.col("payees") > F.col("contacts_around")
+    return (
+        profiles.join(around, "address")
+        .transform(with_membership, "address", siblings.select("funder").distinct(), "runs_wallets")
+        .withColumn("is_service", F.col("is_contract") | (is_hub & ~F.col("runs_wallets")))
+    )
+
+
+def _with_payee_role(rows: DataFrame, profiles: DataFrame, role: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's main recipient has a ``role``."""
+    return with_membership(rows, "main_recipient", profiles.where(role).select("address"), flag)
+
+
+def _is_victim() -> Column:
+    return F.col("pays_scam") & ~F.col("is_listed")
+
+
+def _links(profiles: DataFrame, siblings: DataFrame, deployers: DataFrame) -> DataFrame:
+    """Rows of (``src``, ``dst``, ``evidence``)."""
+    private = profiles.where(~F.col("is_service"))
+    sweepers = private.where("sweeps")
+    sweepers = sweepers.transform(_with_payee_role, profiles, "is_service", "pays_service")
+    sweepers = sweepers.transform(_with_payee_role, profiles, "is_listed", "pays_scam")
+    deposits = sweepers.where(F.col("pays_service") & ~F.col("is_listed")).select("address")
+    route = ("address", "main_recipient")
     links = {
-        "sweep": sweepers.where(pays_a_peer).select("address", "main_recipient"),
-        "deposit": not_among(deposited, "from_address", services),
-        "funding": _siblings(funded.where(pays_a_peer), "main_recipient"),
-        "habit": _siblings(funded, "fixed_price"),
+        "sweep": sweepers.where(~F.col("pays_service") & ~_is_victim()).select(*route),
+        "deposit": among(private, "main_recipient", deposits).select(*route),
         "deployment": deployers,
     }
     labelled = (
         pairs.toDF("src", "dst").withColumn("evidence", F.lit(evidence))
         for evidence, pairs in links.items()
     )
-    return reduce(DataFrame.union, labelled)
-
-
-def _siblings(funded: DataFrame, trait: str) -> DataFrame:
-    """Link the addresses that share a funder and a ``trait``, each to the smallest of them."""
-    members = funded.select("address", "funder", trait).where(F.col(trait).isNotNull())
-    eldest = members.groupBy("funder", trait).agg(F.min("address").alias("eldest"))
-    pairs = lookup(members, eldest, ["funder", trait]).select("address", "eldest")
-    return pairs.where(F.col("address") != F.col("eldest"))
+    younger = siblings.where(F.col("address") != F.col("eldest"))
+    return reduce(DataFrame.union, labelled).union(younger.select("address", "eldest", "evidence"))
 
 
 def _with_owner(profiles: DataFrame, links: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tests.builders import (
     transaction,
     write_archive,
 )
-from tests.comparing import select
+from tests.comparing import assert_documented_types, select
 from tests.parallel import started_cases
 
 HASHES = "SELECT hash FROM current_transactions"
@@ -55,6 +55,7 @@ def outputs(request, spark, archives, tmp_path_factory):
     def run(model: str, archive: str):
         path, (keys, condition) = archives.get(archive, single), OUTPUTS[model]
         rows = getattr(queries, model)(spark, path)
+        assert_documented_types(rows, model)
         return rows_of(rows.selectExpr(rows.columns[0], condition)), select(path, keys)
 
     yield from started_cases(request, run)
@@ -126,6 +127,16 @@ def test_a_price_changes_neither_its_own_forecast_nor_an_earlier_one(spark, arch
     assert same.index(False) == 41
 
 
+@pytest.mark.parametrize("blocks", [3, 10])
+def test_even_a_short_series_gets_a_fitted_model(spark, tmp_path, blocks):
+    lines = [transaction(block_number=number, gas_price=2**number) for number in range(blocks)]
+    forecasts = queries.block_gas_price_forecast(
+        spark, write_archive(tmp_path, transaction_lines=lines)
+    )
+    actual, predicted = zip(*rows_of(forecasts, "actual", "predicted"))
+    assert predicted == pytest.approx(actual)
+
+
 def test_price_history_is_the_same_in_small_chunks(spark, archives):
     transactions = Archive(spark, archives["small"]).transactions()
     in_chunks = price_history(transactions, blocks_per_task=7)
@@ -156,6 +167,40 @@ def test_anomalies_are_judged_by_the_habits_of_their_own_sender(spark, tmp_path)
     assert scores[-4][0] > 4 > 1 > scores[len(scores) // 2][0]
 
 
+def test_the_lower_a_price_the_higher_its_score(spark, tmp_path):
+    prices = [*range(10**9, 10**9 + 30), 10**9 // 25, 10**3, 0]
+    lines = [payment(n % 3, 9, gas_price=price) for n, price in enumerate(prices)]
+    scores = queries.transaction_anomaly_scores(
+        spark, write_archive(tmp_path, transaction_lines=lines)
+    )
+    (_, zero), (_, millionth), (_, twenty_fifth), *_ = rows_of(scores, "gas_price", "score")
+    assert zero > millionth > twenty_fifth > 0
+
+
+def test_a_farm_of_any_size_is_one_owner_and_the_customers_of_an_exchange_are_not(spark, tmp_path):
+    farms = {size: range(10_000 * size, 10_001 * size) for size in (24, 25, 5000)}
+    lines = [
+        payment(*ends, value)
+        for wallets in farms.values()
+        for wallet in wallets
+        for *ends, value in [(wallets.start - 1, wallet, 10), (wallet, wallets.start - 2, 5)]
+    ]
+    exchange, deposit, customers = 1, 2, range(100, 160)
+    lines += [payment(exchange, customer, 10) for customer in customers]
+    # Four customers pay one deposit address. The others share three shops and two gas prices.
+    lines += [payment(customer, deposit, 5) for customer in customers[:4]]
+    lines += [payment(n, 10 + n % 3, 2, gas_price=n % 2) for n in customers[4:] for _ in range(2)]
+    lines += [payment(deposit, exchange, 20)]
+    clusters = queries.address_owner_clusters(
+        spark, write_archive(tmp_path, transaction_lines=lines)
+    )
+    owners = clusters.where("owner_size > 1").select("owner", "owner_size", "evidence").distinct()
+    assert rows_of(owners) == [
+        (address(deposit), 5, "deposit"),
+        *((address(wallets.start), size, "funding") for size, wallets in farms.items()),
+    ]
+
+
 def test_owners_are_found_by_each_kind_of_evidence_and_victims_stay_apart(spark, tmp_path):
     exchange, token = 100, 101
     transfers = [
