@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,0)"
-FRACTION = "decimal(28,20)"
+FRACTION_PLACES = 20
+FRACTION = f"decimal(28,{FRACTION_PLACES})"
 UNITS_PER_COIN = 10**18
 
 
@@ -36,15 +37,23 @@ def fee(gas: Column | str = "gas", gas_price: Column | str = "gas_price") -> Col
     return _column(gas).cast(AMOUNT) * _column(gas_price)
 
 
-def parts_as_double(whole: Column | str, fraction: Column | str) -> Column:
-    """A number that is held as a whole part and a fraction, as one double."""
-    return _column(whole).cast("double") + or_zero(fraction).cast("double")
+def parts_as_double(whole: Column | str, fraction: Column | str, rest: Column | str) -> Column:
+    """A sum of ``fields.number_parts`` as one double."""
+    whole, fraction = _column(whole), or_zero(fraction)
+    # Parts of opposite signs may cancel, so they are added exactly wherever one decimal holds both.
+    exact = whole.try_cast("decimal(16,0)") + fraction.try_cast(f"decimal(36,{FRACTION_PLACES})")
+    rough = whole.cast("double") + fraction.cast("double")
+    return F.coalesce(exact.cast("double"), rough) + or_zero(rest)
 
 
-def parts_descending(whole: Column | str, fraction: Column | str) -> list[Column]:
-    """Sort keys that order such numbers exactly, largest first."""
-    fraction = or_zero(fraction)
-    return [(_column(whole) + F.floor(fraction)).desc(), F.pmod(fraction, 1).desc()]
+def parts_descending(
+    whole: Column | str, fraction: Column | str, rest: Column | str
+) -> list[Column]:
+    """Sort keys that order such sums by all their digits, largest first."""
+    carried = or_zero(rest).cast(FRACTION)
+    fraction = or_zero(fraction).cast(f"decimal(36,{FRACTION_PLACES})") + carried
+    parts = _column(whole) + F.floor(fraction), F.pmod(fraction, 1), or_zero(rest) - carried
+    return [part.desc() for part in parts]
 
 
 def log_coins(value: Column | str) -> Column:

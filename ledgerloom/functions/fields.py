@@ -7,11 +7,13 @@ and are slow when they fail, so a pattern decides first and the cast only sees w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import AMOUNT, FRACTION
+from ledgerloom.functions.amounts import AMOUNT, FRACTION, FRACTION_PLACES, or_zero
 
 # A transaction's value is below 10^28 in size, every other numeric field below 10^15.
 VALUE_DIGITS = 28
 FIELD_DIGITS = 15
+# After this many leading zeros, a number is too small even for a double.
+MAX_ZEROS = 400
 
 # Unix seconds at the start of 1969 and the end of 2068: the years that MM-yy tells apart.
 FIRST_SECOND = -31_536_000
@@ -89,23 +91,39 @@ def to_time(text: Column) -> Column:
     return F.when(is_time(text), text.try_cast("bigint"))
 
 
-def to_number_parts(text: Column, digits: int = FIELD_DIGITS) -> tuple[Column, Column]:
-    """A number as a whole part and a fraction, which can each be summed exactly.
+def without_exponent(text: Column, digits: int = FIELD_DIGITS) -> Column:
+    """A number in the form that ``number_parts`` takes, or null if ``text`` is no number.
 
-    One decimal has no room for both 38 whole digits and a fraction. The whole part is null if
-    ``text`` is no number, the fraction also if it is an integer. Ten decimal places are kept,
-    and twenty for numbers below 1.
+    An integer stays as it is. Any other number becomes a sign, 28 digits, a point, and all its
+    further digits.
     """
-    rough = text.try_cast("double")
-    exact = F.when(F.abs(rough) >= 1, text.try_cast("decimal(38,10)"))
-    integer, number = is_integer(text, digits), is_number(text, digits)
-    whole = F.when(integer, text.try_cast(AMOUNT)).when(
-        number, F.coalesce(F.floor(exact), F.lit(0)).cast(AMOUNT)
-    )
-    fraction = F.when(
-        ~integer & number, F.coalesce(F.pmod(exact, 1).cast(FRACTION), rough.try_cast(FRACTION))
+    significant = F.regexp_replace(text, r"\A[^1-9eE]+|[eE][\s\S]*|\D", "")
+    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+    exponent = or_zero(F.regexp_substr(text, F.lit(r"(?<=[eE])\S+")).try_cast("double"))
+    zeros = F.least(VALUE_DIGITS - F.length(significant) + decimals - exponent, F.lit(MAX_ZEROS))
+    padding = F.repeat(F.lit("0"), F.greatest(zeros, F.lit(0)).cast("int"))
+    sign = F.when(text.rlike(r"\A\s*-"), "-").otherwise("+")
+    aligned = F.concat(sign, padding, significant, F.lit("0" * VALUE_DIGITS))
+    pointed = F.overlay(aligned, F.lit("."), VALUE_DIGITS + 2, 0)
+    return F.when(is_integer(text, digits), text).when(is_number(text, digits), pointed)
+
+
+def number_parts(plain: Column) -> tuple[Column, Column, Column]:
+    """A number ``without_exponent`` as three parts that add up to it, and are summed apart.
+
+    One decimal has no room for both 38 whole digits and a fraction. So the whole part and the first
+    twenty decimal places are each exact, and whatever lies beyond is a double. All are cut toward
+    zero. The last two are null for an integer.
+    """
+    sign, point = F.substring(plain, 1, 1), VALUE_DIGITS + 2
+    places = F.concat(sign, F.substring(plain, point, 1 + FRACTION_PLACES))
+    beyond = F.substr(plain, F.lit(point + 1 + FRACTION_PLACES))
+    rest = F.concat(sign, F.lit("0."), beyond, F.lit(f"e-{FRACTION_PLACES}"))
+    return (
+        F.substring_index(plain, ".", 1).try_cast(AMOUNT),
+        F.when(plain.contains("."), places.try_cast(FRACTION)),
+        F.when(plain.contains("."), rest.try_cast("double")),
     )
-    return whole, fraction
 
 
 def clean_address(text: Column) -> Column:

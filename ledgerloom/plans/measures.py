@@ -17,9 +17,10 @@ from ledgerloom.functions.fields import (
     VALUE_DIGITS,
     is_integer,
     is_time,
-    to_number_parts,
+    number_parts,
     to_time,
     to_value,
+    without_exponent,
 )
 from ledgerloom.operators.skew import with_membership
 from ledgerloom.plans.filters import GAS_FILTER
@@ -31,8 +32,8 @@ KEYS = ("to_address", "month_start")
 
 # Of lines whose value is an integer: their number and their value.
 INTEGER_VALUE = ("value_lines", "value")
-# Of lines whose value is any number: that value, in two exact parts.
-ANY_VALUE = ("whole_value", "fractional_value")
+# Of lines whose value is any number: that value, in the parts that keep all its digits.
+ANY_VALUE = ("whole_value", "fractional_value", "rest_of_value")
 # Of lines whose gas and gas price are integers: their number and these two.
 GAS = ("gas_lines", "gas", "gas_price")
 # Of those that also have a time and a number as value: the line, behind its sort keys.
@@ -51,15 +52,14 @@ def line_measures(transaction_lines: DataFrame) -> DataFrame:
 def _expressions() -> tuple[dict[str, Column], list[Column]]:
     """The fields that several measures share, and the keys and measures made from them."""
     text = TRANSACTION.text
-    whole_value, fractional_value = to_number_parts(text("value"), VALUE_DIGITS)
     parsed = {
         "seconds": to_time(text("block_timestamp")),
         "value": to_value(text("value")),
-        "whole_value": whole_value,
+        "number": without_exponent(text("value"), VALUE_DIGITS),
         "has_gas": GAS_FILTER.has_integers,
     }
     has_gas = F.col("has_gas")
-    is_complete = has_gas & F.col("seconds").isNotNull() & F.col("whole_value").isNotNull()
+    is_complete = has_gas & F.col("seconds").isNotNull() & F.col("number").isNotNull()
     in_order = F.struct(
         "seconds",
         text("hash").alias("hash"),
@@ -71,8 +71,7 @@ def _expressions() -> tuple[dict[str, Column], list[Column]]:
         utc_month("seconds").alias("month_start"),
         F.when(F.col("value").isNotNull(), 1).alias("value_lines"),
         F.col("value"),
-        F.col("whole_value"),
-        fractional_value.alias("fractional_value"),
+        *(part.alias(name) for part, name in zip(number_parts(F.col("number")), ANY_VALUE)),
         F.when(has_gas, 1).alias("gas_lines"),
         F.when(has_gas, text("gas").try_cast("bigint")).cast(AMOUNT).alias("gas"),
         F.when(has_gas, text("gas_price").try_cast("bigint")).cast(AMOUNT).alias("gas_price"),

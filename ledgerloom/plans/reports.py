@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact_sum, parts_as_double, parts_descending, ratio
 from ledgerloom.functions.dates import month_label, utc_month
-from ledgerloom.functions.fields import VALUE_DIGITS, to_number_parts, with_fields
+from ledgerloom.functions.fields import VALUE_DIGITS, number_parts, with_fields, without_exponent
 from ledgerloom.operators.ranking import top
 from ledgerloom.operators.skew import lookup
 from ledgerloom.plans.filters import WEIGHT_FILTER
@@ -65,15 +65,16 @@ def top_contracts_by_value(measures: DataFrame, contracts: DataFrame) -> DataFra
 
 def top_miners(block_lines: DataFrame) -> DataFrame:
     """``rank``, ``miner`` and ``total_weight`` of the ten miners whose blocks weigh the most."""
-    whole, fraction = to_number_parts(BLOCK.text("weight"))
+    parts = dict(zip(("whole", "fraction", "rest"), number_parts(F.col("weight"))))
     weights = (
         with_fields(block_lines)
         .where(WEIGHT_FILTER.passes)
+        .withColumn("weight", without_exponent(BLOCK.text("weight")))
         .groupBy(BLOCK.text("miner").alias("miner"))
-        .agg(F.sum(whole).alias("whole"), F.sum(fraction).alias("fraction"))
+        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
     )
-    return top(weights, *parts_descending("whole", "fraction"), "miner").select(
-        "rank", "miner", parts_as_double("whole", "fraction").alias("total_weight")
+    return top(weights, *parts_descending(*parts), "miner").select(
+        "rank", "miner", parts_as_double(*parts).alias("total_weight")
     )
 
 
@@ -104,16 +105,15 @@ def top_contracts_single_txn(measures: DataFrame, contracts: DataFrame) -> DataF
     """
     earliest = _counted(measures, EARLIEST_BY_ADDRESS, EARLIEST)
     of_contracts = earliest.join(contracts, "to_address", "left_semi")
-    whole, fraction = to_number_parts(TRANSACTION.text("value"), VALUE_DIGITS)
     firsts = with_fields(of_contracts.select("to_address", f"{EARLIEST}.*")).select(
         F.col("to_address").alias("address"),
         TRANSACTION.text("value").cast("double").alias("value"),
         TRANSACTION.text("gas").cast("double").alias("gas"),
         month_label(utc_month("seconds")).alias("month"),
-        whole.alias("whole"),
-        fraction.alias("fraction"),
+        without_exponent(TRANSACTION.text("value"), VALUE_DIGITS).alias("number"),
     )
-    largest = top(firsts, *parts_descending("whole", "fraction"), "address")
+    parts = dict(zip(ANY_VALUE, number_parts(F.col("number"))))
+    largest = top(firsts.withColumns(parts), *parts_descending(*parts), "address")
     return largest.select("address", "value", "gas", "month")
 
 

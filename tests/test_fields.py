@@ -3,6 +3,7 @@
 import time
 from datetime import date
 from decimal import Decimal, InvalidOperation
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -58,17 +59,22 @@ def test_values_keep_all_28_digits(spark):
     assert evaluate(spark, fields.to_value, texts) == [10**28 - 1, 1 - 10**28, None, 7, None, None]
 
 
+def parts_of(text):
+    return F.struct(*fields.number_parts(fields.without_exponent(text, fields.VALUE_DIGITS)))
+
+
 def test_number_parts_add_up_to_the_number(spark):
-    texts = ["12", "1.", ".5", "-.5", "-2.25", "2E+3", "5e-3", "123456789012345.125"]
-    parts = evaluate(spark, lambda x: F.struct(*fields.to_number_parts(x)), [*texts, "nan"])
-    assert [whole + (fraction or 0) for whole, fraction in parts[:-1]] == list(map(Decimal, texts))
-    assert tuple(parts[-1]) == (None, None)
+    texts = ["12", "1.", ".5", "-.5", " -2.25\t", "2E+3 ", "5e-3", "0.0", "+00.010e+02", "1e-25"]
+    texts += ["9" * 28 + ".99999999999", "-1." + "0" * 30 + "7", "1.5e27", "-123456789e-24"]
+    *parts, of_nan = evaluate(spark, parts_of, [*texts, "nan"])
+    for text, own in zip(texts, parts):
+        assert sum(Fraction(str(part or 0)) for part in own) == Fraction(text), text
+    assert tuple(of_nan) == (None, None, None)
 
 
 def test_absurd_exponents_and_lengths_are_read_without_stalling(spark):
-    texts = ["1e-999999999", "0e999999999", "1e999999999", "0" * 50_000 + "5", f"{10**400}e-398"]
-    wholes = evaluate(spark, lambda x: fields.to_number_parts(x)[0], texts)
-    assert wholes == [0, 0, None, 5, 100]
+    texts = ["1e-999999999", "0e" + "9" * 400, "1e999999999", "0" * 50_000 + "5", f"{10**400}e-398"]
+    assert [whole for whole, *_ in evaluate(spark, parts_of, texts)] == [0, 0, None, 5, 100]
 
 
 def test_times_span_1969_to_2068(spark):

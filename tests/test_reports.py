@@ -1,5 +1,7 @@
 """The rules of the nine reports, on lines that are made up for the tests, damage included."""
 
+from itertools import pairwise
+
 import pytest
 
 from ledgerloom.plans import catalog, reports, shared_scan
@@ -76,6 +78,44 @@ def test_the_tenth_place_goes_by_the_exact_sum_and_then_the_smaller_address(repo
     assert "".join(name for _, name, _ in found) == "labcdefghi"
 
 
+# In falling order, though as doubles or with ten decimal places some would tie or be 0.
+FINE_NUMBERS = ["1.00000000004", "1.00000000001", "1." + "0" * 30 + "1", "1", "2e-25", "1e-25", "0"]
+
+
+def test_contracts_are_ranked_by_every_digit(report):
+    values = dict(zip("zyxwvutsr", ["9" * 28 + ".99999999999", *FINE_NUMBERS, "-1e-25"]))
+    lines = [transaction(to_address=name, value=value) for name, value in values.items()]
+    expected = [(rank, name, float(values[name])) for rank, name in enumerate(values, 1)]
+    assert report(reports.top_contracts_by_value, lines, list(values)) == expected
+
+
+@pytest.mark.parametrize("larger, smaller", list(pairwise(FINE_NUMBERS))[::2])
+def test_the_tenth_single_transaction_is_chosen_by_every_digit(report, larger, smaller):
+    values = dict.fromkeys("abcdefghi", "9" * 28 + ".99999999999") | {"y": smaller, "z": larger}
+    lines = [transaction(to_address=name, value=value) for name, value in values.items()]
+    found = report(reports.top_contracts_single_txn, lines, list(values))
+    assert [row[:2] for row in found] == [
+        *((name, 1e28) for name in "abcdefghi"), ("z", float(larger))
+    ]
+
+
+def test_fractions_of_weights_are_summed_exactly_and_carry_over(spark):
+    weights = {
+        "f": ["1.00000000004"],
+        "e": ["1.00000000001"],
+        "a": ["0.3"],
+        "b": ["0.1", "0.2"],
+        "g": ["1", "-0.999999999999999999"],
+        "d": ["6e-21", "6e-21"],
+        "c": ["1.1e-20"],
+    }
+    lines = [block(miner=miner, weight=weight) for miner in weights for weight in weights[miner]]
+    _, miners, totals = zip(*rows_of(reports.top_miners(landed(spark, lines))))
+    assert miners == tuple(weights)
+    expected = (1.00000000004, 1.00000000001, 0.3, 0.3, 1e-18, 1.2e-20, 1.1e-20)
+    assert totals == pytest.approx(expected, rel=1e-15, abs=0)
+
+
 def test_the_single_transaction_of_a_contract_is_its_earliest(report):
     lines = [
         transaction(to_address="a", value=900, block_timestamp=seconds(40)),
