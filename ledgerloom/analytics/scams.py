@@ -19,9 +19,6 @@ from ledgerloom.storage.scratch import materialize
 
 NOT_YET_LISTED = "not_yet_listed"
 
-# The scams that name one address get its daily totals in groups of this many, in separate tasks.
-SCAMS_PER_TILE = 100
-
 
 def listed_addresses(listings: DataFrame) -> DataFrame:
     """One row per listed ``address``."""
@@ -59,7 +56,7 @@ def profiles(scam_payments: DataFrame, listings: DataFrame) -> DataFrame:
     totals = (F.sum("payments").alias("payments"), F.sum("value").alias("value"))
     daily = income.groupBy(F.col("to_address").alias("address"), "day").agg(*totals)
     takings = (
-        tiled_join(daily, named, ["address"], SCAMS_PER_TILE)
+        tiled_join(daily, named, ["address"])
         .select("scam_id", "day", "payments", "value")
         .union(internal.select("scam_id", "day", F.negative("payments"), F.negative("value")))
         .groupBy("scam_id", "day")
@@ -103,7 +100,7 @@ def _within_scams(transfers: DataFrame, named: DataFrame) -> DataFrame:
         "address": F.when(sender_has_fewer, sender).otherwise(recipient),
         "other_end": F.when(sender_has_fewer, recipient).otherwise(sender),
     }
-    tried = lookup(transfers.withColumns(ends), named, "address")
+    tried = tiled_join(materialize(transfers.withColumns(ends)), named, ["address"])
     return lookup(tried, named.toDF("scam_id", "other_end"), ["scam_id", "other_end"], "left_semi")
 
 

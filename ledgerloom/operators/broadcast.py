@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import among
 from ledgerloom.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -14,18 +15,40 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_ENTRY = 64
 
 
+def _measured(keys: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """The one-column table ``keys`` as stored, and whether it is small enough to broadcast."""
+    (key,) = keys.columns
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
+    stored, measured = scratch.store_observing(keys, size=F.sum(entry_bytes))
+    size = measured["size"] or 0
+    if size > MAX_BROADCAST_BYTES:
+        log.info("not broadcasting %d bytes of %s", size, key)
+    return stored, size <= MAX_BROADCAST_BYTES
+
+
 def checked_broadcast(keys: DataFrame) -> DataFrame | None:
     """The one-column table ``keys``, stored and marked for broadcast; None if it is too large.
 
     Spark makes this choice by itself only after it has begun to shuffle the other side of a join.
     Knowing it beforehand lets a caller drop rows before any shuffle.
     """
-    (key,) = keys.columns
-    entry_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
     with Scratch(keys.sparkSession) as scratch:
-        stored, measured = scratch.store_observing(keys, size=F.sum(entry_bytes))
-        size = measured["size"] or 0
-        if size > MAX_BROADCAST_BYTES:
-            log.info("not broadcasting %d bytes of %s", size, key)
-            return None
-        return F.broadcast(scratch.keep(stored))
+        stored, is_small = _measured(keys, scratch)
+        return F.broadcast(scratch.keep(stored)) if is_small else None
+
+
+def sharing_key(history: DataFrame, batch: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows of ``history`` whose ``key`` is in ``batch``; for a small one, unshuffled."""
+    keys, is_small = _measured(batch.select(key).distinct(), scratch)
+    return among(history, key, F.broadcast(keys) if is_small else keys)
+
+
+def distinct_among(rows: DataFrame, column: str, keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct rows whose ``column`` occurs in the one-column table ``keys``.
+
+    Few keys drop the other rows before any shuffle. Otherwise copies are combined before the join.
+    """
+    keys, is_small = _measured(keys.distinct(), scratch)
+    if is_small:
+        return among(rows, column, F.broadcast(keys)).distinct()
+    return among(rows.distinct(), column, keys)

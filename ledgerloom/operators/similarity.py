@@ -21,7 +21,7 @@ from ledgerloom.operators.skew import lookup, tiled_join
 from ledgerloom.storage.scratch import Scratch
 
 # The sets that meet at one member are matched in tiles of about this many, in separate tasks.
-SETS_PER_TILE = 500
+SETS_PER_TILE = 200
 # A front gets one more member for every so many that two sets have to share.
 SHARED_PER_EXTRA_MEETING = 10
 

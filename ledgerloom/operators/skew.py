@@ -10,6 +10,9 @@ from ledgerloom.storage.scratch import Scratch
 # A key with at most this many rows is no burden for one task.
 ROWS_PER_TASK = 20_000
 MAX_BUSY_KEYS = 50_000
+ROWS_PER_TILE = 100
+# A key with more tiles than this gets larger ones, so that no row is copied more often.
+MAX_TILES = 1000
 
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,20 +53,33 @@ def with_membership(rows: DataFrame, column: str, keys: DataFrame, flag: str) ->
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def tiled_join(rows: DataFrame, table: DataFrame, keys: list[str], tile_size: int) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_size: int = ROWS_PER_TILE
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
-    Such a join is much work on little input, which adaptive execution does not notice. So each
-    key's rows of ``table`` are dealt into tiles of about ``tile_size``, and ``rows`` meet every
-    tile in a partition of its own. ``table`` is read twice, so store it first.
+    Such a join is much work on little input, which adaptive execution does not notice. So on each
+    side a key's rows are dealt into tiles of about ``tile_size``, and every two tiles meet in a
+    partition of their own. Both sides are read twice, so store them first.
     """
-    tiles = table.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
-    own_tile = F.pmod(F.xxhash64(*table.columns), F.col("_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    dealt = lookup(table, tiles, keys).withColumn("_tile", own_tile)
-    copies = lookup(rows, tiles, keys).withColumn("_tile", every_tile)
+
+    def tiles_of(rows: DataFrame, side: str) -> DataFrame:
+        tiles = F.least(F.ceil(F.count("*") / tile_size), F.lit(MAX_TILES))
+        return rows.groupBy(*keys).agg(tiles.alias(f"_{side}_tiles"))
+
+    grid = tiles_of(left, "left").join(tiles_of(right, "right"), keys)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_tiles") - 1))
+        return lookup(rows, grid, keys).select(
+            *rows.columns, own_tile.alias(f"_{own}"), every_tile.alias(f"_{other}")
+        )
+
     # Size estimates overlook the copying, so the hint rules out a broadcast.
-    return copies.hint("merge").join(dealt, [*keys, "_tile"]).drop("_tiles", "_tile")
+    copies = dealt(left, "left", "right").hint("merge")
+    pairs = copies.join(dealt(right, "right", "left"), [*keys, "_left", "_right"])
+    return pairs.drop("_left", "_right")
 
 
 def busy_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

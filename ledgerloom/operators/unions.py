@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, tiled_join
+from ledgerloom.storage.scratch import materialize
 
 
 def union_sizes(parts: DataFrame, members: DataFrame) -> DataFrame:
@@ -12,22 +13,40 @@ def union_sizes(parts: DataFrame, members: DataFrame) -> DataFrame:
     ``parts`` holds distinct (union, set) rows and ``members`` distinct (set, member) rows. Both
     are read more than once, so store them first.
 
-    Joining the two would copy a set once for every union that it is in. Here the largest set of
-    a union is only counted, and just the members of its other sets are looked up in that one.
+    Joining the two would copy a set once for every union that it is in. Here the members that lie
+    in the very same sets become one. The largest set of a union is only counted, and just the
+    members of its other sets are looked up in that one, in tiles.
     """
-    parts, members = parts.toDF("union_id", "set_id"), members.toDF("set_id", "member")
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    parts = parts.toDF("union_id", "set_id")
+    members = materialize(_one_of_each_kind(members.toDF("set_id", "member")))
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     largest = (
         lookup(parts, sizes, "set_id")
         .groupBy("union_id")
-        .agg(F.max(F.struct("size", "set_id")).alias("largest"))
+        .agg(F.max(F.struct("rows", "set_id", "size")).alias("largest"))
+    )
+    parts = materialize(lookup(parts, largest, "union_id"))
+    is_largest = F.col("set_id") == F.col("largest.set_id")
+    offered = tiled_join(members, parts.where(~is_largest), ["set_id"]).select(
+        "union_id", "largest.set_id", "member", "size"
     )
-    others = lookup(parts, largest, "union_id").where(F.col("set_id") != F.col("largest.set_id"))
-    offered = lookup(members, others, "set_id").select("union_id", "largest.set_id", "member")
     added = lookup(offered, members, ["member", "set_id"], "left_anti").distinct()
     return (
-        largest.select("union_id", "largest.size")
-        .union(added.select("union_id", F.lit(1)))
+        parts.where(is_largest)
+        .select("union_id", "largest.size")
+        .union(added.select("union_id", "size"))
         .groupBy("union_id")
         .agg(F.sum("size").alias("size"))
     )
+
+
+def _one_of_each_kind(members: DataFrame) -> DataFrame:
+    """The rows of one member for all that lie in the same sets, with their number as ``size``."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(half) for half in ("high", "low"))
+    kinds = (
+        members.groupBy("member")
+        .agg(*halves)
+        .groupBy("high", "low")
+        .agg(F.min("member").alias("member"), F.count("*").alias("size"))
+    )
+    return lookup(members, kinds.select("member", "size"), "member")
