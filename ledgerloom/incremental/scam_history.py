@@ -25,10 +25,9 @@ class ScamHistory:
 
         Deliveries must come in landing order, though two of them may share a day.
         """
-        version = self.table.version()
-        if batch_id in version.batches:
+        if self.table.has_batch(batch_id):
             return
-        merged_through = version.notes.get("merged_through", "")
+        merged_through = self.table.version().notes.get("merged_through", "")
         first, last = lines.agg(F.min("landed_on"), F.max("landed_on")).first()
         if first is not None and str(first) < merged_through:
             raise ValueError(f"batch {batch_id} starts on {first}, before {merged_through}")

@@ -62,10 +62,11 @@ class ScamTotals:
         return self.totals.read()
 
     def _require_earlier_batches_complete(self, batch_id: str) -> None:
-        for latest in self.totals.version().batches[-1:]:
-            complete = self.received.has_batch(latest) and self.listed.has_batch(latest)
-            if latest != batch_id and not complete:
-                raise ValueError(f"batch {latest} was interrupted and must be offered again first")
+        latest = self.totals.version().last_batch
+        if latest in (None, batch_id):
+            return
+        if not (self.received.has_batch(latest) and self.listed.has_batch(latest)):
+            raise ValueError(f"batch {latest} was interrupted and must be offered again first")
 
     def _summarize(
         self, transaction_lines: DataFrame, scam_lines: DataFrame, scratch: Scratch

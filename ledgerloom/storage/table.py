@@ -4,12 +4,19 @@ Every write goes to a new folder under ``data/``. It becomes visible when a smal
 which lists the folders that now make up the table, is renamed into ``versions/``. A job that
 stops earlier leaves the previous version readable. Nothing is overwritten or removed, so readers
 are never disturbed. A table has one writer at a time.
+
+A version does not grow with the number of writes. It names only its own batch, while earlier ones
+have a marker in ``batches/``, and the small folders of many appends are merged step by step.
 """
 
 import json
 import logging
+from bisect import bisect
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +26,10 @@ from ledgerloom.storage import files
 
 log = logging.getLogger(__name__)
 
+# So many folders of one partition and tier become one folder of the next tier. A row is thus
+# rewritten only once for each factor of this in the number of appends.
+FOLDERS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -28,17 +39,33 @@ class Version:
     partition_by: Sequence[str] = ()
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    last_batch: str | None = None
     notes: dict[str, str] = field(default_factory=dict)
 
 
+def _version_file(path: str, number: int) -> str:
+    return f"{path}/versions/{number:010d}.json"
+
+
 def _latest_version(spark: SparkSession, path: str) -> Version | None:
-    latest = files.last_match(spark, f"{path}/versions/*.json")
-    return None if latest is None else Version(**json.loads(files.read_text(spark, latest)))
+    """Versions are numbered without gaps, so the last is found by bisection and not by listing."""
+
+    def is_missing(number: int) -> bool:
+        return not files.exists(spark, _version_file(path, number))
+
+    beyond = next(2**power for power in count() if is_missing(2**power))
+    latest = bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_missing) - 1
+    if not latest:
+        return None
+    return Version(**json.loads(files.read_text(spark, _version_file(path, latest))))
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _write_name(tier: int) -> str:
+    return f"write_id=t{tier}-"
 
 
 @dataclass(frozen=True)
@@ -64,7 +91,7 @@ class Table:
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether a write with this id has been published."""
-        return batch_id in self.version().batches
+        return self._knows(self.version(), batch_id)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those with the given values in the first partition column."""
@@ -72,17 +99,11 @@ class Table:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            # The limit lets the optimizer see that there are no rows.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
+        return self._read(folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some of the table's ``rows`` lie in."""
-        values = rows.select(self.partition_by[0]).distinct()
-        return [str(value) for (value,) in values.collect()]
+    def partitions(self) -> list[str]:
+        """The values that the first partition column has, as text."""
+        return sorted(set(map(_partition_of, self.version().folders)))
 
     def append(self, rows: DataFrame, batch_id: str | None = None, **notes: str) -> None:
         """Add ``rows`` to the table."""
@@ -93,11 +114,15 @@ class Table:
         self._publish(rows, lambda folder: False, batch_id, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], batch_id: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object],
+        batch_id: str | None = None,
+        **notes: str,
     ) -> None:
         """Empty the given partitions and add ``rows``, which may also belong to other ones."""
         replaced = set(map(str, partitions))
-        self._publish(rows, lambda folder: _partition_of(folder) not in replaced, batch_id, {})
+        self._publish(rows, lambda folder: _partition_of(folder) not in replaced, batch_id, notes)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones."""
@@ -116,8 +141,32 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write_id=w{uuid4().hex}"
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.path}/batches/batch-{quote(batch_id, safe='')}"
+
+    def _knows(self, version: Version, batch_id: str) -> bool:
+        return batch_id == version.last_batch or files.exists(self.spark, self._marker(batch_id))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The limit lets the optimizer see that there are no rows.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
+
+    def _merge_tiers(self, folders: list[str]) -> list[str]:
+        for tier in count():
+            own = [folder for folder in folders if folder.startswith(_write_name(tier))]
+            sizes = Counter(map(_partition_of, own))
+            crowded = [folder for folder in own if sizes[_partition_of(folder)] >= FOLDERS_PER_TIER]
+            if not crowded:
+                return folders
+            merged = self._write(self._read(crowded), tier + 1)
+            folders = sorted({*folders, *merged}.difference(crowded))
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        write = _write_name(tier) + uuid4().hex
         # Rebalancing merges small partitions and splits large ones, so files come out even.
         even = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", *self.partition_by)
         even.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{write}")
@@ -131,18 +180,20 @@ class Table:
         notes: dict[str, str],
     ) -> None:
         previous = self.version()
-        if batch_id in previous.batches:
+        if batch_id is not None and self._knows(previous, batch_id):
             log.info("%s already has batch %s", self.path, batch_id)
             return
         version = Version(
             schema=self.schema,
             partition_by=self.partition_by,
             number=previous.number + 1,
-            folders=[*filter(stays, previous.folders), *self._write(rows)],
-            batches=previous.batches if batch_id is None else [*previous.batches, batch_id],
+            folders=self._merge_tiers([*filter(stays, previous.folders), *self._write(rows)]),
+            last_batch=previous.last_batch if batch_id is None else batch_id,
             notes=previous.notes | notes,
         )
+        if previous.last_batch is not None:
+            files.make_folder(self.spark, self._marker(previous.last_batch))
         draft = f"{self.path}/versions/draft-{uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(asdict(version)))
-        files.move(self.spark, draft, f"{self.path}/versions/{version.number:010d}.json")
+        files.move(self.spark, draft, _version_file(self.path, version.number))
         log.info("published version %d of %s", version.number, self.path)

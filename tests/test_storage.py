@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.storage import scratch
 from ledgerloom.storage.json_arrays import read_json_array, write_json_array
 from ledgerloom.storage.table import Table
+from ledgerloom.storage.updates import UpdatableTable
 from tests.builders import frame, rows_of
 
 SCHEMA = "amount bigint, part string"
@@ -35,7 +36,30 @@ def test_a_batch_is_taken_in_once(spark, table):
     for batch_id in ("second", "first", "second"):
         table.append(frame(spark, SCHEMA, [(3, "a")]), batch_id)
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a")]
-    assert table.version().batches == ["first", "second"]
+    assert list(map(table.has_batch, ("first", "second", "first/../third"))) == [True, True, False]
+
+
+def test_a_version_does_not_grow_with_the_number_of_appends(spark, table, monkeypatch):
+    monkeypatch.setattr("ledgerloom.storage.table.FOLDERS_PER_TIER", 2)
+    for number in range(2, 9):
+        table.append(frame(spark, SCHEMA, [(number, "a")]), str(number))
+        version = table.version()
+        assert (version.number, len(version.folders)) == (number, 1 + number.bit_count())
+    assert rows_of(table.read(["a"]), "amount") == [(number,) for number in range(1, 9)]
+    assert table.has_batch("first") and table.has_batch("5")
+
+
+def test_an_update_rewrites_nothing_until_many_rows_are_retired(spark, tmp_path):
+    table = UpdatableTable(spark, str(tmp_path), SCHEMA, "part")
+    table.update(frame(spark, SCHEMA, [(n, "a") for n in range(8)]), table.read())
+    first_files = set(table.history().inputFiles())
+    for _ in range(2):
+        table.update(frame(spark, SCHEMA, [(10, "b")]), table.read().where("amount = 0"), "once")
+    assert rows_of(table.read(), "amount") == [(n,) for n in (*range(1, 8), 10)]
+    assert first_files < set(table.history().inputFiles())
+
+    table.update(frame(spark, SCHEMA, [(11, "b")]), table.read().where("amount < 7"))
+    assert rows_of(table.stored.read(), "amount", "part") == [(7, "a"), (10, "b"), (11, "b")]
 
 
 def test_replacing_a_partition_leaves_the_others_alone(spark, table):
