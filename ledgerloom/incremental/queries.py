@@ -2,13 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.incremental.monthly_totals import MonthlyTotals
 from ledgerloom.incremental.scam_history import ScamHistory
 from ledgerloom.incremental.scam_totals import ScamTotals
+from ledgerloom.incremental.transactions import TransactionTable
 from ledgerloom.sources.archive import SCAM_LINES, TRANSACTION_LINES, Archive
-from ledgerloom.sources.deliveries import plan_deliveries
+from ledgerloom.sources.deliveries import plan_deliveries, with_replay
 from ledgerloom.storage.scratch import work_folder
 
 
+def transactions_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The latest version of each transaction, merged from deliveries of which one is replayed."""
+    lines = Archive(spark, archive_dir).lines(TRANSACTION_LINES)
+    table = TransactionTable(spark, work_folder(spark, "transactions"))
+    for delivery in with_replay(plan_deliveries([lines])):
+        table.merge(delivery.of(lines))
+    return table.read().select(
+        "hash",
+        "block_hash",
+        "block_number",
+        "from_address",
+        "to_address",
+        "value",
+        "gas_price",
+        "block_timestamp",
+        "first_landed_on",
+        "last_landed_on",
+    )
+
+
+def monthly_totals_incremental(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each month's count and value, added up from deliveries of which one is replayed."""
+    lines = Archive(spark, archive_dir).lines(TRANSACTION_LINES)
+    totals = MonthlyTotals(spark, work_folder(spark, "monthly-totals"))
+    for delivery in with_replay(plan_deliveries([lines])):
+        totals.merge(delivery.of(lines), delivery.name)
+    return totals.read()
+
+
 def scam_totals_incremental(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Scam income per category, by the month in which a transaction or listing revealed it."""
     archive = Archive(spark, archive_dir)

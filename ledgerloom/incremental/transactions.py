@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
-from ledgerloom.operators.broadcast import checked_broadcast
+from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.sources.transactions import TRANSACTION, hash_fingerprint
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.scratch import Scratch
+from ledgerloom.storage.updates import UpdatableTable
 
 # Ties between versions are decided by their text. It is rebuilt from the typed fields, and kept
 # in ``irregular_line`` only where that would change it, as with a padded number.
@@ -14,58 +15,70 @@ SCHEMA = (
     f"{TRANSACTION.schema()}, first_landed_on date, last_landed_on date, irregular_line string, "
     "fingerprint bigint, month_start date"
 )
-VERSION = ("hash", "first_landed_on", "last_landed_on", "line")
+VERSION = ("first_landed_on", "last_landed_on", "line")
 
 
 class TransactionTable:
     """One row per hash, divided by month. It can stand in for ``Archive.current_transactions``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, SCHEMA, ["month_start"])
+        self.table = UpdatableTable(spark, path, SCHEMA, "month_start")
 
     def merge(self, lines: DataFrame, batch_id: str | None = None) -> None:
         """Insert the new hashes among ``lines``, and update the known ones if these are newer.
 
-        Only the months that hold a known hash are rewritten; the others are just added to.
-        Merging lines again changes nothing, so ``batch_id`` only serves to save the work.
+        History is searched by 8-byte fingerprints. Only the rows that it finds are turned back into
+        text, and only those that change are written. So merging lines again writes no row, and
+        ``batch_id`` only serves to save the search.
         """
-        if batch_id is not None and self.table.has_batch(batch_id):
+        if batch_id is not None and self.table.stored.has_batch(batch_id):
             return
-        months = self._months_holding(lines)
-        stored = self.table.read(months).withColumn(
-            "line", F.coalesce("irregular_line", TRANSACTION.regular_line)
+        landed_on = F.col("landed_on")
+        delivered = TRANSACTION.parse(lines).select(
+            "hash", landed_on.alias("first_landed_on"), landed_on.alias("last_landed_on"), "line"
         )
-        delivered = TRANSACTION.parse(lines).select("hash", "landed_on", "landed_on", "line")
-        merged = _latest_versions(stored.select(*VERSION).union(delivered))
-        self.table.replace_partitions(merged, months, batch_id)
+        with Scratch(lines.sparkSession) as scratch:
+            known = self._known_versions(lines, scratch)
+            changed = scratch.store(
+                _changes(delivered.unionByName(known, allowMissingColumns=True))
+            )
+            self.table.update(_typed(changed), changed.dropna(subset="row_id"), batch_id)
 
     def read(self) -> DataFrame:
         """All typed fields, the first and last day of landing, and ``month_start``."""
-        return self.table.read().drop("irregular_line", "fingerprint")
+        return self.table.read().drop("row_id", "irregular_line", "fingerprint")
 
-    def _months_holding(self, lines: DataFrame) -> list[str]:
-        """The stored months in which a hash of ``lines`` occurs.
+    def _known_versions(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        known = self.table.history()
+        if self.table.partitions():
+            known = sharing_key(known, lines.select(hash_fingerprint()), "fingerprint", scratch)
+        text = F.coalesce("irregular_line", TRANSACTION.regular_line)
+        return self.table.current(known).withColumn("line", text).select("hash", *VERSION, "row_id")
 
-        History is searched by 8-byte fingerprints alone. A false match only costs a rewrite.
-        """
-        if not self.table.version().folders:
-            return []
-        delivered = lines.select(hash_fingerprint()).distinct()
-        if (few_delivered := checked_broadcast(delivered)) is not None:
-            delivered = few_delivered
-        known = self.table.read().join(delivered, "fingerprint", "left_semi")
-        return self.table.partitions_of(known)
 
+def _changes(versions: DataFrame) -> DataFrame:
+    """The merged version of each hash whose stored one differs from it, with that one's ``row_id``.
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    """Reduce versions to a table row per hash. Order and repetition make no difference."""
-    latest = versions.groupBy("hash").agg(
+    Order and repetition of the versions make no difference.
+    """
+    merged = versions.groupBy("hash").agg(
         F.min("first_landed_on").alias("first_landed_on"),
-        F.max(F.struct("last_landed_on", "line")).alias("latest"),
+        F.max(F.struct("last_landed_on", "line", "row_id")).alias("latest"),
+        F.max(F.struct("row_id", "first_landed_on")).alias("stored"),
+    )
+    # A stored version wins against its own copy, since only it has an id.
+    is_superseded = F.col("latest.row_id").isNull()
+    landed_earlier = F.col("first_landed_on") < F.col("stored.first_landed_on")
+    return merged.where(is_superseded | landed_earlier).select(
+        "first_landed_on", "latest.last_landed_on", "latest.line", "stored.row_id"
     )
-    return TRANSACTION.parse_validated(latest.select("first_landed_on", "latest.*")).select(
+
+
+def _typed(versions: DataFrame) -> DataFrame:
+    typed = TRANSACTION.parse_validated(versions.select(*VERSION)).select(
         "*",
         F.nullif(F.col("line"), TRANSACTION.regular_line).alias("irregular_line"),
         hash_fingerprint(),
         utc_month().alias("month_start"),
     )
+    return typed.drop("line")

@@ -1,36 +1,49 @@
 """Deliveries: adding new lines to an archive or an inbox, and dividing history into batches."""
 
 import logging
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.archive import LANDED_LINES
 from ledgerloom.storage import files
 
 log = logging.getLogger(__name__)
 
 DEFAULT_DELIVERIES = 3
+SUCCESS_MARKER = "_SUCCESS"
+MARKER_PATIENCE_SECONDS = 60
 
 
 @dataclass(frozen=True, order=True)
 class Delivery:
-    """The lines that landed from ``first_day`` to ``last_day``, both included."""
+    """The lines that landed from ``first_day`` to ``last_day``, both included.
+
+    With several ``parts``, it is one ``part`` of these lines, drawn by a hash.
+    """
 
     first_day: date
     last_day: date
+    part: int = 0
+    parts: int = 1
 
     @property
     def name(self) -> str:
         """A batch id that stays the same when the delivery is offered again."""
-        return f"{self.first_day}_{self.last_day}"
+        days = f"{self.first_day}_{self.last_day}"
+        return days if self.parts == 1 else f"{days}_{self.part + 1}of{self.parts}"
 
     def of(self, lines: DataFrame) -> DataFrame:
         """This delivery's part of ``lines``."""
-        return lines.where(F.col("landed_on").between(str(self.first_day), str(self.last_day)))
+        days = lines.where(F.col("landed_on").between(str(self.first_day), str(self.last_day)))
+        drawn = F.pmod(F.xxhash64("file_id", "line"), F.lit(self.parts)) == self.part
+        return days if self.parts == 1 else days.where(drawn)
 
 
 def plan_deliveries(
@@ -54,18 +67,59 @@ def plan_deliveries(
     return sorted(Delivery(row.first, row.last) for row in deliveries.collect())
 
 
+def divide_days(deliveries: list[Delivery], count: int) -> list[Delivery]:
+    """At least ``count`` deliveries with the same lines, for a job that can take a day in parts."""
+    parts = -(-count // max(len(deliveries), 1))
+    return [replace(days, part=part, parts=parts) for days in deliveries for part in range(parts)]
+
+
+def with_replay(deliveries: list[Delivery]) -> list[Delivery]:
+    """The deliveries as a feed that retries may send them: the first again after the second."""
+    return [*deliveries[:2], *deliveries[:1], *deliveries[2:]]
+
+
 def add_lines(lines: DataFrame, table: str, name: str) -> None:
     """Add landed lines to the folder ``table``, under ``name``, unless that is there already.
 
-    They are written under a hidden name first, so readers see all of them or none.
+    They are written under a hidden name and then moved. An object store shows such a move file by
+    file, so the folder gets its success marker only afterwards.
     """
     spark, target = lines.sparkSession, f"{table}/{name}"
-    if files.exists(spark, target):
+    if files.exists(spark, f"{target}/{SUCCESS_MARKER}"):
         log.info("%s has already been delivered", target)
         return
-    draft = files.OwnFolder(spark, table, "_incoming")
-    lines.write.parquet(draft.path)
-    files.move(spark, draft.path, target)
+    if not files.exists(spark, target):
+        draft = files.OwnFolder(spark, table, "_incoming")
+        unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(draft.path)
+        files.move(spark, draft.path, target)
+    elif spark.read.schema(LANDED_LINES).parquet(target).count() != lines.count():
+        raise FileExistsError(f"{target} holds the remains of a delivery that was interrupted")
+    files.write_text(spark, f"{target}/{SUCCESS_MARKER}", "")
+
+
+def with_folder(arriving: DataFrame) -> DataFrame:
+    """Add the ``folder`` that each line's file lies in, for ``whole_deliveries``."""
+    return arriving.withColumn("folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+
+
+def whole_deliveries(batch: DataFrame, table: str) -> DataFrame:
+    """All lines of every delivery that a batch has a line of, once its success marker is there.
+
+    A later batch may bring the rest of a delivery's files, and so all its lines once more. A file
+    that lies directly in the folder named ``table`` is a delivery by itself.
+    """
+    spark, is_loose = batch.sparkSession, F.col("folder").endswith(f"/{table}")
+    folders = [unquote(uri) for (uri,) in batch.where(~is_loose)[["folder"]].distinct().collect()]
+    deadline = time.monotonic() + MARKER_PATIENCE_SECONDS
+    for folder in folders:
+        while not files.exists(spark, f"{folder}/{SUCCESS_MARKER}"):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"{folder} has no success marker; start again once it has")
+            time.sleep(1)
+    loose = batch.where(is_loose).drop("folder")
+    reader = spark.read.schema(LANDED_LINES).option("recursiveFileLookup", "true")
+    return loose.unionByName(reader.parquet(*folders)) if folders else loose
 
 
 def land_text(spark: SparkSession, export: str, table: str, landed_on: date, name: str) -> None:

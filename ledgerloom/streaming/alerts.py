@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import AMOUNT, UNITS_PER_COIN, exact_sum
-from ledgerloom.operators.skew import among, lookup, not_among
-from ledgerloom.sources.archive import read_landed_lines
+from ledgerloom.operators.broadcast import distinct_among, sharing_key
+from ledgerloom.operators.skew import not_among, tiled_join
+from ledgerloom.sources.archive import TRANSACTION_LINES, read_landed_lines
+from ledgerloom.sources.deliveries import whole_deliveries, with_folder
 from ledgerloom.sources.scams import well_formed_listings
 from ledgerloom.sources.transactions import TRANSACTION, only_payments
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.table import Table
+from ledgerloom.storage.updates import UpdatableTable
 from ledgerloom.streaming.dedup import (
     IDENTITY,
     IDENTITY_SCHEMA,
     identified_transactions,
     not_yet_in,
-    without_known,
 )
 from ledgerloom.streaming.job import StreamingJob
 
@@ -42,94 +44,119 @@ class ScamAlerts(StreamingJob):
         schema = f"{TRANSACTION.schema(*PAYMENT)}, scam_id string, alerted_on date"
         return self.table("alerts", schema)
 
+    @property
+    def _seen(self) -> Table:
+        """The days on which each payment to a listed address has landed."""
+        return self.table("payments", f"{TRANSACTION.schema(*PAYMENT)}, landed_on date")
+
     def writers(self) -> dict[str, DataStreamWriter]:
         payments = only_payments(TRANSACTION.parse(self.arriving())).select(*PAYMENT, "landed_on")
         return {"alerts": payments.writeStream.foreachBatch(self._take_batch)}
 
     def _take_batch(self, payments: DataFrame, batch_id: int) -> None:
-        reports = (
-            well_formed_listings(read_landed_lines(self.spark, self.scam_list))
-            .groupBy(F.col("address").alias("to_address"), "scam_id")
-            .agg(F.min("landed_on").alias("listed_on"))
-        )
-        key = [*PAYMENT, "scam_id"]
-        to_scams = among(payments.distinct(), "to_address", reports.select("to_address").distinct())
-        raised = (
-            lookup(to_scams, reports, "to_address")
-            .where(F.col("listed_on") <= F.col("landed_on"))
-            .groupBy(*key)
-            .agg(F.min("landed_on").alias("alerted_on"))
-        )
+        """A repeat alerts only for the scams listed since it last landed, so no alert is reread."""
+        listings = well_formed_listings(read_landed_lines(self.spark, self.scam_list))
         with Scratch(self.spark) as scratch:
-            new = without_known(scratch.store(raised), self._alerts.read(), key)
-            self._alerts.append(new, str(batch_id))
+            reports = scratch.store(
+                listings.groupBy(F.col("address").alias("to_address"), "scam_id").agg(
+                    F.min("landed_on").alias("listed_on")
+                )
+            )
+            listed = reports.select("to_address")
+            to_scams = scratch.store(distinct_among(payments, "to_address", listed, scratch))
+            earlier = sharing_key(self._seen.read(), to_scams, "hash", scratch)
+            landings = scratch.store(_with_previous_landing(to_scams, earlier))
+            listed_on, previous = F.col("listed_on"), F.col("previous_landing")
+            is_due = (listed_on <= F.col("landed_on")) & (
+                previous.isNull() | (listed_on > previous)
+            )
+            raised = tiled_join(landings, reports, ["to_address"]).where(is_due)
+            self._alerts.append(raised.withColumnRenamed("landed_on", "alerted_on"), str(batch_id))
+            self._seen.append(to_scams, str(batch_id))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
+def _with_previous_landing(landings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the day on which a payment last landed before, in this batch or an ``earlier`` one."""
+    in_order = Window.partitionBy(*PAYMENT).orderBy("landed_on", "is_new")
+    return (
+        landings.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .withColumn("previous_landing", F.lag("landed_on").over(in_order))
+        .where("is_new")
+    )
+
+
 class LargeReceiverAlerts(StreamingJob):
     """An alert for each address on the landing day at whose end it has received 100 coins.
 
     A repeated line counts once, so an address's lines are remembered until its alert is raised.
-    Batches must consist of whole landing days.
+    Deliveries must consist of whole landing days, and each is taken whole.
     """
 
     needs_landing_order = True
 
     @property
     def _alerts(self) -> Table:
-        return self.table(
-            "alerts",
-            "address string, reached_on date, total_value decimal(38,0), payment_count bigint",
-        )
+        alert = "address string, reached_on date, total_value decimal(38,0), payment_count bigint"
+        return self.table("alerts", f"{alert}, batch bigint")
 
     @property
-    def _income(self) -> Table:
-        """What each address received in each batch."""
-        return self.table("income", "address string, value decimal(38,0), payments bigint")
+    def _income(self) -> UpdatableTable:
+        """The total of each address that has no alert yet, by the month in which it last grew."""
+        schema = "address string, value decimal(38,0), payments bigint, last_month date"
+        return UpdatableTable(self.spark, f"{self.output}/income", schema, "last_month")
 
     @property
     def _counted(self) -> Table:
         return self.table("counted_lines", IDENTITY_SCHEMA, "month_start")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        payments = only_payments(identified_transactions(self.arriving())).select(
-            *IDENTITY, F.col("to_address").alias("address"), "value", "landed_on"
-        )
-        return {"alerts": payments.writeStream.foreachBatch(self._take_batch)}
+        return {"alerts": with_folder(self.arriving()).writeStream.foreachBatch(self._take_batch)}
 
-    def _take_batch(self, payments: DataFrame, batch_id: int) -> None:
-        """The alerts are written before the batch joins the history, so a retry is safe."""
-        first_copies = payments.groupBy(*IDENTITY, "address", "value").agg(
-            F.min("landed_on").alias("landed_on")
+    def _take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Each table is written before those that it was computed from, so a retry is safe."""
+        payments = only_payments(
+            identified_transactions(whole_deliveries(arrivals, TRANSACTION_LINES))
         )
-        still_open = not_among(first_copies, "address", self._alerts.read().select("address"))
-        totals = (exact_sum("value").alias("value"), F.count("*").alias("payments"))
+        first_copies = payments.groupBy(*IDENTITY, F.col("to_address").alias("address"), "value")
         with Scratch(self.spark) as scratch:
+            lines = scratch.store(first_copies.agg(F.min("landed_on").alias("landed_on")))
+            earlier_alerts = self._alerts.read().where(F.col("batch") < batch_id)
+            alerted = sharing_key(earlier_alerts, lines, "address", scratch).select("address")
+            still_open = not_among(lines, "address", alerted)
             fresh = scratch.store(not_yet_in(self._counted, still_open, scratch))
-            days = fresh.groupBy("address", "landed_on").agg(*totals)
-            self._alerts.append(self._crossings(days), str(batch_id))
-            self._income.append(fresh.groupBy("address").agg(*totals), str(batch_id))
-            self._counted.append(fresh, str(batch_id))
-
-    def _crossings(self, days: DataFrame) -> DataFrame:
-        """The days on which a total passes the limit. Earlier income sorts first, without a day."""
-        earlier = self._income.read().join(days, "address", "left_semi")
-        so_far = Window.partitionBy("address").orderBy("landed_on")
-        total, limit = F.col("total_value"), F.lit(str(LARGE_INCOME)).cast(AMOUNT)
-        return (
-            days.unionByName(earlier, allowMissingColumns=True)
-            .withColumns(
-                {
-                    "reached_on": F.col("landed_on"),
-                    "total_value": F.sum("value").over(so_far),
-                    "payment_count": F.sum("payments").over(so_far),
-                }
+            known = sharing_key(self._income.history(), fresh, "address", scratch)
+            days = scratch.store(_running_totals(fresh, self._income.current(known)))
+
+            total, limit = F.col("total_value"), F.lit(str(LARGE_INCOME)).cast(AMOUNT)
+            crossings = days.where((total >= limit) & (total - F.col("value") < limit))
+            self._alerts.append(crossings.withColumn("batch", F.lit(batch_id)), str(batch_id))
+            below = days.where(F.col("is_last") & (total < limit)).select(
+                "address",
+                total.alias("value"),
+                F.col("payment_count").alias("payments"),
+                F.trunc("reached_on", "month").alias("last_month"),
             )
-            .where(F.col("reached_on").isNotNull())
-            .where((total >= limit) & (total - F.col("value") < limit))
-        )
+            self._income.update(below, days.dropna(subset="row_id"), str(batch_id))
+            self._counted.append(fresh, str(batch_id))
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("batch")
+
+
+def _running_totals(payments: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each address's totals at the end of each day. Its ``earlier`` one is first, without a day."""
+    days = payments.groupBy("address", F.col("landed_on").alias("reached_on")).agg(
+        exact_sum("value").alias("value"), F.count("*").alias("payments")
+    )
+    so_far = Window.partitionBy("address").orderBy("reached_on")
+    return days.unionByName(earlier.drop("last_month"), allowMissingColumns=True).withColumns(
+        {
+            "total_value": F.sum("value").over(so_far),
+            "payment_count": F.sum("payments").over(so_far),
+            "is_last": F.lead("reached_on").over(so_far).isNull(),
+        }
+    )

@@ -5,7 +5,12 @@ from functools import partial
 
 from ledgerloom.session import run_together
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.deliveries import DEFAULT_DELIVERIES, add_lines, plan_deliveries
+from ledgerloom.sources.deliveries import (
+    DEFAULT_DELIVERIES,
+    add_lines,
+    divide_days,
+    plan_deliveries,
+)
 from ledgerloom.streaming.job import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -19,7 +24,8 @@ def backfill(job: StreamingJob, archive: Archive, deliveries: int = DEFAULT_DELI
     again, as long as the archive and the number of deliveries have not changed.
     """
     tables = {f"{job.inbox}/{name}": archive.lines(name) for name in job.inputs}
-    for delivery in plan_deliveries(list(tables.values()), deliveries):
+    plan = plan_deliveries(list(tables.values()), deliveries)
+    for delivery in plan if job.needs_landing_order else divide_days(plan, deliveries):
         log.info("replaying the lines of %s to %s", delivery.first_day, delivery.last_day)
         arrivals = (
             partial(add_lines, delivery.of(lines), folder, delivery.name)

@@ -1,15 +1,14 @@
 """Sessions of activity per sender, which a late line can extend or unite."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import SECONDS_PER_DAY, utc_month
+from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.sources.transactions import TRANSACTION
 from ledgerloom.storage.scratch import Scratch
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.updates import UpdatableTable
 from ledgerloom.streaming.job import StreamingJob
 
 MAX_GAP_SECONDS = SECONDS_PER_DAY
@@ -17,7 +16,7 @@ MIN_BURST = 3
 
 SCHEMA = (
     "from_address string, first_timestamp bigint, last_timestamp bigint, txn_count bigint, "
-    "total_value decimal(38,0), first_month date"
+    "total_value decimal(38,0), last_month date"
 )
 
 
@@ -30,16 +29,16 @@ def _combined() -> list[Column]:
     ]
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Unite each sender's spans of activity wherever the gap between them is short enough."""
+def _in_changed_sessions(spans: DataFrame) -> DataFrame:
+    """Number each sender's spans by ``session``, and keep the sessions that have a new span."""
     in_order = Window.partitionBy("from_address").orderBy("first_timestamp", "last_timestamp")
     earlier_end = F.max("last_timestamp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    has_new_span = F.bool_or(F.isnull("row_id")).over(Window.partitionBy("from_address", "session"))
     return (
         spans.withColumn("after_gap", F.col("first_timestamp") - earlier_end > MAX_GAP_SECONDS)
         .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("from_address", "session")
-        .agg(*_combined())
-        .drop("session")
+        .withColumn("is_changed", has_new_span)
+        .where("is_changed")
     )
 
 
@@ -47,12 +46,13 @@ class SenderBursts(StreamingJob):
     """The sessions of three or more lines, with at most a day between one line and the next.
 
     Shorter sessions are stored too, since they may still grow. The table is divided by the month
-    in which a session starts, and a batch rewrites only the months that it can affect.
+    in which a session ends. A batch looks up its own senders in the months that it can reach, and
+    writes only the sessions that it changes.
     """
 
     @property
-    def _sessions(self) -> Table:
-        return self.table("sessions", SCHEMA, "first_month")
+    def _sessions(self) -> UpdatableTable:
+        return UpdatableTable(self.spark, f"{self.output}/sessions", SCHEMA, "last_month")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         single_lines = TRANSACTION.parse(self.arriving()).select(
@@ -68,24 +68,20 @@ class SenderBursts(StreamingJob):
         # Lines within one gap-sized slot always share a session. Combining them first leaves even
         # the busiest sender with one row per day.
         slot = F.floor(F.col("first_timestamp") / MAX_GAP_SECONDS).alias("slot")
+        sessions = self._sessions
         with Scratch(self.spark) as scratch:
             spans, reach = scratch.store_observing(
                 single_lines.groupBy("from_address", slot).agg(*_combined()).drop("slot"),
-                back=F.collect_set(utc_month(F.col("first_timestamp") - MAX_GAP_SECONDS)),
-                ahead=F.collect_set(utc_month(F.col("last_timestamp") + MAX_GAP_SECONDS)),
+                back=F.min(utc_month(F.col("first_timestamp") - MAX_GAP_SECONDS)),
             )
-            months = self._partitions_active_in({*reach["back"], *reach["ahead"]})
-            stored = self._sessions.read(months).drop("first_month")
-            merged = merge_spans(spans.unionByName(stored))
-            dated = merged.withColumn("first_month", utc_month("first_timestamp"))
-            self._sessions.replace_partitions(dated, months, str(batch_id))
-
-    def _partitions_active_in(self, months: set[date]) -> list[str]:
-        """The partitions with a session that was running in one of ``months``."""
-        first, last = F.col("first_month"), utc_month("last_timestamp")
-        candidates = F.lit(sorted(map(str, months))).cast("array<date>")
-        was_running = F.exists(candidates, lambda month: month.between(first, last))
-        return self._sessions.partitions_of(self._sessions.read().where(was_running))
+            months = [month for month in sessions.partitions() if month >= str(reach["back"])]
+            known = sharing_key(sessions.history(months), spans, "from_address", scratch)
+            together = spans.unionByName(sessions.current(known), allowMissingColumns=True)
+            changed = scratch.store(_in_changed_sessions(together))
+            merged = changed.groupBy("from_address", "session").agg(*_combined())
+            dated = merged.drop("session").withColumn("last_month", utc_month("last_timestamp"))
+            sessions.update(dated, changed.dropna(subset="row_id"), str(batch_id))
 
     def result(self) -> DataFrame:
-        return self._sessions.read().where(F.col("txn_count") >= MIN_BURST).drop("first_month")
+        sessions = self._sessions.read().drop("row_id", "last_month")
+        return sessions.where(F.col("txn_count") >= MIN_BURST)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.functions.fields import digest
 from ledgerloom.loads.tables import QUARANTINE_SCHEMA
+from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.session import run_together
 from ledgerloom.sources.transactions import TRANSACTION
 from ledgerloom.storage.scratch import Scratch
@@ -37,21 +38,14 @@ def identified_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
-def without_known(batch: DataFrame, history: DataFrame, key: str | list[str]) -> DataFrame:
-    """The rows of a stored ``batch`` whose ``key`` is not in ``history``.
-
-    History is matched to the batch first, so a small batch does not make Spark shuffle all of it.
-    """
-    return batch.join(history.join(batch, key, "left_semi"), key, "left_anti")
-
-
 def not_yet_in(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``rows`` whose line is not in ``table``, which is divided by month.
 
     A repeat has the time of its original, so only the digests of the batch's months are read.
     """
     rows, batch = scratch.store_observing(rows, months=F.collect_set("month_start"))
-    return without_known(rows, table.read(batch["months"]), "line_digest")
+    known = sharing_key(table.read(batch["months"]), rows, "line_digest", scratch)
+    return rows.join(known, "line_digest", "left_anti")
 
 
 class DeduplicatedLoad(StreamingJob):

@@ -1,12 +1,13 @@
 """Joining the transaction stream to the block stream, when either side may come first."""
 
-from datetime import date, timedelta
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import fee
+from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.sources.archive import BLOCK_LINES, TRANSACTION_LINES
 from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.transactions import TRANSACTION
@@ -41,8 +42,11 @@ class TransactionsWithMiner(StreamingJob):
 
     @property
     def _waiting(self) -> Table:
-        """Recent transactions, which have no miner, and recent blocks, which have no fee."""
-        return self.table("waiting", SCHEMA)
+        """Recent transactions, which have no miner, and recent blocks, which have no fee.
+
+        They are divided by the last day on which they matter, so that whole days expire at once.
+        """
+        return self.table("waiting", f"{SCHEMA}, last_day int", "last_day")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         transactions = TRANSACTION.parse(self.arriving()).select(
@@ -53,26 +57,35 @@ class TransactionsWithMiner(StreamingJob):
         return {"matches": arrivals.writeStream.foreachBatch(self._take_batch)}
 
     def _take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        recent = (
-            arrivals.withColumn("known", F.lit(False))
-            .unionByName(self._known())
-            .groupBy(*COLUMNS)
-            .agg(F.bool_or("known").alias("known"))
-        )
-        landed_on = F.col("landed_on")
+        """Only the blocks that a new line names are looked at, and those whose wait ends now."""
+        day = F.unix_date("landed_on")
         with Scratch(self.spark) as scratch:
-            recent, latest = scratch.store_observing(
-                recent,
-                transaction=F.max(F.when(~_is_block(), landed_on)),
-                block=F.max(F.when(_is_block(), landed_on)),
+            arrivals, landed = scratch.store_observing(
+                arrivals.distinct(),
+                transactions=F.max(F.when(~_is_block(), day)),
+                blocks=F.max(F.when(_is_block(), day)),
+            )
+            latest = self._waiting.version().notes
+            latest |= {name: str(last) for name, last in landed.items() if last is not None}
+            horizon = _horizon(**latest)
+            expired = [last for last in self._waiting.partitions() if int(last) < horizon]
+            ending = self._waiting.read(expired).where(~_is_block())
+            concerned = arrivals.select("block_hash").union(ending.select("block_hash"))
+            recent = scratch.store(
+                sharing_key(self._known(), concerned, "block_hash", scratch)
+                .unionByName(arrivals.withColumn("known", F.lit(False)))
+                .groupBy(*COLUMNS)
+                .agg(F.bool_or("known").alias("known"))
+            )
+            self._matches.append(_due(recent, day < horizon), str(batch_id))
+            last_day = F.when(_is_block(), day + MATCH_WITHIN_DAYS).otherwise(day)
+            new = recent.where(~F.col("known") & (last_day >= horizon))
+            self._waiting.replace_partitions(
+                new.withColumn("last_day", last_day), expired, str(batch_id), **latest
             )
-            horizon = F.lit(str(_horizon(**latest))).cast("date")
-            self._matches.append(_due(recent, landed_on < horizon), str(batch_id))
-            kept_from = F.when(_is_block(), horizon - MATCH_WITHIN_DAYS).otherwise(horizon)
-            self._waiting.replace(recent.where(landed_on >= kept_from), str(batch_id))
 
     def _known(self) -> DataFrame:
-        return self._waiting.read().withColumn("known", F.lit(True))
+        return self._waiting.read().select(*COLUMNS, F.lit(True).alias("known"))
 
     def finish(self) -> None:
         """Append the transactions that are still waiting for their block."""
@@ -84,11 +97,14 @@ class TransactionsWithMiner(StreamingJob):
         return self._matches.read()
 
 
-def _horizon(transaction: date | None, block: date | None) -> date:
-    """The day before which a transaction can neither find a block nor be delivered again."""
-    if transaction is None or block is None:
-        return date.min + timedelta(days=MATCH_WITHIN_DAYS)
-    return min(transaction, block - timedelta(days=MATCH_WITHIN_DAYS))
+def _horizon(transactions: str | None = None, blocks: str | None = None) -> float:
+    """The day before which a transaction can neither find a block nor be delivered again.
+
+    Days count from 1970. The arguments are the latest on which each stream has brought a line.
+    """
+    if transactions is None or blocks is None:
+        return -math.inf
+    return min(int(transactions), int(blocks) - MATCH_WITHIN_DAYS)
 
 
 def _due(recent: DataFrame, has_waited_enough: Column) -> DataFrame:

@@ -19,6 +19,13 @@ GAS_ALLOWED_DELAY_DAYS = 3
 
 # Every partition of a state is written in every batch, and a row per day or month needs few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# A row per address outgrows the heap. RocksDB keeps it on disk, and saves only a batch's changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class MonthlyActivity(StreamingJob):
@@ -52,6 +59,7 @@ class TopContracts(StreamingJob):
     """
 
     inputs = (TRANSACTION_LINES, CONTRACT_LINES)
+    settings = LARGE_STATE
 
     @property
     def _leaders(self) -> Table:

@@ -37,17 +37,29 @@ def test_merging_in_any_order_gives_the_current_transactions(spark, archive, tmp
 def test_a_moved_transaction_leaves_no_copy_and_other_months_stay_as_they_are(spark, tmp_path):
     table = TransactionTable(spark, str(tmp_path))
     in_march = {"block_timestamp": seconds(60)}
-    table.merge(landed(spark, [transaction(hash="a"), (61, transaction(hash="b", **in_march))]))
-    march_files = set(table.table.read([day(59)]).inputFiles())
+    others = [(61, transaction(hash=name, **in_march)) for name in "bc"]
+    table.merge(landed(spark, [transaction(hash="a"), *others]))
+    march_files = set(table.table.history([day(59)]).inputFiles())
 
     table.merge(landed(spark, [(62, transaction(hash="a", **in_march))]))
     assert rows_of(table.read(), "hash", "month_start", "first_landed_on", "last_landed_on") == [
         ("a", day(59), day(1), day(62)),
         ("b", day(59), day(61), day(61)),
+        ("c", day(59), day(61), day(61)),
     ]
     assert march_files and march_files < set(table.read().inputFiles())
 
 
+def test_a_replay_writes_no_row(spark, archive, tmp_path):
+    lines, table = archive.lines(TRANSACTION_LINES), TransactionTable(spark, str(tmp_path))
+    first, second = plan_deliveries([lines], count=2)
+    table.merge(first.of(lines))
+    table.merge(second.of(lines))
+    written = set(tmp_path.rglob("*.parquet"))
+    table.merge(lines)
+    assert written and set(tmp_path.rglob("*.parquet")) == written
+
+
 def test_a_stored_version_competes_with_the_text_that_it_came_in(spark, tmp_path):
     table = TransactionTable(spark, str(tmp_path))
     for value in ("09", "5"):

@@ -4,6 +4,7 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom.sources.archive import SCAM_LINES, Archive
 from ledgerloom.sources.deliveries import add_lines, plan_deliveries
@@ -25,6 +26,7 @@ from tests.builders import (
     scam,
     seconds,
     transaction,
+    write_archive,
     write_landed,
 )
 from tests.comparing import assert_equals_definition
@@ -98,6 +100,34 @@ def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_state_of_every_recipient_is_kept_off_the_heap(deliver, tmp_path):
+    deliver(TopContracts, [transaction()])
+    assert "RocksDBStateStoreProvider" in (
+        tmp_path / "output/checkpoints/totals/offsets/0"
+    ).read_text()
+
+
+def test_one_day_is_backfilled_in_three_batches_where_the_order_is_free(spark, tmp_path):
+    lines = [(file_id, 1, transaction()) for file_id in range(9)]
+    job = MonthlyActivity(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    backfill(job, Archive(spark, write_archive(tmp_path / "archive", transaction_lines=lines)))
+    assert len(list(tmp_path.glob("output/checkpoints/months/commits/[0-9]*"))) == 3
+    assert rows_of(job.result(), "txn_count") == [(9,)]
+
+
+def test_a_day_is_judged_only_once_its_whole_delivery_is_there(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.deliveries.MARKER_PATIENCE_SECONDS", 0)
+    job = LargeReceiverAlerts(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    delivery = tmp_path / "inbox/transaction_lines/first day"
+    write_landed(delivery / "early.parquet", [payment(1, 2, 100 * COIN)])
+    with pytest.raises(StreamingQueryException, match="no success marker"):
+        job.catch_up()
+    write_landed(delivery / "late.parquet", [payment(1, 2, 7)])
+    (delivery / "_SUCCESS").touch()
+    job.catch_up()
+    assert rows_of(job.result()) == [(address(2), day(1), 100 * COIN + 7, 2)]
+
+
 def test_a_backlog_can_be_divided_unless_the_order_matters(spark, deliver, tmp_path):
     write_landed(tmp_path / "inbox/transaction_lines/backlog.parquet", [transaction()])
     job = deliver(partial(MonthlyActivity, files_per_batch=1), [transaction()])
