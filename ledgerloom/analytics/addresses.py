@@ -7,8 +7,8 @@ from ledgerloom.functions.amounts import exact_sum, fee, or_zero
 from ledgerloom.functions.dates import SECONDS_PER_DAY, utc_day
 from ledgerloom.operators.ranking import with_most
 from ledgerloom.operators.running import with_running
-from ledgerloom.operators.skew import among
-from ledgerloom.storage.scratch import Scratch
+from ledgerloom.operators.skew import ROWS_PER_TASK, among, busy_keys
+from ledgerloom.storage.scratch import Scratch, materialize
 
 # The order in which transactions took place.
 LEDGER_ORDER = ("block_timestamp", "transaction_index", "hash")
@@ -121,19 +121,26 @@ def returned_payments(
     ).where(F.col("seconds_between") <= within_seconds)
 
 
-def passed_on_payments(payments: DataFrame) -> DataFrame:
+def passed_on_payments(payments: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The payments of which the recipient's next payment sends 90 to 100% to someone else.
 
     That has to happen within a day. It is how money is relayed through throwaway addresses.
-    Each address's payments in and out form one timeline, which is walked backwards in slices.
+    Each address's payments in and out form one timeline, which is walked backwards: by a window
+    for ordinary addresses, and in slices for the few busy ones.
     """
-    onward = F.col("onward_before")
-    walked = with_running(
-        both_sides(payments).select("address", "other", "outgoing", "value", *LEDGER_ORDER),
-        ["address"],
-        [F.desc(column) for column in LEDGER_ORDER],
-        onward=(F.min, when_sent(F.struct(*LEDGER_ORDER, "other", "value"))),
+    stored = materialize(payments.select("from_address", "to_address", "value", *LEDGER_ORDER))
+    timeline = both_sides(stored).drop("from_address", "to_address")
+    backwards = [F.desc(column) for column in LEDGER_ORDER]
+    sent, onward = when_sent(F.struct(*LEDGER_ORDER, "other", "value")), F.col("onward_before")
+    later = Window.partitionBy("address").orderBy(*backwards)
+    busy = F.broadcast(busy_keys(timeline, "address", rows_per_task).select("address"))
+    walked = timeline.join(busy, "address", "left_anti").withColumn(
+        "onward_before", F.min(sent).over(later.rowsBetween(Window.unboundedPreceding, -1))
     )
+    if not busy.isEmpty():
+        crowded = timeline.join(busy, "address", "left_semi")
+        sliced = with_running(crowded, ["address"], backwards, onward=(F.min, sent))
+        walked = walked.unionByName(sliced.drop("onward_overall"))
     pairs = walked.where(~F.col("outgoing") & (onward["other"] != F.col("other"))).select(
         "hash",
         F.col("other").alias("from_address"),

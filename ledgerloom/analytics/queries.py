@@ -75,14 +75,15 @@ def gas_price_by_block_fullness(spark: SparkSession, archive_dir: str) -> DataFr
     """How gas prices rise as blocks fill up, month by month."""
     archive = Archive(spark, archive_dir)
     transactions = archive.current_transactions(through="gas_price")
-    return gas.price_by_block_fullness(archive.current_blocks(), transactions)
+    blocks = archive.current_blocks("block_timestamp", "gas_limit", "gas_used")
+    return gas.price_by_block_fullness(blocks, transactions)
 
 
 def fee_split_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How much of each month's fees was base fee, and how much was offered on top."""
     archive = Archive(spark, archive_dir)
     transactions = archive.current_transactions(through="gas_price")
-    return gas.fee_split(archive.current_blocks(), transactions)
+    return gas.fee_split(archive.current_blocks("block_timestamp", "base_fee"), transactions)
 
 
 def transaction_mix_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -133,14 +134,15 @@ def pass_through_payments(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def miner_concentration(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How far each month's mining lies in a few hands."""
-    return mining.concentration(Archive(spark, archive_dir).current_blocks())
+    blocks = Archive(spark, archive_dir).current_blocks("block_timestamp", "miner", "weight")
+    return mining.concentration(blocks)
 
 
 def miner_fee_income(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The transaction fees in each miner's blocks, month by month."""
     archive = Archive(spark, archive_dir)
     transactions = archive.current_transactions(through="gas_price")
-    return mining.fee_income(archive.current_blocks(), transactions)
+    return mining.fee_income(archive.current_blocks("block_timestamp", "miner"), transactions)
 
 
 def miner_streaks(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -150,7 +152,8 @@ def miner_streaks(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def fork_resolution(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Which blocks lie on the longest chain, and which were abandoned."""
-    return mining.resolve_forks(Archive(spark, archive_dir).current_blocks())
+    blocks = Archive(spark, archive_dir).current_blocks("block_number", "parent_hash", "miner")
+    return mining.resolve_forks(blocks)
 
 
 def scam_value_missed(spark: SparkSession, archive_dir: str) -> DataFrame:

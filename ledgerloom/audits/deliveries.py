@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import exact_sum, or_zero
 from ledgerloom.functions.dates import utc_day, utc_month
 from ledgerloom.functions.fields import digest
-from ledgerloom.operators.ranking import landed_last
+from ledgerloom.operators.ranking import latest_values
 from ledgerloom.sources.layout import Layout
+from ledgerloom.storage.scratch import materialize
 
 # Lines normally land on the day after their event.
 USUAL_DELAY_DAYS = 1
@@ -57,18 +58,25 @@ def lateness(records: DataFrame) -> DataFrame:
 
 
 def repeat_inflation(transactions: DataFrame) -> DataFrame:
-    """Per month: its lines, split into exact repeats, superseded versions and current ones."""
+    """Per month: its lines, split into exact repeats, superseded versions and current ones.
+
+    One pass reduces the lines to their distinct texts, for which a digest stands from then on.
+    """
     dated = transactions.withColumn("month_start", utc_month())
-    delivered = dated.groupBy("month_start").agg(
-        F.count("*").alias("line_count"),
-        exact_sum("value").alias("line_value"),
-        F.count_distinct(digest("line")).alias("text_count"),
+    texts = materialize(
+        dated.groupBy("hash", digest("line").alias("text"), "month_start", "value")
+        .agg(F.count("*").alias("copies"), F.max("landed_on").alias("landed_on"))
+        .drop("text")
+    )
+    delivered = texts.groupBy("month_start").agg(
+        F.sum("copies").alias("line_count"),
+        exact_sum(F.col("value") * F.col("copies")).alias("line_value"),
+        F.count("*").alias("text_count"),
     )
     current = (
-        dated.groupBy("hash")
-        .agg(landed_last("month_start", "value").alias("latest"))
-        .groupBy("latest.month_start")
-        .agg(F.count("*").alias("current_count"), exact_sum("latest.value").alias("current_value"))
+        latest_values(texts, "hash", ["month_start", "value"], lines=dated)
+        .groupBy("month_start")
+        .agg(F.count("*").alias("current_count"), exact_sum("value").alias("current_value"))
     )
     return delivered.join(current, "month_start", "left").select(
         "month_start",

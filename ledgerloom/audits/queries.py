@@ -46,7 +46,8 @@ def block_gaps(spark: SparkSession, archive_dir: str) -> DataFrame:
 def block_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The blocks on which the transaction export and the block export disagree."""
     archive = Archive(spark, archive_dir)
-    return completeness.block_reconciliation(archive.current_blocks(), archive.transactions())
+    blocks = archive.current_blocks("transaction_count")
+    return completeness.block_reconciliation(blocks, archive.transactions())
 
 
 def nonce_audit(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ALL_TIME, enclosing_periods, utc_day, utc_month
+from ledgerloom.operators.broadcast import distinct_among
 from ledgerloom.operators.running import with_position
-from ledgerloom.operators.skew import among, lookup
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.operators.skew import lookup
+from ledgerloom.storage.scratch import Scratch, materialize
 from ledgerloom.storage.table import Table
 
 LANES = 256
@@ -135,16 +136,17 @@ def victim_overlap(payments: DataFrame, listings: DataFrame) -> DataFrame:
     Victims are never joined with each other: the figures come from a theta sketch per category.
     """
     categories = listings.select(F.col("address").alias("to_address"), "category").distinct()
-    payers = payments.select("from_address", "to_address").distinct()
-    to_scams = among(payers, "to_address", categories.select("to_address"))
-    victims = materialize(
-        _sketch(
-            lookup(to_scams, categories, "to_address"),
-            ["category"],
-            F.theta_sketch_agg("from_address", LOG_SKETCH_SIZE),
-            lambda sketch: F.theta_union_agg(sketch, LOG_SKETCH_SIZE),
+    payers = payments.select("from_address", "to_address")
+    with Scratch(payments.sparkSession) as scratch:
+        to_scams = distinct_among(payers, "to_address", categories.select("to_address"), scratch)
+        victims = materialize(
+            _sketch(
+                lookup(to_scams, categories, "to_address"),
+                ["category"],
+                F.theta_sketch_agg("from_address", LOG_SKETCH_SIZE),
+                lambda sketch: F.theta_union_agg(sketch, LOG_SKETCH_SIZE),
+            )
         )
-    )
     numbered = with_position(victims, [], ["category"])
     position, last = F.col("position"), F.col("group_size")
     first_of_pair = numbered.where(position < last).select(

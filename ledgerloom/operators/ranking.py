@@ -1,8 +1,13 @@
 """Picking winners with repeatable tie-breaks, without sorting whole tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.broadcast import sharing_key
+from ledgerloom.storage.scratch import Scratch
+
 LEADERBOARD_SIZE = 10
 
 
@@ -23,3 +28,33 @@ def with_most(name: str, amount: Column | str) -> Column:
 def landed_last(*columns: str) -> Column:
     """Aggregate: a struct with ``columns`` of the line that landed last, ties to the greatest."""
     return F.max(F.struct("landed_on", "line", *columns))
+
+
+def latest_values(
+    versions: DataFrame, key: str, columns: Sequence[str], lines: DataFrame
+) -> DataFrame:
+    """Each ``key`` with the ``columns`` that ``landed_last`` gives it, and its ``line_count``.
+
+    Only those columns of ``versions`` are shuffled, and no text. Text matters just where a key's
+    last day has versions that disagree in them, and ``lines`` is read for such keys alone.
+    """
+    values = F.struct(*columns).alias("values")
+    # The greatest and the least values of the last day.
+    summary = versions.groupBy(key).agg(
+        F.max(F.struct("landed_on", values))["values"].alias("latest"),
+        F.min(F.struct(-F.unix_date("landed_on"), values))["values"].alias("rival"),
+        F.count("*").alias("line_count"),
+    )
+    with Scratch(versions.sparkSession) as scratch:
+        summary, found = scratch.store_observing(
+            summary.withColumn("disputed", F.col("latest") != F.col("rival")).drop("rival"),
+            disputes=F.count_if("disputed"),
+        )
+        settled = scratch.keep(summary).where("not disputed").select(key, "latest.*", "line_count")
+        if not found["disputes"]:
+            return settled
+        disputed = summary.where("disputed").select(key, "line_count")
+        winners = sharing_key(lines, disputed, key, scratch).groupBy(key)
+        decided = disputed.join(winners.agg(landed_last(*columns).alias("latest")), key)
+        decided = decided.select(key, "latest.*", "line_count").select(settled.columns)
+        return settled.union(scratch.keep(scratch.store(decided)))

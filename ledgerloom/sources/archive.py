@@ -61,9 +61,13 @@ class Archive:
         """Every well-formed block line, repeated and corrected ones included."""
         return BLOCK.parse(self.lines(BLOCK_LINES))
 
-    def current_blocks(self) -> DataFrame:
-        """The latest version of each block, abandoned blocks included."""
-        return BLOCK.current(self.lines(BLOCK_LINES))
+    def current_blocks(self, *fields: str) -> DataFrame:
+        """The latest version of each block, abandoned ones included: all fields, or the named ones.
+
+        Naming them keeps the long hex fields out of the shuffle.
+        """
+        lines = self.lines(BLOCK_LINES)
+        return BLOCK.current_fields(lines, *fields) if fields else BLOCK.current(lines)
 
     def contracts(self) -> DataFrame:
         """The distinct contract addresses."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import fields
 from ledgerloom.functions.amounts import AMOUNT
+from ledgerloom.operators.ranking import latest_values
 
 
 @dataclass(frozen=True)
@@ -138,6 +139,14 @@ class Layout:
         kept = names[: names.index(through) + 1]
         return self.parse_validated(latest).select(*kept, "landed_on", "line_count")
 
+    def current_fields(self, lines: DataFrame, *names: str) -> DataFrame:
+        """The key, the named fields and ``line_count`` of ``current``, without shuffling any text.
+
+        It costs a second scan if tied lines disagree, so it suits wide lines with few real ties.
+        """
+        parsed = self.parse(lines)
+        return latest_values(parsed, self.key, names, parsed)
+
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The rows that ``parse`` leaves out, with the ``reason``."""
         rejected = fields.with_fields(lines).where(~self.is_well_formed)

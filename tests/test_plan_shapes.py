@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a query holds up on a large ledger."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics.addresses import passed_on_payments
 from ledgerloom.plans import catalog
 from ledgerloom.plans.shared_scan import compute_results
 from ledgerloom.registry import QUERIES
 from ledgerloom.sources.archive import TRANSACTION_LINES, Archive
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.storage.scratch import Scratch
-from tests.builders import TABLES, day
-from tests.plans import plan_of
+from tests.builders import TABLES, address, block, day, payment, scam, transaction, write_archive
+from tests.comparing import assert_equals_definition
+from tests.plans import bytes_shuffled, largest_shuffle, plan_of, rows_scanned
 
 # The shuffles that each query may use when nothing is small enough to be broadcast.
 SHUFFLES = {
@@ -42,6 +46,44 @@ def test_queries_stay_in_the_jvm_and_combine_rows_before_they_shuffle(spark, arc
         assert "Aggregate" in above_scan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    "query", ["approx_scam_victim_overlap", "pass_through_payments", "repeat_inflation_by_month"]
+)
+def test_the_ledger_is_scanned_once(spark, tmp_path, query):
+    lines = [payment(n % 50, n % 49, n) for n in range(1, 500)] + [None] * 10_000
+    archive = write_archive(tmp_path, transaction_lines=lines * 2, scam_lines=[scam(address(2))])
+    scans = rows_scanned(spark, lambda: QUERIES[query](spark, archive).collect())
+    assert sum(scans) // (2 * len(lines)) == 1
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_only_payments_to_scams_are_shuffled_for_the_overlap_of_victims(spark, archives):
+    archive = Archive(spark, archives["medium"])
+    query = QUERIES["approx_scam_victim_overlap"]
+    shuffled = largest_shuffle(spark, lambda: query(spark, archive.path).collect())
+    assert shuffled <= archive.payments_to_scams().count()
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_ordinary_timelines_take_one_shuffle_and_busy_ones_give_the_same_rows(spark, archives):
+    payments = Archive(spark, archives["awkward"]).payments()
+    assert plan_of(passed_on_payments(payments)).count("Exchange") == 1
+    sliced = passed_on_payments(payments, rows_per_task=20)
+    assert "Union" in plan_of(sliced)
+    assert assert_equals_definition(sliced, archives["awkward"], "pass_through_payments") > 0
+
+
+def test_no_long_field_is_shuffled_to_find_repeats_or_current_blocks(spark, tmp_path):
+    noise = [Random(seed).randbytes(2000).hex() for seed in range(200)]
+    archive = write_archive(
+        tmp_path,
+        transaction_lines=[transaction(input=text) for text in noise],
+        block_lines=[block(log_filter=text) for text in noise],
+    )
+    for query in (QUERIES["repeat_inflation_by_month"], QUERIES["miner_concentration"]):
+        assert bytes_shuffled(spark, lambda run=query: run(spark, archive).collect()) < 200 * 200
+
+
 def test_a_line_is_split_only_once(spark, archives):
     rows = Archive(spark, archives["small"]).transactions().where(F.col("gas") > F.col("nonce"))
     assert plan_of(rows).count("split(") == 1

@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from ledgerloom.sources.archive import Archive, read_landed_lines
+from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.contracts import latest_deployments
 from ledgerloom.sources.deliveries import Delivery, land_text, plan_deliveries
 from ledgerloom.sources.scams import careful_listings, plain_listings, well_formed_listings
@@ -15,6 +16,7 @@ from ledgerloom.sources.text import read_lines, write_lines
 from ledgerloom.sources.transactions import TRANSACTION, only_payments, payments_to
 from tests.builders import (
     address,
+    block,
     contract,
     day,
     frame,
@@ -79,6 +81,23 @@ def test_leaving_later_fields_out_never_changes_the_winner(spark, through):
     assert rows_of(short, *columns) == rows_of(winners, *columns)
 
 
+def test_named_fields_are_those_of_the_current_line_also_where_ties_disagree(spark):
+    lines = [
+        *(
+            block(
+                block_hash="tied", seal=seal, weight=w
+            ) for seal, w in [("a", 9), ("b", 1), ("", 5)]
+        ),
+        *(
+            (
+                n, block(block_hash="corrected", weight=w)
+            ) for n, w in [(1, 8), (1, 9), (2, 3), (2, 3)]
+        ),
+    ]
+    found = BLOCK.current_fields(landed(spark, lines), "weight", "base_fee")
+    assert rows_of(found) == [("corrected", 3, None, 4), ("tied", 1, None, 3)]
+
+
 def test_payments_move_value_to_someone_else(spark):
     lines = [payment(1, 2, 5), payment(1, 2, 0), payment(1, 1, 6), transaction(to_address="")]
     assert rows_of(only_payments(TRANSACTION.parse(landed(spark, lines))), "value") == [(5,)]
