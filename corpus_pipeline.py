@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored as Parquet and read back."""
+    """Apply all stages to the table ``documents``. Each result is stored and read back."""
     docs = Corpus(spark, sf_dir).documents()
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
