@@ -97,7 +97,9 @@ def minimize(objective: Objective, point: np.ndarray, iterations: int) -> np.nda
     for _ in range(iterations):
         step = -_inverse_curvature_times(gradient, history)
         for _ in range(_MAX_HALVINGS):
-            new_loss, new_gradient = objective(point + step)
+            # A step that is far too long may overflow, and then fails the test like any other.
+            with np.errstate(all="ignore"):
+                new_loss, new_gradient = objective(point + step)
             if new_loss <= loss + 1e-4 * (gradient @ step):
                 break
             step /= 2

@@ -2,7 +2,10 @@
 
 One weight vector places a text on a line, and ordered thresholds cut the line into grades:
 P(grade <= k) = sigmoid(threshold[k] - weights . features). The features are the words, word stems
-and word pairs whose frequency differs between the grades. With two grades there is one threshold.
+and word pairs whose frequency differs between the grades.
+
+Labels that say only whether a text is toxic carry no severity. Their toxic examples are therefore
+graded by how much offending language they hold, as a first fit to those labels weighs it.
 """
 
 import string
@@ -22,6 +25,8 @@ from ledgerloom.llm.tasks import batched, map_batches, struct_of, whole_text
 
 MAX_SEVERITY = 0.5
 MAX_GRADES = 32
+# Mild, moderate and severe.
+TOXIC_BANDS = 3
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 48 * 2**20
 STEM_BYTES = (4, 6)
@@ -56,7 +61,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The rising ``grades`` that the labels had, and the ``thresholds`` between them."""
+    """The rising ``grades``, and the ``thresholds`` between them."""
 
     grades: np.ndarray
     lexicon: Lexicon | None = None
@@ -89,10 +94,12 @@ def train_toxicity_model(
     label: str = "toxic",
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    toxic_bands: int = TOXIC_BANDS,
 ) -> ToxicityModel:
     """Fit on a sample of labelled documents, bounded by ``sample_rows`` and ``sample_bytes``.
 
     Labels are whole numbers that rise with severity, of at most ``MAX_GRADES`` different values.
+    If there are only two, the upper one is divided into up to ``toxic_bands`` grades of equal size.
     """
     sample = labelled_sample(documents, labels, label, sample_rows, sample_bytes)
     sizes = dict(sample.groupBy("label").count().orderBy("label").collect())
@@ -103,8 +110,11 @@ def train_toxicity_model(
         return ToxicityModel(grades)
     lexicon = _choose_features(sample, sizes)
     rows, labelled = collect_examples(sample, lexicon.features)
-    levels = np.searchsorted(grades, labelled)
-    return ToxicityModel(grades, lexicon, *fit_cumulative_link(rows, levels, len(lexicon.hashes)))
+    width = len(lexicon.hashes)
+    if len(grades) == 2:
+        labelled = labelled + _bands(rows, labelled == grades[1], width, toxic_bands)
+    grades, levels = np.unique(labelled, return_inverse=True)
+    return ToxicityModel(grades, lexicon, *fit_cumulative_link(rows, levels, width))
 
 
 def is_tolerable(severity: Column, max_severity: float = MAX_SEVERITY) -> Column:
@@ -140,11 +150,12 @@ def fit_cumulative_link(
         upper, lower, gaps = cuts[levels + 1] - margins, cuts[levels] - margins, np.diff(cuts)[1:-1]
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(-gap))
         loss = np.logaddexp(0, -upper).sum() + np.logaddexp(0, lower).sum()
-        loss += RIDGE * (weights @ weights) / 2 - counts[1:-1] @ np.log(-np.expm1(-gaps))
+        widths = -np.expm1(-gaps)
+        loss += RIDGE * (weights @ weights) / 2 - counts[1:-1] @ np.log(widths)
         above, below = sigmoid(-upper), sigmoid(lower)
         by_threshold = np.bincount(levels, below)[1:] - np.bincount(levels, above)[:-1]
         by_shift = by_threshold[::-1].cumsum()[::-1]
-        by_gap = (by_shift[1:] - counts[1:-1] / np.expm1(gaps)) * gaps
+        by_gap = (by_shift[1:] - counts[1:-1] * (1 - widths) / widths) * gaps
         by_weight = rows.transposed_times(above - below, width) + RIDGE * weights
         return loss, np.concatenate([by_weight, by_shift[:1], by_gap])
 
@@ -155,6 +166,14 @@ def fit_cumulative_link(
     return point[:width], thresholds_of(point)
 
 
+def _bands(rows: SparseRows, toxic: np.ndarray, width: int, bands: int) -> np.ndarray:
+    """For each toxic example, its band from 0 by the weight of its features; 0 for the others."""
+    weights, _ = fit_cumulative_link(rows, toxic.astype(int), width)
+    offence = rows.times(weights)
+    limits = np.quantile(offence[toxic], np.arange(1, bands) / bands)
+    return toxic * np.searchsorted(limits, offence)
+
+
 def _feature_hashes(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """For each text, the hashes of all its features, and its number of words."""
     words = Words(pc.utf8_lower(texts), string.punctuation.encode())

@@ -50,6 +50,16 @@ def test_unseen_texts_get_their_grade_and_a_severity_that_rises_with_it(spark, m
         assert sum(row.probabilities) == pytest.approx(1)
 
 
+def test_yes_or_no_labels_give_grades_that_rise_with_the_amount_of_offence(spark):
+    def text(seed: int) -> str:
+        return prose(seed, 80) + " snarfwit" * [0, 0, 0, 1, 4, 12][seed % 6]
+
+    labels = frame(spark, LABELS, [(n, int(n % 6 > 2)) for n in range(300)])
+    rows = documents(spark, [(n, text(n)) for n in range(306)])
+    graded = grade_toxicity(rows.where("doc_id >= 300"), train_toxicity_model(rows, labels))
+    assert [grade for _, grade in rows_of(graded, "doc_id", "grade")] == [0, 0, 0, 1, 2, 3]
+
+
 def test_a_new_form_of_a_known_insult_is_caught_at_the_end_of_a_text(spark, model):
     rows = documents(spark, [(1, f"{prose(1, 200)} GRUMPLINGS... snarfwitted vilegobs " * 3)])
     assert rows_of(grade_toxicity(rows, model), "kept") == [(False,)]
