@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Python refuses to read a number of some thousand digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 
 
 @dataclass
@@ -61,7 +63,7 @@ def read_page(html: str) -> Page:
         elif name in _CELLS:
             pieces.append(" ")
         elif name == "title" and markup["raw"] and page.title is None:
-            page.title = " ".join(unescape(markup["content"]).split())
+            page.title = " ".join(_unescape(markup["content"]).split())
             pieces.append(f"\n{page.title}\n")
         elif name == "a" and open_link:
             open_link["text"], open_link = " ".join("".join(pieces[link_start:]).split()), None
@@ -80,12 +82,16 @@ def read_page(html: str) -> Page:
     return page
 
 
+def _unescape(text: str) -> str:
+    return unescape(_ENDLESS_NUMBER.sub("&#65533", text)) if "&" in text else text
+
+
 def _on_one_line(text: str) -> str:
-    return unescape(text).replace("\n", " ")
+    return _unescape(text).replace("\n", " ")
 
 
 def _attributes(rest: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for name, *values in _ATTRIBUTE.findall(rest):
-        found.setdefault(name.lower(), unescape("".join(values)))
+        found.setdefault(name.lower(), _unescape("".join(values)))
     return found

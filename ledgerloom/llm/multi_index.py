@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 
 KMEANS_STEPS = 12
-_ROWS_PER_STEP = 2048
+_DISTANCES_PER_STEP = 2**20
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class MultiIndex:
 
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector, its ``count`` nearest cells, starting with its own."""
-        parts = np.array_split(vectors, len(vectors) // _ROWS_PER_STEP + 1)
+        parts = (vectors[step] for step in _steps(len(vectors), len(self.first)))
         return np.vstack([np.column_stack(list(islice(self.traverse(p), count))) for p in parts])
 
     def visits_for_recall(
@@ -68,13 +68,18 @@ class MultiIndex:
 
         ``partners`` are arrays of a query's row, a cell, and the weight of its partners there.
         """
-        rows, cells, weights = partners
-        missed = np.ones(len(rows), bool)
-        for visits, visited in enumerate(self.traverse(queries), 1):
-            missed &= visited[rows] != cells
-            if weights[missed].sum() <= (1 - target) * weights.sum():
-                return visits
-        return self.cells
+
+        def visits_of(step: slice) -> int:
+            own = (step.start <= partners[0]) & (partners[0] < step.stop)
+            rows, cells, weights = (column[own] for column in partners)
+            missed = np.ones(len(rows), bool)
+            for visits, visited in enumerate(self.traverse(queries[step]), 1):
+                missed &= visited[rows - step.start] != cells
+                if weights[missed].sum() <= (1 - target) * weights.sum():
+                    return visits
+            return self.cells
+
+        return max(map(visits_of, _steps(len(queries), len(self.first))))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -83,6 +88,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def _steps(rows: int, codes: int) -> list[slice]:
+    """Slices of rows whose distances to all codes take little memory."""
+    size = _DISTANCES_PER_STEP // codes
+    return [slice(start, start + size) for start in range(0, rows, size)]
+
+
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each code, less a constant for each point."""
     return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
@@ -90,7 +101,7 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
 
 def _kmeans(points: np.ndarray, codes: int) -> np.ndarray:
     codebook = points[:codes].copy()
-    parts = np.array_split(points, len(points) // _ROWS_PER_STEP + 1)
+    parts = [points[step] for step in _steps(len(points), codes)]
     for _ in range(KMEANS_STEPS):
         nearest = np.concatenate([_distances(part, codebook).argmin(axis=1) for part in parts])
         sums, members = np.zeros_like(codebook), np.bincount(nearest, minlength=codes)

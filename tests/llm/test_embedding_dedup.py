@@ -89,8 +89,10 @@ def test_odd_vectors_have_a_defined_result(spark):
     ]
 
 
-def test_an_empty_table_gives_an_empty_result(spark):
-    assert find_near_duplicates(documents(spark, [], SCHEMA)).isEmpty()
+@pytest.mark.parametrize("count", [0, 1])
+def test_the_smallest_tables(spark, count):
+    found = find_near_duplicates(documents(spark, [(7, [2.0])] * count, SCHEMA))
+    assert rows_of(found) == [(7, 0, 7, True)] * count
 
 
 def test_the_query_equals_brute_force(spark, archives, corpus):

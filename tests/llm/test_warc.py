@@ -157,6 +157,10 @@ def test_markup_that_never_ends_takes_linear_time(opening):
     assert time.process_time() - started < 5
 
 
+def test_a_character_number_of_any_length_is_read():
+    assert read_page(f"&#65;&#{'9' * 5000};").text == "A\ufffd"
+
+
 def test_files_are_read_whole_and_written_records_come_back(spark, tmp_path):
     nested = response("outer", b"\r\n\r\n" + response("inner") * 2, "Content-Type: text/plain")
     sources = [response("a"), nested, response("binary", bytes(range(256)))]
