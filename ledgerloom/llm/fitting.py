@@ -28,13 +28,12 @@ def labelled_sample(
     Rows are drawn by a hash, their ``lot``, so the same input always gives the same sample. Null
     ids, texts and labels are left out. Copies count once, and contradicting labels once each.
     """
-    chosen = (
-        labels.select("doc_id", F.col(label).cast("long").alias("label"))
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", "label"))
-        .limit(max_rows)
-    )
+    usable = labels.select("doc_id", F.col(label).cast("long").alias("label")).dropna()
+    draw = F.xxhash64("doc_id", "label")
+    (count,) = usable.agg(F.approx_count_distinct(draw)).first()
+    # Only labels that have a chance to be among the lowest draws need to be sorted.
+    likely = usable.where((draw / 2.0**64 + 0.5) * count <= 2 * max_rows + 100)
+    chosen = likely.distinct().orderBy(draw).limit(max_rows)
     examples = materialize(
         documents.where(F.col("text").isNotNull())
         .select("doc_id", "text")
