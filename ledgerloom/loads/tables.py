@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.functions.fields import null_if_empty, with_fields
@@ -79,7 +80,9 @@ def _publish(rows: DataFrame, refused: DataFrame, path: str, schema: str) -> Loa
 
 def load_blocks(lines: DataFrame, output: str) -> Load:
     """Store one row per block hash, from its latest well-formed line."""
-    return _publish(BLOCK.current(lines), BLOCK.malformed(lines), f"{output}/blocks", BLOCKS_SCHEMA)
+    _key, *fields, _line_count = StructType.fromDDL(BLOCKS_SCHEMA).names
+    current = BLOCK.current_fields(lines, *fields)
+    return _publish(current, BLOCK.malformed(lines), f"{output}/blocks", BLOCKS_SCHEMA)
 
 
 def load_scam_list(lines: DataFrame, output: str) -> Load:

@@ -35,7 +35,7 @@ class UpdatableTable:
         return self.current(self.history())
 
     def history(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of all or some partitions, retired ones included. Narrow them for ``current``."""
+        """The rows of all or some partitions, with retired ones, to narrow for ``current``."""
         return self.stored.read(self.partitions() if partitions is None else partitions)
 
     def current(self, history: DataFrame) -> DataFrame:

@@ -67,9 +67,8 @@ class ScamAlerts(StreamingJob):
             earlier = sharing_key(self._seen.read(), to_scams, "hash", scratch)
             landings = scratch.store(_with_previous_landing(to_scams, earlier))
             listed_on, previous = F.col("listed_on"), F.col("previous_landing")
-            is_due = (listed_on <= F.col("landed_on")) & (
-                previous.isNull() | (listed_on > previous)
-            )
+            is_news = previous.isNull() | (listed_on > previous)
+            is_due = is_news & (listed_on <= F.col("landed_on"))
             raised = tiled_join(landings, reports, ["to_address"]).where(is_due)
             self._alerts.append(raised.withColumnRenamed("landed_on", "alerted_on"), str(batch_id))
             self._seen.append(to_scams, str(batch_id))

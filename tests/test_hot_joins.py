@@ -90,9 +90,7 @@ def test_unions_of_large_sets_whose_members_all_differ(spark):
 
 
 def test_many_sets_that_are_all_similar(spark):
-    memberships, counts = spark.range(800).select(
-        F.col("id").alias("set_id"), F.lit(0).alias("member")
-    ), []
+    memberships, counts = spark.range(800).selectExpr("id as set_id", "0 as member"), []
     most = most_written_by_a_task(
         spark, lambda: counts.append(similar_pairs(memberships, Fraction(1, 2)).count())
     )
