@@ -22,7 +22,7 @@ from ledgerloom.llm.ngrams import Words, word_ngrams
 from ledgerloom.llm.ragged import Ragged, runs_of
 from ledgerloom.llm.selection import having_key, lacking_key
 from ledgerloom.llm.signature_tree import SignatureTree
-from ledgerloom.llm.tasks import batched, map_batches, struct_of, whole_text
+from ledgerloom.llm.tasks import batched, by_shard, struct_of, whole_text
 from ledgerloom.llm.tiles import pair_tiles, with_component, with_component_id
 from ledgerloom.operators.skew import lookup
 from ledgerloom.storage.scratch import Scratch, materialize
@@ -125,11 +125,11 @@ class JaccardJoin:
     def _unshared_shingles(self, shingles: int) -> DataFrame:
         """For each ``node``, the number of shingles that are certainly ``unshared``."""
         bits = min(shingles.bit_length() + SPARE_BITS, 62)
-        shards = max(shingles // SHARD_SHINGLES, parcels.MIN_SHARDS)
+        shards = parcels.shard_count(shingles, SHARD_SHINGLES)
         limits = np.arange(shards + 1) * (2**bits // shards + 1)
-        send = partial(_fingerprint_parcels, self._words, bits, limits)
-        sent = map_batches(self._documents.select(whole_text()), send, parcels.PARCELS)
-        counts = sent.groupBy("shard").applyInArrow(_count_unshared, "node long, unshared long")
+        fingerprints = partial(_fingerprints, self._words, bits)
+        sent = parcels.send(self._documents.select(whole_text()), fingerprints, limits)
+        counts = by_shard(sent, shards).applyInArrow(_count_unshared, "node long, unshared long")
         return counts.groupBy("node").agg(F.sum("unshared").alias("unshared"))
 
     def _candidate_sets(self, unshared: DataFrame) -> DataFrame:
@@ -152,6 +152,9 @@ class JaccardJoin:
         Shingles are ordered from rare to common, and each names as its block the smallest node
         that holds it. So the many shingles that some near copies share lead to few blocks. The
         pivot is the member with the commonest shingles: among near copies, their original.
+
+        The smaller of two similar sets shares a larger part of itself. A member that shares too
+        little for that here is ``passive``, and two passive members need never be compared.
         """
         size = F.size("shingles").cast("long").alias("n_shingles")
         postings = self._sets.select("node", size, F.explode("shingles").alias("shingle"))
@@ -167,18 +170,20 @@ class JaccardJoin:
         # The rarest shingle that two similar sets share has their whole overlap at or after it.
         from_here_on = F.sum("count").over(own.orderBy(F.desc("commonness"), F.desc("block")))
         typical = F.sum(F.col("count") * F.col("commonness")).over(own) / F.col("n_shingles")
+        needed = self._percent * F.col("n_shingles")
+        passive = (100 + self._percent) * F.max("from_here_on") < 2 * needed
         members = materialize(
             runs.withColumns({"from_here_on": from_here_on, "typical": typical})
-            .where(100 * F.col("from_here_on") >= self._percent * F.col("n_shingles"))
-            .select("block", "node", "n_shingles", "typical")
-            .distinct()
+            .where(100 * F.col("from_here_on") >= needed)
+            .groupBy("block", "node", "n_shingles", "typical")
+            .agg(passive.alias("passive"))
         )
         blocks = members.groupBy("block").agg(
-            F.count("*").alias("nodes"),
+            ((F.count("*") > 1) & ~F.bool_and("passive")).alias("has_pairs"),
             F.ceil(F.sum(self._load)).alias("tiles"),
             F.max_by("node", F.struct("typical", "node")).alias("pivot"),
         )
-        return materialize(lookup(members, blocks.where(F.col("nodes") > 1), "block"))
+        return materialize(lookup(members, blocks.where("has_pairs"), "block"))
 
     def _connected_rows(self) -> DataFrame:
         """The rows with their ``component``. Nodes known to be connected are not compared."""
@@ -194,13 +199,10 @@ class JaccardJoin:
         if divided.isEmpty():
             return rows
 
-        # Then between the tiles, but not within the largest component of a block.
+        # Then between the tiles.
         known = rows.select("node", F.col("component").alias("group")).distinct()
-        divided = materialize(lookup(divided, known, "node"))
-        sizes = divided.groupBy("block", "group").count()
-        largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-        marked = lookup(divided, sizes.groupBy("block").agg(largest), "block")
-        between = pair_tiles(marked, "block", self._load, F.col("group") == F.col("largest"))
+        marked = _with_majority(materialize(lookup(divided, known, "node")))
+        between = pair_tiles(marked, "block", self._load, settled=F.col("in_majority"))
         bridges = materialize(self._compare(between, merge_groups=True))
         return rows if bridges.isEmpty() else with_component(rows, "component", bridges)
 
@@ -221,6 +223,20 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     return shingles.holding(shingles.values.view(np.int64)).distinct()
 
 
+def _with_majority(members: DataFrame) -> DataFrame:
+    """Mark each block's largest ``group``, or its passive members if those are more."""
+    groups = members.groupBy("block", "group").agg(
+        F.count("*").alias("size"), F.count_if("passive").alias("passives")
+    )
+    blocks = groups.groupBy("block").agg(
+        F.max_by("group", F.struct("size", "group")).alias("largest"),
+        (F.sum("passives") > F.max("size")).alias("mostly_passive"),
+    )
+    in_largest = F.col("group") == F.col("largest")
+    in_majority = F.when(F.col("mostly_passive"), F.col("passive")).otherwise(in_largest)
+    return lookup(members, blocks, "block").withColumn("in_majority", in_majority)
+
+
 def _row_key() -> Column:
     return F.xxhash64(F.isnull("doc_id"), "doc_id", "text")
 
@@ -253,14 +269,11 @@ def _sole_holders(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[firsts], holders
 
 
-def _fingerprint_parcels(
-    shingle_words: int, bits: int, limits: np.ndarray, texts: pa.Array
-) -> pa.RecordBatch:
+def _fingerprints(shingle_words: int, bits: int, texts: pa.Array) -> pa.Table:
     """One record per distinct shingle of a batch, however many of its documents hold it."""
     sets = shingle_sets(texts, shingle_words)
     keys, nodes = _sole_holders(sets.values & (2**bits - 1), _nodes_of(sets).repeat(sets.lengths))
-    records = pa.table({"key": keys, "node": nodes})
-    return parcels.addressed(parcels.by_shard(records, limits[:-1], limits[1:]))
+    return pa.table({"key": keys, "node": nodes})
 
 
 def _count_unshared(shard: pa.Table) -> pa.Table:

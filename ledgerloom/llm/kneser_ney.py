@@ -246,7 +246,7 @@ def _choose_vocabulary(texts: DataFrame, max_words: int, scratch: Scratch) -> Vo
 
 def _counted_parcels(keys: np.ndarray, limits: np.ndarray) -> pa.RecordBatch:
     records = pa.table(np.unique(keys, return_counts=True), ["key", "count"])
-    return parcels.addressed(parcels.by_shard(records, limits[:-1], limits[1:]))
+    return parcels.addressed(parcels.split(records, limits[:-1], limits[1:]))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,7 +278,7 @@ def _to_users(limits: np.ndarray, stored: pa.Array) -> pa.RecordBatch:
     """Send the bigrams of each word v to every shard that has keys beginning with v."""
     records = pa.table(_summed(*parcels.unpack(stored, "key", "count")), ["key", "count"])
     word_starts = limits[:-1] >> 2 * WORD_BITS << 2 * WORD_BITS
-    return parcels.addressed(parcels.by_shard(records, word_starts, limits[1:]))
+    return parcels.addressed(parcels.split(records, word_starts, limits[1:]))
 
 
 def _totals_by_index(counts: DataFrame, size: int) -> np.ndarray:
@@ -332,7 +332,7 @@ def _requests(
     records = pa.table({"key": keys.values, "text_key": distinct.repeat(keys.lengths)}).take(order)
 
     def deliveries() -> Iterator[tuple[int, pa.Table]]:
-        for shard, own in parcels.by_shard(records, limits[:-1], limits[1:]):
+        for shard, own in parcels.split(records, limits[:-1], limits[1:]):
             chosen = tasks[shard] + own["text_key"].to_numpy() % (tasks[shard + 1] - tasks[shard])
             for task in pd.unique(chosen).tolist():
                 yield task, own.filter(chosen == task)

@@ -3,21 +3,37 @@
 A shuffled row costs Spark some twenty bytes and a microsecond, which is too much for a record per
 word of a corpus. So a task sorts the records of a batch by ``key``, and sends each shard's range of
 them as one binary value: a small Parquet file, in which a record takes four to six bytes.
+
+With very many shards, a batch would have only a few records for each. They then travel in hops:
+first to tasks that gather the parcels for a whole range of shards, and pack them anew.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import bounded_batches, by_shard, map_batches
 from ledgerloom.session import changed_settings
 
 PARCELS = "shard long, parcel binary"
-# Even a small corpus is spread over this many shards.
-MIN_SHARDS = 64
+BATCH_BYTES = 2**22
+# Even a small corpus is spread over the least number of shards. Beyond the greatest, whose limits
+# take 64 MB in every task, the shards grow instead.
+MIN_SHARDS, MAX_SHARDS = 64, 2**23
+PARCELS_PER_BATCH = 1024
+
+Deliveries = Iterable[tuple[int, pa.Table]]
+
+
+def shard_count(records: int, records_per_shard: int) -> int:
+    """How many shards to make for some records."""
+    return min(max(records // records_per_shard, MIN_SHARDS), MAX_SHARDS)
 
 
 def pack(records: pa.Table) -> bytes:
@@ -37,29 +53,78 @@ def pack(records: pa.Table) -> bytes:
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, *names: str) -> list[np.ndarray]:
     """The named 64-bit columns of all records in ``parcels``."""
-    files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels)
-    tables = [file.read(use_threads=False) for file in files]
+    tables = list(map(_records_in, parcels))
     chunks = ([chunk for table in tables for chunk in table[name].chunks] for name in names)
     return [pa.chunked_array(column, pa.int64()).to_numpy() for column in chunks]
 
 
-def by_shard(
-    records: pa.Table, lows: np.ndarray, highs: np.ndarray
-) -> Iterator[tuple[int, pa.Table]]:
+def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The parcels of a shard that may be too large to unpack at once, a few at a time."""
+    only_parcels = (batch.select(["parcel"]) for batch in batches)
+    return (batch["parcel"] for batch in bounded_batches(only_parcels, BATCH_BYTES))
+
+
+def split(records: pa.Table, lows: np.ndarray, highs: np.ndarray) -> Deliveries:
     """Each shard that has sorted records with ``lows[shard] <= key < highs[shard]``, and these."""
     keys = records["key"].to_numpy()
-    starts, ends = np.searchsorted(keys, lows), np.searchsorted(keys, highs)
-    for shard in np.flatnonzero(starts < ends).tolist():
-        yield shard, records.slice(starts[shard], ends[shard] - starts[shard])
+    if not len(keys):
+        return
+    for shard in range(highs.searchsorted(keys[0], "right"), lows.searchsorted(keys[-1], "right")):
+        start, end = keys.searchsorted([lows[shard], highs[shard]])
+        if start < end:
+            yield shard, records.slice(start, end - start)
 
 
-def addressed(deliveries: Iterable[tuple[int, pa.Table]]) -> pa.RecordBatch:
+def addressed(deliveries: Deliveries) -> pa.RecordBatch:
     """The rows of the schema ``PARCELS`` for some pairs of a shard and its records."""
     rows = [{"shard": shard, "parcel": pack(records)} for shard, records in deliveries]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"shard": pa.int64(), "parcel": pa.binary()}))
 
 
+def send(
+    rows: DataFrame,
+    make_records: Callable[..., pa.Table],
+    limits: np.ndarray,
+    readdress: Callable[[Deliveries], Deliveries] = iter,
+) -> DataFrame:
+    """The parcels for the shards between ``limits``, of the sorted records of each batch of rows.
+
+    ``readdress`` may divide the deliveries to the shards further.
+    """
+    strides = [1]
+    while strides[0] * PARCELS_PER_BATCH < len(limits) - 1:
+        strides.insert(0, strides[0] * PARCELS_PER_BATCH)
+
+    def dispatch(records: pa.Table, stride: int) -> pa.RecordBatch:
+        """Parcels for ranges of ``stride`` shards, each addressed to its range's first shard."""
+        if stride == 1:
+            return addressed(readdress(split(records, limits[:-1], limits[1:])))
+        lows = limits[:-1:stride]
+        ranges = split(records, lows, np.append(lows[1:], limits[-1]))
+        return addressed((number * stride, own) for number, own in ranges)
+
+    def relay(parcels: DataFrame, stride: int) -> DataFrame:
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in in_portions(batches):
+                records = pa.concat_tables(map(_records_in, some))
+                yield dispatch(records.sort_by("key"), stride)
+
+        # A range is gathered by as many tasks as it has shards.
+        lane = F.spark_partition_id() % (stride * PARCELS_PER_BATCH)
+        spread = parcels.withColumn("shard", F.col("shard") + lane)
+        return by_shard(spread, len(limits) - 1).applyInArrow(repack, PARCELS)
+
+    parcels = map_batches(
+        rows, lambda *columns: dispatch(make_records(*columns), strides[0]), PARCELS, BATCH_BYTES
+    )
+    return reduce(relay, strides[1:], parcels)
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within this block, Spark frees the disk of a shuffle as soon as its result is stored."""
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     return changed_settings(spark, {cleanup: "true"})
+
+
+def _records_in(parcel: pa.Scalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)

@@ -8,7 +8,7 @@ from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 import ledgerloom
@@ -93,6 +93,16 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """The rows grouped by ``shard``, a number below ``shards``. Shards are dealt to tasks in turn.
+
+    They are made to be of equal size, but hashing them would give some tasks several and some none.
+    """
+    tasks = min(int(shards), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("task", (F.col("shard") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, F.col("task")).groupBy("shard", "task")
+
+
 def struct_of(**fields: object) -> pa.StructArray:
     """Arrays of equal length as the fields of one struct array."""
     return pa.record_batch(fields).to_struct_array()

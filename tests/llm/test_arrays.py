@@ -72,11 +72,27 @@ def test_character_ngrams_do_not_depend_on_the_other_texts_of_a_batch(texts):
 def test_records_reach_the_shard_of_their_key_unchanged():
     records = pa.table({"key": [0, 5, 5, 2**61], "node": [-(2**63), 1, 1, 2**63 - 1]})
     limits = np.array([0, 5, 6, 7, 2**62])
-    sent = parcels.addressed(parcels.by_shard(records, limits[:-1], limits[1:]))
+    sent = parcels.addressed(parcels.split(records, limits[:-1], limits[1:]))
     assert sent["shard"].to_pylist() == [0, 1, 3]
     assert pa.table(parcels.unpack(sent["parcel"], "key", "node"), ["key", "node"]) == records
 
 
+def test_records_for_many_shards_arrive_by_hops_in_few_parcels(spark, monkeypatch):
+    def records(texts: pa.Array) -> pa.Table:
+        return pa.table({"key": texts.cast(pa.int64()).sort()})
+
+    monkeypatch.setattr(parcels, "PARCELS_PER_BATCH", 4)
+    texts = spark.range(1000, numPartitions=3).selectExpr("string(id * 7 % 500)")
+    sent = parcels.send(texts, records, np.arange(0, 501, 10)).toArrow()
+    arrived = [
+        (shard, key)
+        for row, shard in enumerate(sent["shard"].to_pylist())
+        for key in parcels.unpack(sent["parcel"][row : row + 1], "key")[0]
+    ]
+    assert sorted(arrived) == sorted([(key // 10, key) for key in range(500)] * 2)
+    assert len(sent) <= 3 * 50
+
+
 def test_the_descent_finds_the_minimum_of_a_narrow_valley():
     scales, target = np.array([1.0, 30.0, 1000.0]), np.array([3.0, -2.0, 0.5])
     found = minimize(

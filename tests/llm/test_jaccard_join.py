@@ -112,11 +112,18 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, rows):
     assert rows_of(kept, "doc_id", "text") == in_order({r for r in rows if r[0] not in (5, 21)})
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
-    rows = [(n, edited(prose(1, 120), n, edits=min(n, 2))) for n in range(1500)]
-    join, found = JaccardJoin(documents(spark, rows), tile_shingles=4000), []
-    shuffled = largest_shuffle(
-        spark, lambda: found.extend(rows_of(join.components(), "component_id"))
-    )
-    assert found == [(0,)] * 1500
-    assert shuffled < 4 * 1500
+LARGE_GROUPS = {
+    "near copies": ([edited(prose(1, 120), n, edits=min(n, 2)) for n in range(1500)], [0] * 1500),
+    "boilerplate": (
+        [f"{prose(1, 100)} {prose(max(n, 1) + 1, 25)} {n}" for n in range(1500)],
+        [0, 0, *range(2, 1500)],
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", LARGE_GROUPS)
+def test_a_large_group_is_not_compared_pair_by_pair(spark, kind):
+    texts, components = LARGE_GROUPS[kind]
+    join, found = JaccardJoin(documents(spark, enumerate(texts)), tile_shingles=4000), []
+    assert largest_shuffle(spark, lambda: found.extend(rows_of(join.components()))) < 4 * len(texts)
+    assert [row[2] for row in found] == components
