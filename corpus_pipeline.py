@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. ``sf_dir`` is the corpus folder, from which the first
 stage reads its labels.
+
+Every stage reads whole texts and gives an empty result for an empty table. The first three pass on
+all columns of the rows that they keep, whatever their names. A null id drops no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +23,41 @@ MIN_LANGUAGE_SHARE = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose expected severity is tolerable, by a model of the corpus's labels."""
+    """The documents whose expected severity is tolerable, by a model of the corpus's labels.
+
+    Null and empty texts stay, and repeated rows are judged alike. A text exactly at the limit goes.
+    Without both toxic and harmless examples, all documents stay.
+    """
     corpus = Corpus(spark, sf_dir)
     model = train_toxicity_model(corpus.documents(), corpus.labels())
     return docs.where(is_tolerable(model.grade()["severity"]))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of which a known language has enough. If no ``lang`` is given, all of them."""
+    """The documents of which one known language has ``MIN_LANGUAGE_SHARE`` or more.
+
+    Languages are learned from the rows that have a ``lang``, and all rows are judged by their text
+    alone. Null texts and those without a letter go. If no language can be learned, all rows stay.
+    """
     ship_library(spark)
     model = train_language_model(docs)
     return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SHARE) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked documents, the one with the smallest id."""
+    """Of each group of linked documents, the one with the smallest id.
+
+    Of a repeated row one stays. Null and empty texts link with nothing, so they stay as well.
+    """
     ship_library(spark)
     return JaccardJoin(docs).without_duplicates()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids."""
+    """The pieces of the training sequences, with their token ids.
+
+    Every row is packed: a long one over many sequences, a null or empty one as its end id alone.
+    """
     ship_library(spark)
     return pack_documents(docs, BytePairCodec())
 
