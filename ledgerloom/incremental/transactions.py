@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
-from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.sources.transactions import TRANSACTION, hash_fingerprint
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.updates import UpdatableTable
@@ -22,7 +21,7 @@ class TransactionTable:
     """One row per hash, divided by month. It can stand in for ``Archive.current_transactions``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpdatableTable(spark, path, SCHEMA, "month_start")
+        self.table = UpdatableTable(spark, path, SCHEMA, "fingerprint", "month_start")
 
     def merge(self, lines: DataFrame, batch_id: str | None = None) -> None:
         """Insert the new hashes among ``lines``, and update the known ones if these are newer.
@@ -42,18 +41,17 @@ class TransactionTable:
             changed = scratch.store(
                 _changes(delivered.unionByName(known, allowMissingColumns=True))
             )
-            self.table.update(_typed(changed), changed.dropna(subset="row_id"), batch_id)
+            superseded = changed.dropna(subset="row_id").select("row_id", hash_fingerprint())
+            self.table.update(_typed(changed), superseded, batch_id)
 
     def read(self) -> DataFrame:
         """All typed fields, the first and last day of landing, and ``month_start``."""
         return self.table.read().drop("row_id", "irregular_line", "fingerprint")
 
     def _known_versions(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        known = self.table.history()
-        if self.table.partitions():
-            known = sharing_key(known, lines.select(hash_fingerprint()), "fingerprint", scratch)
+        known = self.table.matching(lines.select(hash_fingerprint()), scratch)
         text = F.coalesce("irregular_line", TRANSACTION.regular_line)
-        return self.table.current(known).withColumn("line", text).select("hash", *VERSION, "row_id")
+        return known.withColumn("line", text).select("hash", *VERSION, "row_id")
 
 
 def _changes(versions: DataFrame) -> DataFrame:

@@ -5,26 +5,30 @@ that they retire, which readers leave out. Once those are a good share of the ta
 anew without them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.table import Table
 
 MAX_RETIRED_SHARE = 0.25
 
-# The ids of retired rows have no other values, so they gather where Spark puts null partitions.
+# What retires a row has only its id and key, and so lies where Spark puts a null partition.
 _RETIRED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UpdatableTable:
-    """A table whose rows have a ``row_id``. The column ``partition_by`` must never be null."""
+    """A table whose rows have a ``row_id``, and are looked up by their ``key``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    The column ``partition_by`` must never be null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, partition_by: str):
         with_id = f"row_id struct<version: bigint, serial: bigint>, {schema}"
-        self.stored = Table(spark, path, with_id, [partition_by])
+        self.stored, self._key = Table(spark, path, with_id, [partition_by]), key
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as text."""
@@ -32,24 +36,25 @@ class UpdatableTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.current(self.history())
-
-    def history(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of all or some partitions, with retired ones, to narrow for ``current``."""
-        return self.stored.read(self.partitions() if partitions is None else partitions)
+        return self._without_retired(self.stored.read())
 
-    def current(self, history: DataFrame) -> DataFrame:
-        """Those of some rows of ``history`` that have not been retired."""
-        retired = self.stored.read([_RETIRED_PARTITION]).select("row_id")
-        return history.join(retired, "row_id", "left_anti")
+    def matching(
+        self, batch: DataFrame, scratch: Scratch, partitions: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current rows, of all or some partitions, whose key is in ``batch``."""
+        partitions = self.partitions() if partitions is None else partitions
+        if not partitions:
+            return self.stored.read([])
+        rows = self.stored.read([*partitions, _RETIRED_PARTITION])
+        return self._without_retired(sharing_key(rows, batch, self._key, scratch))
 
     def update(self, added: DataFrame, retired: DataFrame, batch_id: str | None = None) -> None:
-        """In one step, add some rows and retire the current ones whose ``row_id`` is given."""
+        """In one step, add some rows and retire current ones, given by ``row_id`` and key."""
         version, (partition,) = self.stored.version(), self.stored.partition_by
         number = F.lit(version.number).cast("long").alias("version")
         row_id = F.struct(number, F.monotonically_increasing_id().alias("serial"))
         changes = added.withColumn("row_id", row_id).unionByName(
-            retired.select("row_id"), allowMissingColumns=True
+            retired.select("row_id", self._key), allowMissingColumns=True
         )
         with Scratch(self.stored.spark) as scratch:
             changes, counts = scratch.store_observing(
@@ -59,7 +64,10 @@ class UpdatableTable:
             if totals["retired"] <= MAX_RETIRED_SHARE * totals["added"]:
                 self.stored.append(changes, batch_id, **{n: str(totals[n]) for n in totals})
                 return
-            staying = self.read().join(changes.where(F.isnull(partition)), "row_id", "left_anti")
-            rows = staying.unionByName(changes.dropna(subset=partition).select(staying.columns))
+            rows = self._without_retired(self.stored.read().unionByName(changes))
             remaining = totals["added"] - totals["retired"]
             self.stored.replace(rows, batch_id, added=str(remaining), retired="0")
+
+    def _without_retired(self, rows: DataFrame) -> DataFrame:
+        retires = F.isnull(self.stored.partition_by[0])
+        return rows.where(~retires).join(rows.where(retires)[["row_id"]], "row_id", "left_anti")

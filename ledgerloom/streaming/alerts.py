@@ -106,7 +106,7 @@ class LargeReceiverAlerts(StreamingJob):
     def _income(self) -> UpdatableTable:
         """The total of each address that has no alert yet, by the month in which it last grew."""
         schema = "address string, value decimal(38,0), payments bigint, last_month date"
-        return UpdatableTable(self.spark, f"{self.output}/income", schema, "last_month")
+        return UpdatableTable(self.spark, f"{self.output}/income", schema, "address", "last_month")
 
     @property
     def _counted(self) -> Table:
@@ -127,8 +127,7 @@ class LargeReceiverAlerts(StreamingJob):
             alerted = sharing_key(earlier_alerts, lines, "address", scratch).select("address")
             still_open = not_among(lines, "address", alerted)
             fresh = scratch.store(not_yet_in(self._counted, still_open, scratch))
-            known = sharing_key(self._income.history(), fresh, "address", scratch)
-            days = scratch.store(_running_totals(fresh, self._income.current(known)))
+            days = scratch.store(_running_totals(fresh, self._income.matching(fresh, scratch)))
 
             total, limit = F.col("total_value"), F.lit(str(LARGE_INCOME)).cast(AMOUNT)
             crossings = days.where((total >= limit) & (total - F.col("value") < limit))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import SECONDS_PER_DAY, utc_month
-from ledgerloom.operators.broadcast import sharing_key
 from ledgerloom.sources.transactions import TRANSACTION
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.updates import UpdatableTable
@@ -52,7 +51,8 @@ class SenderBursts(StreamingJob):
 
     @property
     def _sessions(self) -> UpdatableTable:
-        return UpdatableTable(self.spark, f"{self.output}/sessions", SCHEMA, "last_month")
+        path = f"{self.output}/sessions"
+        return UpdatableTable(self.spark, path, SCHEMA, "from_address", "last_month")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         single_lines = TRANSACTION.parse(self.arriving()).select(
@@ -75,8 +75,8 @@ class SenderBursts(StreamingJob):
                 back=F.min(utc_month(F.col("first_timestamp") - MAX_GAP_SECONDS)),
             )
             months = [month for month in sessions.partitions() if month >= str(reach["back"])]
-            known = sharing_key(sessions.history(months), spans, "from_address", scratch)
-            together = spans.unionByName(sessions.current(known), allowMissingColumns=True)
+            known = sessions.matching(spans, scratch, months)
+            together = spans.unionByName(known, allowMissingColumns=True)
             changed = scratch.store(_in_changed_sessions(together))
             merged = changed.groupBy("from_address", "session").agg(*_combined())
             dated = merged.drop("session").withColumn("last_month", utc_month("last_timestamp"))

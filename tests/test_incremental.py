@@ -39,7 +39,7 @@ def test_a_moved_transaction_leaves_no_copy_and_other_months_stay_as_they_are(sp
     in_march = {"block_timestamp": seconds(60)}
     others = [(61, transaction(hash=name, **in_march)) for name in "bc"]
     table.merge(landed(spark, [transaction(hash="a"), *others]))
-    march_files = set(table.table.history([day(59)]).inputFiles())
+    march_files = set(table.table.stored.read([day(59)]).inputFiles())
 
     table.merge(landed(spark, [(62, transaction(hash="a", **in_march))]))
     assert rows_of(table.read(), "hash", "month_start", "first_landed_on", "last_landed_on") == [

@@ -14,6 +14,7 @@ from ledgerloom.storage.json_arrays import read_json_array, write_json_array
 from ledgerloom.storage.table import Table
 from ledgerloom.storage.updates import UpdatableTable
 from tests.builders import frame, rows_of
+from tests.plans import rows_moved
 
 SCHEMA = "amount bigint, part string"
 
@@ -50,18 +51,29 @@ def test_a_version_does_not_grow_with_the_number_of_appends(spark, table, monkey
 
 
 def test_an_update_rewrites_nothing_until_many_rows_are_retired(spark, tmp_path):
-    table = UpdatableTable(spark, str(tmp_path), SCHEMA, "part")
+    table = UpdatableTable(spark, str(tmp_path), SCHEMA, "amount", "part")
     table.update(frame(spark, SCHEMA, [(n, "a") for n in range(8)]), table.read())
-    first_files = set(table.history().inputFiles())
+    first_files = set(table.stored.read().inputFiles())
     for _ in range(2):
         table.update(frame(spark, SCHEMA, [(10, "b")]), table.read().where("amount = 0"), "once")
     assert rows_of(table.read(), "amount") == [(n,) for n in (*range(1, 8), 10)]
-    assert first_files < set(table.history().inputFiles())
+    assert first_files < set(table.stored.read().inputFiles())
 
     table.update(frame(spark, SCHEMA, [(11, "b")]), table.read().where("amount < 7"))
     assert rows_of(table.stored.read(), "amount", "part") == [(7, "a"), (10, "b"), (11, "b")]
 
 
+def test_a_lookup_shuffles_neither_other_rows_nor_other_retired_ones(spark, tmp_path, many_tasks):
+    table = UpdatableTable(spark, str(tmp_path), SCHEMA, "amount", "part")
+    rows = spark.range(5000).selectExpr("id as amount", "'a' as part")
+    table.update(rows, table.read())
+    table.update(rows.limit(0), table.read().where("amount < 1000"))
+    with scratch.Scratch(spark) as space:
+        found = table.matching(rows.where("amount in (999, 1000)"), space)
+        assert rows_moved(spark, found.collect) < 10
+        assert rows_of(found, "amount") == [(1000,)]
+
+
 def test_replacing_a_partition_leaves_the_others_alone(spark, table):
     untouched = set(table.read(["b"]).inputFiles())
     table.replace_partitions(frame(spark, SCHEMA, [(4, "b"), (5, "c")]), ["a"])
