@@ -91,9 +91,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return Ragged(self.values[positions_in(starts, lengths)], offsets_of(lengths))
+        return Ragged.from_arrow(self.to_binary().take(rows), self.values.dtype)
 
     def where(self, wanted: np.ndarray) -> "Ragged":
         """Every row, with only those of its values that are ``wanted``."""

@@ -1,8 +1,11 @@
 """Running NumPy code on the executors, over Arrow batches whose size in bytes is bounded."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -19,7 +22,7 @@ from ledgerloom.storage.scratch import scratch_root
 # Work on every character is fastest while its arrays fit the processor's cache.
 SMALL_BATCH_BYTES = 2**18
 # Work that combines repeated words gains from seeing many documents at once.
-LARGE_BATCH_BYTES = 6 * 2**20
+LARGE_BATCH_BYTES = 2**22
 # What a row counts for beside its text, so that a batch of empty texts is bounded too.
 BYTES_PER_ROW = 64
 
@@ -49,6 +52,23 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+@contextmanager
+def _lean_worker() -> Iterator[None]:
+    """Give freed memory back to the system before and after a task.
+
+    A worker serves many tasks, and both Arrow and NumPy would each keep the most they ever needed.
+    """
+    _release_memory()
+    yield
+    _release_memory()
+
+
 def _slices(array: pa.Array, batch_bytes: int) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(array).to_numpy() + BYTES_PER_ROW, batch_bytes)
 
@@ -57,9 +77,10 @@ def bounded_batches(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = SMALL_BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by the size of the first column: a string or binary one without nulls."""
-    for batch in batches:
-        for rows in _slices(batch.column(0), batch_bytes):
-            yield batch[rows]
+    with _lean_worker():
+        for batch in batches:
+            for rows in _slices(batch.column(0), batch_bytes):
+                yield batch[rows]
 
 
 def batched(
@@ -71,9 +92,10 @@ def batched(
     """``function`` of a string or binary column without nulls. No value is ever divided."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in arrays:
-            for rows in _slices(array, batch_bytes):
-                yield function(array[rows])
+        with _lean_worker():
+            for array in arrays:
+                for rows in _slices(array, batch_bytes):
+                    yield function(array[rows])
 
     return F.arrow_udf(apply, return_type)(column)
 
