@@ -1,15 +1,23 @@
-"""Filtering documents by how much they surprise a model of trusted text."""
+"""Filtering documents by how much they surprise a model of trusted text.
 
-from pyspark.sql import DataFrame
+A model finds the very texts that it was trained on far too likely. So the texts are dealt into
+folds, and each fold is judged by a model of the trusted text of the other folds.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.kneser_ney import KneserNeyModel
+from ledgerloom.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from ledgerloom.llm.selection import having_key
 from ledgerloom.operators.quantiles import holds_percentile, with_cumulative_frequency
 from ledgerloom.operators.skew import lookup
 from ledgerloom.storage.scratch import materialize
 
 KEEP_PERCENT = 90
+FOLDS = 2
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -21,21 +29,32 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return having_key(documents, F.col("doc_id"), trusted.select("doc_id"))
 
 
+def train_fold_models(trusted: DataFrame, folds: int = FOLDS) -> list[KneserNeyModel]:
+    """For each fold, a model that has seen no text of that fold, nor any copy of one."""
+    return [train_kneser_ney(trusted.where(_fold(folds) != fold)) for fold in range(folds)]
+
+
 def judge_perplexity(
-    documents: DataFrame, model: KneserNeyModel, keep_percent: int = KEEP_PERCENT
+    documents: DataFrame, models: Sequence[KneserNeyModel], keep_percent: int = KEEP_PERCENT
 ) -> DataFrame:
     """For each row, its ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
 
     The threshold is the exact ``keep_percent`` quantile over all rows of the language, and a row is
-    kept up to it, ties included. Rows without a language form one more language. A text that the
-    model was trained on scores lower than it otherwise would.
+    kept up to it, ties included. Rows without a language form one more language. ``models`` come
+    from ``train_fold_models``, or are a single one whose text is no part of the documents.
 
     A null text, or one without a word, has no perplexity and is not kept. Texts are read whole, and
     repeated rows each count and are judged alike. Other columns are ignored, and an empty table
     gives an empty result.
     """
     keyed = documents.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_key"))
-    scored = materialize(lookup(keyed.drop("text"), model.perplexities(keyed), "text_key", "left"))
+    by_fold = (
+        model.perplexities(keyed.where(_fold(len(models)) == fold))
+        for fold, model in enumerate(models)
+    )
+    scored = materialize(
+        lookup(keyed.drop("text"), reduce(DataFrame.union, by_fold), "text_key", "left")
+    )
     # Unlike null itself, a struct that holds null can be joined on.
     scored = scored.withColumn("language", F.struct("lang"))
     histogram = (
@@ -52,3 +71,7 @@ def judge_perplexity(
     return lookup(scored, materialize(thresholds), "language", "left").select(
         "doc_id", "lang", "perplexity", "threshold", kept.alias("kept")
     )
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.hash("text"), F.lit(folds))

@@ -12,7 +12,6 @@ from ledgerloom.llm.bpe import ID_TYPE, BytePairCodec
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.embedding_dedup import find_near_duplicates
 from ledgerloom.llm.jaccard_join import JaccardJoin
-from ledgerloom.llm.kneser_ney import train_kneser_ney
 
 SHARDS = 16
 
@@ -70,8 +69,8 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
     corpus = Corpus(spark, corpus_dir)
-    model = train_kneser_ney(perplexity.trusted_documents(corpus.documents(), corpus.labels()))
-    return perplexity.judge_perplexity(corpus.documents(), model)
+    trusted = perplexity.trusted_documents(corpus.documents(), corpus.labels())
+    return perplexity.judge_perplexity(corpus.documents(), perplexity.train_fold_models(trusted))
 
 
 def toxicity_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.kneser_ney import FALLBACK_DISCOUNTS, train_kneser_ney
-from ledgerloom.llm.perplexity import judge_perplexity, trusted_documents
+from ledgerloom.llm.perplexity import judge_perplexity, train_fold_models, trusted_documents
 from tests.builders import frame, rows_of
 from tests.llm.samples import ODD_ROWS, documents, words_of
 
@@ -103,13 +103,12 @@ def test_each_language_is_cut_at_its_own_quantile_and_odd_rows_have_a_result(spa
     rows = [(n, skewed_prose(n), "en") for n in range(1000, 1020)]
     rows += [(n, skewed_prose(n % 3).upper() + " zz", "tied") for n in range(2000, 2009)]
     rows += [(*row, None) for row in ODD_ROWS]
-    judged = judge_perplexity(documents(spark, rows, SCHEMA), model, keep_percent=50).collect()
+    judged = judge_perplexity(documents(spark, rows, SCHEMA), [model], keep_percent=50).collect()
     for lang, kept in {"en": 10, "tied": 6, None: 6}.items():
         own = [row for row in judged if row.lang == lang]
         expected = sorted(filter(None, (plain.perplexity(t) for _, t, of in rows if of == lang)))
-        assert sorted(
-            filter(None, (row.perplexity for row in own))
-        ) == pytest.approx(expected, rel=1e-5)
+        found = sorted(filter(None, (row.perplexity for row in own)))
+        assert found == pytest.approx(expected, rel=1e-5)
         (threshold,) = {row.threshold for row in own}
         assert threshold == pytest.approx(expected[(len(expected) - 1) // 2], rel=1e-5)
         assert all(
@@ -122,8 +121,8 @@ def test_each_language_is_cut_at_its_own_quantile_and_odd_rows_have_a_result(spa
 def test_without_trusted_text_all_tie_and_without_documents_nothing_comes_out(spark):
     model = train_kneser_ney(documents(spark, []))
     rows = documents(spark, [(1, "one", "en"), (2, "two words", "en")], SCHEMA)
-    assert rows_of(judge_perplexity(rows, model), "doc_id", "kept") == [(1, True), (2, True)]
-    assert judge_perplexity(documents(spark, [], SCHEMA), model).isEmpty()
+    assert rows_of(judge_perplexity(rows, [model]), "doc_id", "kept") == [(1, True), (2, True)]
+    assert judge_perplexity(documents(spark, [], SCHEMA), [model]).isEmpty()
 
 
 def test_a_document_is_trusted_only_if_no_label_speaks_against_it(spark):
@@ -133,10 +132,12 @@ def test_a_document_is_trusted_only_if_no_label_speaks_against_it(spark):
     assert rows_of(trusted, "doc_id") == [(1,), (2,)]
 
 
-def test_junk_is_rejected_and_unseen_good_documents_are_kept(large_corpus):
-    rows, labels = large_corpus.documents(), large_corpus.labels()
-    model = train_kneser_ney(trusted_documents(rows, labels.where("doc_id % 2 = 0")))
-    unseen = labels.where("doc_id % 2 = 1")
-    judged = judge_perplexity(rows.join(unseen, "doc_id"), model).join(unseen, "doc_id")
-    good, kept = np.array(rows_of(judged, "quality", "kept")).T
+def test_junk_is_rejected_and_trusted_documents_get_no_advantage(large_corpus):
+    labels = large_corpus.labels()
+    rows = large_corpus.documents().join(labels, "doc_id")
+    models = train_fold_models(trusted_documents(rows, labels.where("doc_id % 2 = 0")))
+    judged = judge_perplexity(rows, models).join(labels, "doc_id")
+    ids, good, kept, scores = np.array(rows_of(judged, "doc_id", "quality", "kept", "perplexity")).T
     assert kept[good == 1].mean() >= 0.99 and kept[good == 0].mean() <= 0.35
+    trusted, unseen = (np.median(scores[(good == 1) & (ids % 2 == rest)]) for rest in (0, 1))
+    assert trusted == pytest.approx(unseen, rel=0.1)
