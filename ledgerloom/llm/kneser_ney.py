@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import parcels
 from ledgerloom.llm.ngrams import Words
 from ledgerloom.llm.ragged import Ragged, offsets_of, runs_of
-from ledgerloom.llm.tasks import bounded_batches, map_batches, whole_text
+from ledgerloom.llm.tasks import by_shard, map_batches, whole_text
 from ledgerloom.storage.scratch import Scratch, materialize
 
 WORD_BITS = 18
@@ -37,13 +37,12 @@ FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 # These divide the work, and do not change any perplexity.
 SHARD_WORDS = 2**20
 LOOKUPS_PER_TASK = 2**20
-SCORING_PASSES = 3
+SCORING_PASSES = 2
 
 _WORD_MASK = 2**WORD_BITS - 1
 _U_BITS = _WORD_MASK << WORD_BITS
 # Log probabilities are added up as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-20
-_BATCH_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ class Vocabulary:
     def shard_limits(self, shard_words: int) -> np.ndarray:
         """Keys that cut the trusted text into equal shards, if u were independent of v."""
         before = offsets_of(self.counts)
-        shards = max(before[-1] // shard_words, parcels.MIN_SHARDS)
+        shards = parcels.shard_count(before[-1], shard_words)
         targets = np.arange(1, shards) * (before[-1] / shards)
         v = np.searchsorted(before, targets, "right") - 1
         u = np.searchsorted(before[1:-1], (targets - before[v]) / self.counts[v] * before[-1])
@@ -140,13 +139,13 @@ class KneserNeyModel:
         spark, texts = texts.sparkSession, texts.select(whole_text(), "text_key")
         tasks = offsets_of(self._lookups(texts) // (passes * lookups_per_task) + 1)
         counts = self.counts.mapInArrow(partial(_copy_to_tasks, tasks), parcels.PARCELS)
-        ask = partial(_requests, self.vocabulary, self.limits, tasks)
+        ask, divide = partial(_requests, self.vocabulary), partial(_divide_among_tasks, tasks)
         smoothing = self.smoothing
 
         def score(part: int) -> DataFrame:
             own = texts.where(F.pmod("text_key", F.lit(passes)) == part)
-            requests = map_batches(own, ask, parcels.PARCELS, _BATCH_BYTES)
-            answers = requests.groupBy("shard").cogroup(counts.groupBy("shard"))
+            requests = parcels.send(own, ask, self.limits, divide)
+            answers = by_shard(requests, tasks[-1]).cogroup(by_shard(counts, tasks[-1]))
             sums = answers.applyInArrow(
                 lambda asked, known: smoothing.answer(asked, known),
                 "text_key long, log_units long, tokens long",
@@ -164,10 +163,11 @@ class KneserNeyModel:
 
         def count(batch: pa.Array, _text_keys: pa.Array) -> pa.RecordBatch:
             keys = np.sort(vocabulary.trigrams(batch.unique()).values)
-            loads = np.diff(np.searchsorted(keys, limits))
-            return pa.record_batch({"index": np.flatnonzero(loads), "count": loads[loads > 0]})
+            shards = np.searchsorted(limits, keys, "right") - 1
+            runs = runs_of(shards)
+            return pa.record_batch({"index": shards[runs[:-1]], "count": np.diff(runs)})
 
-        loads = map_batches(texts, count, "index long, count long", _BATCH_BYTES)
+        loads = map_batches(texts, count, "index long, count long")
         return _totals_by_index(loads, len(limits) - 1)
 
 
@@ -185,17 +185,15 @@ def train_kneser_ney(
         vocabulary = _choose_vocabulary(texts, min(max_words, MAX_WORDS), scratch)
         limits = vocabulary.shard_limits(shard_words)
 
-        def count_trigrams(batch: pa.Array) -> pa.RecordBatch:
-            return _counted_parcels(vocabulary.trigrams(batch).values, limits)
-
         def count_predecessors(stored: pa.Array) -> pa.RecordBatch:
             (keys,) = parcels.unpack(stored, "key")
-            return _counted_parcels(keys & ~_U_BITS, limits)
+            records = _counted(keys & ~_U_BITS)
+            return parcels.addressed(parcels.split(records, limits[:-1], limits[1:]))
 
-        seen = map_batches(texts, count_trigrams, parcels.PARCELS, _BATCH_BYTES)
-        trigrams = scratch.keep(scratch.store(_total_by_shard(seen)))
+        seen = parcels.send(texts, lambda some: _counted(vocabulary.trigrams(some).values), limits)
+        trigrams = scratch.keep(scratch.store(_total_by_shard(seen, len(limits) - 1)))
         continued = map_batches(trigrams[["parcel"]], count_predecessors, parcels.PARCELS, 1)
-        bigrams = scratch.store(_total_by_shard(continued))
+        bigrams = scratch.store(_total_by_shard(continued, len(limits) - 1))
         spread = map_batches(bigrams[["parcel"]], partial(_to_users, limits), parcels.PARCELS, 1)
         counts = trigrams["shard", "parcel"].union(scratch.keep(scratch.store(spread)))
         smoothing = Smoothing(
@@ -244,9 +242,8 @@ def _choose_vocabulary(texts: DataFrame, max_words: int, scratch: Scratch) -> Vo
     return Vocabulary(pd.Index(chosen["hash"].to_numpy()), counts, totals["distinct"] - len(chosen))
 
 
-def _counted_parcels(keys: np.ndarray, limits: np.ndarray) -> pa.RecordBatch:
-    records = pa.table(np.unique(keys, return_counts=True), ["key", "count"])
-    return parcels.addressed(parcels.split(records, limits[:-1], limits[1:]))
+def _counted(keys: np.ndarray) -> pa.Table:
+    return pa.table(np.unique(keys, return_counts=True), ["key", "count"])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,19 +256,19 @@ def _frequencies_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _total_by_shard(partial_counts: DataFrame) -> DataFrame:
+def _total_by_shard(partial_counts: DataFrame, shards: int) -> DataFrame:
     """One ``parcel`` of totals per ``shard``, and the ``frequencies`` of the totals 1 to 4."""
 
     def total(shard: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.zeros(0, np.int64)
-        for batch in bounded_batches((rows.select(["parcel"]) for rows in batches), _BATCH_BYTES):
-            more_keys, more_counts = parcels.unpack(batch["parcel"], "key", "count")
+        for some in parcels.in_portions(batches):
+            more_keys, more_counts = parcels.unpack(some, "key", "count")
             keys, counts = _summed(np.append(keys, more_keys), np.append(counts, more_counts))
         row = parcels.addressed([(shard[0].as_py(), pa.table({"key": keys, "count": counts}))])
         yield row.append_column("frequencies", pa.array([_frequencies_of_counts(counts)]))
 
     schema = f"{parcels.PARCELS}, frequencies array<long>"
-    return partial_counts.groupBy("shard").applyInArrow(total, schema)
+    return by_shard(partial_counts, shards).applyInArrow(total, schema)
 
 
 def _to_users(limits: np.ndarray, stored: pa.Array) -> pa.RecordBatch:
@@ -301,7 +298,7 @@ def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
         counts = np.bincount(keys & _WORD_MASK)
         return pa.record_batch({"index": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial_counts = map_batches(bigrams[["parcel"]], count, "index long, count long", _BATCH_BYTES)
+    partial_counts = map_batches(bigrams[["parcel"]], count, "index long, count long")
     counts = _totals_by_index(partial_counts, ids)
     discounts = discounts_from(_frequencies_of_counts(counts))
     table = CountTable(np.flatnonzero(counts), counts[counts > 0], discounts)
@@ -318,26 +315,19 @@ def _copy_to_tasks(
                 yield pa.record_batch({"shard": [task], "parcel": batch["parcel"][row : row + 1]})
 
 
-def _requests(
-    vocabulary: Vocabulary,
-    limits: np.ndarray,
-    tasks: np.ndarray,
-    texts: pa.Array,
-    text_keys: pa.Array,
-) -> pa.RecordBatch:
-    """Address the trigrams of a batch's distinct texts to the tasks of their shards."""
+def _requests(vocabulary: Vocabulary, texts: pa.Array, text_keys: pa.Array) -> pa.Table:
+    """The trigrams of a batch's distinct texts, in order."""
     distinct, firsts = np.unique(text_keys.to_numpy(), return_index=True)
     keys = vocabulary.trigrams(texts.take(firsts))
     order = np.argsort(keys.values)
-    records = pa.table({"key": keys.values, "text_key": distinct.repeat(keys.lengths)}).take(order)
+    return pa.table({"key": keys.values, "text_key": distinct.repeat(keys.lengths)}).take(order)
 
-    def deliveries() -> Iterator[tuple[int, pa.Table]]:
-        for shard, own in parcels.split(records, limits[:-1], limits[1:]):
-            chosen = tasks[shard] + own["text_key"].to_numpy() % (tasks[shard + 1] - tasks[shard])
-            for task in pd.unique(chosen).tolist():
-                yield task, own.filter(chosen == task)
 
-    return parcels.addressed(deliveries())
+def _divide_among_tasks(tasks: np.ndarray, requests: parcels.Deliveries) -> parcels.Deliveries:
+    for shard, own in requests:
+        chosen = tasks[shard] + own["text_key"].to_numpy() % (tasks[shard + 1] - tasks[shard])
+        for task in pd.unique(chosen).tolist():
+            yield task, own.filter(chosen == task)
 
 
 def _look_up(
