@@ -43,6 +43,9 @@ _WORD_MASK = 2**WORD_BITS - 1
 _U_BITS = _WORD_MASK << WORD_BITS
 # Log probabilities are added up as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-20
+_COPIES_PER_TASK = 64
+# A batch size in bytes that any row exceeds.
+_ONE_ROW_AT_A_TIME = 1
 
 
 @dataclass(frozen=True)
@@ -192,10 +195,12 @@ def train_kneser_ney(
 
         seen = parcels.send(texts, lambda some: _counted(vocabulary.trigrams(some).values), limits)
         trigrams = scratch.keep(scratch.store(_total_by_shard(seen, len(limits) - 1)))
-        continued = map_batches(trigrams[["parcel"]], count_predecessors, parcels.PARCELS, 1)
-        bigrams = scratch.store(_total_by_shard(continued, len(limits) - 1))
-        spread = map_batches(bigrams[["parcel"]], partial(_to_users, limits), parcels.PARCELS, 1)
-        counts = trigrams["shard", "parcel"].union(scratch.keep(scratch.store(spread)))
+        continued = map_batches(
+            trigrams[["parcel"]], count_predecessors, parcels.PARCELS, _ONE_ROW_AT_A_TIME
+        )
+        bigrams = scratch.keep(scratch.store(_total_by_shard(continued, len(limits) - 1)))
+        copies = scratch.keep(scratch.store(_copies_for_later_shards(bigrams, limits)))
+        counts = trigrams.union(bigrams).drop("frequencies").union(copies)
         smoothing = Smoothing(
             _unigram_probabilities(bigrams, len(vocabulary.counts)),
             _stored_discounts(bigrams),
@@ -271,11 +276,27 @@ def _total_by_shard(partial_counts: DataFrame, shards: int) -> DataFrame:
     return by_shard(partial_counts, shards).applyInArrow(total, schema)
 
 
-def _to_users(limits: np.ndarray, stored: pa.Array) -> pa.RecordBatch:
-    """Send the bigrams of each word v to every shard that has keys beginning with v."""
-    records = pa.table(_summed(*parcels.unpack(stored, "key", "count")), ["key", "count"])
-    word_starts = limits[:-1] >> 2 * WORD_BITS << 2 * WORD_BITS
-    return parcels.addressed(parcels.split(records, word_starts, limits[1:]))
+def _copies_for_later_shards(bigrams: DataFrame, limits: np.ndarray) -> DataFrame:
+    """A word's bigrams lie in the first shard that it spans. These are copies for the others."""
+
+    def of_last_word(stored: pa.Array, shards: pa.Array) -> pa.RecordBatch:
+        keys, counts = parcels.unpack(stored, "key", "count")
+        words = keys >> 2 * WORD_BITS
+        records = pa.table({"key": keys, "count": counts}).filter(words == words[-1])
+        last = limits.searchsorted((words[-1] + 1) << 2 * WORD_BITS) - 1
+        row = parcels.addressed([(shards[0].as_py() + 1, records)])
+        return row.append_column("last", pa.array([last]))
+
+    shard, last = F.col("shard"), F.col("last")
+    schema = f"{parcels.PARCELS}, last long"
+    block_end = F.least(shard + _COPIES_PER_TASK - 1, last)
+    return (
+        map_batches(bigrams["parcel", "shard"], of_last_word, schema, _ONE_ROW_AT_A_TIME)
+        .where(shard <= last)
+        .withColumn("shard", F.explode(F.sequence(shard, last, F.lit(_COPIES_PER_TASK))))
+        .repartition("shard")
+        .select(F.explode(F.sequence(shard, block_end)).alias("shard"), "parcel")
+    )
 
 
 def _totals_by_index(counts: DataFrame, size: int) -> np.ndarray:
