@@ -1,5 +1,5 @@
 """Preparing a text corpus for training language models: filter, deduplicate, encode and pack.
 
 Nothing else in the library depends on this package. Unlike the rest, it runs Python on the
-executors, in Arrow batches, so they need it installed or sent with ``tasks.ship_library``.
+executors, in Arrow batches, for which ``tasks.prepare_session`` makes them ready.
 """

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.tasks import ship_library
+from ledgerloom.llm.tasks import prepare_session
 
 
 class Corpus:
-    """A folder of Parquet tables. Opening it also sends this library to the executors."""
+    """A folder of Parquet tables. Opening it also prepares the session for the operators."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_library(spark)
+        prepare_session(spark)
         self._spark, self._path = spark, path
 
     def documents(self) -> DataFrame:

@@ -277,7 +277,10 @@ def _fingerprints(shingle_words: int, bits: int, texts: pa.Array) -> pa.Table:
 
 
 def _count_unshared(shard: pa.Table) -> pa.Table:
-    _, holders = _sole_holders(*parcels.unpack(shard["parcel"], "key", "node"))
+    keys, nodes = parcels.unpack(shard["parcel"], "key", "node")
+    # Sorting takes several copies of the records, so it gets a quarter of them at a time.
+    quarters = (keys & 3 == quarter for quarter in range(4))
+    holders = np.concatenate([_sole_holders(keys[own], nodes[own])[1] for own in quarters])
     nodes, counts = np.unique(holders[holders != _SEVERAL_NODES], return_counts=True)
     return pa.table({"node": nodes, "unshared": counts})
 

@@ -25,13 +25,21 @@ SMALL_BATCH_BYTES = 2**18
 LARGE_BATCH_BYTES = 2**22
 # What a row counts for beside its text, so that a batch of empty texts is bounded too.
 BYTES_PER_ROW = 64
+# Spark holds a batch several times outside its heap while it hands it to Python.
+TRANSFER_SETTING, TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, and use small Arrow batches unless a size is set."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_SIZE)
+    _send_library(spark)
+
+
+def _send_library(spark: SparkSession) -> None:
     package, context = Path(ledgerloom.__file__).parent, spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:

@@ -8,12 +8,12 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.bpe import DEFAULT_VOCABULARY, BytePairCodec
 from ledgerloom.llm.corpus import Corpus
-from ledgerloom.llm.tasks import ship_library
+from ledgerloom.llm.tasks import prepare_session
 
 
 @pytest.fixture(scope="session")
 def spark(spark):
-    ship_library(spark)
+    prepare_session(spark)
     return spark
 
 

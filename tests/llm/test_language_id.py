@@ -88,6 +88,5 @@ def test_a_model_that_learned_nothing_leaves_everything_undetermined(spark, rows
 
 def test_of_two_equal_languages_the_first_wins(spark):
     rows = documents(spark, [(1, "the same text", "b"), (2, "the same text", "a")], SCHEMA)
-    assert rows_of(
-        identify_languages(rows, train_language_model(rows)), "lang_pred"
-    ) == [("a",)] * 2
+    found = identify_languages(rows, train_language_model(rows))
+    assert rows_of(found, "lang_pred") == [("a",)] * 2

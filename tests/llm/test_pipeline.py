@@ -44,3 +44,11 @@ def test_without_labels_or_languages_only_copies_go(spark, corpus, tmp_path, row
     corpus.labels().limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.where("start = 0").count() == len({row for row in rows if row[0] != 5})
+
+
+def test_the_trained_filters_drop_blank_texts_and_keep_a_very_long_one(spark, archives):
+    docs = documents(spark, ODD_ROWS).withColumn("lang", F.when(F.col("doc_id") != 10, "xx"))
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, archives["medium"]))
+    found = rows_of(docs, "doc_id", "text")
+    assert all(text.strip() for _, text in found) and ODD_ROWS[-3] in found

@@ -58,9 +58,8 @@ def test_a_row_goes_to_the_shard_that_holds_its_middle(spark):
 def test_identical_rows_are_shared_among_tasks(spark, many_tasks):
     rows = spark.range(9000).select(F.when(F.col("id") < 3000, F.col("id")).alias("doc_id"))
     sharded, found = assign_shards(rows, 3, F.lit(7), ["doc_id"]), []
-    assert largest_task(
-        spark, lambda: found.extend(rows_of(sharded, "bytes_before", "shard"))
-    ) < 3000
+    most = largest_task(spark, lambda: found.extend(rows_of(sharded, "bytes_before", "shard")))
+    assert most < 3000
     assert found == [(start, start // 21_000) for start in accumulate([0] + [7] * 8999)]
 
 

@@ -51,9 +51,8 @@ def test_a_response_gives_two_records_that_name_it_and_keep_its_fields(spark):
     records = {kind: parse_record(row.record) for kind, row in rows.items()}
     for kind, record in records.items():
         assert rows[kind].record.endswith(record.body + b"\r\n\r\n")
-        assert (
-            record.get("WARC-Type"), record.get("WARC-Record-ID")
-        ) == (kind, rows[kind].record_id)
+        assert record.get("WARC-Type") == kind
+        assert record.get("WARC-Record-ID") == rows[kind].record_id
         assert record.get("WARC-Refers-To") == rows[kind].refers_to == "<urn:test:a>"
         assert record.get("WARC-Target-URI") == "https://example.org/a"
         assert record.get("WARC-Date") == "2024-01-02T03:04:05Z"
@@ -107,9 +106,8 @@ def test_odd_records_have_a_defined_result(spark):
     expected += [("<urn:test:image>", "metadata", None)]
     expected += [("<urn:test:damaged>", "metadata", "damaged_payload")]
     derived = derive(spark, *records).collect()
-    assert in_order(
-        (row.refers_to, row.warc_type, row.problem) for row in derived
-    ) == in_order(expected)
+    found = [(row.refers_to, row.warc_type, row.problem) for row in derived]
+    assert in_order(found) == in_order(expected)
     texts = {
         r.refers_to: parse_record(r.record).body for r in derived if r.warc_type == "conversion"
     }
