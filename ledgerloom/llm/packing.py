@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import ID_TYPE, BytePairCodec
 from ledgerloom.llm.ragged import Ragged, offsets_of, positions_in
-from ledgerloom.llm.tasks import LARGE_BATCH_BYTES, batched, map_batches, whole_text
+from ledgerloom.llm.tasks import LARGE_BATCH_BYTES, batched, by_shard, map_batches, whole_text
 from ledgerloom.operators.skew import busy_keys
 from ledgerloom.storage.scratch import Scratch
 
@@ -116,12 +116,14 @@ def pack_documents(
             ).withColumn("serial", F.monotonically_increasing_id()),
             documents=F.count("*"),
             mean_length=F.avg(_token_count(stored_type)),
+            load=F.sum(_load(stored_type)),
         )
         scratch.keep(encoded)
-    bm25 = _corpus_statistics(encoded, stored_type, **totals)
+    bm25 = _corpus_statistics(encoded, stored_type, totals["documents"], totals["mean_length"])
     pack = partial(_pack_shard, bm25, stored_type, window, query_terms)
     sharded = _with_shards(encoded, bm25, stored_type, shard_tokens)
-    return sharded.groupBy("shard").applyInArrow(lambda shard: pack(shard), PIECES)
+    shards = (totals["load"] or 0) // shard_tokens + 1
+    return by_shard(sharded, shards).applyInArrow(lambda shard: pack(shard), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -145,6 +147,10 @@ def _token_count(stored_type: np.dtype) -> Column:
     return (F.octet_length("ids") / stored_type.itemsize).cast("long")
 
 
+def _load(stored_type: np.dtype) -> Column:
+    return F.greatest(_token_count(stored_type), F.lit(LEAST_LOAD))
+
+
 def _corpus_statistics(
     encoded: DataFrame, stored_type: np.dtype, documents: int, mean_length: float | None
 ) -> Bm25:
@@ -173,11 +179,10 @@ def _with_shards(
 
     repeated = busy_keys(encoded, "row_key", REPEATS_PER_SHARD)
     topical = encoded.withColumn("term", batched(heaviest, "ids", "long"))
-    load = F.sum(F.greatest(_token_count(stored_type), F.lit(LEAST_LOAD)))
     # The window and the broadcast hold a row per term, at most the vocabulary.
     stretches = (
         topical.groupBy("term")
-        .agg(load.alias("load"))
+        .agg(F.sum(_load(stored_type)).alias("load"))
         .withColumn("load_before", F.sum("load").over(Window.orderBy("term")) - F.col("load"))
     )
     lot = F.xxhash64("row_key", F.when(F.col("row_count").isNotNull(), F.col("serial")))
