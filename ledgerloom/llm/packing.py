@@ -3,8 +3,8 @@
 The terms of a document are its token ids, weighted by BM25 with the statistics of the whole corpus.
 The inverted index is sharded by document, and documents with the same heaviest term share a shard.
 Within a shard, the document that opens a window is its seed: the index ranks the shard's unused
-documents against it, and the best of them fill the window. The last one is cut to fit, and its
-rest seeds the next window. So only the last window of a shard can need padding.
+documents against all its terms, and the best of them fill the window. The last one is cut to fit,
+and its rest seeds the next window. So only the last window of a shard can need padding.
 """
 
 from dataclasses import dataclass
@@ -23,13 +23,14 @@ from ledgerloom.storage.scratch import Scratch
 
 WINDOW = 4096
 END_ID = 2
-QUERY_TERMS = 32
 SHARD_TOKENS = 2**22
 # A short document takes up this many tokens of a shard, which bounds a shard's documents too.
 LEAST_LOAD = 256
 # More repeats of one row than this are spread over shards.
 REPEATS_PER_SHARD = 64
 SEQUENCES_PER_SHARD = 2**32
+# A term in more than this share of a shard's documents gets a dense row instead of a posting list.
+DENSE_SHARE = 1 / 8
 
 # BM25's usual saturation of repeated terms, and its discount for long documents.
 K1, B = 1.2, 0.75
@@ -62,24 +63,37 @@ class Bm25:
 
 
 class InvertedIndex:
-    """For each term, the documents of one shard that hold it and its weight in them."""
+    """For each term, the documents of one shard that hold it and its weight in them.
+
+    Most of the postings that a query meets are those of a few common terms. These are stored as
+    rows with a weight for every document, which are added without following any pointer.
+    """
 
     def __init__(self, documents: Ragged, bm25: Bm25):
         self._terms, weights = bm25.weigh(documents)
-        self._weights = self._terms.holding(weights)
-        by_term = np.argsort(self._terms.values, kind="stable")
-        self._posted_documents = self._terms.owners()[by_term]
-        self._posted_weights = weights[by_term]
-        self._list_lengths = np.bincount(self._terms.values)
+        terms, holders = self._terms.values, self._terms.owners()
+        list_lengths = np.bincount(terms)
+        self._is_common = list_lengths > DENSE_SHARE * len(documents)
+        common = self._is_common.take(terms)
+
+        self._row_numbers = self._is_common.cumsum() - 1
+        self._rows = np.zeros((self._is_common.sum(), len(documents)), np.float32)
+        self._rows[self._row_numbers.take(terms[common]), holders[common]] = weights[common]
+
+        by_term = np.flatnonzero(~common)[np.argsort(terms[~common], kind="stable")]
+        self._posted_documents, self._posted_weights = holders[by_term], weights[by_term]
+        self._list_lengths = np.where(self._is_common, 0, list_lengths)
         self._list_starts = offsets_of(self._list_lengths)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every document for a query of the seed's heaviest terms."""
-        query = self._terms[seed][np.argsort(-self._weights[seed], kind="stable")[:query_terms]]
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for a query of all the seed's terms."""
+        query = self._terms[seed]
         postings = positions_in(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(
+        by_rare_terms = np.bincount(
             self._posted_documents[postings], self._posted_weights[postings], len(self._terms)
         )
+        rows = self._row_numbers[query[self._is_common[query]]]
+        return self._rows[rows].sum(axis=0).astype(float) + by_rare_terms
 
 
 def pack_documents(
@@ -87,7 +101,6 @@ def pack_documents(
     codec: BytePairCodec,
     window: int = WINDOW,
     end_id: int = END_ID,
-    query_terms: int = QUERY_TERMS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Pack a table of ``doc_id`` and ``text`` into sequences of at most ``window`` tokens.
@@ -120,7 +133,7 @@ def pack_documents(
         )
         scratch.keep(encoded)
     bm25 = _corpus_statistics(encoded, stored_type, totals["documents"], totals["mean_length"])
-    pack = partial(_pack_shard, bm25, stored_type, window, query_terms)
+    pack = partial(_pack_shard, bm25, stored_type, window)
     sharded = _with_shards(encoded, bm25, stored_type, shard_tokens)
     shards = (totals["load"] or 0) // shard_tokens + 1
     return by_shard(sharded, shards).applyInArrow(lambda shard: pack(shard), PIECES)
@@ -195,7 +208,7 @@ def _with_shards(
 
 
 def _retrieval_order(
-    index: InvertedIndex, lengths: list[int], window: int, query_terms: int
+    index: InvertedIndex, lengths: list[int], window: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a shard's documents fill its windows, and the score that placed each."""
     used = np.zeros(len(lengths), bool)
@@ -212,7 +225,7 @@ def _retrieval_order(
         if not filled:
             filled = place(int(used.argmin()), np.nan)
             continue
-        scores = index.scores(order[-1], query_terms)
+        scores = index.scores(order[-1])
         scores[used] = -1
         while filled < window and len(order) < len(lengths):
             neighbour = int(scores.argmax())
@@ -221,13 +234,11 @@ def _retrieval_order(
     return np.array(order), np.array(placed_by)
 
 
-def _pack_shard(
-    bm25: Bm25, stored_type: np.dtype, window: int, query_terms: int, shard: pa.Table
-) -> pa.Table:
+def _pack_shard(bm25: Bm25, stored_type: np.dtype, window: int, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
     documents = Ragged.from_arrow(shard["ids"], stored_type)
     order, scores = _retrieval_order(
-        InvertedIndex(documents, bm25), documents.lengths.tolist(), window, query_terms
+        InvertedIndex(documents, bm25), documents.lengths.tolist(), window
     )
     stream = Ragged.from_arrow(shard["ids"].take(order), stored_type)
     cuts = np.union1d(stream.offsets, np.arange(0, len(stream.values), window))

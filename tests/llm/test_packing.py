@@ -102,19 +102,20 @@ def test_a_large_group_of_copies_is_spread_over_shards(spark, codec, ids):
     assert (len(pieces), len(shards)) == (2000, 10) and max(shards.values()) < 300
 
 
-def test_the_index_gives_the_scores_of_the_formula():
-    texts = [Random(seed).choices(range(12), k=3 + seed) for seed in range(20)]
-    bm25 = Bm25(idf=np.linspace(0.1, 3, 12), mean_length=12.5)
+@pytest.mark.parametrize("terms", [12, 400, 20_000], ids=["common", "mixed", "rare"])
+def test_the_index_gives_the_scores_of_the_formula_for_all_terms_of_the_seed(terms):
+    texts = [Random(seed).choices(range(terms), k=3 + seed) for seed in range(100)]
+    bm25 = Bm25(idf=np.linspace(0.1, 3, terms), mean_length=12.5)
 
-    def score(query: list[int], text: list[int]) -> float:
+    def score(query: set[int], text: list[int]) -> float:
         damping = K1 * (1 - B + B * len(text) / 12.5)
         return math.fsum(
             bm25.idf[t] * text.count(t) * (K1 + 1) / (text.count(t) + damping) for t in query
         )
 
     index = InvertedIndex(Ragged.from_lists(texts, np.uint16), bm25)
-    query = sorted(set(texts[15]), key=lambda term: -score([term], texts[15]))[:4]
-    assert np.allclose(index.scores(15, query_terms=4), [score(query, text) for text in texts])
+    for seed in (0, 99):
+        assert np.allclose(index.scores(seed), [score(set(texts[seed]), text) for text in texts])
 
 
 @pytest.mark.parametrize("words, tail", [(10, [320, 320, 2, 9, 9, 9, 9, 9]), (11, [320] * 3 + [2])])
