@@ -6,6 +6,10 @@ and with them it gets the bigram counts of its words v. Scoring sends each trigr
 its shard, where one join with those counts gives the fully interpolated probability.
 
 A common v spans many shards, and a shard that is asked very often is served by several tasks.
+
+The vocabulary is open. A common word is one id, from a table that fits every task. Any other word
+is spelled as two ids, a head and a tail cut from its hash, and so keeps counts of its own. The
+model thus tells the words of even a small language from gibberish. Perplexity is per word.
 """
 
 from collections.abc import Iterator
@@ -27,9 +31,13 @@ from ledgerloom.storage.scratch import Scratch, materialize
 
 WORD_BITS = 18
 # ANY takes the place of u in the key of a bigram.
-ANY, START, END, UNKNOWN, FIRST_WORD = range(5)
-MAX_WORDS = 2**WORD_BITS - FIRST_WORD
-# Words seen once stay unknown, which is how the model learns where new words appear.
+ANY, START, END, FIRST_HEAD = range(4)
+# The number of heads, and of tails.
+PIECES = 2**15
+FIRST_TAIL = FIRST_HEAD + PIECES
+FIRST_WORD = FIRST_TAIL + PIECES
+TABLE_WORDS = 2**WORD_BITS - FIRST_WORD
+# Words seen once are spelled, which is how the model learns how often new words appear.
 MIN_WORD_COUNT = 2
 # The usual discounts for counts of 0, 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
@@ -50,17 +58,24 @@ _ONE_ROW_AT_A_TIME = 1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest words by their ``hashes``, the ``counts`` by id, and how many are unknown."""
+    """The ``hashes`` of the words that are one id, and about how often each id occurs."""
 
     hashes: pd.Index
     counts: np.ndarray
-    unknown_words: int
 
-    def trigrams(self, texts: pa.Array) -> Ragged:
-        """For each text, the key of every word and of its end. A text without words has none."""
+    def spell(self, texts: pa.Array) -> Ragged:
+        """For each text, the ids of its words: one for a word of the table, two for any other."""
         words = _word_hashes(texts)
-        # A word that is not found has the index -1, and so the id UNKNOWN.
-        ids = words.holding(self.hashes.get_indexer(words.values) + FIRST_WORD)
+        ids = self.hashes.get_indexer(words.values) + FIRST_WORD
+        rare = np.flatnonzero(ids < FIRST_WORD)
+        heads, tails = np.divmod(words.values[rare] % PIECES**2, PIECES)
+        ids[rare] = FIRST_TAIL + tails
+        offsets = words.offsets + rare.searchsorted(words.offsets)
+        return Ragged(np.insert(ids, rare, FIRST_HEAD + heads), offsets)
+
+    def trigrams(self, texts: pa.Array) -> Ragged:
+        """For each text, the key of every id and of its end. A text without words has none."""
+        ids = self.spell(texts)
         ids = ids.followed_by(END, (ids.lengths > 0).astype(int))
         w = ids.values
         v = np.where(np.roll(w, 1) == END, START, np.roll(w, 1))
@@ -100,7 +115,6 @@ class Smoothing:
     unigrams: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
-    unknown_words: int
 
     def answer(self, requests: pa.Table, counts: pa.Table) -> pa.Table:
         """Join one shard's trigrams with its counts, and add up each text's log probability."""
@@ -109,14 +123,14 @@ class Smoothing:
         is_bigram = known & _U_BITS == ANY
         bigrams = CountTable(known[is_bigram], amounts[is_bigram], self.bigram_discounts)
         trigrams = CountTable(known[~is_bigram], amounts[~is_bigram], self.trigram_discounts)
-        words = keys & _WORD_MASK
-        lower = bigrams.interpolate(keys & ~_U_BITS, self.unigrams[words])
-        # The unknown words share their probability, or gibberish would be the likeliest text.
-        sharers = np.where(words == UNKNOWN, max(self.unknown_words, 1), 1)
-        units = np.rint(np.log(trigrams.interpolate(keys, lower) / sharers) / _LOG_UNIT)
+        ids = keys & _WORD_MASK
+        lower = bigrams.interpolate(keys & ~_U_BITS, self.unigrams[ids])
+        units = np.rint(np.log(trigrams.interpolate(keys, lower)) / _LOG_UNIT)
         texts, distinct = pd.factorize(text_keys)
         sums = np.bincount(texts, units).astype(np.int64)
-        return pa.table({"text_key": distinct, "log_units": sums, "tokens": np.bincount(texts)})
+        is_head = (FIRST_HEAD <= ids) & (ids < FIRST_TAIL)
+        words = np.bincount(texts[~is_head], minlength=len(distinct))
+        return pa.table({"text_key": distinct, "log_units": sums, "words": words})
 
 
 @dataclass(frozen=True)
@@ -151,10 +165,10 @@ class KneserNeyModel:
             answers = by_shard(requests, tasks[-1]).cogroup(by_shard(counts, tasks[-1]))
             sums = answers.applyInArrow(
                 lambda asked, known: smoothing.answer(asked, known),
-                "text_key long, log_units long, tokens long",
+                "text_key long, log_units long, words long",
             )
             # Copies in other batches add to both sums alike.
-            mean = F.sum("log_units") / F.sum("tokens") * _LOG_UNIT
+            mean = F.sum("log_units") / F.sum("words") * _LOG_UNIT
             return materialize(sums.groupBy("text_key").agg(F.exp(-mean).alias("perplexity")))
 
         with parcels.short_lived_shuffles(spark):
@@ -175,17 +189,17 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(
-    trusted: DataFrame, max_words: int = MAX_WORDS, shard_words: int = SHARD_WORDS
+    trusted: DataFrame, table_words: int = TABLE_WORDS, shard_words: int = SHARD_WORDS
 ) -> KneserNeyModel:
     """Count every trigram of every ``text`` of ``trusted``, each text being one sequence.
 
-    Words lie between ASCII white space, with A to Z in lower case. The vocabulary is the commonest
-    ``max_words`` at most, where equally common words are all in or all out. Without any trusted
-    text, every text gets the same perplexity.
+    Words lie between ASCII white space, with A to Z in lower case. The commonest ``table_words`` at
+    most are one id each, where equally common words are all in or all out; the rest are spelled.
+    Without any trusted text, every text gets the same perplexity.
     """
     spark, texts = trusted.sparkSession, trusted.select(whole_text())
     with parcels.short_lived_shuffles(spark), Scratch(spark) as scratch:
-        vocabulary = _choose_vocabulary(texts, min(max_words, MAX_WORDS), scratch)
+        vocabulary = _choose_vocabulary(texts, min(table_words, TABLE_WORDS), scratch)
         limits = vocabulary.shard_limits(shard_words)
 
         def count_predecessors(stored: pa.Array) -> pa.RecordBatch:
@@ -205,7 +219,6 @@ def train_kneser_ney(
             _unigram_probabilities(bigrams, len(vocabulary.counts)),
             _stored_discounts(bigrams),
             _stored_discounts(trigrams),
-            vocabulary.unknown_words,
         )
     return KneserNeyModel(vocabulary, limits, counts, smoothing)
 
@@ -225,7 +238,7 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return hashes.holding(hashes.values.view(np.int64))
 
 
-def _choose_vocabulary(texts: DataFrame, max_words: int, scratch: Scratch) -> Vocabulary:
+def _choose_vocabulary(texts: DataFrame, table_words: int, scratch: Scratch) -> Vocabulary:
     def count(batch: pa.Array) -> pa.RecordBatch:
         hashes, counts = np.unique(_word_hashes(batch).values, return_counts=True)
         return pa.record_batch({"hash": hashes, "count": counts})
@@ -233,18 +246,17 @@ def _choose_vocabulary(texts: DataFrame, max_words: int, scratch: Scratch) -> Vo
     counted = map_batches(texts, count, "hash long, count long")
     words, totals = scratch.store_observing(
         counted.groupBy("hash").agg(F.sum("count").alias("count")),
-        distinct=F.count("*"),
         running=F.coalesce(F.sum("count"), F.lit(0)),
     )
     # N running words have at most sqrt(2N) different counts.
     bands = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
-    too_many = bands["words"].to_numpy()[::-1].cumsum()[::-1] > max_words
+    too_many = bands["words"].to_numpy()[::-1].cumsum()[::-1] > table_words
     least = max(int(bands["count"].to_numpy()[too_many].max(initial=0)) + 1, MIN_WORD_COUNT)
     chosen = words.where(F.col("count") >= least).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("hash", "ascending")])
     counts = np.concatenate([np.ones(FIRST_WORD, np.int64), chosen["count"].to_numpy()])
-    counts[UNKNOWN] += totals["running"] - counts[FIRST_WORD:].sum()
-    return Vocabulary(pd.Index(chosen["hash"].to_numpy()), counts, totals["distinct"] - len(chosen))
+    counts[FIRST_HEAD:FIRST_WORD] = (totals["running"] - counts[FIRST_WORD:].sum()) // PIECES
+    return Vocabulary(pd.Index(chosen["hash"].to_numpy()), counts)
 
 
 def _counted(keys: np.ndarray) -> pa.Table:
@@ -312,7 +324,7 @@ def _stored_discounts(totals: DataFrame) -> np.ndarray:
 
 
 def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
-    """Each id's probability, from the number of different words that it follows."""
+    """Each id's probability, from the number of different ids that it follows."""
 
     def count(stored: pa.Array) -> pa.RecordBatch:
         (keys,) = parcels.unpack(stored, "key")
@@ -323,7 +335,10 @@ def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
     counts = _totals_by_index(partial_counts, ids)
     discounts = discounts_from(_frequencies_of_counts(counts))
     table = CountTable(np.flatnonzero(counts), counts[counts > 0], discounts)
-    return table.interpolate(np.arange(ids), lower=1 / (ids - len({ANY, START})))
+    # Before any text is seen, all ids are alike, but the end is as unlikely as a word of two ids.
+    prior = np.full(ids, 1 / (ids - FIRST_HEAD))
+    prior[[ANY, START, END]] = 0, 0, prior[END] ** 2
+    return table.interpolate(np.arange(ids), lower=prior / prior.sum())
 
 
 def _copy_to_tasks(

@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.kneser_ney import FALLBACK_DISCOUNTS, train_kneser_ney
+from ledgerloom.llm.kneser_ney import FALLBACK_DISCOUNTS, PIECES, train_kneser_ney
+from ledgerloom.llm.ngrams import Words
 from ledgerloom.llm.perplexity import judge_perplexity, train_fold_models, trusted_documents
 from tests.builders import frame, rows_of
 from tests.llm.samples import ODD_ROWS, documents, words_of
@@ -23,16 +26,22 @@ def skewed_prose(seed: int) -> str:
     return " ".join("of the" if random.random() < 0.2 else word for word in words)
 
 
+@cache
+def head_and_tail(word: bytes) -> list[tuple]:
+    (hashed,) = Words(pa.array([word])).hashes().values.tolist()
+    return [("head", hashed // PIECES % PIECES), ("tail", hashed % PIECES)]
+
+
 class PlainModel:
-    def __init__(self, texts: list[str], max_words: int):
+    def __init__(self, texts: list[str], table_words: int):
         counts = Counter(word for text in texts for word in words_of(text))
         least = next(
-            n for n in range(2, 10**6) if sum(c >= n for c in counts.values()) <= max_words
+            n for n in range(2, 10**6) if sum(c >= n for c in counts.values()) <= table_words
         )
         self.known = {word for word, count in counts.items() if count >= least}
-        self.unknown_words = len(counts) - len(self.known)
         grams = Counter(trigram for text in texts for trigram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
+        self.totals, self.freed = Counter(), Counter()
         for order in (3, 2, 1):
             for (*context, word), count in grams.items():
                 self.followers[tuple(context)][word] = count
@@ -43,30 +52,30 @@ class PlainModel:
                     k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)
                 ]
                 self.discounts[order] = [0, *found] if min(found) > 0 else self.discounts[order]
+            for gram, count in grams.items():
+                self.totals[gram[:-1]] += count
+                self.freed[gram[:-1]] += self.discounts[order][min(count, 3)]
             grams = Counter(gram[1:] for gram in grams)
 
     def trigrams(self, text: str) -> list[tuple]:
-        words = [word if word in self.known else "unknown" for word in words_of(text)]
-        padded = ["start", "start", *words, "end"] if words else []
+        spelled = ([word] if word in self.known else head_and_tail(word) for word in words_of(text))
+        symbols = [symbol for word in spelled for symbol in word]
+        padded = ["start", "start", *symbols, "end"] if symbols else []
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + 2)
-        if not (followers := self.followers.get(gram[:-1])):
+        prior = (len(self.known) + 2 * PIECES) ** (-2 if gram[-1] == "end" else -1)
+        lower, context = self.probability(gram[1:]) if len(gram) > 1 else prior, gram[:-1]
+        if context not in self.followers:
             return lower
-        discounts, count = self.discounts[len(gram)], followers.get(gram[-1], 0)
-        freed = sum(discounts[min(n, 3)] for n in followers.values())
-        return (count - discounts[min(count, 3)] + freed * lower) / sum(followers.values())
+        count = self.followers[context].get(gram[-1], 0)
+        discounted = count - self.discounts[len(gram)][min(count, 3)]
+        return (discounted + self.freed[context] * lower) / self.totals[context]
 
     def perplexity(self, text: str | None) -> float | None:
         grams = Counter(self.trigrams(text))
-        total = sum(
-            times * math.log(
-                self.probability(gram) / (self.unknown_words if gram[2] == "unknown" else 1)
-            )
-            for gram, times in grams.items()
-        )
-        return math.exp(-total / grams.total()) if grams else None
+        total = sum(times * math.log(self.probability(gram)) for gram, times in grams.items())
+        return math.exp(-total / (len(words_of(text)) + 1)) if grams else None
 
 
 TRUSTED = [*map(skewed_prose, range(300)), "", None]
@@ -74,17 +83,18 @@ TRUSTED = [*map(skewed_prose, range(300)), "", None]
 
 @pytest.fixture(scope="module")
 def plain() -> PlainModel:
-    return PlainModel(TRUSTED, max_words=200)
+    return PlainModel(TRUSTED, table_words=200)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_kneser_ney(documents(spark, enumerate(TRUSTED)), max_words=200, shard_words=100)
+    return train_kneser_ney(documents(spark, enumerate(TRUSTED)), table_words=200, shard_words=100)
 
 
 def test_the_probabilities_after_any_context_add_up_to_one(plain, model):
-    for context in [(b"of", b"the"), ("start", "start"), ("unknown", b"w1"), (b"the", b"the")]:
-        chances = [plain.probability((*context, word)) for word in (*plain.known, "unknown", "end")]
+    pieces = [(kind, number) for kind in ("head", "tail") for number in range(PIECES)]
+    for context in [(b"of", b"the"), ("start", "start"), head_and_tail(b"new"), (b"the", b"the")]:
+        chances = [plain.probability((*context, last)) for last in (*plain.known, *pieces, "end")]
         assert sum(chances) == pytest.approx(1)
     assert model.smoothing.trigram_discounts == pytest.approx(plain.discounts[3])
     assert not np.allclose(plain.discounts[3], FALLBACK_DISCOUNTS)
@@ -118,6 +128,16 @@ def test_each_language_is_cut_at_its_own_quantile_and_odd_rows_have_a_result(spa
     assert len(judged) == len(rows)
 
 
+def test_words_outside_the_table_still_tell_fluent_text_from_shuffled_and_from_gibberish(spark):
+    words = [f"w{n}" for n in range(60)]
+    trusted = [" ".join(words[start : start + 20]) for start in range(41)]
+    model = train_kneser_ney(documents(spark, enumerate(trusted)), table_words=0)
+    texts = [words, Random(1).sample(words, 60), [f"x{word}" for word in words]]
+    rows = documents(spark, enumerate(map(" ".join, texts)), "text_key long, text string")
+    fluent, shuffled, gibberish = dict(rows_of(model.perplexities(rows, passes=1))).values()
+    assert 10 * fluent < shuffled < gibberish / 10
+
+
 def test_without_trusted_text_all_tie_and_without_documents_nothing_comes_out(spark):
     model = train_kneser_ney(documents(spark, []))
     rows = documents(spark, [(1, "one", "en"), (2, "two words", "en")], SCHEMA)
