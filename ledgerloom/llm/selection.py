@@ -1,24 +1,71 @@
-"""Picking documents by a list of keys, without shuffling their texts while the list is short."""
+"""Picking documents by a list of keys, while shuffling as few of their texts as possible.
+
+A short list is broadcast. Of a longer one a Bloom filter is broadcast, and only the rows that pass
+it are shuffled to the exact join. The filter has a fixed size: it passes about 2% of the unlisted
+rows at fifty million keys, and nearly all at a billion. The result is the same either way.
+"""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.broadcast import checked_broadcast
+from ledgerloom.operators.broadcast import MAX_BROADCAST_BYTES, checked_broadcast
+from ledgerloom.storage.scratch import materialize
+
+# The size of the bitmaps that ``bitmap_construct_agg`` makes.
+_BLOCK_BYTES = 4096
+FILTER_BLOCKS = MAX_BROADCAST_BYTES // _BLOCK_BYTES
+BITS_PER_KEY = 3
 
 
 def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is in the one-column table ``keys``."""
+    """The rows whose ``key`` is in the one-column table ``keys``. A null key never is."""
     return _select(rows, key, keys, "left_semi")
 
 
 def lacking_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in the one-column table ``keys``."""
+    """The rows whose ``key`` is null or not in the one-column table ``keys``."""
     return _select(rows, key, keys, "left_anti")
 
 
 def _select(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     keys = keys.toDF("key")
-    short_list = checked_broadcast(keys)
     # Inside a struct, no column of the rows can clash with the key.
     wrapped = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    return wrapped.join(keys if short_list is None else short_list, "key", how).select("row.*")
+    if (short_list := checked_broadcast(keys)) is not None:
+        return wrapped.join(short_list, "key", how).select("row.*")
+
+    keys = materialize(keys)
+    # Equal keys have equal hashes only if they are of one type.
+    hashed = F.col("key").cast(wrapped[["key"]].union(keys).schema["key"].dataType)
+    bloom_filter, passes = F.broadcast(_bloom_filter(keys, hashed)), _passes(hashed)
+    selected = wrapped.join(bloom_filter, passes, "left_semi").join(keys, "key", how)
+    if how == "left_anti":
+        selected = selected.unionByName(wrapped.join(bloom_filter, passes, how))
+    return selected.select("row.*")
+
+
+def _block(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS))
+
+
+def _bits(key: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(n)), F.lit(8 * _BLOCK_BYTES)) for n in range(BITS_PER_KEY)]
+
+
+def _bloom_filter(keys: DataFrame, key: Column) -> DataFrame:
+    """The ``bitmap`` of each ``block`` that holds a key: ``FILTER_BLOCKS`` rows at most."""
+    # Aggregating before the shuffle would make every task send a whole filter.
+    by_block = keys.withColumn("block", _block(key)).repartition("block")
+    bits = by_block.select("block", F.explode(F.array(*_bits(key))).alias("bit"))
+    return bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+
+
+def _passes(key: Column) -> Column:
+    def is_set(bit: Column) -> Column:
+        byte = F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+        return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+    return reduce(operator.and_, map(is_set, _bits(key)), F.col("block") == _block(key))
