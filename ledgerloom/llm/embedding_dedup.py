@@ -4,6 +4,9 @@ Equal vectors become one ``node``. Every node lives in its nearest cell and visi
 ones, as many as the target recall needs. In each cell the residents are compared with one another
 and with the visitors in double precision, so no link is below the threshold. A node visits only
 cells with a higher number than its own, and so no pair is counted twice.
+
+Nodes travel to their cells rounded to a byte a component. The exact vector follows only where the
+rounded ones leave a link possible, or where a cell is too crowded for one task to tell.
 """
 
 import logging
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.multi_index import MultiIndex, unit_rows
+from ledgerloom.llm.rounded_vectors import may_link, round_vectors
+from ledgerloom.llm.selection import having_key
 from ledgerloom.llm.tiles import pair_tiles, with_component, with_component_id
 from ledgerloom.operators.skew import among, lookup, not_among
 from ledgerloom.storage.scratch import materialize
@@ -74,7 +79,11 @@ def find_near_duplicates(
         index = MultiIndex.fit(sample, min(codes, math.ceil(len(sample) / SAMPLE_ROWS_PER_CODE)))
         visits = _visits_needed(nodes, index, sample, threshold, target_recall)
         members = _place(nodes, index, visits)
-        findings = _compare(members, threshold, max(tile_values // index.dimension, 1))
+        tile_rows = max(tile_values // index.dimension, 1)
+        loads = members.groupBy("cell").count()
+        crowded = materialize(loads.where(F.col("count") > tile_rows).select("cell"))
+        candidates = _candidates(members, crowded, nodes, threshold)
+        findings = _compare(candidates, crowded, threshold, tile_rows)
     findings = materialize(findings)
 
     edges = findings.where(F.col("node") != F.col("root"))["node", "root"].toDF("src", "dst")
@@ -167,7 +176,7 @@ def _true_partners(
 
 
 def _place(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    """A row for each node in each ``cell`` where it is ``resident`` or a visitor."""
+    """Each node, ``rounded``, in each ``cell`` where it is ``resident`` or a visitor."""
 
     def nearest(vectors: pa.Array) -> pa.Array:
         cells = index.nearest_cells(unit_rows(_matrix(vectors, index.dimension)), visits)
@@ -176,19 +185,34 @@ def _place(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), visits).cast(pa.list_(pa.int64()))
 
     cells = F.arrow_udf(nearest, "array<long>")("vector")
-    placed = materialize(nodes.select("node", "copies", "vector", cells.alias("cells")))
+    rounded = F.arrow_udf(round_vectors, "binary")("vector")
+    placed = materialize(nodes.select("node", rounded.alias("rounded"), cells.alias("cells")))
     cell, home = F.col("cell"), F.col("cells")[0]
     return (
         placed.withColumn("cell", F.explode("cells"))
         .where(cell >= home)
-        .select("cell", "node", "copies", "vector", (cell == home).alias("resident"))
+        .select("cell", "node", "rounded", (cell == home).alias("resident"))
     )
 
 
-def _compare(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _candidates(
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, threshold: float
+) -> DataFrame:
+    """The members that may have a link in their cell, with ``copies`` and the exact ``vector``."""
+
+    def screen(cell: pa.Table) -> pa.Table:
+        possible = may_link(cell["rounded"], cell["resident"].to_numpy(), threshold)
+        return cell.drop_columns("rounded").filter(possible)
+
+    unscreened = among(members, "cell", crowded).drop("rounded")
+    cells = not_among(members, "cell", crowded).groupBy("cell")
+    candidates = materialize(cells.applyInArrow(screen, unscreened.schema).union(unscreened))
+    wanted = candidates[["node"]].distinct()
+    return candidates.join(having_key(nodes.drop("digest"), F.col("node"), wanted), "node")
+
+
+def _compare(members: DataFrame, crowded: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Parts of each node's number of ``links``, each with a ``root`` that it is connected to."""
-    loads = members.groupBy("cell").count()
-    crowded = materialize(loads.where(F.col("count") > tile_rows).select("cell"))
 
     def verify(tiles: DataFrame) -> DataFrame:
         pairs = tiles.groupBy("cell", "low", "high")

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.embedding_dedup import find_near_duplicates
 from ledgerloom.llm.multi_index import MultiIndex, unit_rows
+from ledgerloom.llm.rounded_vectors import may_link, round_vectors
 from tests.builders import rows_of
 from tests.llm.samples import documents
 from tests.plans import largest_shuffle
@@ -36,6 +38,27 @@ def test_cells_are_visited_in_the_order_of_their_distance():
     assert np.array_equal(index.nearest_cells(vectors, 25), distances.argsort(axis=1))
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 1024])
+@pytest.mark.parametrize("outlier", [1, 200])
+def test_rounding_never_rules_out_a_pair_at_the_threshold(dimension, outlier):
+    random = np.random.default_rng(dimension)
+    origins, drift = random.normal(size=(2, 300, dimension))
+    origins[:, 0] *= outlier
+    origins = unit_rows(origins)
+    sideways = unit_rows(drift - origins * (drift * origins).sum(axis=1, keepdims=True))
+    for cosine, expected in ((0.95, True), (0.7, False)):
+        partners = cosine * origins + math.sqrt(1 - cosine**2) * sideways
+        for pair in zip(origins * 1e300, partners * 1e-300):
+            found = may_link(round_vectors(pa.array(pair)), np.array([True, False]), 0.95)
+            assert found.tolist() == [expected] * 2
+
+
+def test_two_visitors_of_a_cell_are_no_pair():
+    rounded = round_vectors(pa.array([[1.0, 0.0], [0.0, 1.0], [0.0, 2.0]]))
+    assert not may_link(rounded, np.array([True, False, False]), 0.95).any()
+    assert not may_link(rounded, np.zeros(3, bool), 0.95).any()
+
+
 def test_recall_is_high_for_pairs_near_the_threshold_and_no_link_is_false(spark):
     random = np.random.default_rng(2)
     originals = random.normal(size=(1500, 64))
