@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_month
+from ledgerloom.operators.sieve import Sieve
 from ledgerloom.sources.transactions import TRANSACTION, hash_fingerprint
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.updates import UpdatableTable
@@ -26,30 +27,45 @@ class TransactionTable:
     def merge(self, lines: DataFrame, batch_id: str | None = None) -> None:
         """Insert the new hashes among ``lines``, and update the known ones if these are newer.
 
-        History is searched by 8-byte fingerprints. Only the rows that it finds are turned back into
-        text, and only those that change are written. So merging lines again writes no row, and
+        The batch and history are searched by 8-byte fingerprints. A line that is the only version
+        of its hash goes straight into the table. Only the others are shuffled and compared as text,
+        and only those that change are written. So merging lines again writes no row, and
         ``batch_id`` only serves to save the search.
         """
         if batch_id is not None and self.table.stored.has_batch(batch_id):
             return
         landed_on = F.col("landed_on")
-        delivered = TRANSACTION.parse(lines).select(
-            "hash", landed_on.alias("first_landed_on"), landed_on.alias("last_landed_on"), "line"
+        versions = lines.select(
+            landed_on.alias("first_landed_on"), landed_on.alias("last_landed_on"), "line"
         )
         with Scratch(lines.sparkSession) as scratch:
-            known = self._known_versions(lines, scratch)
+            contested = self._contested_hashes(lines, scratch)
+            rivals, single = contested.split(versions, hash_fingerprint())
+            delivered = TRANSACTION.parse(rivals).select("hash", *VERSION)
+            known = self._known_versions(contested)
             changed = scratch.store(
                 _changes(delivered.unionByName(known, allowMissingColumns=True))
             )
             superseded = changed.dropna(subset="row_id").select("row_id", hash_fingerprint())
-            self.table.update(_typed(changed), superseded, batch_id)
+            winners = _as_stored(TRANSACTION.parse_validated(changed.select(*VERSION)))
+            new = _as_stored(TRANSACTION.parse(single))
+            added = new.unionByName(self.table.stored.balanced(winners))
+            self.table.update(added, superseded, batch_id, rebalance=False)
 
     def read(self) -> DataFrame:
         """All typed fields, the first and last day of landing, and ``month_start``."""
         return self.table.read().drop("row_id", "irregular_line", "fingerprint")
 
-    def _known_versions(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        known = self.table.matching(lines.select(hash_fingerprint()), scratch)
+    def _contested_hashes(self, lines: DataFrame, scratch: Scratch) -> Sieve:
+        """A sieve for the hashes of ``lines`` that come more than once, or are already stored."""
+        delivered = scratch.store(lines.select(hash_fingerprint()))
+        if not self.table.partitions():
+            return Sieve.of_repeated(delivered, scratch)
+        stored = self.table.passing(Sieve(delivered, scratch)).select("fingerprint")
+        return Sieve.of_repeated(delivered.union(stored), scratch)
+
+    def _known_versions(self, contested: Sieve) -> DataFrame:
+        known = self.table.passing(contested)
         text = F.coalesce("irregular_line", TRANSACTION.regular_line)
         return known.withColumn("line", text).select("hash", *VERSION, "row_id")
 
@@ -72,8 +88,8 @@ def _changes(versions: DataFrame) -> DataFrame:
     )
 
 
-def _typed(versions: DataFrame) -> DataFrame:
-    typed = TRANSACTION.parse_validated(versions.select(*VERSION)).select(
+def _as_stored(parsed: DataFrame) -> DataFrame:
+    typed = parsed.select(
         "*",
         F.nullif(F.col("line"), TRANSACTION.regular_line).alias("irregular_line"),
         hash_fingerprint(),

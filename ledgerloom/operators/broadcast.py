@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sieve import Sieve
 from ledgerloom.operators.skew import among
 from ledgerloom.storage.scratch import Scratch
 
@@ -37,10 +38,22 @@ def checked_broadcast(keys: DataFrame) -> DataFrame | None:
         return F.broadcast(scratch.keep(stored)) if is_small else None
 
 
+def broadcast_if_few(keys: DataFrame, count: int, key_bytes: int) -> DataFrame:
+    """``keys``, which are known to be at most ``count``, marked for broadcast if they fit."""
+    fits = count * (key_bytes + BYTES_PER_ENTRY) <= MAX_BROADCAST_BYTES
+    return F.broadcast(keys) if fits else keys
+
+
 def sharing_key(history: DataFrame, batch: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """The rows of ``history`` whose ``key`` is in ``batch``; for a small one, unshuffled."""
+    """The rows of ``history`` whose ``key`` is in ``batch``, where it must have the same type.
+
+    For a small batch none are shuffled. For a large one, a sieve first stops most of the others.
+    """
     keys, is_small = _measured(batch.select(key).distinct(), scratch)
-    return among(history, key, F.broadcast(keys) if is_small else keys)
+    if is_small:
+        return among(history, key, F.broadcast(keys))
+    fingerprint = F.xxhash64(key).alias("fingerprint")
+    return among(Sieve(keys.select(fingerprint), scratch).passing(history, fingerprint), key, keys)
 
 
 def distinct_among(rows: DataFrame, column: str, keys: DataFrame, scratch: Scratch) -> DataFrame:

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Most of what is stored is hex text, which this codec halves and the default one does not.
+PARQUET_CODEC = "zstd"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

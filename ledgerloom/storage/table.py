@@ -43,6 +43,13 @@ class Version:
     notes: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Folders that have been written for a table, but that no version lists yet."""
+
+    folders: list[str]
+
+
 def _version_file(path: str, number: int) -> str:
     return f"{path}/versions/{number:010d}.json"
 
@@ -105,7 +112,25 @@ class Table:
         """The values that the first partition column has, as text."""
         return sorted(set(map(_partition_of, self.version().folders)))
 
-    def append(self, rows: DataFrame, batch_id: str | None = None, **notes: str) -> None:
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with small partitions merged and large ones split, so files come out even."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def draft(self, rows: DataFrame, tier: int = 0) -> Draft:
+        """Write ``rows`` without a shuffle, for ``append`` to publish.
+
+        Each task writes a file to every partition of which it has rows.
+        """
+        write = _write_name(tier) + uuid4().hex
+        writer = self._conformed(rows).write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/data/{write}", compression=files.PARQUET_CODEC)
+        return Draft(self._folders_of(write))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft."""
+        return self._read(draft.folders)
+
+    def append(self, rows: DataFrame | Draft, batch_id: str | None = None, **notes: str) -> None:
         """Add ``rows`` to the table."""
         self._publish(rows, lambda folder: True, batch_id, notes)
 
@@ -165,16 +190,17 @@ class Table:
             merged = self._write(self._read(crowded), tier + 1)
             folders = sorted({*folders, *merged}.difference(crowded))
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
-        write = _write_name(tier) + uuid4().hex
-        # Rebalancing merges small partitions and splits large ones, so files come out even.
-        even = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", *self.partition_by)
-        even.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{write}")
-        return self._folders_of(write)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _write(self, rows: DataFrame | Draft, tier: int = 0) -> list[str]:
+        if isinstance(rows, Draft):
+            return rows.folders
+        return self.draft(self.balanced(self._conformed(rows)), tier).folders
 
     def _publish(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Draft,
         stays: Callable[[str], bool],
         batch_id: str | None,
         notes: dict[str, str],

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.broadcast import sharing_key
+from ledgerloom.operators.broadcast import broadcast_if_few, sharing_key
+from ledgerloom.operators.sieve import Sieve
 from ledgerloom.storage.scratch import Scratch
 from ledgerloom.storage.table import Table
 
 MAX_RETIRED_SHARE = 0.25
+ROW_ID_BYTES = 16
 
 # What retires a row has only its id and key, and so lies where Spark puts a null partition.
 _RETIRED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -48,26 +50,50 @@ class UpdatableTable:
         rows = self.stored.read([*partitions, _RETIRED_PARTITION])
         return self._without_retired(sharing_key(rows, batch, self._key, scratch))
 
-    def update(self, added: DataFrame, retired: DataFrame, batch_id: str | None = None) -> None:
-        """In one step, add some rows and retire current ones, given by ``row_id`` and key."""
+    def passing(self, sieve: Sieve) -> DataFrame:
+        """The current rows that pass ``sieve``, in a table whose key is a fingerprint."""
+        return self._without_retired(sieve.passing(self.stored.read(), F.col(self._key)))
+
+    def update(
+        self,
+        added: DataFrame,
+        retired: DataFrame,
+        batch_id: str | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """In one step, add some rows and retire current ones, given by ``row_id`` and key.
+
+        Without ``rebalance``, the added rows are written by the tasks that have them.
+        """
+        if batch_id is not None and self.stored.has_batch(batch_id):
+            return
         version, (partition,) = self.stored.version(), self.stored.partition_by
         number = F.lit(version.number).cast("long").alias("version")
+        # Ids are given in the task that writes them, so that a retry cannot give one twice.
         row_id = F.struct(number, F.monotonically_increasing_id().alias("serial"))
-        changes = added.withColumn("row_id", row_id).unionByName(
-            retired.select("row_id", self._key), allowMissingColumns=True
-        )
-        with Scratch(self.stored.spark) as scratch:
-            changes, counts = scratch.store_observing(
-                changes, added=F.count(partition), retired=F.count_if(F.isnull(partition))
+        added = self.stored.balanced(added) if rebalance else added
+        draft = self.stored.draft(
+            added.withColumn("row_id", row_id).unionByName(
+                retired.select("row_id", self._key).hint("rebalance"), allowMissingColumns=True
             )
-            totals = {name: counts[name] + int(version.notes.get(name, 0)) for name in counts}
-            if totals["retired"] <= MAX_RETIRED_SHARE * totals["added"]:
-                self.stored.append(changes, batch_id, **{n: str(totals[n]) for n in totals})
-                return
-            rows = self._without_retired(self.stored.read().unionByName(changes))
-            remaining = totals["added"] - totals["retired"]
-            self.stored.replace(rows, batch_id, added=str(remaining), retired="0")
-
-    def _without_retired(self, rows: DataFrame) -> DataFrame:
+        )
+        changes = self.stored.read_draft(draft)
+        counts = changes.agg(F.count(partition), F.count_if(F.isnull(partition))).first()
+        totals = {
+            name: count + int(version.notes.get(name, 0))
+            for name, count in zip(("added", "retired"), counts)
+        }
+        if totals["retired"] <= MAX_RETIRED_SHARE * totals["added"]:
+            self.stored.append(draft, batch_id, **{n: str(totals[n]) for n in totals})
+            return
+        rows = self._without_retired(self.stored.read().unionByName(changes), totals["retired"])
+        remaining = totals["added"] - totals["retired"]
+        self.stored.replace(rows, batch_id, added=str(remaining), retired="0")
+
+    def _without_retired(self, rows: DataFrame, retired: int | None = None) -> DataFrame:
+        """Spark sizes the ids by the whole table, so their number on record decides the join."""
+        if retired is None:
+            retired = int(self.stored.version().notes.get("retired", 0))
         retires = F.isnull(self.stored.partition_by[0])
-        return rows.where(~retires).join(rows.where(retires)[["row_id"]], "row_id", "left_anti")
+        ids = broadcast_if_few(rows.where(retires)[["row_id"]], retired, ROW_ID_BYTES)
+        return rows.where(~retires).join(ids, "row_id", "left_anti")

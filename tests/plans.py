@@ -70,6 +70,14 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stage_figures(spark, action))
 
 
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """All bytes that are shuffled, spilled and written to files while ``action`` runs."""
+    return sum(
+        stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+        for stage in _stage_figures(spark, action)
+    )
+
+
 def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """The most rows that any one task reads from shuffles while ``action`` runs."""
     maxima = _task_maxima(spark, action)
