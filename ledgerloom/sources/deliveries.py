@@ -91,7 +91,7 @@ def add_lines(lines: DataFrame, table: str, name: str) -> None:
     if not files.exists(spark, target):
         draft = files.OwnFolder(spark, table, "_incoming")
         unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.parquet(draft.path)
+        unmarked.parquet(draft.path, compression=files.PARQUET_CODEC)
         files.move(spark, draft.path, target)
     elif spark.read.schema(LANDED_LINES).parquet(target).count() != lines.count():
         raise FileExistsError(f"{target} holds the remains of a delivery that was interrupted")

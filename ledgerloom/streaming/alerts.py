@@ -125,7 +125,7 @@ class LargeReceiverAlerts(StreamingJob):
             lines = scratch.store(first_copies.agg(F.min("landed_on").alias("landed_on")))
             earlier_alerts = self._alerts.read().where(F.col("batch") < batch_id)
             alerted = sharing_key(earlier_alerts, lines, "address", scratch).select("address")
-            still_open = not_among(lines, "address", alerted)
+            still_open = scratch.store(not_among(lines, "address", alerted))
             fresh = scratch.store(not_yet_in(self._counted, still_open, scratch))
             days = scratch.store(_running_totals(fresh, self._income.matching(fresh, scratch)))
 

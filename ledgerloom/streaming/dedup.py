@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.functions.fields import digest
 from ledgerloom.loads.tables import QUARANTINE_SCHEMA
-from ledgerloom.operators.broadcast import sharing_key
+from ledgerloom.operators.sieve import Sieve
 from ledgerloom.session import run_together
 from ledgerloom.sources.transactions import TRANSACTION
 from ledgerloom.storage.scratch import Scratch
@@ -39,13 +39,23 @@ def identified_transactions(lines: DataFrame) -> DataFrame:
 
 
 def not_yet_in(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``rows`` whose line is not in ``table``, which is divided by month.
+    """The distinct ``rows`` whose line is not in ``table``, which is divided by month.
 
     A repeat has the time of its original, so only the digests of the batch's months are read.
+    Only the rows whose fingerprint occurs twice are shuffled, to be compared by their whole digest.
+    For that, ``rows`` are read three times.
     """
-    rows, batch = scratch.store_observing(rows, months=F.collect_set("month_start"))
-    known = sharing_key(table.read(batch["months"]), rows, "line_digest", scratch)
-    return rows.join(known, "line_digest", "left_anti")
+    fingerprint = F.xxhash64("line_digest").alias("fingerprint")
+    marks, batch = scratch.store_observing(
+        rows.select(fingerprint, "month_start"), months=F.collect_set("month_start")
+    )
+    delivered, history = marks.select("fingerprint"), table.read(batch["months"])[["line_digest"]]
+    stored = Sieve(delivered, scratch).passing(history, fingerprint).select(fingerprint)
+    repeated = Sieve.of_repeated(delivered.union(stored), scratch)
+    doubtful, single = repeated.split(rows, fingerprint)
+    known = repeated.passing(history, fingerprint)
+    new = doubtful.distinct().join(known, "line_digest", "left_anti")
+    return single.unionByName(table.balanced(new))
 
 
 class DeduplicatedLoad(StreamingJob):
@@ -68,9 +78,12 @@ class DeduplicatedLoad(StreamingJob):
         run_together(self.spark, [partial(self._load, lines, str(batch_id)), set_aside])
 
     def _load(self, lines: DataFrame, batch_id: str) -> None:
-        rows = identified_transactions(lines).select(*IDENTITY, *LOADED_COLUMNS).distinct()
+        table = self._transactions
+        if table.has_batch(batch_id):
+            return
+        rows = identified_transactions(lines).select(*IDENTITY, *LOADED_COLUMNS)
         with Scratch(self.spark) as scratch:
-            self._transactions.append(not_yet_in(self._transactions, rows, scratch), batch_id)
+            table.append(table.draft(not_yet_in(table, rows, scratch)), batch_id)
 
     def result(self) -> DataFrame:
         return self._transactions.read().select(*LOADED_COLUMNS)

@@ -6,6 +6,8 @@ import pytest
 
 from ledgerloom.incremental.transactions import TransactionTable
 from ledgerloom.sources.archive import read_landed_lines
+from ledgerloom.sources.deliveries import add_lines
+from ledgerloom.streaming.dedup import DeduplicatedLoad
 from tests.builders import day, landed, rows_of, transaction, write_landed
 from tests.plans import bytes_moved, bytes_shuffled
 
@@ -47,3 +49,25 @@ def test_a_merge_is_exact_when_unrelated_rows_pass_the_sieve(spark, tmp_path, ov
         table.merge(landed(spark, [(number, transaction(hash=n, value=number)) for n in hashes]))
     expected = sorted((str(n), int(n >= 300), day(n >= 600)) for n in range(900))
     assert rows_of(table.read(), "hash", "value", "first_landed_on") == expected
+
+
+def test_a_delivery_is_stored_in_about_half_the_size_of_its_hex_text(spark, tmp_path):
+    lines = landed(spark, bulk(0))
+    assert bytes_moved(spark, lambda: add_lines(lines, str(tmp_path), "first")) < 0.7 * BATCH_BYTES
+
+
+def test_a_deduplicated_load_moves_new_lines_once(spark, tmp_path):
+    job = DeduplicatedLoad(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    for number in range(2):
+        write_landed(tmp_path / f"inbox/transaction_lines/{number}.parquet", bulk(number))
+        assert BATCH_BYTES / 2 < bytes_moved(spark, job.catch_up) < BATCH_BYTES
+    assert job.result().count() == job.result().distinct().count() == 2 * BATCH_SIZE + 10
+
+
+def test_a_load_is_exact_when_unrelated_rows_pass_the_sieve(spark, tmp_path, overfull):
+    job = DeduplicatedLoad(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    for number, hashes in enumerate([range(600), range(300, 900)]):
+        lines = [transaction(hash=n) for n in hashes]
+        write_landed(tmp_path / f"inbox/transaction_lines/{number}.parquet", lines)
+        job.catch_up()
+    assert rows_of(job.result(), "hash") == sorted((str(n),) for n in range(900))
