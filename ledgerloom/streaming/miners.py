@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import fee
 from ledgerloom.operators.broadcast import sharing_key
+from ledgerloom.operators.sieve import Sieve
 from ledgerloom.sources.archive import BLOCK_LINES, TRANSACTION_LINES
 from ledgerloom.sources.blocks import BLOCK
 from ledgerloom.sources.transactions import TRANSACTION
@@ -61,7 +62,7 @@ class TransactionsWithMiner(StreamingJob):
         day = F.unix_date("landed_on")
         with Scratch(self.spark) as scratch:
             arrivals, landed = scratch.store_observing(
-                arrivals.distinct(),
+                arrivals,
                 transactions=F.max(F.when(~_is_block(), day)),
                 blocks=F.max(F.when(_is_block(), day)),
             )
@@ -71,13 +72,13 @@ class TransactionsWithMiner(StreamingJob):
             expired = [last for last in self._waiting.partitions() if int(last) < horizon]
             ending = self._waiting.read(expired).where(~_is_block())
             concerned = arrivals.select("block_hash").union(ending.select("block_hash"))
-            recent = scratch.store(
-                sharing_key(self._known(), concerned, "block_hash", scratch)
-                .unionByName(arrivals.withColumn("known", F.lit(False)))
-                .groupBy(*COLUMNS)
-                .agg(F.bool_or("known").alias("known"))
-            )
-            self._matches.append(_due(recent, day < horizon), str(batch_id))
+            known = scratch.store(sharing_key(self._known(), concerned, "block_hash", scratch))
+            together = known.unionByName(arrivals.withColumn("known", F.lit(False)))
+            recent = _without_copies(together, scratch)
+            if not self._matches.has_batch(str(batch_id)):
+                # The join has already dealt the rows evenly.
+                due = self._matches.draft(_due(recent, day < horizon))
+                self._matches.append(due, str(batch_id))
             last_day = F.when(_is_block(), day + MATCH_WITHIN_DAYS).otherwise(day)
             new = recent.where(~F.col("known") & (last_day >= horizon))
             self._waiting.replace_partitions(
@@ -107,6 +108,14 @@ def _horizon(transactions: str | None = None, blocks: str | None = None) -> floa
     return min(int(transactions), int(blocks) - MATCH_WITHIN_DAYS)
 
 
+def _without_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row once, ``known`` if any copy is. Rows that have no copy stay where they are."""
+    fingerprint = F.xxhash64(*COLUMNS).alias("fingerprint")
+    copies, single = Sieve.of_repeated(rows.select(fingerprint), scratch).split(rows, fingerprint)
+    combined = copies.groupBy(*COLUMNS).agg(F.bool_or("known").alias("known"))
+    return single.unionByName(scratch.store(combined))
+
+
 def _due(recent: DataFrame, has_waited_enough: Column) -> DataFrame:
     """The matches that earlier batches did not have, and the transactions that stop waiting."""
     landed_on = F.col("landed_on")

@@ -8,7 +8,8 @@ from ledgerloom.incremental.transactions import TransactionTable
 from ledgerloom.sources.archive import read_landed_lines
 from ledgerloom.sources.deliveries import add_lines
 from ledgerloom.streaming.dedup import DeduplicatedLoad
-from tests.builders import day, landed, rows_of, transaction, write_landed
+from ledgerloom.streaming.miners import TransactionsWithMiner
+from tests.builders import block, day, landed, rows_of, transaction, write_landed
 from tests.plans import bytes_moved, bytes_shuffled
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -71,3 +72,13 @@ def test_a_load_is_exact_when_unrelated_rows_pass_the_sieve(spark, tmp_path, ove
         write_landed(tmp_path / f"inbox/transaction_lines/{number}.parquet", lines)
         job.catch_up()
     assert rows_of(job.result(), "hash") == sorted((str(n),) for n in range(900))
+
+
+def test_a_transaction_that_need_not_wait_is_shuffled_only_to_meet_its_block(spark, tmp_path):
+    job = TransactionsWithMiner(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    blocks = [(landed_on, block(block_hash="0xb", miner="m")) for landed_on in (1, 1, 30)]
+    write_landed(tmp_path / "inbox/block_lines/0.parquet", blocks)
+    write_landed(tmp_path / "inbox/transaction_lines/0.parquet", [*bulk(0), (30, transaction())])
+    assert BATCH_BYTES / 2 < bytes_shuffled(spark, job.catch_up) < BATCH_BYTES
+    job.finish()
+    assert rows_of(job.result().groupBy("miner").count()) == [("m", BATCH_SIZE + 11)]
